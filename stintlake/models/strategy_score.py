@@ -102,7 +102,8 @@ class StrategyScoreModel:
         card = read_card(spark, folder)
         paths = [f"{folder}/member-{number}" for number in range(1, len(card["weights"]) + 1)]
         members = map_concurrently(spark, GBTRegressionModel.load, paths)
-        return cls(members, card["weights"], spark.read.parquet(f"{folder}/circuit_codes"), Boosting(**card["settings"]))
+        codes = spark.read.parquet(f"{folder}/circuit_codes")
+        return cls(members, card["weights"], codes, Boosting(**card["settings"]))
 
 
 @dataclass(frozen=True)

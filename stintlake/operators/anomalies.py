@@ -22,6 +22,7 @@ from stintlake.functions.racing import (
 from stintlake.functions.times import time_text_to_seconds
 from stintlake.operators.conform import result_ids
 from stintlake.operators.joins import join_lookup
+from stintlake.sources.workspace import materialize
 
 OUTLIER_DEVIATIONS = 3
 MIN_CIRCUIT_LAPS = 5
@@ -136,12 +137,12 @@ def find_anomalies(tables: Mapping[str, DataFrame]) -> DataFrame:
     A lap without a driver is an ERROR, because no feature can be built from it; all else is a WARNING.
     """
     check = ["dataset", "check_name"]
-    evidence = reduce(DataFrame.union, _all_evidence(tables))
+    evidence = materialize(reduce(DataFrame.union, _all_evidence(tables)))
     totals = evidence.groupBy(*check).agg(
         F.sum("rows").alias("finding_count"), F.min("lowest").alias("min_value"), F.max("highest").alias("max_value")
     )
     # The wider of the two rank limits is applied in every task before the shuffle by check.
-    rank = F.row_number().over(Window.partitionBy(*check).orderBy(F.desc("rows"), "offender", "lowest", "highest"))
+    rank = F.row_number().over(Window.partitionBy(*check).orderBy(F.desc("rows"), "offender"))
     listed = (F.col("check_name") == INVALID_COMPOUND) | (F.col("rank") <= EXAMPLES)
     named = F.array_join(F.sort_array(F.collect_list(F.when(listed, F.col("offender")))), "; ")
     worst = evidence.withColumn("rank", rank).where(F.col("rank") <= COMPOUND_EXAMPLES)

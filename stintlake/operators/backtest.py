@@ -20,6 +20,7 @@ from stintlake.operators.strategy_costs import (
     scorable,
     valid_plans,
     with_stints,
+    with_summary,
 )
 
 PIT_TOLERANCE_LAPS = 2
@@ -102,7 +103,7 @@ def compare_with_actual(
     ranks by distance covered before time.
     """
     summaries = scorable(_with_field(driver_races(laps.repartition(*RACE))))
-    scored = _with_outcome(valid_plans(strategies).join(summaries, DRIVER_RACE), model, by_laps_completed)
+    scored = _with_outcome(valid_plans(with_summary(strategies, summaries)), model, by_laps_completed)
     return scored.select(
         "strategy_id",
         *DRIVER_RACE,
@@ -126,7 +127,7 @@ def match_stops(
     A real stop's compound is the one on the pit lap; ``by_fitted_compound`` takes the one fitted instead.
     """
     real = _summaries_with_stops(state, by_fitted_compound=by_fitted_compound).select(*DRIVER_RACE, "real_stops")
-    return valid_plans(strategies).join(real, DRIVER_RACE, "left").select("strategy_id", *_match_counts(tolerance_laps))
+    return valid_plans(with_summary(strategies, real, "left")).select("strategy_id", *_match_counts(tolerance_laps))
 
 
 def judge_strategies(
@@ -138,7 +139,7 @@ def judge_strategies(
 ) -> DataFrame:
     """Positions and stop matches of every scorable strategy. The delta is simulated minus actual."""
     summaries = scorable(_with_field(_summaries_with_stops(state)))
-    scored = _with_outcome(valid_plans(strategies).join(summaries, DRIVER_RACE), model, by_laps_completed)
+    scored = _with_outcome(valid_plans(with_summary(strategies, summaries)), model, by_laps_completed)
     return scored.select("strategy_id", *DRIVER_RACE, *_verdict(tolerance_laps))
 
 

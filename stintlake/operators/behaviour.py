@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stintlake.functions.numbers import at_least, finite
 from stintlake.functions.racing import RACE
-from stintlake.operators.lap_training import field_on_lap, laps_by_race, with_positions
+from stintlake.operators.lap_training import field_on_lap, usable_laps, with_race_features
 
 # Aggression is 70 % mean throttle, which runs from 0 to 100, and 30 % overtakes per lap.
 THROTTLE_WEIGHT = 0.007
@@ -34,8 +34,8 @@ def _with_wear_advantage(laps: DataFrame) -> DataFrame:
 
 def driver_profiles(session_laps: DataFrame, samples: DataFrame) -> DataFrame:
     """One profile per driver with usable laps. A measure without the laps it needs is null."""
-    gap = F.col("cum_time_ms") - F.lag("cum_time_ms").over(field_on_lap().orderBy("position"))
-    laps = _with_wear_advantage(with_positions(laps_by_race(session_laps, samples)).withColumn("gap_ms", gap))
+    gap = F.col("cum_time_ms") - F.lag("cum_time_ms").over(field_on_lap().orderBy("cum_time_ms", "driver"))
+    laps = _with_wear_advantage(with_race_features(usable_laps(session_laps, samples)).withColumn("gap_ms", gap))
     pressed = F.avg(F.when(F.col("gap_ms") < UNDER_PRESSURE_MS, F.col("lap_time")))
     in_clear_air = F.avg(F.when(F.col("gap_ms") > CLEAR_AIR_MS, F.col("lap_time")))
     racing = laps.groupBy("driver").agg(

@@ -106,8 +106,9 @@ def slice_statistics(rows: DataFrame, rules: SliceRules = SliceRules()) -> DataF
     sliced = measured.unpivot(["missing", "seconds"], list(labels), "dimension", "slice")
     # A row without measurements for each possible slice makes the empty ones appear.
     expected = [{"dimension": dimension, "slice": name} for dimension in labels for name in SLICES[dimension]]
+    placeholders = small_frame(rows.sparkSession, expected, "dimension string, slice string")
     slices = (
-        sliced.union(small_frame(rows.sparkSession, expected, "missing bigint, seconds double, dimension string, slice string"))
+        sliced.unionByName(placeholders, allowMissingColumns=True)
         .groupBy("dimension", "slice")
         .agg(
             F.count("missing").alias("row_count"),

@@ -36,7 +36,8 @@ def weather_factors(session_laps: DataFrame, band_width: int = TRACK_TEMP_BAND)
     baseline = record(is_baseline=True, track_temp_from=null("bigint"))
     roles = F.when(F.col("weather") == "dry", F.array(own, baseline)).otherwise(F.array(own))
     counted = laps.distinct().select("circuit_id", "weather", "lap_time_ms", F.inline(roles))
-    medians = exact_quantiles(counted, "lap_time_ms", [0.5], ["circuit_id", "weather", "is_baseline", "track_temp_from"])
+    group = ["circuit_id", "weather", "is_baseline", "track_temp_from"]
+    medians = exact_quantiles(counted, "lap_time_ms", [0.5], group)
     median = F.col("quantiles")[0]
     dry_median = F.max(F.when(F.col("is_baseline"), median)).over(Window.partitionBy("circuit_id"))
     return (

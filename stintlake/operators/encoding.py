@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,25 +12,38 @@ from pyspark.sql import functions as F
 from stintlake.functions.columns import column, indicator
 from stintlake.functions.numbers import scale_of
 from stintlake.operators.ordering import with_row_numbers
-from stintlake.sources.workspace import materialize
+from stintlake.sources.workspace import materialize, small_frame
 
 UNKNOWN_CODE = -1
+MAX_LABELS_IN_MEMORY = 20_000
 MAX_INDICATORS = 1000
 
 
-def fit_label_codes(rows: DataFrame, names: Sequence[str]) -> DataFrame:
-    """A stored dictionary of ``column_name``, ``label`` and ``code``: the label's zero-based sorted place."""
+def fit_label_codes(rows: DataFrame, names: Sequence[str], max_in_memory: int = MAX_LABELS_IN_MEMORY) -> DataFrame:
+    """A dictionary of ``column_name``, ``label`` and ``code``: each text label's zero-based sorted place.
+
+    A dictionary that proves to be short is numbered on the spot; a longer one is numbered on the cluster
+    and stored. Either way the planner knows its true size.
+    """
     labels = rows.select(*names).unpivot([], list(names), "column_name", "label")
     known = labels.where(F.col("label").isNotNull()).distinct()
-    numbered = with_row_numbers(known, "place", ["label"], ["column_name"])
-    return materialize(numbered.select("column_name", "label", (F.col("place") - 1).alias("code")))
+    first = known.orderBy("column_name", "label").limit(max_in_memory + 1).collect()
+    if len(first) > max_in_memory:
+        numbered = with_row_numbers(known, "place", ["label"], ["column_name"])
+        return materialize(numbered.select("column_name", "label", (F.col("place") - 1).alias("code")))
+    entries = (
+        {**row.asDict(), "code": code}
+        for _, own in groupby(first, key=lambda row: row.column_name)
+        for code, row in enumerate(own)
+    )
+    return small_frame(rows.sparkSession, entries, "column_name string, label string, code bigint")
 
 
 def with_label_code(rows: DataFrame, codes: DataFrame, name: str, encoded_name: str) -> DataFrame:
     """Add the code of column ``name`` as ``encoded_name``; null and unseen labels get -1.
 
-    The dictionary is a stored table, so it is broadcast only while its size allows. Beyond that,
-    adaptive execution splits the frequent labels of the shuffle join.
+    The dictionary is broadcast only while its size allows. Beyond that, adaptive execution splits the
+    frequent labels of the shuffle join.
     """
     own = codes.where(F.col("column_name") == name).select(
         F.col("label").alias(name), F.col("code").alias(encoded_name)

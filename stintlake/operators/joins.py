@@ -1,13 +1,18 @@
-"""Joins of a large table with a computed lookup table."""
+"""Joins of a large table, in which one key may hold much of the rows, with one row per key."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stintlake.sources.workspace import materialize
 
+ROWS_PER_SALT = 20_000
+MAX_SALTS = 10_000
+MAX_SALTED_KEYS = 10_000
+
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with an aggregate that is usually small, but has no proven bound.
@@ -17,3 +22,28 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     execution can split a hot key; it cannot when an aggregate feeds the join directly.
     """
     return rows.join(materialize(lookup), list(keys), how)
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    row_id: str,
+    how: str = "inner",
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """An inner or left join that spreads each hot key of ``rows`` over many tasks by ``row_id``.
+
+    Adaptive execution judges skew by bytes, too late when narrow rows cause much work after the join.
+    Here keys are counted first, and only the lookup rows of hot keys are repeated, once per salt. The
+    broadcast list of the hottest keys is bounded; a key beyond it is joined all the same, just unsalted.
+    """
+    counts = rows.groupBy(*keys).count().where(F.col("count") > rows_per_salt)
+    salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
+    hottest = counts.orderBy(F.desc("count"), *keys).limit(MAX_SALTED_KEYS)
+    hot = F.broadcast(hottest.select(F.struct(*keys).alias("_key"), salts.alias("_salts")))
+    left, right = (side.join(hot, F.struct(*keys) == F.col("_key"), "left") for side in (rows, lookup))
+    own_salts = F.coalesce("_salts", F.lit(1))
+    left = left.select(*rows.columns, F.pmod(F.xxhash64(row_id), own_salts).alias("_salt"))
+    right = right.select(*lookup.columns, F.explode(F.sequence(F.lit(0), own_salts - 1)).alias("_salt"))
+    return left.join(right, [*keys, "_salt"], how).drop("_salt")

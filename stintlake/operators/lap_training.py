@@ -1,7 +1,7 @@
 """Inputs and targets of the lap-level learning tasks, from the car-data feed and its telemetry.
 
 Unusable laps are removed first, so "previous" and "next" always mean kept laps. The ``with_`` steps only
-look within a race and share one exchange when they follow :func:`laps_by_race`.
+look within a race, which by then is at most its cars times its laps, and share one exchange.
 """
 
 from __future__ import annotations
@@ -66,10 +66,6 @@ def _change(name: str, order: WindowSpec) -> Column:
     return F.col(name) - F.lag(name).over(order)
 
 
-def _starts_stint() -> Column:
-    return F.col("stint") > F.lag("stint").over(_driver_laps())
-
-
 def _identified(session_laps: DataFrame) -> DataFrame:
     return session_laps.where(F.col("driver").isNotNull() & F.col("lap_number").isNotNull())
 
@@ -100,11 +96,6 @@ def usable_laps(session_laps: DataFrame, samples: DataFrame) -> DataFrame:
     return paired.withColumns(compound_indicators("compound", COMPOUNDS))
 
 
-def laps_by_race(session_laps: DataFrame, samples: DataFrame) -> DataFrame:
-    """:func:`usable_laps` with each race, by now at most its cars times its laps, in one partition."""
-    return usable_laps(session_laps, samples).repartition(*RACE)
-
-
 def with_degradation_trend(laps: DataFrame) -> DataFrame:
     """Add the limited lap-to-lap time change and its mean over three laps, which runs on across stops."""
     delta = clamp(F.coalesce(_change("lap_time", _driver_laps()), F.lit(0.0)), -MAX_DELTA_SECONDS, MAX_DELTA_SECONDS)
@@ -123,31 +114,26 @@ def with_fuel_estimates(laps: DataFrame) -> DataFrame:
     )
 
 
-def with_laps_to_pit(laps: DataFrame) -> DataFrame:
-    """Add ``is_pit_lap``, the first lap of a new stint, and the laps until the next one or the finish."""
-    later_laps = Window.partitionBy(*RACE, "driver").orderBy(F.desc("lap_number"))
-    pit_lap = F.when(F.col("is_pit_lap") == 1, F.col("lap_number"))
-    next_pit_lap = F.min(pit_lap).over(later_laps.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = laps.withColumn("is_pit_lap", indicator(_starts_stint()))
-    return flagged.withColumn("laps_to_pit", F.coalesce(next_pit_lap - F.col("lap_number"), "laps_remaining"))
+def with_progress(laps: DataFrame) -> DataFrame:
+    """Add the driver's elapsed time and kept laps so far, and ``is_pit_lap``, the first lap of a new stint."""
+    so_far = _driver_laps().rowsBetween(Window.unboundedPreceding, 0)
+    return laps.withColumns(
+        {
+            "cum_time_ms": F.sum(seconds_to_ms("lap_time")).over(so_far),
+            "kept_laps": F.count("*").over(so_far),
+            "is_pit_lap": indicator(F.col("stint") > F.lag("stint").over(_driver_laps())),
+        }
+    )
 
 
 def with_positions(laps: DataFrame, by_laps_completed: bool = False) -> DataFrame:
-    """Add the running position by elapsed time, the places gained by the next lap and whether that is any.
+    """Add the running ``position`` by elapsed time.
 
     A driver with removed laps has less elapsed time and so seems ahead. ``by_laps_completed`` corrects
     that by ranking drivers with more kept laps first.
     """
-    so_far = _driver_laps().rowsBetween(Window.unboundedPreceding, 0)
-    progress = {"cum_time_ms": F.sum(seconds_to_ms("lap_time")).over(so_far), "kept_laps": F.count("*").over(so_far)}
     order = [*([F.desc("kept_laps")] if by_laps_completed else []), "cum_time_ms", "driver"]
-    return (
-        laps.withColumns(progress)
-        .withColumn("position", F.row_number().over(field_on_lap().orderBy(*order)).cast("bigint"))
-        .withColumn("position_change", F.col("position") - F.lead("position").over(_driver_laps()))
-        .withColumn("overtake_success", indicator(F.col("position_change") >= 1))
-        .drop("kept_laps")
-    )
+    return laps.withColumn("position", F.row_number().over(field_on_lap().orderBy(*order)).cast("bigint"))
 
 
 def with_rival_deltas(laps: DataFrame, rival_order: str = "driver") -> DataFrame:
@@ -168,18 +154,39 @@ def with_rival_deltas(laps: DataFrame, rival_order: str = "driver") -> DataFrame
 
 
 def with_safety_car(laps: DataFrame, slowdown: float = SAFETY_CAR_SLOWDOWN) -> DataFrame:
-    """Flag laps on which the field's median time exceeds ``slowdown`` times the race's median.
+    """Flag laps on which the field's median time exceeds ``slowdown`` times the race's, and stops on them."""
+    slowed = F.median("lap_time").over(field_on_lap()) > slowdown * F.median("lap_time").over(_race())
+    flagged = laps.withColumn("is_sc_lap", indicator(slowed))
+    return flagged.withColumn("pitted_under_sc", F.col("is_sc_lap") * F.col("is_pit_lap"))
+
 
-    Also adds who stopped on such a lap and, for every lap, the places gained over the next five.
-    Needs :func:`with_positions`.
+def with_outlook(laps: DataFrame) -> DataFrame:
+    """Add the targets that look ahead: places gained one and five laps on, and the laps to the next stop."""
+    own = _driver_laps()
+    gained = F.col("position") - F.lead("position").over(own)
+    next_pit_lap = F.expr("lead(if(is_pit_lap = 1, lap_number, NULL)) IGNORE NULLS").over(own)
+    outlook = {
+        "position_change": gained,
+        "sc_position_change": F.col("position") - F.lead("position", SAFETY_CAR_HORIZON_LAPS).over(own),
+        "laps_to_pit": F.coalesce(next_pit_lap - F.col("lap_number"), "laps_remaining"),
+    }
+    return laps.withColumns(outlook).withColumn("overtake_success", indicator(F.col("position_change") >= 1))
+
+
+def with_race_features(laps: DataFrame, track_order: bool = False) -> DataFrame:
+    """All ``with_`` steps above, in the order that sorts least. Spark drops those whose columns go unused.
+
+    ``track_order`` ranks by laps before time and takes the car really ahead as the rival.
     """
-    later_position = F.lead("position", SAFETY_CAR_HORIZON_LAPS).over(_driver_laps())
-    slowed = F.median("lap_time").over(field_on_lap()) > slowdown * F.median("lap_time").over(_race())
     return (
-        laps.withColumns({"places_gained": F.col("position") - later_position, "stopped": _starts_stint()})
-        .withColumns({"is_sc_lap": indicator(slowed), "sc_position_change": F.col("places_gained")})
-        .withColumn("pitted_under_sc", indicator((F.col("is_sc_lap") == 1) & F.col("stopped")))
-        .drop("places_gained", "stopped")
+        laps.repartition(*RACE)
+        .transform(with_progress)
+        .transform(with_degradation_trend)
+        .transform(with_fuel_estimates)
+        .transform(with_positions, by_laps_completed=track_order)
+        .transform(with_safety_car)
+        .transform(with_rival_deltas, "position" if track_order else "driver")
+        .transform(with_outlook)
     )
 
 
@@ -217,16 +224,7 @@ def training_laps(session_laps: DataFrame, samples: DataFrame, with_style: bool
     if with_style:
         laps = materialize(laps)
         laps = with_driving_style(laps, style_cuts(laps))
-    features = (
-        laps.repartition(*RACE)
-        .transform(with_degradation_trend)
-        .transform(with_fuel_estimates)
-        .transform(with_positions)
-        .transform(with_safety_car)
-        .transform(with_rival_deltas)
-        .transform(with_laps_to_pit)
-    )
-    return features.select(
+    return with_race_features(laps).select(
         *kept,
         *("cum_time_ms", "position", "position_change", "overtake_success", "gap_ahead", "tyre_delta", "speed_delta"),
         *("is_sc_lap", "sc_position_change", "pitted_under_sc"),

@@ -37,7 +37,9 @@ def binary_measures(rows: DataFrame, score: str, label: str, by: Sequence[str])
     cluster says how many negatives lie below each score.
     """
     is_positive = F.col(label) == 1
-    counts = rows.groupBy(*by, score).agg(F.count_if(is_positive).alias("hits"), F.count_if(~is_positive).alias("misses"))
+    counts = rows.groupBy(*by, score).agg(
+        F.count_if(is_positive).alias("hits"), F.count_if(~is_positive).alias("misses")
+    )
     hits, misses, value = F.col("hits"), F.col("misses"), F.col(score)
     ranked = with_running_total(counts, "misses_so_far", misses, [score], by)
     size, pairs = F.sum(hits + misses), F.sum(hits).cast("double") * F.sum(misses)

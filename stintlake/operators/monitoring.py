@@ -112,10 +112,11 @@ def style_confusion(log: DataFrame) -> DataFrame:
 def weekly_drift(log: DataFrame, ratio: float = DRIFT_RATIO) -> DataFrame:
     """Each model version's live error per week, flagged where it exceeds ``ratio`` times its validation error."""
     is_live = F.col("phase") == "live"
+    live_week = F.when(is_live, week_start("predicted_at")).alias("week_start")
     periods = (
         _settled(log)
         .where(F.col("phase").isin("live", "validation"))
-        .groupBy("model_name", "model_version", "phase", F.when(is_live, week_start("predicted_at")).alias("week_start"))
+        .groupBy("model_name", "model_version", "phase", live_week)
         .agg(F.count("*").alias("n_samples"), F.avg(_absolute_error()).alias("mae"))
     )
     validation_mae = F.max(F.when(~is_live, F.col("mae"))).over(Window.partitionBy("model_name", "model_version"))

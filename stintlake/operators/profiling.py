@@ -34,8 +34,8 @@ def _value_counts(rows: DataFrame, first_id: int) -> list[DataFrame]:
     """
 
     def count(values: dict[int, Column]) -> DataFrame:
-        cells = F.stack(F.lit(len(values)), *(part for key, value in values.items() for part in (F.lit(key), value)))
-        return rows.select(cells.alias("column_id", "value")).groupBy("column_id", "value").count()
+        cells = rows.select(F.posexplode(F.array(*values.values())).alias("place", "value"))
+        return cells.groupBy("place", "value").count().withColumn("column_id", F.lit(list(values))[F.col("place")])
 
     fields = dict(enumerate(rows.schema, first_id))
     numbers = {key: finite(column(field.name).cast("double")) for key, field in fields.items() if _is_numeric(field)}
@@ -94,6 +94,7 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     profile = small_frame(
         counts.sparkSession, columns, "column_id int, table_name string, column_name string, is_text boolean"
     )
+    # Each of these has one row per column.
     for statistics in (sizes, _number_statistics(counts), _top_texts(counts)):
         profile = profile.join(F.broadcast(statistics), "column_id", "left")
 

@@ -5,7 +5,7 @@ laps and the compounds fitted there. Its total has a closed form per stint, in w
 only the lap-by-lap report ever expands a strategy into laps.
 
 A few races draw most candidates. Candidates are therefore never grouped by race: they meet one summary
-row per driver and race in a plain join, whose hot keys adaptive execution splits.
+row per driver and race in a join that salts the hot keys.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from stintlake.functions.columns import lookup, record
 from stintlake.functions.numbers import whole_division
 from stintlake.functions.racing import RACE
 from stintlake.functions.text import null_to_empty
+from stintlake.operators.joins import join_salted
 
 DRIVER_RACE = [*RACE, "driver_id"]
 BEST_STRATEGIES = 3
@@ -110,6 +111,11 @@ def scorable(summaries: DataFrame) -> DataFrame:
     return summaries.where(F.col("last_lap").isNotNull())
 
 
+def with_summary(candidates: DataFrame, summaries: DataFrame, how: str = "inner") -> DataFrame:
+    """Give each candidate the summary of its driver's race."""
+    return join_salted(candidates, summaries, DRIVER_RACE, "strategy_id", how)
+
+
 def with_stints(plans: DataFrame, model: CostModel) -> DataFrame:
     """Add ``stints`` to valid plans that have a ``last_lap``. Stops after that lap are never made.
 
@@ -145,9 +151,8 @@ def penalty_ms() -> Column:
 
 
 def _scored(strategies: DataFrame, laps: DataFrame, model: CostModel, *extra: Column) -> DataFrame:
-    # Summarising race by race gives this side a shuffle of its own in the join, so hot keys can be split.
-    summaries = scorable(driver_races(laps.repartition(*RACE), *extra))
-    return with_stints(valid_plans(strategies).join(summaries, DRIVER_RACE), model)
+    summaries = scorable(driver_races(laps, *extra))
+    return with_stints(valid_plans(with_summary(strategies, summaries)), model)
 
 
 def lap_costs(strategies: DataFrame, laps: DataFrame, model: CostModel = CostModel()) -> DataFrame:
@@ -166,10 +171,10 @@ def lap_costs(strategies: DataFrame, laps: DataFrame, model: CostModel = CostMod
 
 def rejections(strategies: DataFrame, laps: DataFrame) -> DataFrame:
     """The strategies that cannot be scored, each with its ``reason``."""
-    paced = driver_races(laps.repartition(*RACE)).select(*DRIVER_RACE, "last_lap")
+    paced = driver_races(laps).select(*DRIVER_RACE, "last_lap")
     judged = strategies.select("strategy_id", *DRIVER_RACE, plan_defect().alias("defect"))
     reason = F.coalesce("defect", F.when(F.col("last_lap").isNull(), "no_timed_laps"))
-    rows = judged.join(paced, DRIVER_RACE, "left").select("strategy_id", *DRIVER_RACE, reason.alias("reason"))
+    rows = with_summary(judged, paced, "left").select("strategy_id", *DRIVER_RACE, reason.alias("reason"))
     return rows.where(F.col("reason").isNotNull())
 
 

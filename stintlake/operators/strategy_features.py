@@ -144,7 +144,9 @@ def score_inputs(laps: DataFrame, circuit_codes: DataFrame) -> DataFrame:
     return with_circuit_code(labelled, circuit_codes).fillna(0, list(SCORE_FEATURES))
 
 
-def with_history(laps: DataFrame, features: Sequence[str] = SEQUENCE_FEATURES, length: int = SEQUENCE_LAPS) -> DataFrame:
+def with_history(
+    laps: DataFrame, features: Sequence[str] = SEQUENCE_FEATURES, length: int = SEQUENCE_LAPS
+) -> DataFrame:
     """Keep the laps that have ``length`` predecessors, and add those as ``history``, oldest first.
 
     Also adds ``pit_label``, whether the driver stopped on the lap itself. Nulls become 0.

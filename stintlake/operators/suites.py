@@ -17,7 +17,8 @@ from stintlake.functions.racing import (
 from stintlake.functions.times import time_text_to_seconds
 from stintlake.operators.expectations import HasColumns, InRange, NotNull, OneOf, Positive, Rule, check_rules
 
-CHECK_SCHEMA = "dataset string, check_name string, passed boolean, critical boolean, failed_rows bigint, total_rows bigint"
+CHECK_SCHEMA = """dataset string, check_name string, passed boolean, critical boolean,
+    failed_rows bigint, total_rows bigint"""
 
 # Columns that may hold time text, which the range rules should see as seconds.
 _TIME_COLUMNS = ("lap_time", "duration")

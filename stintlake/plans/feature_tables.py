@@ -60,7 +60,8 @@ def _describe(name: str, rows: DataFrame) -> dict:
     row_count, seasons, *labelled = rows.agg(
         F.count("*"), F.sort_array(F.collect_set("season")), *map(F.count, labels)
     ).first()
-    return {"rows": row_count, "columns": rows.columns, "seasons": seasons, "labelled_rows": dict(zip(labels, labelled))}
+    labelled_rows = dict(zip(labels, labelled))
+    return {"rows": row_count, "columns": rows.columns, "seasons": seasons, "labelled_rows": labelled_rows}
 
 
 def preprocess(spark: SparkSession, lake_folder: str, output_folder: str) -> DataFrame:

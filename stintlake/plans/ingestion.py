@@ -23,7 +23,8 @@ SESSION_TABLES = {
     "weather": ("weather", "session_seconds"),
 }
 
-_CONVERSION_SCHEMA = "table_name string, row_count bigint, column_names string, duration_columns string, null_cells bigint"
+_CONVERSION_SCHEMA = """table_name string, row_count bigint, column_names string, duration_columns string,
+    null_cells bigint"""
 
 
 def _list_unreadable(documents: DataFrame, output_folder: str, kind: str) -> None:

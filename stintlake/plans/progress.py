@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import TypeVar
 
 from pyspark.sql import SparkSession
@@ -13,6 +15,11 @@ from stintlake.sources import files
 Outcome = TypeVar("Outcome")
 
 
+def new_run_id() -> str:
+    """A unique name for a run, which sorts by its start."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
+
 @dataclass(frozen=True)
 class Progress:
     """The finished stages of one run, each noted as a JSON file in ``folder``."""

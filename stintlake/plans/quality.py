@@ -162,7 +162,12 @@ def check_readiness(
 ) -> Report:
     """Decide whether there is enough data to train. Only a pass, status 0, writes the counts as a manifest."""
     lake = Lake(spark, lake_folder)
-    tables = {"race_rows": "races", "lap_rows": "lap_features", "telemetry_rows": "telemetry_all", "driver_rows": "drivers"}
+    tables = {
+        "race_rows": "races",
+        "lap_rows": "lap_features",
+        "telemetry_rows": "telemetry_all",
+        "driver_rows": "drivers",
+    }
     counts = dict(zip(tables, map_concurrently(spark, lambda name: lake.read_or_empty(name).count(), tables.values())))
     passed = counts["race_rows"] >= min_races and counts["lap_rows"] > 0
     verdict = {**counts, "min_races": min_races, "passed": passed, "telemetry_available": counts["telemetry_rows"] > 0}

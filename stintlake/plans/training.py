@@ -16,14 +16,14 @@ from stintlake.functions.racing import RACE, RACE_LAP, STORE_LAP
 from stintlake.models.common import Boosting, measures_by_split
 from stintlake.models.pit_urgency import Network, PitUrgencyModel, fit_scaler
 from stintlake.models.strategy_score import StrategyScoreModel, run_trials
-from stintlake.models.tasks import BRAKE_BIAS, LAP_TABLE, RESULT_TABLE, TASKS, Task, TaskModel
+from stintlake.models.tasks import ALL_TASKS, LAP_TABLE, RESULT_TABLE, Task, TaskModel
 from stintlake.operators import splits
 from stintlake.operators.lap_training import training_laps
 from stintlake.operators.result_training import training_results
 from stintlake.operators.splits import TEST, TRAIN, is_split
 from stintlake.operators.strategy_features import brake_bias_examples, fit_circuit_codes, with_circuit_code
 from stintlake.plans.feature_tables import build_strategy_features
-from stintlake.plans.progress import Progress
+from stintlake.plans.progress import Progress, new_run_id
 from stintlake.plans.quality import MIN_TRAINING_RACES, check_readiness
 from stintlake.session import map_concurrently
 from stintlake.sources import files
@@ -95,7 +95,8 @@ def select_model(
 ) -> list[dict]:
     """Try a grid of settings against the held-out year, save the best model, and return all trials."""
     spark = holdout.laps.sparkSession
-    trials = run_trials(holdout.training_laps, holdout.laps.where(is_split(TEST)), holdout.circuit_codes, grid, settings)
+    validation_laps = holdout.laps.where(is_split(TEST))
+    trials = run_trials(holdout.training_laps, validation_laps, holdout.circuit_codes, grid, settings)
     folder = files.new_version_folder(spark, f"{models_folder}/{StrategyScoreModel.name}")
     results = [
         {
@@ -144,7 +145,7 @@ def task_examples(lake: Lake, task: Task) -> DataFrame:
 
 def train_lake_task(spark: SparkSession, lake_folder: str, models_folder: str, task_name: str) -> Trained:
     """Train one of the learning tasks, or ``brake_bias``, straight from the lake."""
-    task = {**TASKS, BRAKE_BIAS.name: BRAKE_BIAS}[task_name]
+    task = ALL_TASKS[task_name]
     return train_task(task, task_examples(Lake(spark, lake_folder), task), models_folder)
 
 
@@ -164,7 +165,7 @@ def run_training(
     spark: SparkSession,
     lake_folder: str,
     output_folder: str,
-    run_id: str,
+    run_id: str | None = None,
     min_races: int = MIN_TRAINING_RACES,
     boosting: Boosting = Boosting(),
     network: Network = Network(),
@@ -174,6 +175,7 @@ def run_training(
     Nothing is written if the data check fails. Calling again with the same ``run_id`` reuses the stages
     that finished. No measure blocks publishing; they are returned, one row per model.
     """
+    run_id = run_id or new_run_id()
     run_folder = f"{output_folder}/runs/{run_id}"
     progress = Progress(spark, f"{run_folder}/finished")
 
@@ -183,7 +185,8 @@ def run_training(
         return True
 
     progress.once("gate", pass_gate)
-    features = progress.once("features", lambda: build_strategy_features(spark, lake_folder, f"{output_folder}/features"))
+    features_folder = f"{output_folder}/features"
+    features = progress.once("features", lambda: build_strategy_features(spark, lake_folder, features_folder))
     holdout = Holdout.of(spark.read.parquet(features["tables"]["laps"]["path"]))
     models = {StrategyScoreModel.name: boosting, PitUrgencyModel.name: network}
 

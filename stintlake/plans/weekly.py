@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlake.operators.anomalies import MISSING_DRIVER
 from stintlake.plans.ingestion import convert_exports, ingest_history, ingest_sessions
-from stintlake.plans.progress import Progress
+from stintlake.plans.progress import Progress, new_run_id
 from stintlake.plans.quality import Report, report_anomalies, report_bias
 from stintlake.plans.state_store import StateStore
 from stintlake.session import map_concurrently
@@ -31,7 +29,7 @@ def refresh_lake(spark: SparkSession, input_folder: str, output_folder: str, run
     if open_landing(spark, input_folder).is_empty():
         raise FileNotFoundError(f"No raw files have landed in {input_folder}")
     lake, reports = f"{output_folder}/lake", f"{output_folder}/reports"
-    progress = Progress(spark, f"{output_folder}/runs/{run_id or uuid.uuid4().hex}")
+    progress = Progress(spark, f"{output_folder}/runs/{run_id or new_run_id()}")
 
     def count_laps_without_driver() -> int:
         findings = report_anomalies(spark, lake, reports).rows

@@ -1,7 +1,8 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` that run a job or operator with its usual settings.
 
-Whatever a query writes goes to scratch space; call the job in :mod:`stintlake.plans` to keep it. Where SQL can
-state a query's result, a DuckDB definition of the same name lies beside it, and the tests hold the two equal.
+Whatever a query writes goes to a new folder on shared storage; call the job in :mod:`stintlake.plans` to choose
+the place. Where SQL can state a query's result, a DuckDB definition of the same name lies beside it, and the
+tests hold the two equal.
 """
 
 from __future__ import annotations
@@ -10,13 +11,14 @@ import inspect
 from collections.abc import Callable
 from importlib import import_module
 from importlib.resources import files
+from pkgutil import iter_modules
 from string import Template
 
 from pyspark.sql import DataFrame, SparkSession
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-AREAS = ("ingestion", "race_state", "lap_features", "quality", "strategy", "training_data", "monitoring", "models", "live")
+AREAS = tuple(package.name for package in iter_modules(__path__))
 
 
 def all_queries() -> dict[str, Query]:

@@ -12,37 +12,37 @@ from stintlake.sources import exports, history
 from stintlake.sources.lake import Lake
 from stintlake.sources.landing import open_landing
 from stintlake.sources.tables import RaceTable
-from stintlake.sources.workspace import scratch_folder
+from stintlake.sources.workspace import new_output_folder
 
 
 def _race_rows(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    documents = ingestion.parse_race_files(spark, data_dir, scratch_folder(spark, dataset), [dataset])
+    documents = ingestion.parse_race_files(spark, data_dir, new_output_folder(spark, dataset), [dataset])
     return history.race_rows(documents, dataset)
 
 
 def weekly_lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status and row count of each stage of the run from landed files to race state and reports."""
-    return weekly.refresh_lake(spark, data_dir, scratch_folder(spark, "weekly")).rows
+    return weekly.refresh_lake(spark, data_dir, new_output_folder(spark, "weekly")).rows
 
 
 def history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the history feed, and count files and stored rows per season and dataset."""
-    return ingestion.ingest_history(spark, data_dir, scratch_folder(spark, "history"))
+    return ingestion.ingest_history(spark, data_dir, new_output_folder(spark, "history"))
 
 
 def session_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the car-data feed, and count stored rows and their durations per session and dataset."""
-    return ingestion.ingest_sessions(spark, data_dir, scratch_folder(spark, "sessions"))
+    return ingestion.ingest_sessions(spark, data_dir, new_output_folder(spark, "sessions"))
 
 
 def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert the CSV exports to Parquet, and describe each table written."""
-    return ingestion.convert_exports(spark, data_dir, scratch_folder(spark, "exports"))
+    return ingestion.convert_exports(spark, data_dir, new_output_folder(spark, "exports"))
 
 
 def post_race_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lap table after merging in newly landed races; ``origin`` is kept, replaced or added."""
-    folder = scratch_folder(spark, "upsert")
+    folder = new_output_folder(spark, "upsert")
     table = RaceTable(spark, f"{folder}/laps_all")
     table.overwrite(Lake(spark, data_dir).read("laps_all"))
     landed = ingestion.merge_landed_laps(spark, data_dir, folder)
@@ -51,7 +51,8 @@ def post_race_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest landed record of every season, circuit and driver."""
-    return history.dimension_directory(**ingestion.upsert_dimensions(spark, data_dir, scratch_folder(spark, "lists")))
+    tables = ingestion.upsert_dimensions(spark, data_dir, new_output_folder(spark, "dimensions"))
+    return history.dimension_directory(**tables)
 
 
 def json_race_results(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from stintlake.operators.encoding import fit_label_codes
 from stintlake.operators.result_training import ENCODED_NAMES, classified_results
 from stintlake.plans import feature_tables
 from stintlake.sources.lake import Lake
-from stintlake.sources.workspace import scratch_folder
+from stintlake.sources.workspace import new_output_folder
 
 _POSITION_COLUMNS = ("cum_time_ms", "position", "position_change", "overtake_success")
 _RIVAL_COLUMNS = ("gap_ahead", "tyre_delta", "speed_delta")
@@ -21,13 +21,13 @@ def _laps_and_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return lake.read("session_laps"), lake.read("telemetry_all")
 
 
-def _positioned_laps(spark: SparkSession, data_dir: str, by_laps_completed: bool = False) -> DataFrame:
-    return lap_training.with_positions(lap_training.laps_by_race(*_laps_and_samples(spark, data_dir)), by_laps_completed)
+def _race_features(spark: SparkSession, data_dir: str, track_order: bool = False) -> DataFrame:
+    return lap_training.with_race_features(clean_laps(spark, data_dir), track_order)
 
 
 def telemetry_lap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throttle, brake, speed and wing statistics per lap."""
-    return feature_tables.build_lap_summaries(spark, data_dir, scratch_folder(spark, "summaries"))
+    return feature_tables.build_lap_summaries(spark, data_dir, new_output_folder(spark, "summaries"))
 
 
 def telemetry_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,25 +53,23 @@ def clean_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def positions_and_overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running position, overtakes and differences to the previous car by code, on every usable lap."""
-    laps = lap_training.with_rival_deltas(_positioned_laps(spark, data_dir))
-    return laps.select(*RACE_LAP, *_POSITION_COLUMNS, *_RIVAL_COLUMNS)
+    return _race_features(spark, data_dir).select(*RACE_LAP, *_POSITION_COLUMNS, *_RIVAL_COLUMNS)
 
 
 def track_order_battles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``positions_and_overtakes``, but ranked by laps first and compared with the car really ahead."""
-    laps = lap_training.with_rival_deltas(_positioned_laps(spark, data_dir, by_laps_completed=True), "position")
-    return laps.select(*RACE_LAP, *_POSITION_COLUMNS, *_RIVAL_COLUMNS)
+    return _race_features(spark, data_dir, track_order=True).select(*RACE_LAP, *_POSITION_COLUMNS, *_RIVAL_COLUMNS)
 
 
 def safety_car_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which laps ran behind the safety car, who stopped on them, and the places gained five laps on."""
-    laps = lap_training.with_safety_car(_positioned_laps(spark, data_dir))
+    laps = _race_features(spark, data_dir)
     return laps.select(*RACE_LAP, "is_sc_lap", "sc_position_change", "pitted_under_sc")
 
 
 def safety_car_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per circuit, how likely a race and a single lap are to see the safety car."""
-    return conditions.safety_car_rates(lap_training.with_safety_car(_positioned_laps(spark, data_dir)))
+    return conditions.safety_car_rates(_race_features(spark, data_dir))
 
 
 def driving_style_bands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +89,7 @@ def task_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def driver_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every driver's aggression, consistency, response to pressure and tyre care."""
-    return feature_tables.build_driver_profiles(spark, data_dir, scratch_folder(spark, "profiles"))
+    return feature_tables.build_driver_profiles(spark, data_dir, new_output_folder(spark, "profiles"))
 
 
 def weather_impact_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,12 +99,12 @@ def weather_impact_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lap_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lap feature table, with the inputs and targets of the six lap-level tasks."""
-    return feature_tables.build_lap_table(spark, data_dir, scratch_folder(spark, "laps"))
+    return feature_tables.build_lap_table(spark, data_dir, new_output_folder(spark, "laps"))
 
 
 def result_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result feature table: encoded results with each driver's and constructor's recent form."""
-    return feature_tables.build_result_table(spark, data_dir, scratch_folder(spark, "results"))
+    return feature_tables.build_result_table(spark, data_dir, new_output_folder(spark, "results"))
 
 
 def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,4 +114,4 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both feature tables, and describe each of the seven learning tasks."""
-    return feature_tables.preprocess(spark, data_dir, scratch_folder(spark, "preprocess"))
+    return feature_tables.preprocess(spark, data_dir, new_output_folder(spark, "preprocess"))

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stintlake.operators import records
 from stintlake.operators.race_state import STATE_COLUMNS
 from stintlake.plans.state_store import StateStore
-from stintlake.sources.workspace import scratch_folder
+from stintlake.sources.workspace import new_output_folder
 from stintlake.streaming import advice, health, race_state, telemetry
 
 
 def live_telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each live message once, with whether it was valid and which of its columns failed."""
-    folder = scratch_folder(spark, "messages")
+    folder = new_output_folder(spark, "messages")
     telemetry.start_message_ingest(spark, data_dir, folder).awaitTermination()
     valid, quarantine = telemetry.message_tables(spark, folder)
     return records.verdicts(valid.read(), quarantine.read(), "message_id")
@@ -21,34 +21,34 @@ def live_telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def live_lap_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Throttle, brake and speed features per lap of the live feed."""
-    folder = scratch_folder(spark, "live-laps")
+    folder = new_output_folder(spark, "live-laps")
     telemetry.start_lap_features(spark, data_dir, folder).awaitTermination()
     return telemetry.lap_feature_table(spark, folder).read()
 
 
 def live_pit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each driver's current pit advice."""
-    folder = scratch_folder(spark, "advice")
+    folder = new_output_folder(spark, "advice")
     advice.start_pit_advice(spark, data_dir, folder).awaitTermination()
     return advice.advice_table(spark, folder).read()
 
 
 def live_race_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Race state as kept from the stream of lap timings and their corrections."""
-    folder = scratch_folder(spark, "live-state")
+    folder = new_output_folder(spark, "live-state")
     race_state.start_race_state(spark, data_dir, folder).awaitTermination()
     return StateStore(spark, folder).read().select(*STATE_COLUMNS)
 
 
 def stream_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag, throughput and error rate of the live feed, minute by minute."""
-    folder = scratch_folder(spark, "health")
+    folder = new_output_folder(spark, "health")
     health.start_health_monitor(spark, data_dir, folder, rules=()).awaitTermination()
     return health.health_table(spark, folder).read()
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period in which the live feed's lag or error rate stayed too high for too long."""
-    folder = scratch_folder(spark, "alerts")
+    folder = new_output_folder(spark, "alerts")
     health.start_health_monitor(spark, data_dir, folder).awaitTermination()
     return health.alert_table(spark, folder).read()

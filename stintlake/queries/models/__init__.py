@@ -11,30 +11,37 @@ from stintlake.models.strategy_score import StrategyScoreModel
 from stintlake.plans import training
 from stintlake.plans.feature_tables import lake_strategy_laps
 from stintlake.sources.lake import Lake
-from stintlake.sources.workspace import materialize, scratch_folder, small_frame
+from stintlake.sources.workspace import materialize, new_output_folder, small_frame
 
 # A short run: few trees at a high rate. The defaults of Boosting describe a full one.
 QUICK_BOOSTING = Boosting(trees=6, learning_rate=0.3)
 
+_TRIAL_SCHEMA = """max_depth bigint, learning_rate double, train_rows bigint, val_rows bigint,
+    val_loss double, is_best boolean"""
+
 
 def _holdout(spark: SparkSession, data_dir: str) -> training.Holdout:
     return training.Holdout.of(materialize(lake_strategy_laps(Lake(spark, data_dir))))
 
 
+def _train(spark: SparkSession, data_dir: str, settings: Boosting | Network) -> training.Trained:
+    return training.train_strategy_model(_holdout(spark, data_dir), new_output_folder(spark, "models"), settings)
+
+
 def _task_scores(spark: SparkSession, data_dir: str, task_name: str, *key: str) -> DataFrame:
-    trained = training.train_lake_task(spark, data_dir, scratch_folder(spark, "models"), task_name)
+    trained = training.train_lake_task(spark, data_dir, new_output_folder(spark, "models"), task_name)
     return trained.scored.select(*key, "split", "label", "prediction")
 
 
 def training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole training run, with each strategy model's measures on the latest season."""
-    output = scratch_folder(spark, "training")
+    output = new_output_folder(spark, "training")
     return training.run_training(spark, data_dir, output, "trial", min_races=1, boosting=QUICK_BOOSTING)
 
 
 def strategy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled lap's strategy score and the blended model's prediction of it."""
-    trained = training.train_strategy_model(_holdout(spark, data_dir), scratch_folder(spark, "models"), QUICK_BOOSTING)
+    trained = _train(spark, data_dir, QUICK_BOOSTING)
     return trained.scored.select(*STORE_LAP, "split", "strategy_score", "strategy_score_pred")
 
 
@@ -46,15 +53,15 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pit_urgency_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every lap with ten predecessors, the learned probability of a stop and whether to recommend one."""
-    trained = training.train_strategy_model(_holdout(spark, data_dir), scratch_folder(spark, "models"), Network())
+    trained = _train(spark, data_dir, Network())
     return trained.scored.select(*STORE_LAP, "split", "pit_label", "pit_urgency", "recommend_pit")
 
 
 def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation loss of each tried depth and learning rate, with the best marked."""
-    trials = training.select_model(_holdout(spark, data_dir), scratch_folder(spark, "models"), settings=QUICK_BOOSTING)
-    schema = "max_depth bigint, learning_rate double, train_rows bigint, val_rows bigint, val_loss double, is_best boolean"
-    return small_frame(spark, trials, schema)
+    folder = new_output_folder(spark, "models")
+    trials = training.select_model(_holdout(spark, data_dir), folder, settings=QUICK_BOOSTING)
+    return small_frame(spark, trials, _TRIAL_SCHEMA)
 
 
 def tire_degradation_model(spark: SparkSession, data_dir: str) -> DataFrame:

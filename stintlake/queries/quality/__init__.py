@@ -13,7 +13,7 @@ from stintlake.operators import anomalies, bias, expectations, freshness, profil
 from stintlake.operators.expectations import HasColumns, InRange, NotNull, OneOf, Positive
 from stintlake.plans import quality
 from stintlake.sources.lake import Lake
-from stintlake.sources.workspace import scratch_folder
+from stintlake.sources.workspace import new_output_folder
 
 # A rule list as a user might send it. Rules that don't fit the table fail; they never stop the check.
 LAP_FEATURE_RULES = (
@@ -32,12 +32,12 @@ GRADED_TABLES = {"laps_all": {}, "session_laps": {"lap_time": LAP_SECONDS_RANGE}
 
 
 def _validated(rows: DataFrame, schema: records.RecordSchema) -> DataFrame:
-    return quality.validate_records(rows, schema, scratch_folder(rows.sparkSession, "records"))
+    return quality.validate_records(rows, schema, new_output_folder(rows.sparkSession, "records"))
 
 
 def validation_suites(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of every check in the lake tables' fixed suites."""
-    return quality.run_validation(spark, data_dir, scratch_folder(spark, "validation")).rows
+    return quality.run_validation(spark, data_dir, new_output_folder(spark, "validation")).rows
 
 
 def column_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,8 +52,8 @@ def duplicate_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, numeric statistics, and distinct and most frequent values of every lake column."""
-    lake = Lake(spark, data_dir)
-    return quality.store_profiles({name: lake.read(name) for name in PROFILED_TABLES}, scratch_folder(spark, "profile"))
+    tables = {name: Lake(spark, data_dir).read(name) for name in PROFILED_TABLES}
+    return quality.store_profiles(tables, new_output_folder(spark, "profile"))
 
 
 def approx_telemetry_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sanitize_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Telemetry without empty rows, padding, blanks or exact duplicates."""
-    return quality.sanitize_table(Lake(spark, data_dir).read("telemetry_all"), scratch_folder(spark, "sanitize"))
+    return quality.sanitize_table(Lake(spark, data_dir).read("telemetry_all"), new_output_folder(spark, "sanitize"))
 
 
 def race_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,12 +93,12 @@ def telemetry_record_validation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def training_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether there is enough data to start a training run."""
-    return quality.check_readiness(spark, data_dir, scratch_folder(spark, "readiness")).rows
+    return quality.check_readiness(spark, data_dir, new_output_folder(spark, "readiness")).rows
 
 
 def anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every kind of anomaly found in the lake, with the status that gates later work."""
-    report = quality.report_anomalies(spark, data_dir, scratch_folder(spark, "anomalies"))
+    report = quality.report_anomalies(spark, data_dir, new_output_folder(spark, "anomalies"))
     return report.rows.withColumn("exit_status", F.lit(report.status).cast("bigint"))
 
 
@@ -127,10 +127,10 @@ def slice_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bias_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each era, team tier, circuit type and kind of weather is represented in the laps."""
-    return quality.report_bias(spark, data_dir, scratch_folder(spark, "bias"))
+    return quality.report_bias(spark, data_dir, new_output_folder(spark, "bias"))
 
 
 def table_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each day of 2024, how complete its races' laps are and how old the last load was."""
-    lake = Lake(spark, data_dir)
-    return freshness.daily_freshness(lake.read("lap_features"), lake.read("races"), date(2024, 1, 1), date(2024, 12, 31))
+    lake, period = Lake(spark, data_dir), (date(2024, 1, 1), date(2024, 12, 31))
+    return freshness.daily_freshness(lake.read("lap_features"), lake.read("races"), *period)

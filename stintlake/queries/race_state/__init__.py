@@ -14,7 +14,7 @@ from stintlake.operators.race_state import STATE_COLUMNS
 from stintlake.plans.state_store import StateStore, lake_state
 from stintlake.sources.lake import Lake
 from stintlake.sources.tables import LOAD
-from stintlake.sources.workspace import scratch_folder
+from stintlake.sources.workspace import new_output_folder
 
 
 def conform_laps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,12 +49,12 @@ def enrich_laps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def race_state_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every driver's lap-by-lap race state, as stored by season and round."""
-    return StateStore(spark, scratch_folder(spark, "state")).rebuild(data_dir).select(*STATE_COLUMNS)
+    return StateStore(spark, new_output_folder(spark, "state")).rebuild(data_dir).select(*STATE_COLUMNS)
 
 
 def feature_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored race after three refreshes: a backfill up to 2022, a catch-up, and a forced 2024."""
-    store = StateStore(spark, scratch_folder(spark, "refresh"))
+    store = StateStore(spark, new_output_folder(spark, "refresh"))
     seasons = [row.season for row in Lake(spark, data_dir).read("laps_all").select("season").distinct().collect()]
     loads = [
         store.refresh(data_dir, [season for season in seasons if season <= 2022]),
@@ -79,9 +79,10 @@ def feature_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_table_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored race state for the first driver of the latest race, for 2024, and for 2021 to 2023."""
-    store = StateStore(spark, scratch_folder(spark, "select"))
+    store = StateStore(spark, new_output_folder(spark, "select"))
     stored = store.rebuild(data_dir)
-    latest = stored.select("season", "round", "driver_id").orderBy(F.desc("season"), F.desc("round"), "driver_id").first()
+    entrants = stored.select("season", "round", "driver_id")
+    latest = entrants.orderBy(F.desc("season"), F.desc("round"), "driver_id").first()
     answers = {
         "driver_race": store.read_driver(*latest) if latest else stored,
         "one_season": store.read_seasons([2024]),

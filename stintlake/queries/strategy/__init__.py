@@ -11,7 +11,7 @@ from stintlake.operators.conform import timed_laps
 from stintlake.plans import backtesting
 from stintlake.plans.state_store import TRANSITION_SEASONS, build_transitions, lake_state
 from stintlake.sources.lake import Lake
-from stintlake.sources.workspace import scratch_folder
+from stintlake.sources.workspace import new_output_folder
 
 
 def pit_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +28,7 @@ def pit_window_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strategy_lap_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every candidate strategy costed lap by lap on top of the driver's real times."""
-    costed = backtesting.cost_strategies(spark, data_dir, scratch_folder(spark, "costs"))
+    costed = backtesting.cost_strategies(spark, data_dir, new_output_folder(spark, "costs"))
     return costed.select("strategy_id", "lap_number", "compound", "lap_time_s")
 
 
@@ -63,12 +63,12 @@ def stop_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates' position error and stop accuracy per season."""
-    return backtesting.backtest_strategies(spark, data_dir, scratch_folder(spark, "backtest")).measures
+    return backtesting.backtest_strategies(spark, data_dir, new_output_folder(spark, "backtest")).measures
 
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The built-in one-stop rule judged for every driver in every race."""
-    return backtesting.backtest_one_stop_rule(spark, data_dir, scratch_folder(spark, "rule")).strategies.drop(*RACE)
+    return backtesting.backtest_one_stop_rule(spark, data_dir, new_output_folder(spark, "rule")).strategies.drop(*RACE)
 
 
 def pit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def pit_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rl_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """State, action, reward and next state for every pair of consecutive laps from 2018 to 2024."""
-    return build_transitions(spark, data_dir, scratch_folder(spark, "transitions")).drop(*RACE)
+    return build_transitions(spark, data_dir, new_output_folder(spark, "transitions")).drop(*RACE)
 
 
 def pit_policy_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from stintlake.plans import feature_tables
 from stintlake.plans.state_store import lake_state
 from stintlake.plans.training import Holdout, standardize
 from stintlake.sources.lake import Lake
-from stintlake.sources.workspace import scratch_folder
+from stintlake.sources.workspace import new_output_folder
 
 
 def _strategy_laps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def lake_lap_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strategy_training_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a version of the strategy feature set, and return its laps with deltas and indicators."""
-    manifest = feature_tables.build_strategy_features(spark, data_dir, scratch_folder(spark, "features"))
+    manifest = feature_tables.build_strategy_features(spark, data_dir, new_output_folder(spark, "features"))
     return spark.read.parquet(manifest["tables"]["laps"]["path"])
 
 
@@ -56,7 +56,7 @@ def undercut_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balanced_shard_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the laps in four equal, chronological shards, and list each race with its shard."""
-    return feature_tables.export_shards(spark, data_dir, scratch_folder(spark, "shards"))
+    return feature_tables.export_shards(spark, data_dir, new_output_folder(spark, "shards"))
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def strategy_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pit model's twelve inputs, scaled with statistics of the training years only."""
-    return standardize(Holdout.of(_strategy_laps(spark, data_dir)), scratch_folder(spark, "scaling"))
+    return standardize(Holdout.of(_strategy_laps(spark, data_dir)), new_output_folder(spark, "scaling"))
 
 
 def lap_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

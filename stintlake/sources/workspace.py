@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
+import uuid
 from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
@@ -12,6 +14,8 @@ from pyspark.sql.types import StructType
 
 from stintlake.sources import files
 
+log = logging.getLogger(__name__)
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -27,9 +31,11 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder on shared storage that lasts as long as the application."""
-    return files.new_temporary_folder(spark, shared_root(spark), f"stintlake-{label}")
+def new_output_folder(spark: SparkSession, label: str) -> str:
+    """A fresh path on shared storage for the tables, reports or models of a run that names no folder."""
+    path = f"{shared_root(spark).rstrip('/')}/stintlake-{label}-{uuid.uuid4().hex}"
+    log.info("Writing %s to %s", label, path)
+    return path
 
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
@@ -43,8 +49,10 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage durably, lets later readers prune columns, and tells the planner the true size.
+    The table lasts as long as the application.
     """
-    return write_parquet(rows, f"{scratch_folder(rows.sparkSession, 'stage')}/rows", *partition_by)
+    folder = files.new_temporary_folder(rows.sparkSession, shared_root(rows.sparkSession), "stintlake-stage")
+    return write_parquet(rows, f"{folder}/rows", *partition_by)
 
 
 def small_frame(

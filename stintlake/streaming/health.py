@@ -61,7 +61,11 @@ def _join_adjacent(runs: DataFrame, *within: str) -> DataFrame:
     return (
         runs.withColumn("island", F.col("first_minute") - covered)
         .groupBy(*rule, "island")
-        .agg(F.min("first_minute").alias("first_minute"), F.sum("minutes").alias("minutes"), F.max("peak").alias("peak"))
+        .agg(
+            F.min("first_minute").alias("first_minute"),
+            F.sum("minutes").alias("minutes"),
+            F.max("peak").alias("peak"),
+        )
     )
 
 
@@ -71,7 +75,7 @@ def alerts(minutes: DataFrame, rules: Sequence[AlertRule] = ALERT_RULES) -> Data
     Runs are found day by day and only then joined across midnight, so no task sorts all minutes of a rule.
     """
     readings = (
-        record(rule_name=rule.name, needed=rule.minutes, peak=F.when(F.col(rule.measure) > rule.limit, F.col(rule.measure)))
+        record(rule_name=rule.name, needed=rule.minutes, limit=float(rule.limit), peak=F.col(rule.measure))
         for rule in rules
     )
     breaches = minutes.select(
@@ -79,7 +83,7 @@ def alerts(minutes: DataFrame, rules: Sequence[AlertRule] = ALERT_RULES) -> Data
         F.col("minute_start").cast("date").alias("day"),
         F.lit(1).alias("minutes"),
         F.inline(F.array(*readings)),
-    ).where(F.col("peak").isNotNull())
+    ).where(F.col("peak") > F.col("limit"))
     runs = _join_adjacent(_join_adjacent(breaches, "day"))
     return runs.where(F.col("minutes") >= F.col("needed")).select("rule_name", "first_minute", "minutes", "peak")
 

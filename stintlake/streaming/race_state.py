@@ -24,7 +24,8 @@ def start_race_state(
     One late lap changes its driver's later laps and all rivals' gaps. So each batch is added to the
     received laps, and the races that it touches, and only those, are computed again from there.
     """
-    lake, received, store = Lake(spark, lake_folder), received_laps(spark, output_folder), StateStore(spark, output_folder)
+    lake = Lake(spark, lake_folder)
+    received, store = received_laps(spark, output_folder), StateStore(spark, output_folder)
     timings = lake.read_stream("laps_all", options.files_per_batch)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

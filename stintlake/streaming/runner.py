@@ -10,6 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stintlake.sources.tables import Table
 
+# Keep stream state on disk rather than on the heap, unless the session has chosen otherwise.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -35,7 +43,16 @@ def start(
     """Start a stream. A batch may be replayed after a failure, so ``write_batch`` must be safe to repeat."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_folder)
-    return writer.trigger(**trigger).foreachBatch(write_batch).start()
+    # A stream copies the session's settings as it starts, so these need not outlast the call.
+    settings = rows.sparkSession.conf
+    unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
+    for name in unset:
+        settings.set(name, STATE_SETTINGS[name])
+    try:
+        return writer.trigger(**trigger).foreachBatch(write_batch).start()
+    finally:
+        for name in unset:
+            settings.unset(name)
 
 
 def keep_current(

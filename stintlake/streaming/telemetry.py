@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,9 +22,23 @@ from stintlake.streaming.runner import StreamOptions, keep_current, start
 LIVE_LAP = ("race_id", "driver_id", "lap")
 
 
+def _without_nearby_copies(deliveries: DataFrame) -> DataFrame:
+    """Drop copies within each Arrow batch, so that a storm of redeliveries doesn't all go to one task.
+
+    Unlike an aggregate, a stream's deduplication does not combine rows before its shuffle.
+    """
+
+    def first_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["message_id"]
+            yield batch.take(pc.index_in(ids.unique(), ids))
+
+    return deliveries.mapInArrow(first_deliveries, deliveries.schema)
+
+
 def checked_messages(spark: SparkSession, feed_folder: str, options: StreamOptions) -> DataFrame:
     """The feed as a stream with each message once, however often it was delivered, and its ``errors``."""
-    deliveries = Lake(spark, feed_folder).read_stream("live_telemetry", options.files_per_batch)
+    deliveries = _without_nearby_copies(Lake(spark, feed_folder).read_stream("live_telemetry", options.files_per_batch))
     if options.horizon:
         timed = deliveries.withColumn("event_time", F.col("published_at").cast("timestamp"))
         marked = timed.withWatermark("event_time", options.horizon)
