@@ -15,6 +15,7 @@ from stintlake.functions.columns import indicator
 from stintlake.operators.metrics import binary_measures, regression_measures
 from stintlake.operators.splits import SEED
 from stintlake.sources import files
+from stintlake.sources.workspace import materialize
 
 
 class Target(Enum):
@@ -38,10 +39,9 @@ class Boosting:
     min_leaf_rows: int = 5
     seed: int = SEED
 
-    def regressor(self, label: str) -> GBTRegressor:
+    def regressor(self) -> GBTRegressor:
         """An estimator with these settings. Long runs cut their lineage in the shared checkpoint folder."""
         return GBTRegressor(
-            labelCol=label,
             maxIter=self.trees,
             maxDepth=self.max_depth,
             stepSize=self.learning_rate,
@@ -65,6 +65,19 @@ def require_rows(rows: DataFrame, model_name: str) -> None:
         raise ValueError(f"There is nothing to train {model_name} on")
 
 
+def training_vectors(rows: DataFrame, features: Sequence[str], label: str, model_name: str) -> DataFrame:
+    """``features`` and ``label`` of the labelled rows, stored in an order that only their values decide.
+
+    Tree learners sample rows by their place and read them several times. So this makes a fit repeatable,
+    independent of rows that were filtered out, and safe to continue after an executor is lost.
+    """
+    columns = [*features, "label"]
+    labelled = rows.where(F.col(label).isNotNull()).select(*features, F.col(label).cast("double").alias("label"))
+    stored = materialize(labelled.hint("rebalance", *columns).sortWithinPartitions(F.xxhash64(*columns), *columns))
+    require_rows(stored, model_name)
+    return with_feature_vector(stored, features).select("features", "label")
+
+
 def write_card(spark: SparkSession, folder: str, card: dict) -> None:
     """Describe a saved model. The card is written last, so a folder with a card holds a whole model."""
     files.publish_json(spark, f"{folder}/model.json", {**card, "version": folder.rsplit("/", 1)[-1]})

@@ -37,15 +37,16 @@ class Network:
 
     hidden_layers: tuple[int, ...] = ()
     iterations: int = 100
+    tolerance: float = 1e-4
     shrinkage: float = 0.01
     seed: int = SEED
 
     def classifier(self) -> LogisticRegression | MultilayerPerceptronClassifier:
         """An estimator with these settings."""
+        stopping = {"maxIter": self.iterations, "tol": self.tolerance}
         if not self.hidden_layers:
-            return LogisticRegression(maxIter=self.iterations, regParam=self.shrinkage, family="binomial")
-        layers = [INPUT_COUNT, *self.hidden_layers, 2]
-        return MultilayerPerceptronClassifier(layers=layers, maxIter=self.iterations, seed=self.seed)
+            return LogisticRegression(regParam=self.shrinkage, family="binomial", **stopping)
+        return MultilayerPerceptronClassifier(layers=[INPUT_COUNT, *self.hidden_layers, 2], seed=self.seed, **stopping)
 
 
 def fit_scaler(training_laps: DataFrame, circuit_codes: DataFrame) -> Scaler:
@@ -75,6 +76,7 @@ class PitUrgencyModel:
     target = Target.PROBABILITY
     label = "pit_label"
     prediction = "pit_urgency"
+    outputs = (label, prediction, "recommend_pit")
 
     @classmethod
     def fit(cls, laps: DataFrame, circuit_codes: DataFrame, settings: Network = Network()) -> PitUrgencyModel:

@@ -11,26 +11,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlake.functions.columns import total
-from stintlake.models.common import Boosting, Target, read_card, require_rows, with_feature_vector, write_card
+from stintlake.models.common import Boosting, Target, read_card, training_vectors, with_feature_vector, write_card
 from stintlake.operators.strategy_features import SCORE_FEATURES, score_inputs
 from stintlake.session import map_concurrently
-from stintlake.sources.workspace import materialize, small_frame
+from stintlake.sources.workspace import small_frame
 
 MAX_TRIALS = 20
 TRIALS_AT_ONCE = 5
 
 
 def _labelled_vectors(laps: DataFrame, circuit_codes: DataFrame) -> DataFrame:
-    """Feature vectors and labels, stored first because fitting reads them several times."""
-    label = StrategyScoreModel.label
-    inputs = score_inputs(laps, circuit_codes).where(F.col(label).isNotNull())
-    stored = materialize(inputs.select(*SCORE_FEATURES, label))
-    return with_feature_vector(stored, SCORE_FEATURES).select("features", label)
+    inputs = score_inputs(laps, circuit_codes)
+    return training_vectors(inputs, SCORE_FEATURES, StrategyScoreModel.label, StrategyScoreModel.name)
 
 
 def _fit_all(vectors: DataFrame, settings: Sequence[Boosting]) -> list[GBTRegressionModel]:
-    require_rows(vectors, StrategyScoreModel.name)
-    estimators = [each.regressor(StrategyScoreModel.label) for each in settings]
+    estimators = [each.regressor() for each in settings]
     return map_concurrently(vectors.sparkSession, lambda estimator: estimator.fit(vectors), estimators, TRIALS_AT_ONCE)
 
 
@@ -55,6 +51,7 @@ class StrategyScoreModel:
     target = Target.NUMBER
     label = "strategy_score"
     prediction = "strategy_score_pred"
+    outputs = (label, prediction)
 
     @classmethod
     def fit(

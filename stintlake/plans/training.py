@@ -81,7 +81,8 @@ def train_strategy_model(holdout: Holdout, models_folder: str, settings: Boostin
     model = kind.fit(holdout.training_laps, holdout.circuit_codes, settings)
     folder = files.new_version_folder(spark, f"{models_folder}/{kind.name}")
     model.save(folder)
-    scored = kind.load(spark, folder).score(holdout.laps).where(F.col(kind.label).isNotNull())
+    labelled = kind.load(spark, folder).score(holdout.laps).where(F.col(kind.label).isNotNull())
+    scored = materialize(labelled.select(*STORE_LAP, "split", *kind.outputs))
     measures = measures_by_split(scored, kind.target, kind.prediction, kind.label)
     files.write_json(spark, f"{folder}/evaluation.json", {"eval_year": holdout.year, "measures": measures})
     return Trained(folder, scored, measures)
@@ -156,8 +157,7 @@ def latest_model(spark: SparkSession, output_folder: str, model_name: str) -> di
 
 def _publish(spark: SparkSession, output_folder: str, model_name: str, entry: dict) -> bool:
     if latest_model(spark, output_folder, model_name) != entry:
-        folder = f"{output_folder}/published/{model_name}"
-        files.publish_json(spark, f"{folder}/{files.next_number(spark, folder, suffix='.json')}.json", entry)
+        files.publish_next_json(spark, f"{output_folder}/published/{model_name}", entry)
     return True
 
 

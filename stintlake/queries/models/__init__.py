@@ -41,8 +41,7 @@ def training_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strategy_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled lap's strategy score and the blended model's prediction of it."""
-    trained = _train(spark, data_dir, QUICK_BOOSTING)
-    return trained.scored.select(*STORE_LAP, "split", "strategy_score", "strategy_score_pred")
+    return _train(spark, data_dir, QUICK_BOOSTING).scored
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +52,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pit_urgency_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every lap with ten predecessors, the learned probability of a stop and whether to recommend one."""
-    trained = _train(spark, data_dir, Network())
-    return trained.scored.select(*STORE_LAP, "split", "pit_label", "pit_urgency", "recommend_pit")
+    return _train(spark, data_dir, Network()).scored
 
 
 def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:

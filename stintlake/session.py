@@ -19,6 +19,10 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row of the landing log holds a whole file, so the usual batch of 4096 rows could take gigabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
+    # Jobs here run many stages; keep their generated code instead of compiling it again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site for every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

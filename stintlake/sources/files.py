@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -34,24 +35,19 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def numbered_entries(spark: SparkSession, folder: str, prefix: str = "", suffix: str = "") -> list[int]:
-    """The numbers N, ascending, for which ``folder`` holds an entry named ``<prefix>N<suffix>``."""
+def numbered_entries(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """The numbers N, ascending, for which ``folder`` holds an entry named ``<prefix>N``."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    pattern = re.compile(f"{re.escape(prefix)}([0-9]+){re.escape(suffix)}")
+    pattern = re.compile(f"{re.escape(prefix)}([0-9]+)")
     found = (pattern.fullmatch(entry.getPath().getName()) for entry in file_system.listStatus(location))
     return sorted(int(match[1]) for match in found if match)
 
 
-def next_number(spark: SparkSession, folder: str, prefix: str = "", suffix: str = "") -> int:
-    """One more than the highest of :func:`numbered_entries`, starting from 1."""
-    return max(numbered_entries(spark, folder, prefix, suffix), default=0) + 1
-
-
 def new_version_folder(spark: SparkSession, root: str) -> str:
     """Create the next folder of the series ``v1``, ``v2``, ... under ``root`` and return its path."""
-    path = f"{root}/v{next_number(spark, root, 'v')}"
+    path = f"{root}/v{max(numbered_entries(spark, root, 'v'), default=0) + 1}"
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
     return path
@@ -95,7 +91,27 @@ def read_json(spark: SparkSession, path: str) -> Any:
         stream.close()
 
 
+def series_length(spark: SparkSession, folder: str) -> int:
+    """How many of the documents ``1.json``, ``2.json``, ... a folder holds. None may be missing in between.
+
+    A stream adds one with every batch, so the end is found by bisection rather than by a listing.
+    """
+
+    def is_missing(number: int) -> bool:
+        return not exists(spark, f"{folder}/{number}.json")
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+
 def read_latest_json(spark: SparkSession, folder: str) -> Any | None:
-    """The highest-numbered of the documents ``1.json``, ``2.json``, ... in ``folder``, if there is one."""
-    numbers = numbered_entries(spark, folder, suffix=".json")
-    return read_json(spark, f"{folder}/{numbers[-1]}.json") if numbers else None
+    """The last document of a folder's series, if there is one."""
+    length = series_length(spark, folder)
+    return read_json(spark, f"{folder}/{length}.json") if length else None
+
+
+def publish_next_json(spark: SparkSession, folder: str, document: object) -> None:
+    """Add a document to a folder's series."""
+    publish_json(spark, f"{folder}/{series_length(spark, folder) + 1}.json", document)

@@ -1,14 +1,15 @@
 """Output tables that a rerun can change safely.
 
 Overwriting Parquet in place deletes the old files before the new ones are complete. Here every write
-goes to a new numbered folder, a load, and counts only once a small manifest names it. A job that stops midway
-therefore leaves the table as it was, and rows that a write does not replace are never rewritten.
-A table has one writer at a time.
+goes to a new numbered folder, a *load*, and counts only once a small manifest names it. A job that stops
+midway therefore leaves the table as it was, and replacing some rows does not rewrite the others.
+A table has one writer at a time; a write fails if another has finished since it began.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -21,122 +22,166 @@ from stintlake.sources.workspace import small_frame
 
 LOAD = "load_no"
 ROUNDS_PER_FOLDER = 1000
+MAX_LOADS = 32
+
+_RACE_FOLDERS = ("season", "rounds_from")
+
+
+@dataclass(frozen=True)
+class _Manifest:
+    """One state of a table. The loads in ``replacing`` hide the rows of their keys in all earlier loads."""
+
+    key: list[str]
+    file_format: str
+    rounds_per_folder: int | None = None
+    schema: dict = field(default_factory=dict)
+    loads: list[int] = field(default_factory=list)
+    replacing: list[int] = field(default_factory=list)
+    last_batch: int = -1
+    version: int = 0
 
 
 class Table:
     """A table of Parquet or JSON files. ``key`` names the unit that :meth:`replace` swaps."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), file_format: str = "parquet"
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), file_format: str = "parquet") -> None:
         self.spark = spark
         self.path = path
-        self._layout = {"key": list(key), "format": file_format}
+        self._blank = _Manifest(list(key), file_format)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._manifest() is not None
+        return self._latest().version > 0
 
     def create(self, schema: StructType) -> None:
         """Make the table readable, without rows, unless it exists already."""
         if not self.exists():
-            self._publish(0, {**self._layout, "schema": schema.jsonValue(), "loads": [], "replacing": []})
+            self._publish(replace(self._blank, schema=schema.jsonValue()))
 
     def read(self, with_load: bool = False) -> DataFrame:
-        """The current rows; ``with_load`` adds the number of the load that wrote each of them."""
-        return self._read(self._required_manifest(), with_load=with_load)
+        """The current rows; ``with_load`` adds the number of the load that holds each of them."""
+        return self._rows(self._latest(), with_load=with_load)
 
     def overwrite(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
         ``check`` sees the written rows before any reader does, and can reject them by raising.
         """
-        load, manifest = self._write_load(rows, None)
-        stored = self._read(manifest)
+        manifest = self._with_load(replace(self._blank, version=self._latest().version), rows)
+        stored = self._rows(manifest)
         if check:
             check(stored)
-        self._publish(load, manifest)
+        self._publish(manifest)
         return stored
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one stream batch. A batch that is replayed after a restart adds nothing."""
-        earlier = self._manifest()
-        if earlier is None or earlier.get("batch_id", -1) < batch_id:
-            load, manifest = self._write_load(rows, earlier)
-            self._publish(load, {**manifest, "batch_id": batch_id})
+        manifest = self._latest()
+        if batch_id > manifest.last_batch:
+            self._publish(replace(self._with_load(manifest, rows), last_batch=batch_id))
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> int:
         """Swap the stored rows of some keys for ``rows`` and return the number of the new load.
 
         The keys are those of ``rows``. Give a superset as ``keys`` to also empty keys that have no rows now.
         """
-        if not (self._manifest() or self._layout)["key"]:
+        before = self._latest()
+        if not before.key:
             raise ValueError(f"{self.path} has no key to replace rows by")
-        load, manifest = self._write_load(rows, self._manifest())
-        if manifest["loads"] != [load]:
-            keys = self._scan("rows", [load], rows.schema, manifest) if keys is None else keys
-            keys.select(*manifest["key"]).distinct().write.save(self._folder("keys", load), manifest["format"])
-            manifest["replacing"] = [*manifest["replacing"], load]
-        self._publish(load, manifest)
-        return load
+        after = self._with_load(before, rows)
+        if before.loads:
+            after = self._with_keys(after, self._scan(after, "rows", after.loads[-1:]) if keys is None else keys)
+        self._publish(after)
+        return after.loads[-1]
 
     def compact(self) -> None:
         """Rewrite the current rows as one load, so that reads no longer have to skip replaced rows."""
-        manifest = self._required_manifest()
-        self._publish(*self._write_load(self._read(manifest), {**manifest, "loads": [], "replacing": []}))
+        self._merge(self._latest(), first=0)
+
+    def merge_small_loads(self, max_loads: int = MAX_LOADS) -> None:
+        """Keep a table that is written very often quick to read, by merging its newest loads.
+
+        An older load joins the merge only if it stands for no more writes than those after it. So a row is
+        rewritten a logarithmic number of times, and the first load never.
+        """
+        manifest = self._latest()
+        loads = manifest.loads
+        if len(loads) > max(max_loads, 2):
+            first = len(loads) - 2
+            while first > 1 and loads[first - 1] - loads[first - 2] <= loads[-1] - loads[first - 1]:
+                first -= 1
+            self._merge(manifest, first)
 
     def unused_folders(self) -> list[str]:
-        """Folders of overwritten or unfinished loads. The library leaves their removal to the operator."""
-        current = self._required_manifest()["loads"]
+        """Folders of overwritten, merged or failed loads. The library leaves their removal to the operator."""
+        current = self._latest().loads
         return [
             self._folder(part, load)
             for part in ("rows", "keys")
             for load in files.numbered_entries(self.spark, f"{self.path}/{part}", f"{LOAD}=")
-            if load not in current
+            if load < max(current, default=0) and load not in current
         ]
 
     def _folder(self, part: str, load: int) -> str:
         return f"{self.path}/{part}/{LOAD}={load}"
 
-    def _manifest(self) -> dict | None:
-        return files.read_latest_json(self.spark, f"{self.path}/manifests")
-
-    def _required_manifest(self) -> dict:
-        manifest = self._manifest()
-        if manifest is None:
-            raise FileNotFoundError(f"No table has been written to {self.path}")
-        return manifest
+    def _latest(self) -> _Manifest:
+        stored = files.read_latest_json(self.spark, f"{self.path}/manifests")
+        return _Manifest(**stored) if stored else self._blank
 
-    def _publish(self, load: int, manifest: dict) -> None:
-        files.publish_json(self.spark, f"{self.path}/manifests/{load}.json", manifest)
+    def _publish(self, manifest: _Manifest) -> None:
+        manifest = replace(manifest, version=manifest.version + 1)
+        files.publish_json(self.spark, f"{self.path}/manifests/{manifest.version}.json", asdict(manifest))
 
-    def _scan(self, part: str, loads: list[int], fields: Iterable[StructField], manifest: dict) -> DataFrame:
+    def _scan(self, manifest: _Manifest, part: str, loads: list[int]) -> DataFrame:
+        """The ``rows`` or the replaced ``keys`` of some loads, as written."""
+        if not manifest.schema:
+            raise FileNotFoundError(f"No table has been written to {self.path}")
+        fields = StructType.fromJson(manifest.schema).fields
+        if part == "keys":
+            fields = [each for each in fields if each.name in manifest.key]
+        elif manifest.rounds_per_folder:
+            fields.append(StructField("rounds_from", LongType()))
         schema = StructType([*fields, StructField(LOAD, LongType())])
-        if part == "rows" and "rounds_per_folder" in manifest:
-            schema.add("rounds_from", LongType())
         if not loads:
             return small_frame(self.spark, [], schema)
         folders = [self._folder(part, load) for load in loads]
-        return self.spark.read.load(folders, manifest["format"], schema, basePath=f"{self.path}/{part}")
-
-    def _read(self, manifest: dict, condition: Column | str = "true", with_load: bool = False) -> DataFrame:
-        schema = StructType.fromJson(manifest["schema"])
-        rows = self._scan("rows", manifest["loads"], schema, manifest).where(condition)
-        if manifest["replacing"]:
-            key = manifest["key"]
-            newer = self._scan("keys", manifest["replacing"], [schema[name] for name in key], manifest)
-            same_key = [rows[name].eqNullSafe(newer[name]) for name in key]
-            rows = rows.join(newer, [*same_key, rows[LOAD] < newer[LOAD]], "left_anti")
-        return rows.select(*map(column, schema.names), *([LOAD] if with_load else []))
+        return self.spark.read.load(folders, manifest.file_format, schema, basePath=f"{self.path}/{part}")
 
-    def _write_load(self, rows: DataFrame, earlier: dict | None) -> tuple[int, dict]:
-        """Write a new load, and return its number and the manifest that would add it to ``earlier``."""
-        manifest = earlier or {**self._layout, "loads": [], "replacing": []}
-        if manifest["loads"]:
-            _require_same_columns(self.path, StructType.fromJson(manifest["schema"]), rows.schema)
-        load = files.next_number(self.spark, f"{self.path}/rows", f"{LOAD}=")
-        _writer(rows, manifest.get("rounds_per_folder")).save(self._folder("rows", load), manifest["format"])
-        return load, {**manifest, "schema": rows.schema.jsonValue(), "loads": [*manifest["loads"], load]}
+    def _rows(self, manifest: _Manifest, condition: Column | str = "true", with_load: bool = False) -> DataFrame:
+        rows = self._scan(manifest, "rows", manifest.loads).where(condition)
+        if manifest.replacing:
+            newer = self._scan(manifest, "keys", manifest.replacing)
+            same_key = [rows[name].eqNullSafe(newer[name]) for name in manifest.key]
+            rows = rows.join(newer, [*same_key, rows[LOAD] < newer[LOAD]], "left_anti")
+        return rows.select(*map(column, StructType.fromJson(manifest.schema).names), *([LOAD] if with_load else []))
+
+    def _with_load(self, manifest: _Manifest, rows: DataFrame) -> _Manifest:
+        """Write ``rows`` as a new load, passing over the folders of failed writes."""
+        if manifest.loads:
+            _require_same_columns(self.path, StructType.fromJson(manifest.schema), rows.schema)
+        load = max(self._latest().loads, default=0) + 1
+        while files.exists(self.spark, self._folder("rows", load)):
+            load += 1
+        _writer(rows, manifest.rounds_per_folder).save(self._folder("rows", load), manifest.file_format)
+        return replace(manifest, schema=rows.schema.jsonValue(), loads=[*manifest.loads, load])
+
+    def _with_keys(self, manifest: _Manifest, keys: DataFrame) -> _Manifest:
+        """Make the newest load replace ``keys``."""
+        load = manifest.loads[-1]
+        keys.select(*manifest.key).distinct().write.save(self._folder("keys", load), manifest.file_format)
+        return replace(manifest, replacing=[*manifest.replacing, load])
+
+    def _merge(self, manifest: _Manifest, first: int) -> None:
+        """Rewrite the loads from place ``first`` on as one."""
+        kept, merged = (
+            replace(manifest, loads=loads, replacing=[load for load in manifest.replacing if load in loads])
+            for loads in (manifest.loads[:first], manifest.loads[first:])
+        )
+        after = self._with_load(kept, self._rows(merged))
+        if kept.loads and merged.replacing:
+            after = self._with_keys(after, self._scan(merged, "keys", merged.replacing))
+        self._publish(after)
 
 
 class RaceTable(Table):
@@ -147,39 +192,33 @@ class RaceTable(Table):
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str] = RACE,
-        rounds_per_folder: int = ROUNDS_PER_FOLDER,
+        self, spark: SparkSession, path: str, key: Sequence[str] = RACE, rounds_per_folder: int = ROUNDS_PER_FOLDER
     ) -> None:
         super().__init__(spark, path, key)
-        self._layout["rounds_per_folder"] = rounds_per_folder
+        self._blank = replace(self._blank, rounds_per_folder=rounds_per_folder)
 
     def read_seasons(self, seasons: Iterable[int]) -> DataFrame:
         """The rows of some seasons, reading only their folders."""
-        return self._read(self._required_manifest(), F.col("season").isin(list(seasons)))
+        return self._rows(self._latest(), F.col("season").isin(list(seasons)))
 
     def read_race(self, season: int, round_number: int) -> DataFrame:
         """The rows of one race, reading only its folder."""
-        manifest = self._required_manifest()
-        folder = round_number - round_number % manifest["rounds_per_folder"]
+        manifest = self._latest()
+        folder = round_number - round_number % manifest.rounds_per_folder
         in_folder = (F.col("season") == season) & (F.col("rounds_from") == folder)
-        return self._read(manifest, in_folder & (F.col("round") == round_number))
+        return self._rows(manifest, in_folder & (F.col("round") == round_number))
 
 
 def _writer(rows: DataFrame, rounds_per_folder: int | None) -> DataFrameWriter:
     """Lay rows out in folders. Rebalancing merges small folders into one task and splits large ones."""
     if rounds_per_folder is None:
         return rows.write
-    folders = ("season", "rounds_from")
     placed = rows.withColumn("rounds_from", F.col("round") - F.pmod("round", F.lit(rounds_per_folder)))
-    return placed.hint("rebalance", *folders).sortWithinPartitions(*folders, "round").write.partitionBy(*folders)
+    clustered = placed.hint("rebalance", *_RACE_FOLDERS).sortWithinPartitions(*_RACE_FOLDERS, "round")
+    return clustered.write.partitionBy(*_RACE_FOLDERS)
 
 
 def _require_same_columns(path: str, stored: StructType, new: StructType) -> None:
-    def columns(schema: StructType) -> set[str]:
-        return {field.simpleString() for field in schema}
-
-    if columns(stored) != columns(new):
-        raise ValueError(f"New rows don't fit {path}: {sorted(columns(stored) ^ columns(new))} differ")
+    differing = {each.simpleString() for each in stored} ^ {each.simpleString() for each in new}
+    if differing:
+        raise ValueError(f"New rows don't fit {path}: {sorted(differing)} differ")

@@ -32,6 +32,8 @@ def start_race_state(
         received.append(batch, batch_id)
         if touched := only_races(batch):
             store.replace(lake_state(lake, touched, laps=received.read()))
+        received.merge_small_loads()
+        store.merge_small_loads()
 
     received.create(timings.schema)
     if not store.exists():

@@ -65,6 +65,7 @@ def keep_current(
 
     def write_batch(changed: DataFrame, _: int) -> None:
         table.replace(changed)
+        table.merge_small_loads()
         then()
 
     table.create(aggregate.schema)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -13,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stintlake.functions.racing import split_race_id
 from stintlake.operators import records
-from stintlake.session import run_concurrently
 from stintlake.sources import files
 from stintlake.sources.lake import Lake
 from stintlake.sources.tables import Table
@@ -54,8 +52,19 @@ def message_tables(spark: SparkSession, output_folder: str) -> tuple[Table, Tabl
 
 
 def message_totals(spark: SparkSession, output_folder: str) -> dict[str, int]:
-    """How many ``valid`` and ``invalid`` messages have been taken in so far."""
-    return files.read_latest_json(spark, f"{output_folder}/message_totals") or {"valid": 0, "invalid": 0}
+    """How many ``valid`` and ``invalid`` messages have been taken in so far, and in how many ``batches``."""
+    latest = files.read_latest_json(spark, f"{output_folder}/message_totals")
+    return latest or {"valid": 0, "invalid": 0, "batches": 0}
+
+
+def _add_to_totals(batch: DataFrame, batch_id: int, output_folder: str) -> None:
+    """Count a batch. One that is replayed is still read, as its state must be saved, but not added again."""
+    counts = dict(batch.groupBy("is_valid").count().collect())
+    totals = message_totals(batch.sparkSession, output_folder)
+    if batch_id >= totals["batches"]:
+        valid, invalid = totals["valid"] + counts.get(True, 0), totals["invalid"] + counts.get(False, 0)
+        revised = {"valid": valid, "invalid": invalid, "batches": batch_id + 1}
+        files.publish_next_json(batch.sparkSession, f"{output_folder}/message_totals", revised)
 
 
 def start_message_ingest(
@@ -63,28 +72,21 @@ def start_message_ingest(
 ) -> StreamingQuery:
     """Append valid messages to one table and invalid ones, with their errors, to another, and count both."""
     schema, messages = records.message_schema(), checked_messages(spark, feed_folder, options)
-    valid, quarantine = message_tables(spark, output_folder)
-    for table, rows in zip((valid, quarantine), records.separate(messages, schema)):
-        table.create(rows.schema)
+    tables = message_tables(spark, output_folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            counts = batch.agg(F.count_if("is_valid").alias("valid"), F.count_if(~F.col("is_valid")).alias("invalid"))
-            totals = Counter(counts.first().asDict())
-            accepted, rejected = records.separate(batch, schema)
-            run_concurrently(
-                spark, lambda: valid.append(accepted, batch_id), lambda: quarantine.append(rejected, batch_id)
-            )
+            for table, rows in zip(tables, records.separate(batch, schema)):
+                table.append(rows, batch_id)
+                table.merge_small_loads()
+            _add_to_totals(batch, batch_id, output_folder)
         finally:
             batch.unpersist()
-        # Totals are filed under their batch, so a replayed batch finds its own and is not counted again.
-        totals_path = f"{output_folder}/message_totals/{batch_id}.json"
-        if not files.exists(spark, totals_path):
-            totals.update(message_totals(spark, output_folder))
-            files.publish_json(spark, totals_path, totals)
 
-    return start(messages, write_batch, f"{valid.path}/checkpoint", options)
+    for table, rows in zip(tables, records.separate(messages, schema)):
+        table.create(rows.schema)
+    return start(messages, write_batch, f"{output_folder}/message_checkpoint", options)
 
 
 def lap_features(messages: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stintlake.models.common import Boosting
 from stintlake.models.pit_urgency import Network, PitUrgencyModel
 from stintlake.models.strategy_score import StrategyScoreModel
-from stintlake.models.tasks import TASKS
+from stintlake.models.tasks import TASKS, TaskModel
 from stintlake.plans import training
 from stintlake.plans.feature_tables import lake_strategy_laps
 from stintlake.queries import all_queries, models, sql_definitions
@@ -154,6 +154,13 @@ def test_any_estimator_can_learn_a_task_and_only_from_training_rows(spark, tmp_p
     assert json.loads(Path(trained.folder, "evaluation.json").read_text())["measures"]["test"]["n_samples"] == 10
 
 
+def test_a_sampling_learner_gives_the_same_model_whatever_the_layout_of_its_rows(spark):
+    task = replace(TASKS["safety_car"], features=("a", "b"), label="y")
+    rows = spark.range(600).selectExpr("id % 37 AS a", "id % 11 AS b", "id % 37 + hash(id) % 9 AS y")
+    first, second = (TaskModel.fit(task, laid_out) for laid_out in (rows, rows.repartition(3)))
+    assert_same_rows(first.score(rows), second.score(rows))
+
+
 def test_brake_bias_is_learned_where_it_really_depends_on_fuel_and_tyres(spark, tmp_path):
     keys = [(race, 1, lap) for race in range(30) for lap in range(1, 21)]
     laps = [(*key, key[2] % 7) for key in keys]

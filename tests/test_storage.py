@@ -88,6 +88,26 @@ def test_compaction_keeps_rows_and_layout_and_removes_nothing(spark, stored):
     assert [Path(folder).is_dir() for folder in stored.unused_folders()] == [True] * 3
 
 
+def test_a_table_that_is_written_often_keeps_few_loads_and_its_first_untouched(spark, tmp_path):
+    notes = Table(spark, str(tmp_path), ["round"])
+    expected = dict.fromkeys(range(8), "first")
+    notes.overwrite(laps(*((2024, *entry) for entry in expected.items())))
+    notes.replace(laps(), keys=laps((2024, 7, expected.pop(7))))
+    for write in range(9):
+        expected[write * write % 7] = str(write)
+        notes.replace(laps((2024, write * write % 7, str(write))))
+        notes.merge_small_loads(max_loads=4)
+    assert dict(values(notes.read(), "round", "note")) == expected
+    loads = {Path(path).parent.name for path in notes.read().inputFiles()}
+    assert "load_no=1" in loads and len(loads) <= 4
+
+
+def test_a_write_fails_if_another_finished_meanwhile(stored):
+    with pytest.raises(FileExistsError):
+        stored.overwrite(laps((2024, 1, "slow")), check=lambda _: stored.overwrite(laps((2024, 1, "quick"))))
+    assert values(stored.read(), "note") == ["quick"]
+
+
 def test_misuse_of_a_table_is_refused(spark, stored, tmp_path):
     with pytest.raises(ValueError, match="don't fit"):
         stored.replace(laps().withColumn("note", F.lit(1)))
@@ -105,12 +125,13 @@ def test_a_written_table_reads_back_with_its_declared_columns(spark, tmp_path):
     assert not lake.has("drivers") and lake.read_or_empty("drivers").isEmpty()
 
 
-def test_a_published_document_is_never_replaced(spark, tmp_path):
-    files.publish_json(spark, f"{tmp_path}/10.json", {"name": "é"})
-    files.publish_json(spark, f"{tmp_path}/9.json", {})
+def test_a_series_of_documents_only_grows(spark, tmp_path):
+    assert files.read_latest_json(spark, str(tmp_path)) is None
+    for number in range(1, 19):
+        files.publish_next_json(spark, str(tmp_path), {"é": number})
+        assert files.read_latest_json(spark, str(tmp_path)) == {"é": number}
     with pytest.raises(FileExistsError):
         files.publish_json(spark, f"{tmp_path}/10.json", {})
-    assert files.read_latest_json(spark, str(tmp_path)) == {"name": "é"}
 
 
 def test_intermediate_results_go_to_the_configured_shared_folder(spark):

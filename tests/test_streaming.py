@@ -69,7 +69,8 @@ def test_each_message_is_stored_and_counted_once(spark, replay, expected):
     output = replay(telemetry.start_message_ingest, "live_telemetry")
     valid, quarantine = (table.read() for table in telemetry.message_tables(spark, output))
     assert_same_rows(records.verdicts(valid, quarantine, "message_id"), expected("live_telemetry_ingest"))
-    assert telemetry.message_totals(spark, output) == {"valid": valid.count(), "invalid": quarantine.count()}
+    totals = {"valid": valid.count(), "invalid": quarantine.count(), "batches": 3}
+    assert telemetry.message_totals(spark, output) == totals
 
 
 def test_late_messages_revise_their_lap(spark, replay, expected):
@@ -124,5 +125,5 @@ def test_a_storm_of_redeliveries_is_thinned_before_the_shuffle(spark, tmp_path):
     feed = write_table(tmp_path, "live_telemetry", [{"message_id": 1, "published_at": NOON}] * 5000)
     stream = telemetry.start_message_ingest(spark, feed, str(tmp_path))
     stream.awaitTermination()
-    assert telemetry.message_totals(spark, str(tmp_path)) == {"valid": 0, "invalid": 1}
+    assert telemetry.message_totals(spark, str(tmp_path)) == {"valid": 0, "invalid": 1, "batches": 1}
     assert stream.lastProgress["stateOperators"][0]["customMetrics"]["numDroppedDuplicateRows"] == 0
