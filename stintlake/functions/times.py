@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from stintlake.functions.columns import ColumnOrName, column
 from stintlake.functions.numbers import finite
-from stintlake.functions.text import DECIMAL, WHITE_SPACE, empty_to_null, matches, read_number, whole_text
+from stintlake.functions.text import WHITE_SPACE, empty_to_null, matches, read_number, whole_text
 
 _PADDING = "[" + "".join(rf"\u{ord(character):04x}" for character in WHITE_SPACE) + "]*"
-_TIME_TEXT = whole_text(f"{_PADDING}(?:([0-9]+):(?![+-]))?({DECIMAL}){_PADDING}")
+_TIME_TEXT = whole_text(rf"{_PADDING}(?:([0-9]+):(?![+-]))?([+-]?[0-9]+(?:\.[0-9]*)?){_PADDING}")
 _USUAL_TIME_TEXT = r"[0-9]:[0-9]{2}\.[0-9]{3}"
 _DAY_FORM = r"-?[0-9]+ days \+?[0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
 _ISO_DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ](?:[01][0-9]|2[0-3])(?::[0-5][0-9]){1,2})?"

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stintlake.functions.columns import null, record
-from stintlake.functions.numbers import is_finite, nan_to_null, varies
+from stintlake.functions.columns import record
+from stintlake.functions.numbers import is_finite, varies
 from stintlake.functions.racing import (
     CHANNEL_RANGES,
     FIRST_TELEMETRY_SEASON,
@@ -20,7 +22,7 @@ from stintlake.functions.racing import (
     race_id,
 )
 from stintlake.functions.times import time_text_to_seconds
-from stintlake.operators.conform import result_ids
+from stintlake.operators.conform import result_ids, without_nan
 from stintlake.operators.joins import join_lookup
 from stintlake.sources.workspace import materialize
 
@@ -79,57 +81,65 @@ def _lap_name(driver: str, lap: str) -> Column:
     return F.concat_ws(" ", race_id(), driver, F.concat(F.lit("lap "), F.col(lap).cast("string")))
 
 
-def _evidence(rows: DataFrame, checks: Mapping[str, tuple[Column, Column, Column]]) -> DataFrame:
-    """Run checks, each an offending condition, an offender's name and a measured value, in one scan.
+@dataclass(frozen=True)
+class _Check:
+    """Which rows offend, what to call an offender and, if its extremes are reported, the value checked."""
 
-    Gives one row per check and distinct offender. All other rows collapse into one without a name,
-    which only contributes its extremes.
+    name: str
+    offends: Column | bool
+    offender: Column
+    value: Column | None = None
+
+
+def _checks(tables: Mapping[str, DataFrame]) -> Iterator[tuple[str, DataFrame, list[_Check]]]:
+    """For the tables that exist: the dataset to report under, the rows to look at and their checks."""
+    timed_lap, session_lap = _lap_name("driver_id", "lap"), _lap_name("driver", "lap_number")
+    if "laps_all" in tables:
+        yield "laps_all", tables["laps_all"].where(F.isnull("driver_id")), [_Check(MISSING_DRIVER, True, timed_lap)]
+    if "session_laps" in tables:
+        laps, quoted = tables["session_laps"], F.concat(F.lit("'"), "compound", F.lit("'"))
+        unknown_compound = _Check(INVALID_COMPOUND, ~F.col("compound").isin(*VALID_COMPOUNDS), quoted)
+        yield "session_laps", laps, [_Check(MISSING_DRIVER, F.isnull("driver"), session_lap), unknown_compound]
+        yield "session_laps", outlying_laps(laps), [_Check("lap_time_outlier", True, session_lap)]
+    if "telemetry_all" in tables:
+        impossible = [
+            _Check(name, ~F.col(channel).between(*CHANNEL_RANGES[channel]), session_lap, F.col(channel))
+            for name, channel in _CHANNEL_CHECKS.items()
+        ]
+        yield "telemetry_all", without_nan(tables["telemetry_all"]), impossible
+    if "telemetry_all" in tables and "laps_all" in tables:
+        silent = races_without_telemetry(tables["laps_all"], tables["telemetry_all"])
+        yield "telemetry_all", silent, [_Check("empty_session_telemetry", True, F.col("race_id"))]
+    if "pit_stops" in tables:
+        seconds, (shortest, longest) = F.col("seconds"), STOP_SECONDS_RANGE
+        implausible = [
+            _Check("pit_stop_too_short", seconds < shortest, timed_lap, seconds),
+            _Check("pit_stop_too_long", seconds > longest, timed_lap, seconds),
+        ]
+        yield "pit_stops", tables["pit_stops"].withColumn("seconds", time_text_to_seconds("duration")), implausible
+
+
+def _evidence(dataset: str, rows: DataFrame, checks: list[_Check]) -> DataFrame:
+    """Run checks in one scan, giving a row per check and distinct offender.
+
+    All innocent rows collapse into one without a name, which only contributes its extremes.
     """
     looks = (
-        record(check_name=name, offender=F.when(offends, offender), value=value.cast("double"))
-        for name, (offends, offender, value) in checks.items()
+        record(
+            check_name=check.name,
+            offender=F.when(F.lit(check.offends), check.offender),
+            value=F.lit(check.value).cast("double"),
+        )
+        for check in checks
     )
     return (
         rows.select(F.inline(F.array(*looks)))
         .groupBy("check_name", "offender")
         .agg(F.count("offender").alias("rows"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
+        .withColumn("dataset", F.lit(dataset))
     )
 
 
-def _all_evidence(tables: Mapping[str, DataFrame]) -> list[DataFrame]:
-    found: list[tuple[str, DataFrame]] = []
-    unmeasured, always = null("double"), F.lit(True)
-    timed_lap, session_lap = _lap_name("driver_id", "lap"), _lap_name("driver", "lap_number")
-    if (laps := tables.get("laps_all")) is not None:
-        found.append(("laps_all", _evidence(laps, {MISSING_DRIVER: (F.isnull("driver_id"), timed_lap, unmeasured)})))
-    if (session_laps := tables.get("session_laps")) is not None:
-        quoted = F.concat(F.lit("'"), "compound", F.lit("'"))
-        checks = {
-            MISSING_DRIVER: (F.isnull("driver"), session_lap, unmeasured),
-            INVALID_COMPOUND: (~F.col("compound").isin(*VALID_COMPOUNDS), quoted, unmeasured),
-        }
-        outliers = _evidence(outlying_laps(session_laps), {"lap_time_outlier": (always, session_lap, unmeasured)})
-        found += [("session_laps", _evidence(session_laps, checks)), ("session_laps", outliers)]
-    if (samples := tables.get("telemetry_all")) is not None:
-        readings = {name: nan_to_null(F.col(channel).cast("double")) for name, channel in _CHANNEL_CHECKS.items()}
-        checks = {
-            name: (~reading.between(*CHANNEL_RANGES[_CHANNEL_CHECKS[name]]), session_lap, reading)
-            for name, reading in readings.items()
-        }
-        found.append(("telemetry_all", _evidence(samples, checks)))
-        if laps is not None:
-            silent = {"empty_session_telemetry": (always, F.col("race_id"), unmeasured)}
-            found.append(("telemetry_all", _evidence(races_without_telemetry(laps, samples), silent)))
-    if (stops := tables.get("pit_stops")) is not None:
-        seconds, (shortest, longest) = F.col("seconds"), STOP_SECONDS_RANGE
-        checks = {
-            "pit_stop_too_short": (seconds < shortest, timed_lap, seconds),
-            "pit_stop_too_long": (seconds > longest, timed_lap, seconds),
-        }
-        found.append(("pit_stops", _evidence(stops.withColumn("seconds", time_text_to_seconds("duration")), checks)))
-    return [evidence.withColumn("dataset", F.lit(dataset)) for dataset, evidence in found]
-
-
 def find_anomalies(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per dataset and check that found something, with a few offenders named in ``detail``.
 
@@ -137,7 +147,7 @@ def find_anomalies(tables: Mapping[str, DataFrame]) -> DataFrame:
     A lap without a driver is an ERROR, because no feature can be built from it; all else is a WARNING.
     """
     check = ["dataset", "check_name"]
-    evidence = materialize(reduce(DataFrame.union, _all_evidence(tables)))
+    evidence = materialize(reduce(DataFrame.union, starmap(_evidence, _checks(tables))))
     totals = evidence.groupBy(*check).agg(
         F.sum("rows").alias("finding_count"), F.min("lowest").alias("min_value"), F.max("highest").alias("max_value")
     )

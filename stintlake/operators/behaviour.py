@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from operator import gt, lt
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stintlake.functions.columns import record
 from stintlake.functions.numbers import at_least, finite
 from stintlake.functions.racing import RACE
 from stintlake.operators.lap_training import field_on_lap, usable_laps, with_race_features
+from stintlake.operators.splits import TRAIN_END
 
 # Aggression is 70 % mean throttle, which runs from 0 to 100, and 30 % overtakes per lap.
 THROTTLE_WEIGHT = 0.007
@@ -16,6 +20,14 @@ OVERTAKE_WEIGHT = 0.3
 UNDER_PRESSURE_MS = 1000
 CLEAR_AIR_MS = 3000
 
+# What profiles should achieve on later seasons. A driver's spread of lap times counts as right within 5 %.
+PROFILE_TARGETS = {
+    "aggression_correlation": (gt, 0.7),
+    "consistency_accuracy": (gt, 0.95),
+    "pressure_mae_s": (lt, 0.05),
+}
+SPREAD_TOLERANCE = 0.05
+
 
 def _with_wear_advantage(laps: DataFrame) -> DataFrame:
     """Add, on one lap per race, team and driver, how much slower their tyres wore than their teammates'.
@@ -32,21 +44,65 @@ def _with_wear_advantage(laps: DataFrame) -> DataFrame:
     return worn.withColumn("wear_advantage", teammates - F.col("wear"))
 
 
-def driver_profiles(session_laps: DataFrame, samples: DataFrame) -> DataFrame:
-    """One profile per driver with usable laps. A measure without the laps it needs is null."""
+def _observations(session_laps: DataFrame, samples: DataFrame, **by: Column) -> DataFrame:
+    """What was measured of each driver, optionally apart for some named parts of the races."""
+    key = ["driver", *by]
     gap = F.col("cum_time_ms") - F.lag("cum_time_ms").over(field_on_lap().orderBy("cum_time_ms", "driver"))
     laps = _with_wear_advantage(with_race_features(usable_laps(session_laps, samples)).withColumn("gap_ms", gap))
     pressed = F.avg(F.when(F.col("gap_ms") < UNDER_PRESSURE_MS, F.col("lap_time")))
     in_clear_air = F.avg(F.when(F.col("gap_ms") > CLEAR_AIR_MS, F.col("lap_time")))
-    racing = laps.groupBy("driver").agg(
-        F.count("*").alias("laps"),
-        F.avg("overtake_success").alias("overtake_rate"),
-        (1 / (1 + F.stddev_samp("lap_time"))).alias("consistency"),
-        at_least(1 - (pressed - in_clear_air), 0.0).alias("pressure_response"),
-        F.avg("wear_advantage").alias("tire_management"),
+    racing = (
+        laps.withColumns(by)
+        .groupBy(*key)
+        .agg(
+            F.count("*").alias("laps"),
+            F.avg("overtake_success").alias("overtake_rate"),
+            F.stddev_samp("lap_time").alias("spread"),
+            (pressed - in_clear_air).alias("slowdown"),
+            F.avg("wear_advantage").alias("tire_management"),
+        )
     )
-    throttle = samples.groupBy("driver").agg(F.avg(finite("throttle")).alias("throttle"))
+    throttle = samples.withColumns(by).groupBy(*key).agg(F.avg(finite("throttle")).alias("throttle"))
     aggression = THROTTLE_WEIGHT * F.col("throttle") + OVERTAKE_WEIGHT * F.col("overtake_rate")
-    return racing.join(throttle, "driver", "left").select(
-        "driver", "laps", aggression.alias("aggression"), "consistency", "pressure_response", "tire_management"
+    return racing.join(throttle, key, "left").withColumn("aggression", aggression)
+
+
+def driver_profiles(session_laps: DataFrame, samples: DataFrame) -> DataFrame:
+    """One profile per driver with usable laps. A measure without the laps it needs is null."""
+    return _observations(session_laps, samples).select(
+        "driver",
+        "laps",
+        "aggression",
+        (1 / (1 + F.col("spread"))).alias("consistency"),
+        at_least(1 - F.col("slowdown"), 0.0).alias("pressure_response"),
+        "tire_management",
     )
+
+
+def validate_profiles(session_laps: DataFrame, samples: DataFrame, fitted_until: int = TRAIN_END) -> DataFrame:
+    """Test whether profiles of the seasons up to ``fitted_until`` still describe their drivers afterwards.
+
+    Gives one row per measure, with the drivers it covers, its value, its target and whether that is met.
+    """
+    observed = _observations(session_laps, samples, is_later=F.col("season") > fitted_until)
+    traits = F.struct("aggression", "throttle", "spread", "slowdown")
+    drivers = observed.groupBy("driver").agg(
+        F.max(F.when(~F.col("is_later"), traits)).alias("earlier"),
+        F.max(F.when(F.col("is_later"), traits)).alias("later"),
+    )
+    aggression, throttle = F.col("earlier.aggression"), F.col("later.throttle")
+    spreads = F.sqrt(F.regr_sxx(throttle, aggression) * F.regr_syy(throttle, aggression))
+    spread_error = F.abs(F.try_divide("earlier.spread", "later.spread") - 1)
+    slowdown_error = F.abs(F.col("earlier.slowdown") - F.col("later.slowdown"))
+    measured = {
+        "aggression_correlation": (aggression + throttle, F.try_divide(F.regr_sxy(throttle, aggression), spreads)),
+        "consistency_accuracy": (spread_error, F.avg((spread_error < SPREAD_TOLERANCE).cast("int"))),
+        "pressure_mae_s": (slowdown_error, F.avg(slowdown_error)),
+    }
+
+    def verdict(name: str) -> Column:
+        (covered, value), (meets, target) = measured[name], PROFILE_TARGETS[name]
+        passed = F.coalesce(meets(value, target), F.lit(False))
+        return record(measure=name, drivers=F.count(covered), value=value, target=target, passed=passed)
+
+    return drivers.agg(F.array(*map(verdict, measured)).alias("verdicts")).select(F.inline("verdicts"))

@@ -129,7 +129,7 @@ def sketch_channels(
     """
 
     def sketch(channel: str) -> Column:
-        value = finite(channel)
+        value = F.col(channel)
         fingerprint = F.when(value.isNotNull(), F.xxhash64(value))
         return record(
             channel=channel,
@@ -140,7 +140,8 @@ def sketch_channels(
             distinct_values=F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint, 15)),
         )
 
-    seasons = samples.where(F.col("season").isNotNull()).groupBy("season")
+    readings = samples.select("season", *(finite(channel).alias(channel) for channel in channels))
+    seasons = readings.where(F.col("season").isNotNull()).groupBy("season")
     sketched = seasons.agg(F.array(*map(sketch, channels)).alias("channels")).select("season", F.inline("channels"))
     return sketched.where(F.col("n_values") > 0).select(
         *("season", "channel", "n_values", "min_value", "max_value"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stintlake.functions.numbers import whole_division
 from stintlake.functions.racing import full_compound_name
+from stintlake.functions.times import read_iso_date
 from stintlake.operators.joins import join_lookup
 from stintlake.operators.ordering import with_row_numbers
 
@@ -19,6 +20,7 @@ VALIDATION_END = 2023
 SEED = 42
 TRAIN_SHARE = 0.7
 VALIDATION_SHARE = 0.1
+MIN_COMPLETENESS = 0.95
 
 _DRAWS = 1 << 40
 
@@ -33,6 +35,33 @@ def season_split(year: str, train_end: int = TRAIN_END, validation_end: int = VA
     return F.when(F.col(year) <= train_end, TRAIN).when(F.col(year) <= validation_end, VALIDATION).otherwise(TEST)
 
 
+def check_season_splits(
+    lap_features: DataFrame, races: DataFrame, train_end: int = TRAIN_END, validation_end: int = VALIDATION_END
+) -> DataFrame:
+    """Whether each split is fit to train on: lap times and tyre ages nearly complete, and no lap misplaced.
+
+    A lap is misplaced if its race's date belongs to another split than its race's year does.
+    """
+    known_cells = F.count("lap_time_ms") + F.count("tire_age_laps")
+    per_race = lap_features.groupBy("race_id").agg(F.count("*").alias("laps"), known_cells.alias("known_cells"))
+    day = read_iso_date("race_date")
+    dated = races.select("race_id", "year", day.alias("day"), F.year(day).alias("dated_year"))
+    by_year, by_date = (season_split(name, train_end, validation_end) for name in ("year", "dated_year"))
+    misplaced = F.when(F.col("day").isNotNull() & (by_year != by_date), F.col("laps")).otherwise(0)
+    return (
+        per_race.join(dated, "race_id")
+        .groupBy(by_year.alias("split"))
+        .agg(
+            F.sum("laps").alias("lap_rows"),
+            (F.sum("known_cells") / (2 * F.sum("laps"))).alias("completeness"),
+            F.min("day").alias("first_race_date"),
+            F.max("day").alias("last_race_date"),
+            F.sum(misplaced).alias("misplaced_rows"),
+        )
+        .withColumn("passed", (F.col("completeness") > MIN_COMPLETENESS) & (F.col("misplaced_rows") == 0))
+    )
+
+
 def latest_year(rows: DataFrame) -> int | None:
     """The highest ``year``, which the strategy models hold out."""
     return rows.agg(F.max("year")).first()[0]

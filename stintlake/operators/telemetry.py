@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stintlake.functions.columns import lookup, record
+from stintlake.functions.columns import indicator, lookup
 from stintlake.functions.numbers import finite, is_finite, scale_of
 from stintlake.functions.racing import RACE_SESSION, SESSION_LAP, era, full_compound_name
 
@@ -20,6 +20,9 @@ STRETCH_SECONDS = 600
 # Tyre names of earlier eras and today's equivalents.
 HISTORIC_COMPOUNDS = {"OPTION": "SOFT", "PRIME": "MEDIUM"}
 
+# What makes a step from one reading of a control to the next.
+_CONTROL_STEPS = {"brake": lambda before, after: ~before & after, "n_gear": lambda before, after: before != after}
+
 
 def _of_known_laps(samples: DataFrame) -> DataFrame:
     known = samples
@@ -95,33 +98,45 @@ def fill_dropouts(
     )
 
 
+def _previous_known(name: str, in_order: WindowSpec) -> Column:
+    return F.last(name, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _steps_within_stretches(readings: DataFrame) -> DataFrame:
+    """Per stretch and control: the steps inside the stretch, and its first and last reading."""
+    stretch = Window.partitionBy(*SESSION_LAP, "stretch")
+    steps, summary = {}, []
+    for control, is_step in _CONTROL_STEPS.items():
+        before = _previous_known(control, stretch.orderBy("lap_seconds", control))
+        steps[f"{control}_step"] = is_step(before, F.col(control))
+        reading = F.when(F.col(control).isNotNull(), F.struct("lap_seconds", control))
+        summary += [
+            F.count_if(f"{control}_step").alias(f"{control}_inside"),
+            F.min(reading)[control].alias(f"{control}_first"),
+            F.max(reading)[control].alias(f"{control}_last"),
+        ]
+    return readings.withColumns(steps).groupBy(*SESSION_LAP, "stretch").agg(*summary)
+
+
+def _steps_across_stretches(stretches: DataFrame) -> DataFrame:
+    """Per lap and control: the steps inside its stretches plus those on the seams between them."""
+    lap = Window.partitionBy(*SESSION_LAP).orderBy("stretch")
+    steps = {}
+    for control, is_step in _CONTROL_STEPS.items():
+        on_seam = is_step(_previous_known(f"{control}_last", lap), F.col(f"{control}_first"))
+        steps[f"{control}_steps"] = F.col(f"{control}_inside") + indicator(on_seam)
+    return stretches.withColumns(steps).groupBy(*SESSION_LAP).agg(*(F.sum(name).alias(name) for name in steps))
+
+
 def control_steps(samples: DataFrame) -> DataFrame:
     """Per race lap, how often the brake went on (``brake_steps``) and the gear changed (``n_gear_steps``).
 
-    Samples are ordered by time and then by value. Steps are counted within each stretch, and then
-    across the seams between stretches.
+    Samples are ordered by time and then by value. A repeated sample is never a step, so repeats go first.
     """
-    is_step = {"brake": lambda before, after: ~before & after, "n_gear": lambda before, after: before != after}
-    usable = (F.col("session_type") == RACE_SESSION) & is_finite("lap_seconds")
-    readings = _of_known_laps(samples).where(usable).select(*SESSION_LAP, "lap_seconds", *is_step).distinct()
-    readings = readings.withColumn("stretch", _stretch(F.col("lap_seconds")))
-    stretch = Window.partitionBy(*SESSION_LAP, "stretch").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_stretches = Window.partitionBy(*SESSION_LAP).orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    previous, inside, seams, totals = {}, [], {}, []
-    for name, steps in is_step.items():
-        value, before = F.col(name), F.col(f"{name}_before")
-        place = F.when(value.isNotNull(), record(at=F.col("lap_seconds"), value=value))
-        previous[f"{name}_before"] = F.last(value, ignorenulls=True).over(stretch.orderBy("lap_seconds", name))
-        inside += [
-            F.count_if(steps(before, value)).alias(f"{name}_inside"),
-            F.min(place)["value"].alias(f"{name}_first"),
-            F.max(place)["value"].alias(f"{name}_last"),
-        ]
-        seams[f"{name}_before"] = F.last(f"{name}_last", ignorenulls=True).over(earlier_stretches)
-        across = F.count_if(steps(before, F.col(f"{name}_first")))
-        totals.append((F.sum(f"{name}_inside") + across).alias(f"{name}_steps"))
-    stretches = readings.withColumns(previous).groupBy(*SESSION_LAP, "stretch").agg(*inside)
-    return stretches.withColumns(seams).groupBy(*SESSION_LAP).agg(*totals)
+    usable = _of_known_laps(samples).where((F.col("session_type") == RACE_SESSION) & is_finite("lap_seconds"))
+    readings = usable.select(*SESSION_LAP, "lap_seconds", *_CONTROL_STEPS).distinct()
+    stretches = _steps_within_stretches(readings.withColumn("stretch", _stretch(F.col("lap_seconds"))))
+    return _steps_across_stretches(stretches)
 
 
 def harmonize_eras(samples: DataFrame, session_laps: DataFrame) -> DataFrame:

@@ -139,15 +139,19 @@ def convert_exports(spark: SparkSession, input_folder: str, output_folder: str)
     return reduce(DataFrame.union, described, small_frame(spark, [], _CONVERSION_SCHEMA)).where(F.col("row_count") > 0)
 
 
-def merge_landed_laps(spark: SparkSession, input_folder: str, lake_folder: str) -> DataFrame:
+def merge_landed_laps(
+    spark: SparkSession, input_folder: str, lake_folder: str, starting_lake: str | None = None
+) -> DataFrame:
     """Give every race that has newly landed laps exactly those laps, and touch no other race.
 
-    An empty or unreadable file changes nothing. Returns the landed races with their ``origin``:
-    replaced or added.
+    An empty or unreadable file changes nothing. The first merge starts from the plain Parquet laps of the
+    lake, or of ``starting_lake``. Returns the landed races with their ``origin``: replaced or added.
     """
+    documents = history.race_documents(open_landing(spark, input_folder), ["laps"])
     table = RaceTable(spark, f"{lake_folder}/laps_all")
-    landed = materialize(history.race_rows(history.race_documents(open_landing(spark, input_folder), ["laps"]), "laps"))
-    table.create(landed.schema)
+    if not table.exists():
+        table.overwrite(Lake(spark, starting_lake or lake_folder).read_or_empty("laps_all"))
     known = table.read().select(*RACE, F.lit("replaced").alias("origin")).distinct()
-    table.replace(landed)
+    landed = materialize(history.race_rows(documents, "laps"))
+    table.replace(landed, keys=landed)
     return landed.select(*RACE).distinct().join(known, list(RACE), "left").fillna({"origin": "added"})

@@ -11,7 +11,6 @@ from stintlake.plans import ingestion, weekly
 from stintlake.sources import exports, history
 from stintlake.sources.lake import Lake
 from stintlake.sources.landing import open_landing
-from stintlake.sources.tables import RaceTable
 from stintlake.sources.workspace import new_output_folder
 
 
@@ -43,10 +42,8 @@ def csv_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 def post_race_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lap table after merging in newly landed races; ``origin`` is kept, replaced or added."""
     folder = new_output_folder(spark, "upsert")
-    table = RaceTable(spark, f"{folder}/laps_all")
-    table.overwrite(Lake(spark, data_dir).read("laps_all"))
-    landed = ingestion.merge_landed_laps(spark, data_dir, folder)
-    return join_lookup(table.read(), landed, RACE, "left").fillna({"origin": "kept"})
+    landed = ingestion.merge_landed_laps(spark, data_dir, folder, starting_lake=data_dir)
+    return join_lookup(Lake(spark, folder).read("laps_all"), landed, RACE, "left").fillna({"origin": "kept"})
 
 
 def json_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

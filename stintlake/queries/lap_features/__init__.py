@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stintlake.functions.racing import RACE_LAP
-from stintlake.operators import conditions, lap_training, telemetry
+from stintlake.operators import behaviour, conditions, lap_training, telemetry
 from stintlake.operators.encoding import fit_label_codes
 from stintlake.operators.result_training import ENCODED_NAMES, classified_results
 from stintlake.plans import feature_tables
@@ -92,6 +92,11 @@ def driver_behaviour(spark: SparkSession, data_dir: str) -> DataFrame:
     return feature_tables.build_driver_profiles(spark, data_dir, new_output_folder(spark, "profiles"))
 
 
+def driver_profile_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well profiles of the training seasons describe the same drivers in later ones."""
+    return behaviour.validate_profiles(*_laps_and_samples(spark, data_dir))
+
+
 def weather_impact_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much slower than its dry median a circuit is, by rain and band of track temperature."""
     return conditions.weather_factors(Lake(spark, data_dir).read("session_laps"))

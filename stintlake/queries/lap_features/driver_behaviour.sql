@@ -1,7 +1,5 @@
-WITH laps AS (
-    SELECT *, cum_time_ms - lag(cum_time_ms) OVER (PARTITION BY season, round, lap_number ORDER BY position) AS gap
-    FROM ${clean_laps} JOIN ${positions_and_overtakes} USING (season, round, driver, lap_number)
-), wears AS (
+WITH laps AS ${_gapped_laps},
+wears AS (
     SELECT season, round, team, driver, regr_slope(lap_time, tyre_life) AS wear
     FROM laps WHERE team IS NOT NULL GROUP BY ALL HAVING count(DISTINCT tyre_life) > 1
 ), advantages AS (

@@ -66,6 +66,12 @@ def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return laps.select(*STORE_LAP, "year", splits.season_split("year").alias("split"), is_holdout)
 
 
+def training_split_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each split by season is complete enough, and holds only races dated within it."""
+    lake = Lake(spark, data_dir)
+    return splits.check_season_splits(lake.read("lap_features"), lake.read("races"))
+
+
 def random_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded 70/10/20 split that a lap keeps for good, with the same shares in every circuit type."""
     return _laps_by_circuit_type(spark, data_dir).withColumn("split", splits.hashed_split(STORE_LAP))

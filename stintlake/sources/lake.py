@@ -20,8 +20,8 @@ STREAM_BATCH_BYTES = 8 << 30
 class Lake:
     """A folder of tables.
 
-    Table ``name`` is either plain Parquet at ``name.parquet``, a file or a folder, or what one of this
-    library's jobs wrote to ``name``. So the output of ingestion is itself a lake.
+    Table ``name`` is what one of this library's jobs wrote to ``name`` or, failing that, plain Parquet at
+    ``name.parquet``, a file or a folder. So the output of ingestion is itself a lake.
     """
 
     spark: SparkSession
@@ -33,7 +33,7 @@ class Lake:
 
     def read(self, name: str) -> DataFrame:
         """The table with its declared schema. Declared columns that it lacks are null."""
-        if files.exists(self.spark, self._parquet(name)):
+        if not self._written(name).exists():
             return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._parquet(name))
         rows = self._written(name).read()
         absent = [field for field in StructType.fromDDL(TABLE_SCHEMAS[name]) if field.name not in rows.columns]
@@ -45,9 +45,8 @@ class Lake:
 
     def read_as_stored(self, name: str) -> DataFrame:
         """The table with the columns it really has, for checks that judge its shape."""
-        if files.exists(self.spark, self._parquet(name)):
-            return self.spark.read.parquet(self._parquet(name))
-        return self._written(name).read()
+        written = self._written(name)
+        return written.read() if written.exists() else self.spark.read.parquet(self._parquet(name))
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A plain Parquet table as a stream of its files, in batches of bounded size."""

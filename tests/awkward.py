@@ -30,7 +30,7 @@ TEAMS = ["Velmora", "Oru-Tane Racing", "SOL MAREN", "Tavik", "other", None]
 RAINFALL = ["True", "TRUE", "true ", "1", "1.0", "0", "0.0", "0.2", "-3", "1e0", "False", "", None]
 ODD_TIMES = [
     *(None, "", " ", "no time", "1:02:03.5", "1e2", "1,5", "1:", ":30", "1:-30", "٩٠", "9" * 17, "9" * 16 + ":00"),
-    *(" 1:30.5　", "\t91\n", "+90.0005", "-90.0005", "90.00049", "0", "1:300.25", "01:30", "0.5", "3600"),
+    *(" 1:30.5　", "\t91\n", "+90.0005", "-90.0005", "90.00049", "0", "1:300.25", "01:30", "0.5", "3600."),
 ]
 ODD_DATES = [None, "", "2023-02-29", "2024-13-01", " 2024-01-01", "2024-01-01\n", "01/02/2024", "0000-01-01"]
 CLOCKS = ["", "T10:30", " 23:59:59", "T24:00", " 10", "T10:30:00Z"]

@@ -14,7 +14,7 @@ from stintlake.sources import exports
 from stintlake.sources.lake import Lake
 from stintlake.sources.landing import open_landing
 from stintlake.sources.tables import RaceTable, Table
-from tests.building import landings, table, values, write_files, write_table
+from tests.building import landings, records, table, values, write_files, write_table
 from tests.comparison import assert_same_rows
 
 
@@ -150,3 +150,10 @@ def test_a_merge_that_stops_midway_loses_no_race_and_can_be_repeated(spark, tmp_
     for _ in range(2):
         assert values(ingestion.merge_landed_laps(spark, landing, lake), "round", "origin") == [(1, "replaced")]
         assert values(laps.read(), "driver_id") == ["ada", "bo", "kept", "kept"]
+
+
+def test_the_first_merge_starts_from_the_plain_table_and_the_lake_then_reads_the_merged_one(spark, tmp_path):
+    lake = write_table(tmp_path / "lake", "laps_all", records("round driver_id", [(7, "kept")]))
+    landed = ingestion.merge_landed_laps(spark, logged(tmp_path / "landing", DELIVERY.items()), lake)
+    assert values(landed, "round", "origin") == [(1, "added")]
+    assert values(Lake(spark, lake).read("laps_all"), "driver_id") == ["ada", "bo", "kept"]
