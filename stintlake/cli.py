@@ -45,6 +45,7 @@ OPTIONS = {
     "stream": {"choices": list(STREAMS), "required": True},
     "interval": {"help": "keep running, with a batch this often, such as '10 seconds'"},
     "horizon": {"help": "forget message ids, and drop later deliveries, after this long, such as '7 days'"},
+    "state_partitions": {"type": int, "help": "partitions of a new stream's state; by default one per core"},
     "name": {"choices": list(all_queries()), "required": True, "metavar": "QUERY", "help": "one of: %(choices)s"},
 }
 
@@ -66,7 +67,7 @@ def train(
     return training.run_training(spark, lake_folder, output_folder, run_id, min_races, Boosting(**boosting))
 
 
-def follow(spark: SparkSession, feed_folder: str, output_folder: str, stream: str, **options: str) -> None:
+def follow(spark: SparkSession, feed_folder: str, output_folder: str, stream: str, **options: str | int) -> None:
     """Run one of the streams, by default until it has worked off what has arrived."""
     STREAMS[stream](spark, feed_folder, output_folder, StreamOptions(**options)).awaitTermination()
 
@@ -114,7 +115,7 @@ COMMANDS = {
     "backtest-rule": Command(backtesting.backtest_one_stop_rule, ["seasons"]),
     "train": Command(train, ["run_id", "min_races", "trees", "learning_rate"]),
     "train-task": Command(training.train_lake_task, ["task_name"]),
-    "stream": Command(follow, ["stream", "interval", "horizon"]),
+    "stream": Command(follow, ["stream", "interval", "horizon", "state_partitions"]),
     "query": Command(query, ["name"]),
     "compact": Command(compact, folders=["table"]),
 }

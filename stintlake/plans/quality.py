@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlake.operators import anomalies, bias, conform, profiling, records, suites
@@ -113,7 +113,10 @@ def report_bias(
     candidates: Iterable[str] = ("session_laps", "race_results"),
     rules: bias.SliceRules = bias.SliceRules(),
 ) -> DataFrame:
-    """Report the slices of the first of the ``candidates`` that the lake has."""
+    """Report how eras, team tiers, circuit types and weather are represented, and flag thin slices.
+
+    The table examined is the first of the ``candidates`` that the lake has.
+    """
     lake = Lake(spark, lake_folder)
     table = next(filter(lake.has, candidates), None)
     if table is None:
@@ -148,13 +151,18 @@ def validate_records(rows: DataFrame, schema: records.RecordSchema, output_folde
 
 
 def sanitize_table(rows: DataFrame, output_folder: str) -> DataFrame:
-    """Write the sanitized rows and a report of the duplicates removed, counted during the same pass."""
-    spark, observation = rows.sparkSession, Observation()
-    removed = F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("duplicates_removed")
-    counted = conform.sanitize(rows, count_as="_copies").observe(observation, F.count("*").alias("rows"), removed)
-    stored = Table(spark, f"{output_folder}/sanitized").overwrite(counted.drop("_copies"))
-    files.write_json(spark, f"{output_folder}/report.json", observation.get)
-    return stored
+    """Write the sanitized rows and a report of the duplicates removed, and return the rows.
+
+    The stored table also says how many input rows each row stands for, so the report needs no second pass
+    over the input. An ``Observation`` would do too, but in Spark 4.1 it leaves the session unable to
+    serialize freshly fitted linear models.
+    """
+    spark, copies = rows.sparkSession, "_copies"
+    stored = Table(spark, f"{output_folder}/sanitized").overwrite(conform.sanitize(rows, count_as=copies))
+    kept, received = stored.agg(F.count("*"), F.sum(copies)).first()
+    totals = {"rows": kept, "duplicates_removed": (received or 0) - kept}
+    files.write_json(spark, f"{output_folder}/report.json", totals)
+    return stored.drop(copies)
 
 
 def check_readiness(

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from stintlake.sources.tables import Table
@@ -18,6 +20,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamOptions:
@@ -26,11 +30,35 @@ class StreamOptions:
     With an ``interval`` such as ``"10 seconds"`` it keeps running; without, it works off what has arrived
     and stops. A ``horizon`` such as ``"7 days"`` bounds the message ids that are remembered, at the price of
     dropping messages published that long before the newest one.
+
+    Every batch runs a task for each of the ``state_partitions``, so they default to the cores that the
+    application has when the stream first starts. The checkpoint then fixes that number; give a higher one
+    if the cluster will grow.
     """
 
     interval: str | None = None
     files_per_batch: int | None = None
     horizon: str | None = None
+    state_partitions: int | None = None
+
+
+@contextmanager
+def _stream_settings(spark: SparkSession, options: StreamOptions) -> Iterator[None]:
+    """Change the session's settings just long enough for a starting stream to copy them."""
+    with _starting:
+        wanted = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+        wanted["spark.sql.shuffle.partitions"] = str(options.state_partitions or spark.sparkContext.defaultParallelism)
+        before = {name: spark.conf.get(name, None) for name in wanted}
+        try:
+            for name, value in wanted.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
 
 def start(
@@ -43,16 +71,8 @@ def start(
     """Start a stream. A batch may be replayed after a failure, so ``write_batch`` must be safe to repeat."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_folder)
-    # A stream copies the session's settings as it starts, so these need not outlast the call.
-    settings = rows.sparkSession.conf
-    unset = [name for name in STATE_SETTINGS if settings.get(name, None) is None]
-    for name in unset:
-        settings.set(name, STATE_SETTINGS[name])
-    try:
+    with _stream_settings(rows.sparkSession, options):
         return writer.trigger(**trigger).foreachBatch(write_batch).start()
-    finally:
-        for name in unset:
-            settings.unset(name)
 
 
 def keep_current(

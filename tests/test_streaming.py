@@ -20,12 +20,7 @@ from tests import building
 from tests.building import NOON, values, write_table
 from tests.comparison import assert_same_rows, run_sql
 
-FILE_BY_FILE = StreamOptions(files_per_batch=1)
-
-
-@pytest.fixture(autouse=True)
-def few_state_partitions(settings):
-    settings({"spark.sql.shuffle.partitions": "2"})
+FILE_BY_FILE = StreamOptions(files_per_batch=1, state_partitions=2)
 
 
 @pytest.fixture
