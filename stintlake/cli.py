@@ -29,6 +29,13 @@ STREAMS = {
     "race-state": race_state.start_race_state,
 }
 
+PLACES = {
+    "input": "the landing folder or lake to read",
+    "output": "the folder to write to",
+    "table": "the folder of a stored table",
+    "database": "the JDBC address of the training store",
+}
+
 # Every option, defined once for all commands that take it. One that isn't given keeps the job's default.
 OPTIONS = {
     "run_id": {"help": "name of the run; give it again to continue after an interruption"},
@@ -86,11 +93,11 @@ def compact(spark: SparkSession, table_folder: str) -> dict:
 
 @dataclass(frozen=True)
 class Command:
-    """A job that takes the session, some folders and some of the :data:`OPTIONS`."""
+    """A job that takes the session, some of the :data:`PLACES` and some of the :data:`OPTIONS`."""
 
     job: Callable[..., object]
     options: Sequence[str] = ()
-    folders: Sequence[str] = ("input", "output")
+    places: Sequence[str] = ("input", "output")
 
 
 COMMANDS = {
@@ -99,6 +106,7 @@ COMMANDS = {
     "ingest-sessions": Command(ingestion.ingest_sessions, ["drivers", "rounds_per_folder"]),
     "convert": Command(ingestion.convert_exports),
     "merge-laps": Command(ingestion.merge_landed_laps),
+    "copy-store": Command(ingestion.copy_training_store, places=["database", "output"]),
     "validate": Command(quality.run_validation),
     "anomalies": Command(quality.report_anomalies),
     "bias": Command(quality.report_bias),
@@ -117,7 +125,7 @@ COMMANDS = {
     "train-task": Command(training.train_lake_task, ["task_name"]),
     "stream": Command(follow, ["stream", "interval", "horizon", "state_partitions"]),
     "query": Command(query, ["name"]),
-    "compact": Command(compact, folders=["table"]),
+    "compact": Command(compact, places=["table"]),
 }
 
 
@@ -129,8 +137,8 @@ def build_parser() -> argparse.ArgumentParser:
     for name, command in COMMANDS.items():
         summary = command.job.__doc__.splitlines()[0].replace("`", "")
         subparser = subparsers.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
-        for folder in command.folders:
-            subparser.add_argument(folder, help=f"the {folder} folder")
+        for place in command.places:
+            subparser.add_argument(place, help=PLACES[place])
         for option in command.options:
             subparser.add_argument(f"--{option.replace('_', '-')}", **OPTIONS[option])
     return parser
@@ -151,7 +159,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run a command, print a preview of its outcome and return its exit status."""
     arguments = vars(build_parser().parse_args(argv))
     command, spark = COMMANDS[arguments.pop("command")], build_session(arguments.pop("master"))
-    folders = [arguments.pop(folder) for folder in command.folders]
-    outcome = command.job(spark, *folders, **arguments)
+    places = [arguments.pop(place) for place in command.places]
+    outcome = command.job(spark, *places, **arguments)
     _show(outcome)
     return outcome.status if isinstance(outcome, Report) else 0

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stintlake.functions.columns import column, indicator
 from stintlake.functions.numbers import scale_of
 from stintlake.operators.ordering import with_row_numbers
-from stintlake.sources.workspace import materialize, small_frame
+from stintlake.sources.workspace import collect_if_small, materialize, small_frame
 
 UNKNOWN_CODE = -1
 MAX_LABELS_IN_MEMORY = 20_000
@@ -27,13 +27,13 @@ def fit_label_codes(rows: DataFrame, names: Sequence[str], max_in_memory: int =
     """
     labels = rows.select(*names).unpivot([], list(names), "column_name", "label")
     known = labels.where(F.col("label").isNotNull()).distinct()
-    first = known.orderBy("column_name", "label").limit(max_in_memory + 1).collect()
-    if len(first) > max_in_memory:
+    few = collect_if_small(known, max_in_memory)
+    if few is None:
         numbered = with_row_numbers(known, "place", ["label"], ["column_name"])
         return materialize(numbered.select("column_name", "label", (F.col("place") - 1).alias("code")))
     entries = (
         {**row.asDict(), "code": code}
-        for _, own in groupby(first, key=lambda row: row.column_name)
+        for _, own in groupby(sorted(few), key=lambda row: row.column_name)
         for code, row in enumerate(own)
     )
     return small_frame(rows.sparkSession, entries, "column_name string, label string, code bigint")
@@ -54,8 +54,8 @@ def with_label_code(rows: DataFrame, codes: DataFrame, name: str, encoded_name:
 
 def observed_values(rows: DataFrame, name: str, always: Sequence[str] = ()) -> list[str]:
     """The sorted distinct values of a short vocabulary, plus those in ``always``. A long one is an error."""
-    found = rows.select(column(name)).dropna().distinct().limit(MAX_INDICATORS + 1).collect()
-    if len(found) > MAX_INDICATORS:
+    found = collect_if_small(rows.select(column(name)).dropna().distinct(), MAX_INDICATORS)
+    if found is None:
         raise ValueError(f"{name} has over {MAX_INDICATORS} values; give it label codes instead of indicators")
     return sorted({row[0] for row in found}.union(always))
 

@@ -1,6 +1,6 @@
 """Inputs and targets of the lap-level learning tasks, from the car-data feed and its telemetry.
 
-Unusable laps are removed first, so "previous" and "next" always mean kept laps. The ``with_`` steps only
+Unusable laps are removed first, so "previous" and "next" always mean kept laps. Most features only
 look within a race, which by then is at most its cars times its laps, and share one exchange.
 """
 
@@ -23,8 +23,10 @@ from stintlake.functions.racing import (
     fuel_share,
     full_compound_name,
 )
+from stintlake.functions.text import empty_to_null, strip
 from stintlake.functions.times import seconds_to_ms
 from stintlake.operators.bias import SliceRules
+from stintlake.operators.encoding import observed_values, with_indicators
 from stintlake.operators.ordering import exact_quantiles
 from stintlake.operators.telemetry import control_steps, lap_summaries
 from stintlake.sources.workspace import materialize
@@ -96,6 +98,12 @@ def usable_laps(session_laps: DataFrame, samples: DataFrame) -> DataFrame:
     return paired.withColumns(compound_indicators("compound", COMPOUNDS))
 
 
+def with_observed_compounds(session_laps: DataFrame) -> DataFrame:
+    """Add an indicator for every compound that occurs, however rare, and for the usual five in any case."""
+    tidy = session_laps.withColumn("compound", F.lower(full_compound_name(empty_to_null(strip("compound")))))
+    return with_indicators(tidy, "compound", observed_values(tidy, "compound", [name.lower() for name in COMPOUNDS]))
+
+
 def with_degradation_trend(laps: DataFrame) -> DataFrame:
     """Add the limited lap-to-lap time change and its mean over three laps, which runs on across stops."""
     delta = clamp(F.coalesce(_change("lap_time", _driver_laps()), F.lit(0.0)), -MAX_DELTA_SECONDS, MAX_DELTA_SECONDS)
@@ -174,7 +182,7 @@ def with_outlook(laps: DataFrame) -> DataFrame:
 
 
 def with_race_features(laps: DataFrame, track_order: bool = False) -> DataFrame:
-    """All ``with_`` steps above, in the order that sorts least. Spark drops those whose columns go unused.
+    """All steps within a race, in the order that sorts least. Spark drops those whose columns go unused.
 
     ``track_order`` ranks by laps before time and takes the car really ahead as the rival.
     """

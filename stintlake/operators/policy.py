@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from stintlake.sources.workspace import materialize, small_frame
+from stintlake.sources.workspace import collect_if_small, materialize, small_frame
 
 AGE_BAND_LAPS = 5
 DISCOUNT = 0.9
@@ -86,7 +86,7 @@ def action_values(
     if not 0 <= discount < 1:
         raise ValueError("The values only converge for a discount from 0 up to, but not including, 1")
     moves = _moves(records, band_laps)
-    few = moves.limit(max_moves_in_memory + 1).collect()
-    if len(few) > max_moves_in_memory:
+    few = collect_if_small(moves, max_moves_in_memory)
+    if few is None:
         return _iterate_on_cluster(moves, discount, tolerance)
     return small_frame(records.sparkSession, _iterate_in_memory(few, discount, tolerance), _VALUES_SCHEMA)

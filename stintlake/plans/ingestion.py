@@ -12,6 +12,7 @@ from stintlake.functions.columns import column, total
 from stintlake.functions.racing import RACE
 from stintlake.session import map_concurrently, run_concurrently
 from stintlake.sources import exports, history, sessions
+from stintlake.sources.database import read_store_table
 from stintlake.sources.lake import Lake
 from stintlake.sources.landing import open_landing
 from stintlake.sources.tables import ROUNDS_PER_FOLDER, RaceTable, Table
@@ -24,6 +25,8 @@ SESSION_TABLES = {
     "weather": ("weather", "session_seconds"),
 }
 
+STORE_TABLES = ("races", "lap_features")
+
 _CONVERSION_SCHEMA = """table_name string, row_count bigint, column_names string, duration_columns string,
     null_cells bigint"""
 
@@ -156,3 +159,12 @@ def merge_landed_laps(
     landed = materialize(history.race_rows(documents, "laps"))
     table.replace(landed, keys=landed)
     return landed.select(*RACE).distinct().join(known, list(RACE), "left").fillna({"origin": "added"})
+
+
+def copy_training_store(spark: SparkSession, database_url: str, lake_folder: str) -> dict[str, int]:
+    """Copy the training store's races and laps from a JDBC database into the lake, and count them."""
+
+    def copy(name: str) -> int:
+        return Table(spark, f"{lake_folder}/{name}").overwrite(read_store_table(spark, database_url, name)).count()
+
+    return dict(zip(STORE_TABLES, map_concurrently(spark, copy, STORE_TABLES)))

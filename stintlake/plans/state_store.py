@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stintlake.functions.racing import FIRST_TELEMETRY_SEASON, RACE, race_id
@@ -12,9 +12,10 @@ from stintlake.operators import transitions
 from stintlake.operators.race_state import state_vectors
 from stintlake.sources.lake import Lake
 from stintlake.sources.tables import RaceTable, Table
-from stintlake.sources.workspace import materialize
+from stintlake.sources.workspace import collect_if_small, materialize, small_frame
 
 TRANSITION_SEASONS = range(FIRST_TELEMETRY_SEASON, 2025)
+MAX_RACES_IN_MEMORY = 20_000
 
 
 def lake_state(
@@ -36,10 +37,12 @@ def lake_state(
 def only_races(races: DataFrame) -> Callable[[DataFrame], DataFrame] | None:
     """A ``narrow`` step for a set of races of any size, or None if the set is empty.
 
-    The set is stored and joined. Only each season's span of rounds is collected, as a filter that lets
-    the scans skip folders and row groups.
+    The set is computed once, and stored if it is large. Besides the join with it, each season's span of
+    rounds becomes a filter that lets the scans skip folders and row groups.
     """
-    races = materialize(races.select(*RACE).distinct())
+    races = races.select(*RACE).distinct()
+    few = collect_if_small(races, MAX_RACES_IN_MEMORY)
+    races = materialize(races) if few is None else small_frame(races.sparkSession, map(Row.asDict, few), races.schema)
     spans = races.groupBy("season").agg(F.min("round"), F.max("round")).collect()
     in_span = F.lit(False)
     for season, first, last in spans:

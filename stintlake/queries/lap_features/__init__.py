@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stintlake.functions.racing import RACE_LAP
+from stintlake.functions.racing import RACE_LAP, SESSION_LAP
 from stintlake.operators import behaviour, conditions, lap_training, telemetry
+from stintlake.operators.conform import without_nan
 from stintlake.operators.encoding import fit_label_codes
 from stintlake.operators.result_training import ENCODED_NAMES, classified_results
 from stintlake.plans import feature_tables
@@ -46,6 +47,18 @@ def stint_tyre_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return lap_training.stint_ages(Lake(spark, data_dir).read("session_laps"))
 
 
+def laps_with_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The laps of all sessions, uncleaned, paired with their telemetry summaries."""
+    session_laps, samples = _laps_and_samples(spark, data_dir)
+    return lap_training.with_telemetry(without_nan(session_laps), telemetry.lap_summaries(samples))
+
+
+def one_hot_compound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every session lap with one indicator column per compound found in the data."""
+    laps = Lake(spark, data_dir).read("session_laps").select(*SESSION_LAP, "compound")
+    return lap_training.with_observed_compounds(laps)
+
+
 def clean_laps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable race laps with their telemetry summaries and compound indicators."""
     return lap_training.usable_laps(*_laps_and_samples(spark, data_dir))

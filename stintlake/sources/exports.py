@@ -14,6 +14,7 @@ from stintlake.functions.text import SCIENTIFIC, matches, read_flag, read_whole_
 from stintlake.functions.times import day_form_to_seconds, has_day_form
 from stintlake.sources import csv_text
 from stintlake.sources.landing import FilePattern, Landing
+from stintlake.sources.workspace import collect_if_small
 
 # Each table and the files of a batch that feed it.
 EXPORT_FILES = {
@@ -78,11 +79,11 @@ def export_blocks(landing: Landing, tables: Sequence[str] = tuple(EXPORT_FILES))
 
 def _collect_columns(columns: DataFrame) -> dict[str, list[ExportColumn]]:
     """Bring the schema, and nothing that grows with the rows, back from the cluster."""
-    found = columns.orderBy("table_name", "column_name").limit(MAX_COLUMNS + 1).collect()
-    if len(found) > MAX_COLUMNS:
+    found = collect_if_small(columns, MAX_COLUMNS)
+    if found is None:
         raise ValueError(f"The exports have over {MAX_COLUMNS} column names; do all files start with a header?")
     tables = defaultdict(list)
-    for row in found:
+    for row in sorted(found):
         tables[row.table_name].append(ExportColumn(row.column_name, Kind(row.kinds)))
     return dict(tables)
 

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Iterable, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -55,6 +55,12 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return write_parquet(rows, f"{folder}/rows", *partition_by)
 
 
+def collect_if_small(rows: DataFrame, max_rows: int) -> list[Row] | None:
+    """All of ``rows`` if they prove to be at most ``max_rows``, else None."""
+    first = rows.limit(max_rows + 1).collect()
+    return first if len(first) <= max_rows else None
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Mapping[str, object]], schema: StructType | str
 ) -> DataFrame:

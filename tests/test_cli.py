@@ -17,7 +17,7 @@ def shared_session(spark, monkeypatch):
 @pytest.mark.parametrize("name", cli.COMMANDS)
 def test_every_command_passes_arguments_that_its_job_accepts(name):
     command = cli.COMMANDS[name]
-    inspect.signature(command.job).bind("session", *command.folders, **dict.fromkeys(command.options))
+    inspect.signature(command.job).bind("session", *command.places, **dict.fromkeys(command.options))
 
 
 def test_a_report_sets_the_exit_status(awkward_dir, tmp_path, capsys):

@@ -1,5 +1,6 @@
 """Every query that has a SQL definition returns exactly that, on realistic and on awkward data."""
 
+import re
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
@@ -10,6 +11,7 @@ from tests.comparison import assert_same_rows, run_sql
 QUERIES = all_queries()
 DEFINITIONS = sql_definitions()
 LAKES = ("awkward_dir", "sample_dir")
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -17,7 +19,9 @@ def comparisons(request, spark):
     """The selected comparisons, started a few at a time, since one small query cannot keep the cores busy."""
 
     def compare(name: str, data_dir: str) -> None:
-        assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, DEFINITIONS[name]))
+        result = QUERIES[name](spark, data_dir)
+        assert_same_rows(result, run_sql(data_dir, DEFINITIONS[name]))
+        assert not UNSCALABLE_STEPS.search(result._jdf.queryExecution().executedPlan().toString())
 
     selected = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
     pool = ThreadPoolExecutor(4)

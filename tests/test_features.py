@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stintlake.functions.racing import STORE_LAP
 from stintlake.operators import encoding, lap_training, result_training, splits, telemetry
 from stintlake.plans import feature_tables
-from stintlake.queries import training_data
+from stintlake.queries import lap_features, training_data
 from stintlake.sources.tables import Table
 from tests.building import frame, records, table, values, write_table
 from tests.comparison import assert_same_rows
@@ -104,6 +104,14 @@ def test_indicators_cover_observed_and_required_values(spark):
         encoding.observed_values(spark.range(2000), "id")
 
 
+def test_every_known_compound_sets_exactly_its_own_indicator(spark, awkward_dir):
+    laps = lap_features.one_hot_compound(spark, awkward_dir).collect()
+    assert {"option", "intermediate", None} <= {lap.compound for lap in laps}
+    for lap in laps:
+        flagged = [name for name, value in lap.asDict().items() if name.startswith("compound_") and value]
+        assert flagged == ([f"compound_{lap.compound}"] if lap.compound else [])
+
+
 def test_a_constant_or_absent_column_scales_safely(spark):
     training = spark.range(0, 999, numPartitions=7).select(F.lit(0.1).alias("constant"), F.col("id").alias("x"))
     scaler = encoding.Scaler.fit(training, ["constant", "x", "absent"])

@@ -157,3 +157,10 @@ def test_the_first_merge_starts_from_the_plain_table_and_the_lake_then_reads_the
     landed = ingestion.merge_landed_laps(spark, logged(tmp_path / "landing", DELIVERY.items()), lake)
     assert values(landed, "round", "origin") == [(1, "added")]
     assert values(Lake(spark, lake).read("laps_all"), "driver_id") == ["ada", "bo", "kept"]
+
+
+def test_a_copied_training_store_is_read_like_any_lake(spark, awkward_dir, tmp_path, monkeypatch):
+    source = Lake(spark, awkward_dir)
+    monkeypatch.setattr(ingestion, "read_store_table", lambda session, url, name: source.read(name))
+    assert ingestion.copy_training_store(spark, "jdbc:example://store", str(tmp_path))["races"] == 15
+    assert_same_rows(Lake(spark, str(tmp_path)).read("lap_features"), source.read("lap_features"))

@@ -99,6 +99,7 @@ def test_a_refresh_writes_only_absent_or_forced_races(spark, tmp_path, monkeypat
     assert store.refresh(lake) is None
     assert set(Path(store.path).rglob("*")) == written
 
+    monkeypatch.setattr("stintlake.plans.state_store.MAX_RACES_IN_MEMORY", 0)
     forced = store.refresh(lake, force_races=["2024_2"])
     loads = store.read(with_load=True).groupBy("race_id", LOAD).count()
     assert values(loads, "race_id", LOAD) == [("2023_1", first), ("2024_1", second), ("2024_2", forced)]
