@@ -81,9 +81,9 @@ class PitUrgencyModel:
     @classmethod
     def fit(cls, laps: DataFrame, circuit_codes: DataFrame, settings: Network = Network()) -> PitUrgencyModel:
         """Fit the scaling and the classifier. Raises if no driver has enough laps for a sequence."""
+        require_rows(laps.groupBy("race_id", "driver_id").count().where(F.col("count") > SEQUENCE_LAPS), cls.name)
         scaler = fit_scaler(laps, circuit_codes)
         sequences = _sequences(laps, circuit_codes, scaler)
-        require_rows(sequences, cls.name)
         labelled = sequences.select("features", indicator(F.col(cls.label) == 1).alias("label"))
         return cls(settings.classifier().fit(labelled), scaler, circuit_codes, settings)
 

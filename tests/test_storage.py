@@ -147,6 +147,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
         workspace.shared_root(session)
 
 
+def test_a_local_session_without_a_shared_folder_gets_one():
+    session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.side_effect": [None, "chosen"]})
+    session.sparkContext.master = "local[2]"
+    assert workspace.shared_root(session) == "chosen"
+    session.sparkContext.setCheckpointDir.assert_called_once()
+
+
 def test_a_database_table_is_read_in_ranges_of_race_ids():
     session = Mock()
     races = table("races", "race_id year", [(5, 2024)])
