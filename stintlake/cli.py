@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stintlake.models.common import Boosting
 from stintlake.models.tasks import ALL_TASKS
-from stintlake.plans import backtesting, feature_tables, ingestion, quality, state_store, training, weekly
+from stintlake.plans import advising, backtesting, feature_tables, ingestion, quality, state_store, training, weekly
 from stintlake.plans.quality import Report
 from stintlake.queries import all_queries
 from stintlake.session import build_session
@@ -53,7 +54,7 @@ OPTIONS = {
     "interval": {"help": "keep running, with a batch this often, such as '10 seconds'"},
     "horizon": {"help": "forget message ids, and drop later deliveries, after this long, such as '7 days'"},
     "state_partitions": {"type": int, "help": "partitions of a new stream's state; by default one per core"},
-    "name": {"choices": list(all_queries()), "required": True, "metavar": "QUERY", "help": "one of: %(choices)s"},
+    "name": {"choices": list(all_queries()), "required": True, "metavar": "QUERY", "help": "one of those below"},
 }
 
 
@@ -98,6 +99,15 @@ class Command:
     job: Callable[..., object]
     options: Sequence[str] = ()
     places: Sequence[str] = ("input", "output")
+    notes: str | None = None
+
+
+def _summary(function: Callable) -> str:
+    return function.__doc__.splitlines()[0].replace("`", "")
+
+
+def _query_list() -> str:
+    return "\n".join(f"{name}\n    {_summary(function)}" for name, function in all_queries().items())
 
 
 COMMANDS = {
@@ -123,20 +133,27 @@ COMMANDS = {
     "backtest-rule": Command(backtesting.backtest_one_stop_rule, ["seasons"]),
     "train": Command(train, ["run_id", "min_races", "trees", "learning_rate"]),
     "train-task": Command(training.train_lake_task, ["task_name"]),
+    "advise": Command(advising.advise),
     "stream": Command(follow, ["stream", "interval", "horizon", "state_partitions"]),
-    "query": Command(query, ["name"]),
+    "query": Command(query, ["name"], notes=_query_list()),
     "compact": Command(compact, places=["table"]),
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per job, described by the first line of the job's docstring."""
+    """One subcommand per job, described by the job's docstring."""
     parser = argparse.ArgumentParser(prog="stintlake", description="Motor-racing data jobs on Spark.")
     parser.add_argument("--master", help="Spark master; by default spark-submit or the Spark defaults decide")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, command in COMMANDS.items():
-        summary = command.job.__doc__.splitlines()[0].replace("`", "")
-        subparser = subparsers.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
+        subparser = subparsers.add_parser(
+            name,
+            help=_summary(command.job),
+            description=inspect.getdoc(command.job).replace("`", ""),
+            epilog=command.notes,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+            argument_default=argparse.SUPPRESS,
+        )
         for place in command.places:
             subparser.add_argument(place, help=PLACES[place])
         for option in command.options:

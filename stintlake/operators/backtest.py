@@ -1,4 +1,4 @@
-"""Judge pit strategies against what happened: the finishing position and the stops really made."""
+"""Rate pit strategies against what happened: the finishing position and the stops really made."""
 
 from __future__ import annotations
 
@@ -130,7 +130,7 @@ def match_stops(
     return valid_plans(with_summary(strategies, real, "left")).select("strategy_id", *_match_counts(tolerance_laps))
 
 
-def judge_strategies(
+def rate_strategies(
     strategies: DataFrame,
     state: DataFrame,
     model: CostModel = CostModel(),
@@ -143,13 +143,13 @@ def judge_strategies(
     return scored.select("strategy_id", *DRIVER_RACE, *_verdict(tolerance_laps))
 
 
-def judge_one_stop_rule(
+def rate_one_stop_rule(
     state: DataFrame,
     model: CostModel = CostModel(),
     by_laps_completed: bool = False,
     tolerance_laps: int = PIT_TOLERANCE_LAPS,
 ) -> DataFrame:
-    """Like :func:`judge_strategies` for one stop in the middle of each driver's pit window.
+    """Like :func:`rate_strategies` for one stop in the middle of each driver's pit window.
 
     ``basis`` tells the window as of the driver's first lap, a real forecast, from that as of their last.
     Plans are made in the same aggregate that summarises the driver's race, so nothing is joined.
@@ -171,13 +171,13 @@ def judge_one_stop_rule(
     )
 
 
-def accuracy_measures(judged: DataFrame, by: Sequence[str] = ("season",)) -> DataFrame:
-    """Position error and pooled stop accuracy of judged strategies. An accuracy without stops is 0."""
+def accuracy_measures(rated: DataFrame, by: Sequence[str] = ("season",)) -> DataFrame:
+    """Position error and pooled stop accuracy of rated strategies. An accuracy without stops is 0."""
 
     def pooled(kind: str) -> Column:
         return F.coalesce(F.try_divide(F.sum(f"{kind}_matches"), F.sum(f"{kind}_total")), F.lit(0.0))
 
-    return judged.groupBy(*by).agg(
+    return rated.groupBy(*by).agg(
         F.count_distinct(*RACE).alias("races_validated"),
         F.count_distinct(*DRIVER_RACE).alias("drivers_validated"),
         F.count("*").alias("strategies_validated"),

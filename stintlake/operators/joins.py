@@ -34,7 +34,7 @@ def join_salted(
 ) -> DataFrame:
     """An inner or left join that spreads each hot key of ``rows`` over many tasks by ``row_id``.
 
-    Adaptive execution judges skew by bytes, too late when narrow rows cause much work after the join.
+    Adaptive execution rates skew by bytes, too late when narrow rows cause much work after the join.
     Here keys are counted first, and only the lookup rows of hot keys are repeated, once per salt. The
     broadcast list of the hottest keys is bounded; a key beyond it is joined all the same, just unsalted.
     """

@@ -1,4 +1,4 @@
-"""How the models in service are doing, judged from the log of their answers."""
+"""How the models in service are doing, rated from the log of their answers."""
 
 from __future__ import annotations
 

@@ -172,9 +172,9 @@ def lap_costs(strategies: DataFrame, laps: DataFrame, model: CostModel = CostMod
 def rejections(strategies: DataFrame, laps: DataFrame) -> DataFrame:
     """The strategies that cannot be scored, each with its ``reason``."""
     paced = driver_races(laps).select(*DRIVER_RACE, "last_lap")
-    judged = strategies.select("strategy_id", *DRIVER_RACE, plan_defect().alias("defect"))
+    rated = strategies.select("strategy_id", *DRIVER_RACE, plan_defect().alias("defect"))
     reason = F.coalesce("defect", F.when(F.col("last_lap").isNull(), "no_timed_laps"))
-    rows = with_summary(judged, paced, "left").select("strategy_id", *DRIVER_RACE, reason.alias("reason"))
+    rows = with_summary(rated, paced, "left").select("strategy_id", *DRIVER_RACE, reason.alias("reason"))
     return rows.where(F.col("reason").isNotNull())
 
 

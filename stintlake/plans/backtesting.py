@@ -19,7 +19,7 @@ from stintlake.sources.tables import Table
 
 @dataclass(frozen=True)
 class Backtest:
-    """A stored backtest: one row per judged strategy, and the measures over them."""
+    """A stored backtest: one row per rated strategy, and the measures over them."""
 
     strategies: DataFrame
     measures: DataFrame
@@ -44,9 +44,9 @@ def _in_seasons(seasons: Iterable[int] | None) -> Column:
     return F.lit(True) if seasons is None else F.col("season").isin(list(seasons))
 
 
-def _store(judged: DataFrame, by: Sequence[str], folder: str) -> Backtest:
-    stored = Table(judged.sparkSession, f"{folder}/strategies").overwrite(judged)
-    measures = Table(judged.sparkSession, f"{folder}/measures", file_format="json")
+def _store(rated: DataFrame, by: Sequence[str], folder: str) -> Backtest:
+    stored = Table(rated.sparkSession, f"{folder}/strategies").overwrite(rated)
+    measures = Table(rated.sparkSession, f"{folder}/measures", file_format="json")
     return Backtest(stored, measures.overwrite(backtest.accuracy_measures(stored, by)))
 
 
@@ -57,11 +57,11 @@ def backtest_strategies(
     seasons: Iterable[int] | None = None,
     model: CostModel = CostModel(),
 ) -> Backtest:
-    """Judge the lake's candidate strategies and measure them per season. Unscorable ones are skipped."""
+    """Rate the lake's candidate strategies and measure them per season. Unscorable ones are skipped."""
     lake, wanted = Lake(spark, lake_folder), _in_seasons(seasons)
     state = lake_state(lake, lambda rows: rows.where(wanted))
-    judged = backtest.judge_strategies(lake.read("strategies").where(wanted), state, model)
-    return _store(judged, ["season"], f"{output_folder}/strategy_backtest")
+    rated = backtest.rate_strategies(lake.read("strategies").where(wanted), state, model)
+    return _store(rated, ["season"], f"{output_folder}/strategy_backtest")
 
 
 def backtest_one_stop_rule(
@@ -71,7 +71,7 @@ def backtest_one_stop_rule(
     seasons: Iterable[int] | None = None,
     model: CostModel = CostModel(),
 ) -> Backtest:
-    """Judge the built-in rule for every driver and race, and measure it per season and basis."""
+    """Rate the built-in rule for every driver and race, and measure it per season and basis."""
     wanted = _in_seasons(seasons)
-    judged = backtest.judge_one_stop_rule(lake_state(Lake(spark, lake_folder), lambda rows: rows.where(wanted)), model)
-    return _store(judged, ["season", "basis"], f"{output_folder}/rule_backtest")
+    rated = backtest.rate_one_stop_rule(lake_state(Lake(spark, lake_folder), lambda rows: rows.where(wanted)), model)
+    return _store(rated, ["season", "basis"], f"{output_folder}/rule_backtest")

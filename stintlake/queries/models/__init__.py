@@ -8,7 +8,7 @@ from stintlake.functions.racing import RACE, RACE_LAP, STORE_LAP
 from stintlake.models.common import Boosting
 from stintlake.models.pit_urgency import Network
 from stintlake.models.strategy_score import StrategyScoreModel
-from stintlake.plans import training
+from stintlake.plans import advising, training
 from stintlake.plans.feature_tables import lake_strategy_laps
 from stintlake.sources.lake import Lake
 from stintlake.sources.workspace import materialize, new_output_folder, small_frame
@@ -55,6 +55,11 @@ def pit_urgency_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir, Network()).scored
 
 
+def model_pit_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advice for every lap from a freshly trained pit model, or from the fixed rule before it has ten laps."""
+    return advising.advise_laps(lake_strategy_laps(Lake(spark, data_dir)), pit_urgency_model(spark, data_dir))
+
+
 def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation loss of each tried depth and learning rate, with the best marked."""
     folder = new_output_folder(spark, "models")

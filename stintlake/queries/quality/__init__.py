@@ -1,4 +1,4 @@
-"""Queries that judge the data: validation, profiles, anomalies, bias and freshness."""
+"""Queries that check the data: validation, profiles, anomalies, bias and freshness."""
 
 from __future__ import annotations
 

@@ -67,7 +67,7 @@ def strategy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The built-in one-stop rule judged for every driver in every race."""
+    """The built-in one-stop rule rated for every driver in every race."""
     return backtesting.backtest_one_stop_rule(spark, data_dir, new_output_folder(spark, "rule")).strategies.drop(*RACE)
 
 

@@ -1,4 +1,4 @@
--- The rule's plans take the name of the strategies table, so they are judged like supplied ones.
+-- The rule's plans take the name of the strategies table, so they are rated like supplied ones.
 WITH windows AS ${pit_windows},
 chosen AS (
     SELECT *, 'last_lap' AS basis FROM windows WHERE is_latest

@@ -44,7 +44,7 @@ class Lake:
         return self.read(name) if self.has(name) else small_frame(self.spark, [], TABLE_SCHEMAS[name])
 
     def read_as_stored(self, name: str) -> DataFrame:
-        """The table with the columns it really has, for checks that judge its shape."""
+        """The table with the columns it really has, for checks of its shape."""
         written = self._written(name)
         return written.read() if written.exists() else self.spark.read.parquet(self._parquet(name))
 

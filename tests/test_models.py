@@ -14,7 +14,7 @@ from stintlake.models.common import Boosting
 from stintlake.models.pit_urgency import Network, PitUrgencyModel
 from stintlake.models.strategy_score import StrategyScoreModel
 from stintlake.models.tasks import TASKS, TaskModel
-from stintlake.plans import training
+from stintlake.plans import advising, training
 from stintlake.plans.feature_tables import lake_strategy_laps
 from stintlake.queries import all_queries, models, sql_definitions
 from stintlake.session import map_concurrently
@@ -98,6 +98,13 @@ def test_the_strategy_models_hold_up_in_the_latest_season_and_the_run_reports_th
     assert run.promoted.all()
 
 
+def test_advice_comes_from_the_model_exactly_where_it_has_a_score(results):
+    advice = results["model_pit_advice"]
+    scored = advice[advice.model_source == "ml_model"]
+    assert len(advice) > len(scored) == len(results["pit_urgency_model"]) == advice.pit_urgency.count()
+    assert ((scored.recommended_action == "PIT_SOON") == (scored.pit_urgency > 0.5)).all()
+
+
 def test_the_makings_of_the_label_hold_most_of_the_importance(results):
     members = dict(list(results["feature_importance"].groupby("model_no")))
     assert list(members[1].importance) != list(members[2].importance)
@@ -182,14 +189,19 @@ def test_a_restarted_run_reuses_finished_stages_and_publishes_last(spark, awkwar
     def run():
         return training.run_training(spark, awkward_dir, str(tmp_path), "nightly", 1, STUMPS, Network(iterations=2))
 
+    def advice_sources():
+        return {lap.model_source for lap in advising.advise(spark, awkward_dir, str(tmp_path)).collect()}
+
     with monkeypatch.context() as patch:
         patch.setattr(PitUrgencyModel, "fit", Mock(side_effect=RuntimeError("stopped")))
         with pytest.raises(RuntimeError, match="stopped"):
             run()
     assert training.latest_model(spark, str(tmp_path), "strategy_model") is None
+    assert advice_sources() == {"rule_based_fallback"}
 
     monkeypatch.setattr(StrategyScoreModel, "fit", Mock(side_effect=AssertionError("a finished stage ran again")))
     assert run().count() == 2
     assert [path.name for path in (tmp_path / "features").iterdir()] == ["v1"]
     latest = training.latest_model(spark, str(tmp_path), "pit_urgency_model")
     assert latest["run_id"] == "nightly" and Path(latest["folder"], "evaluation.json").exists()
+    assert advice_sources() == {"ml_model", "rule_based_fallback"}

@@ -72,10 +72,10 @@ def test_a_window_request_is_answered_as_of_a_lap_or_with_the_default():
 
 def test_the_rule_is_measured_per_season_and_basis_for_the_chosen_seasons(spark, awkward_dir, tmp_path):
     stored = backtesting.backtest_one_stop_rule(spark, awkward_dir, str(tmp_path), seasons=[2023])
-    judged = stored.strategies.where("basis = 'first_lap'").count()
+    rated = stored.strategies.where("basis = 'first_lap'").count()
     assert values(stored.measures, "season", "basis", "strategies_validated") == [
-        (2023, "first_lap", judged),
-        (2023, "last_lap", judged),
+        (2023, "first_lap", rated),
+        (2023, "last_lap", rated),
     ]
 
 
