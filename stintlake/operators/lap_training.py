@@ -33,6 +33,7 @@ from stintlake.sources.workspace import materialize
 
 SUMMARY_COLUMNS = ("mean_throttle", "std_throttle", "mean_brake", "std_brake", "mean_speed", "max_speed")
 
+# Limits and thresholds of the lap features. A usable lap lies strictly between its two bounds.
 USABLE_LAP_SECONDS = (60, 200)
 MAX_DELTA_SECONDS = 5.0
 GAP_WITHOUT_RIVAL = 1.0
@@ -137,8 +138,8 @@ def with_progress(laps: DataFrame) -> DataFrame:
 def with_positions(laps: DataFrame, by_laps_completed: bool = False) -> DataFrame:
     """Add the running ``position`` by elapsed time.
 
-    A driver with removed laps has less elapsed time and so seems ahead. ``by_laps_completed`` corrects
-    that by ranking drivers with more kept laps first.
+    A driver with removed laps has less elapsed time and so seems ahead. ``by_laps_completed`` compares
+    times only between drivers with equally many kept laps, and ranks those with more first.
     """
     order = [*([F.desc("kept_laps")] if by_laps_completed else []), "cum_time_ms", "driver"]
     return laps.withColumn("position", F.row_number().over(field_on_lap().orderBy(*order)).cast("bigint"))
@@ -148,7 +149,7 @@ def with_rival_deltas(laps: DataFrame, rival_order: str = "driver") -> DataFrame
     """Add the differences in lap time, tyre life and speed to the previous car on the lap.
 
     The established features take the previous car by driver code; ``rival_order="position"`` takes
-    the car ahead on the road.
+    the car one position ahead.
     """
     field = field_on_lap().orderBy(rival_order)
     gap = F.coalesce(_change("lap_time", field), F.lit(GAP_WITHOUT_RIVAL))
@@ -184,7 +185,7 @@ def with_outlook(laps: DataFrame) -> DataFrame:
 def with_race_features(laps: DataFrame, track_order: bool = False) -> DataFrame:
     """All steps within a race, in the order that sorts least. Spark drops those whose columns go unused.
 
-    ``track_order`` ranks by laps before time and takes the car really ahead as the rival.
+    ``track_order`` ranks by laps before time and takes the car one position ahead as the rival.
     """
     return (
         laps.repartition(*RACE)

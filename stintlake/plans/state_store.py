@@ -78,6 +78,7 @@ class StateStore(RaceTable):
         if self.exists():
             forced = F.col("season").isin(list(force_seasons)) | race_id().isin(list(force_races))
             settled = self.read().select(*RACE, F.lit(True).alias("settled")).distinct().where(~forced)
+            # An anti join would be pushed below the distinct, and so probe every lap rather than every race.
             wanted = wanted.join(settled, list(RACE), "left").where(F.col("settled").isNull())
         narrow = only_races(wanted)
         return self.replace(lake_state(lake, narrow)) if narrow else None

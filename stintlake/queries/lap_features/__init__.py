@@ -70,7 +70,7 @@ def positions_and_overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def track_order_battles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like ``positions_and_overtakes``, but ranked by laps first and compared with the car really ahead."""
+    """Like ``positions_and_overtakes``, but ranked by laps first and compared with the car one place ahead."""
     return _race_features(spark, data_dir, track_order=True).select(*RACE_LAP, *_POSITION_COLUMNS, *_RIVAL_COLUMNS)
 
 

@@ -41,7 +41,7 @@ def test_control_steps_are_counted_across_stretches_without_a_reading():
     assert values(steps, "brake_steps", "n_gear_steps") == [(2, 2)]
 
 
-def test_lap_targets_count_kept_laps_and_track_order_corrects_for_removed_ones():
+def test_lap_targets_count_kept_laps_and_track_order_ranks_by_them_first():
     rows = [("ADA", 1, 90.0, 1), ("ADA", 2, 97.0, 1), ("ADA", 3, 91.0, 2), ("BOB", 1, 91.0, 1), ("BOB", 3, 92.5, 1)]
     laps = table("session_laps", "driver lap_number lap_time stint", rows, tyre_life=1, compound="soft")
     readings = table("telemetry_all", "driver lap_number", [row[:2] for row in rows], throttle=70.0)
@@ -54,8 +54,8 @@ def test_lap_targets_count_kept_laps_and_track_order_corrects_for_removed_ones()
         (2, 0.0, 2, 1.0),
         (1, 1.5, 0, 1.5),
     ]
-    corrected = lap_training.with_race_features(usable, track_order=True)
-    assert values(corrected, "position", by="driver lap_number") == [1, 1, 1, 2, 2]
+    by_laps = lap_training.with_race_features(usable, track_order=True)
+    assert values(by_laps, "position", by="driver lap_number") == [1, 1, 1, 2, 2]
 
 
 def test_conflicting_copies_of_a_lap_fail_the_lap_table(spark, tmp_path):
