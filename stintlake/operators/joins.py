@@ -31,14 +31,16 @@ def join_salted(
     row_id: str,
     how: str = "inner",
     rows_per_salt: int = ROWS_PER_SALT,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join that spreads each hot key of ``rows`` over many tasks by ``row_id``.
 
     Adaptive execution rates skew by bytes, too late when narrow rows cause much work after the join.
     Here keys are counted first, and only the lookup rows of hot keys are repeated, once per salt. The
     broadcast list of the hottest keys is bounded; a key beyond it is joined all the same, just unsalted.
+    A caller that already has each key's ``count`` can pass those ``counts``.
     """
-    counts = rows.groupBy(*keys).count().where(F.col("count") > rows_per_salt)
+    counts = (rows.groupBy(*keys).count() if counts is None else counts).where(F.col("count") > rows_per_salt)
     salts = F.least(F.ceil(F.col("count") / rows_per_salt), F.lit(MAX_SALTS))
     hottest = counts.orderBy(F.desc("count"), *keys).limit(MAX_SALTED_KEYS)
     hot = F.broadcast(hottest.select(F.struct(*keys).alias("_key"), salts.alias("_salts")))

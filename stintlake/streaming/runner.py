@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stintlake.session import changed_settings
 from stintlake.sources.tables import Table
 
 # Keep stream state on disk rather than on the heap, unless the session has chosen otherwise.
@@ -31,9 +31,8 @@ class StreamOptions:
     and stops. A ``horizon`` such as ``"7 days"`` bounds the message ids that are remembered, at the price of
     dropping messages published that long before the newest one.
 
-    Every batch runs a task for each of the ``state_partitions``, so they default to the cores that the
-    application has when the stream first starts. The checkpoint then fixes that number; give a higher one
-    if the cluster will grow.
+    State is spread over the session's shuffle partitions unless ``state_partitions`` is given. The checkpoint
+    fixes that number when the stream first starts.
     """
 
     interval: str | None = None
@@ -42,23 +41,12 @@ class StreamOptions:
     state_partitions: int | None = None
 
 
-@contextmanager
-def _stream_settings(spark: SparkSession, options: StreamOptions) -> Iterator[None]:
-    """Change the session's settings just long enough for a starting stream to copy them."""
-    with _starting:
-        wanted = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
-        wanted["spark.sql.shuffle.partitions"] = str(options.state_partitions or spark.sparkContext.defaultParallelism)
-        before = {name: spark.conf.get(name, None) for name in wanted}
-        try:
-            for name, value in wanted.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+def _stream_settings(spark: SparkSession, options: StreamOptions) -> dict[str, str]:
+    """The settings that a stream copies from the session as it starts."""
+    wanted = {name: spark.conf.get(name, value) for name, value in STATE_SETTINGS.items()}
+    if options.state_partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(options.state_partitions)
+    return wanted
 
 
 def start(
@@ -71,7 +59,7 @@ def start(
     """Start a stream. A batch may be replayed after a failure, so ``write_batch`` must be safe to repeat."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_folder)
-    with _stream_settings(rows.sparkSession, options):
+    with _starting, changed_settings(rows.sparkSession, _stream_settings(rows.sparkSession, options)):
         return writer.trigger(**trigger).foreachBatch(write_batch).start()
 
 
