@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from stintlake.functions.columns import ColumnOrName, column, indicator
 from stintlake.functions.numbers import at_least
-from stintlake.functions.text import empty_to_null, whole_text
+from stintlake.functions.text import empty_to_null, read_flag, whole_text
 
-# Keys of a race in the lake, and of a lap in the timing feed, the car-data feed and the training store.
+# Keys of a race and a session in the lake, and of a lap in the timing feed, the car-data feed and the training store.
 RACE = ("season", "round")
 TIMED_LAP = (*RACE, "driver_id", "lap_number")
-SESSION_LAP = (*RACE, "session_type", "driver", "lap_number")
+SESSION = (*RACE, "session_type")
+SESSION_LAP = (*SESSION, "driver", "lap_number")
 RACE_LAP = (*RACE, "driver", "lap_number")
 STORE_LAP = ("race_id", "driver_id", "lap_number")
 
@@ -57,12 +58,22 @@ def era(season: ColumnOrName) -> Column:
     return F.when(season < 2010, ERAS[0]).when(season < 2014, ERAS[1]).when(season >= 2014, ERAS[2])
 
 
+def weather_name(rainfall: ColumnOrName) -> Column:
+    """wet where the rainfall text reads as true, and otherwise dry."""
+    return F.when(read_flag(rainfall), "wet").otherwise("dry")
+
+
 def full_compound_name(compound: ColumnOrName) -> Column:
     """The upper-cased compound, with INTER spelled out as INTERMEDIATE."""
     name = F.upper(column(compound))
     return F.when(name == "INTER", "INTERMEDIATE").otherwise(name)
 
 
+def on_wet_tyres(compound: ColumnOrName) -> Column:
+    """Whether a compound is one for rain; false for null."""
+    return F.coalesce(full_compound_name(compound).isin("INTERMEDIATE", "WET"), F.lit(False))
+
+
 def short_compound_name(compound: ColumnOrName) -> Column:
     """The compound as written, except that INTERMEDIATE becomes INTER, the training store's spelling."""
     compound = column(compound)

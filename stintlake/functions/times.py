@@ -71,6 +71,11 @@ def week_start(moment: ColumnOrName) -> Column:
     return F.trunc(column(moment).cast("date"), "week")
 
 
+def minute_start(moment: ColumnOrName) -> Column:
+    """The start of the clock minute of a timestamp without zone."""
+    return column(moment) - F.make_dt_interval(secs=F.extract(F.lit("SECOND"), column(moment)))
+
+
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Exact seconds between two timestamps, as a decimal so that sums don't depend on row order."""
     return (column(end) - column(start)).try_cast("decimal(18,6)")

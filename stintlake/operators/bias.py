@@ -10,10 +10,11 @@ from pyspark.sql.types import StringType
 
 from stintlake.functions.columns import ColumnOrName, column, indicator, null, total
 from stintlake.functions.numbers import finite, parts_per
-from stintlake.functions.racing import ERAS, era
-from stintlake.functions.text import DECIMAL, contains_any, matches, printed_dict_value
+from stintlake.functions.racing import ERAS, RACE, RACE_SESSION, era
+from stintlake.functions.text import DECIMAL, contains_any, matches, printed_dict_value, read_flag
 from stintlake.functions.times import time_text_to_seconds
-from stintlake.operators.conform import SEASON_NAMES, TIME_NAMES, first_present, without_nan
+from stintlake.operators.conform import SEASON_NAMES, TIME_NAMES, first_present, plain_results, without_nan
+from stintlake.operators.weather import with_circuit
 from stintlake.sources.workspace import small_frame
 
 # Every dimension and its possible labels.
@@ -69,6 +70,15 @@ def weather_label(rainfall: ColumnOrName) -> Column:
     return F.when(matches(text, f"(?i:true)|(?=.*[1-9]){DECIMAL}"), "wet").otherwise("dry")
 
 
+def with_lap_context(laps: DataFrame, results: DataFrame, session_laps: DataFrame) -> DataFrame:
+    """Give the timing feed's laps what they are sliced by: constructor, circuit and whether it rained on that lap."""
+    entrant = [*RACE, "driver_id"]
+    teams = plain_results(results).groupBy(*entrant).agg(F.min("constructor_id").alias("constructor_id"))
+    race_laps = session_laps.where(F.col("session_type") == RACE_SESSION)
+    rain = race_laps.groupBy(*RACE, "lap_number").agg(F.max(read_flag("rainfall"))).toDF(*RACE, "lap", "rainfall")
+    return with_circuit(laps, results).join(teams, entrant, "left").join(rain, [*RACE, "lap"], "left")
+
+
 def slice_columns(rows: DataFrame, rules: SliceRules = SliceRules()) -> dict[str, Column]:
     """The label of each dimension that ``rows`` has a column for."""
 

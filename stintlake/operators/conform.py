@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -96,7 +98,7 @@ def timed_laps(laps: DataFrame) -> DataFrame:
     Repeats and corrections of a lap are settled by the smallest time, then position, so the outcome does
     not depend on arrival. They collapse before the shuffle, which leaves at most cars times laps per race.
     """
-    parsed = laps.where(F.col("driver_id").isNotNull() & F.col("lap").isNotNull()).select(
+    parsed = laps.where(reduce(and_, (F.col(name).isNotNull() for name in (*RACE, "driver_id", "lap")))).select(
         *RACE,
         "driver_id",
         F.col("lap").alias("lap_number"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,27 @@ DRIFT_RATIO = 1.1
 LATENCY_TARGET_MS = 500
 
 
+@dataclass(frozen=True)
+class ErrorLimits:
+    """How a model is watched: by ``mae`` or ``rmse``, which must not rise above its limits, or by ``accuracy``.
+
+    That is the share of answers that are exact or closer than ``tolerance``, and must not fall below them.
+    """
+
+    metric: str
+    warning: float
+    critical: float | None = None
+    tolerance: float = 0.0
+
+
+ERROR_LIMITS = {
+    "tire_degradation": ErrorLimits("mae", warning=60.0, critical=100.0),
+    "fuel_consumption": ErrorLimits("rmse", warning=0.7, critical=1.0),
+    "brake_bias": ErrorLimits("accuracy", warning=0.9, tolerance=1.0),
+    "driving_style": ErrorLimits("accuracy", warning=0.7),
+}
+
+
 def _settled(log: DataFrame) -> DataFrame:
     """The answers that have both a prediction and a known outcome."""
     return log.where(is_finite("predicted") & is_finite("actual"))
@@ -132,6 +154,34 @@ def weekly_drift(log: DataFrame, ratio: float = DRIFT_RATIO) -> DataFrame:
     )
 
 
+def error_alerts(log: DataFrame, limits: Mapping[str, ErrorLimits] = ERROR_LIMITS) -> DataFrame:
+    """Each watched model version's live metric per race and per week, its ``level``, and whether to ``retrain``."""
+
+    def setting(name: str) -> Column:
+        return lookup(F.col("model_name"), {model: getattr(own, name) for model, own in limits.items()})
+
+    def is_beyond(limit: str) -> Column:
+        excess = F.col("metric_value") - setting(limit)
+        return F.when(F.col("metric") == "accuracy", excess < 0).otherwise(excess > 0)
+
+    periods = F.array(
+        record(scope="race", period=F.col("race_id").cast("string")),
+        record(scope="week", period=week_start("predicted_at").cast("string")),
+    )
+    error, metric = _absolute_error(), F.col("metric")
+    is_close = indicator((error == 0) | (error < setting("tolerance")))
+    mean = F.avg(F.when(metric == "mae", error).when(metric == "rmse", error * error).otherwise(is_close))
+    answers = _settled(log).where((F.col("phase") == "live") & F.col("model_name").isin(*limits))
+    level = F.when(is_beyond("critical"), "critical").when(is_beyond("warning"), "warning").otherwise("ok")
+    return (
+        answers.select("*", F.inline(periods), setting("metric").alias("metric"))
+        .groupBy("model_name", "model_version", "scope", "period", "metric")
+        .agg(F.count("*").alias("n_samples"), mean.alias("metric_value"))
+        .withColumn("metric_value", F.when(metric == "rmse", F.sqrt("metric_value")).otherwise(F.col("metric_value")))
+        .withColumns({"level": level, "retrain": level == "critical"})
+    )
+
+
 def weekly_latency(log: DataFrame, target_ms: int = LATENCY_TARGET_MS, rank_error: float = 0.0005) -> DataFrame:
     """Per model and week: exact counts of live and of slow answers, and sketched latency percentiles."""
     percentiles = F.percentile_approx("latency_ms", [0.5, 0.95, 0.99], round(1 / rank_error))

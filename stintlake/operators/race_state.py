@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from stintlake.functions.columns import indicator
 from stintlake.functions.numbers import nan_to_null
-from stintlake.functions.racing import FULL_TANK_KG, RACE, RACE_SESSION, TIMED_LAP, fuel_share, race_id
-from stintlake.functions.text import null_to_empty, read_flag
+from stintlake.functions.racing import FULL_TANK_KG, RACE, RACE_SESSION, TIMED_LAP, fuel_share, race_id, weather_name
+from stintlake.functions.text import null_to_empty
 from stintlake.operators.conform import timed_laps
 
 SECTOR_TIMES = ("sector1_time", "sector2_time", "sector3_time")
@@ -38,6 +38,8 @@ STATE_COLUMNS = (
 
 # Where a car without a usable position is listed.
 UNCLASSIFIED_POSITION = 99
+# A driver may be in every race, so a join on drivers also matches on the round modulo this.
+DRIVER_SALTS = 64
 
 
 def driver_race() -> WindowSpec:
@@ -104,26 +106,29 @@ def with_stop_counts(laps: DataFrame) -> DataFrame:
 def with_session_data(laps: DataFrame, drivers: DataFrame, session_laps: DataFrame) -> DataFrame:
     """Add tyres, sector times and weather from the car-data feed, which knows drivers by their code.
 
-    Only race sessions count, because lap numbers recur in qualifying. No lap is lost or multiplied.
+    Only race sessions count, because lap numbers recur in qualifying. No lap is lost or multiplied: a driver who is
+    listed twice has their smallest code, and a lap whose session rows disagree matches none of them.
     """
-    key = [*RACE, "code", "lap_number"]
-    details = session_laps.where(F.col("session_type") == RACE_SESSION).select(
+    salts = F.explode(F.sequence(F.lit(0), F.lit(DRIVER_SALTS - 1)))
+    codes = drivers.groupBy("driver_id").agg(F.min("code").alias("code")).withColumn("salt", salts)
+    detail = F.struct(
+        "compound", "tyre_life", *(nan_to_null(name).alias(name) for name in (*SECTOR_TIMES, *TEMPERATURES)), "rainfall"
+    )
+    coded = session_laps.where(F.col("session_type") == RACE_SESSION).select(
         *RACE,
         F.col("driver").alias("code"),
+        F.pmod("round", F.lit(DRIVER_SALTS)).alias("salt"),
         "lap_number",
-        F.col("compound").alias("tire_compound"),
-        F.col("tyre_life").alias("tire_age_laps"),
-        *(nan_to_null(name).alias(name) for name in (*SECTOR_TIMES, *TEMPERATURES)),
-        read_flag("rainfall").alias("raining"),
+        detail.alias("detail"),
     )
-    coded = laps.join(drivers.select("driver_id", "code"), "driver_id", "left")
-    return coded.join(details.dropDuplicates(key), key, "left").select(
+    agreed = F.when(F.min("detail") == F.max("detail"), F.min("detail"))
+    details = coded.join(codes, ["code", "salt"]).groupBy(*TIMED_LAP).agg(agreed.alias("detail"))
+    return laps.join(details, list(TIMED_LAP), "left").select(
         *laps.columns,
-        "tire_compound",
-        F.coalesce("tire_age_laps", F.lit(0)).alias("tire_age_laps"),
-        *SECTOR_TIMES,
-        *TEMPERATURES,
-        F.when(F.col("raining"), "wet").otherwise("dry").alias("weather"),
+        F.col("detail.compound").alias("tire_compound"),
+        F.coalesce("detail.tyre_life", F.lit(0)).alias("tire_age_laps"),
+        *(f"detail.{name}" for name in (*SECTOR_TIMES, *TEMPERATURES)),
+        weather_name(F.col("detail.rainfall")).alias("weather"),
     )
 
 

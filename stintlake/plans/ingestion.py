@@ -1,26 +1,30 @@
-"""Jobs that turn landed files into lake tables."""
+"""Jobs that turn landed files into lake tables. They parse and rewrite only what has changed since they last ran."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlake.functions.columns import column, total
-from stintlake.functions.racing import RACE
+from stintlake.functions.racing import RACE, SESSION
+from stintlake.functions.times import duration_to_seconds
+from stintlake.operators.weather import with_circuit, with_weather
+from stintlake.plans.ledger import UNIT, Ledger, loads_so_far, races_loaded_since
+from stintlake.plans.state_store import StateStore, only_races
 from stintlake.session import map_concurrently, run_concurrently
 from stintlake.sources import exports, history, sessions
 from stintlake.sources.database import read_store_table
 from stintlake.sources.lake import Lake
-from stintlake.sources.landing import open_landing
+from stintlake.sources.landing import LANDING, Landing, open_landing
 from stintlake.sources.tables import ROUNDS_PER_FOLDER, RaceTable, Table
 from stintlake.sources.workspace import materialize, small_frame
 
 # Each session dataset's lake table, and the duration that its load summary adds up.
 SESSION_TABLES = {
-    "laps": ("session_laps", "lap_time"),
+    "laps": ("landed_session_laps", "lap_time"),
     "telemetry": ("telemetry_all", "lap_seconds"),
     "weather": ("weather", "session_seconds"),
 }
@@ -31,38 +35,91 @@ _CONVERSION_SCHEMA = """table_name string, row_count bigint, column_names string
     null_cells bigint"""
 
 
-def _list_unreadable(documents: DataFrame, output_folder: str, kind: str) -> None:
-    listing = Table(documents.sparkSession, f"{output_folder}/unreadable_{kind}", file_format="json")
-    listing.overwrite(history.unreadable_paths(documents))
+def _fingerprint() -> Column:
+    """Aggregate: a number that changes whenever a listing gains or loses a landing."""
+    return F.bit_xor(F.xxhash64(*LANDING))
+
+
+def _path_list(lake: Lake, name: str) -> Table:
+    return Table(lake.spark, f"{lake.folder}/{name}", ["file_path"], "json")
 
 
 def parse_race_files(
     spark: SparkSession, input_folder: str, output_folder: str, datasets: Iterable[str] = tuple(history.RACE_DATASETS)
 ) -> DataFrame:
     """Parse the current race documents once, list the unreadable ones, and return all of them."""
-    documents = materialize(history.race_documents(open_landing(spark, input_folder), datasets))
-    _list_unreadable(documents, output_folder, "race_files")
+    return _parse_race_files(open_landing(spark, input_folder), Lake(spark, output_folder), datasets)
+
+
+def _parse_race_files(landing: Landing, lake: Lake, datasets: Iterable[str]) -> DataFrame:
+    documents = materialize(history.race_documents(landing, datasets))
+    _path_list(lake, "unreadable_race_files").replace(history.unreadable_paths(documents), keys=documents)
     return documents
 
 
-def upsert_dimensions(spark: SparkSession, input_folder: str, lake_folder: str) -> dict[str, DataFrame]:
+def _with_code_version(drivers: DataFrame, table: Table) -> DataFrame:
+    """Add the version of the table in which each driver's code last changed, as their race state depends on it."""
+    if table.exists():
+        before = table.read().select(F.struct("driver_id", "code").alias("coded"), "code_version")
+        drivers = drivers.join(before, F.struct("driver_id", "code") == F.col("coded"), "left").drop("coded")
+        return drivers.fillna({"code_version": table.version + 1})
+    return drivers.withColumn("code_version", F.lit(1))
+
+
+def load_dimensions(landing: Landing, lake: Lake) -> dict[str, DataFrame]:
     """Bring the seasons, circuits and drivers tables up to date, and return them by name.
 
     A stored record gives way only to one that landed later, so deliveries can be loaded in any order.
     """
-    documents = materialize(history.dimension_documents(open_landing(spark, input_folder)))
+    tables = {name: Table(lake.spark, f"{lake.folder}/{name}", [key]) for name, key in history.DIMENSION_KEYS.items()}
+    landings = landing.listing(history.DIMENSION_FILES).agg(_fingerprint()).first()[0] or 0
+    stale = [name for name, table in tables.items() if table.notes.get("landings") != landings]
 
-    def upsert(dimension: str) -> DataFrame:
-        key = history.DIMENSION_KEYS[dimension]
-        table = Table(spark, f"{lake_folder}/{dimension}", [key])
-        versions = history.dimension_rows(documents, dimension)
+    def upsert(dimension: str) -> None:
+        table, versions = tables[dimension], history.dimension_rows(documents, dimension)
         if table.exists():
-            versions = versions.unionByName(table.read().join(versions.select(key).distinct(), key, "left_semi"))
-        table.replace(history.newest_records(versions, key))
-        return table.read()
+            versions = versions.union(table.read().select(*versions.columns))
+        newest = history.newest_records(versions, history.DIMENSION_KEYS[dimension])
+        table.overwrite(_with_code_version(newest, table) if dimension == "drivers" else newest, landings=landings)
+
+    if stale:
+        documents = materialize(history.dimension_documents(landing))
+        _path_list(lake, "unreadable_dimension_files").overwrite(history.unreadable_paths(documents))
+        map_concurrently(lake.spark, upsert, stale)
+    return {name: table.read() for name, table in tables.items()}
+
+
+def upsert_dimensions(spark: SparkSession, input_folder: str, lake_folder: str) -> dict[str, DataFrame]:
+    """:func:`load_dimensions` between two folders."""
+    return load_dimensions(open_landing(spark, input_folder), Lake(spark, lake_folder))
+
+
+def _load_race_files(landing: Landing, lake: Lake) -> None:
+    ledger = Ledger(lake, "history")
+    delivery = ledger.due(landing, history.race_files(landing))
 
-    _list_unreadable(documents, lake_folder, "dimension_files")
-    return dict(zip(history.DIMENSION_KEYS, map_concurrently(spark, upsert, history.DIMENSION_KEYS)))
+    def load(dataset: str) -> None:
+        table = RaceTable(lake.spark, f"{lake.folder}/{history.RACE_DATASETS[dataset].table}")
+        table.replace(history.race_rows(documents, dataset), keys=delivery.files.where(F.col("dataset") == dataset))
+
+    if datasets := delivery.datasets if ledger.exists() else history.RACE_DATASETS:
+        documents = _parse_race_files(delivery.landing, lake, history.RACE_DATASETS)
+        map_concurrently(lake.spark, load, datasets)
+        ledger.record(documents.select(*UNIT, *LANDING, "readable"))
+
+
+def load_history(landing: Landing, lake: Lake) -> None:
+    """Load the race documents that are new, and the dimensions."""
+    run_concurrently(lake.spark, lambda: _load_race_files(landing, lake), lambda: load_dimensions(landing, lake))
+
+
+def stored_history(lake: Lake) -> DataFrame:
+    """The race and ``dataset`` of every stored row of the history feed."""
+    parts = (
+        Table(lake.spark, f"{lake.folder}/{dataset.table}").read().select(*RACE, F.lit(name).alias("dataset"))
+        for name, dataset in history.RACE_DATASETS.items()
+    )
+    return reduce(DataFrame.union, parts)
 
 
 def ingest_history(spark: SparkSession, input_folder: str, lake_folder: str) -> DataFrame:
@@ -71,26 +128,76 @@ def ingest_history(spark: SparkSession, input_folder: str, lake_folder: str) ->
     Every race that has a file ends up with exactly the rows of its current file, which are none if that
     is unreadable. Races without a file keep what they have.
     """
-    documents, _ = run_concurrently(
-        spark,
-        lambda: parse_race_files(spark, input_folder, lake_folder),
-        lambda: upsert_dimensions(spark, input_folder, lake_folder),
-    )
-
-    def load(dataset: str) -> DataFrame:
-        table = RaceTable(spark, f"{lake_folder}/{history.RACE_DATASETS[dataset].table}")
-        table.replace(history.race_rows(documents, dataset), keys=documents.where(F.col("dataset") == dataset))
-        return table.read().select("season", F.lit(dataset).alias("dataset"))
-
-    stored = reduce(DataFrame.union, map_concurrently(spark, load, history.RACE_DATASETS))
+    landing, lake = open_landing(spark, input_folder), Lake(spark, lake_folder)
+    load_history(landing, lake)
     key = ["season", "dataset"]
-    landed = documents.groupBy(*key).agg(
+    current = Ledger(lake, "history").read().join(history.race_files(landing), "file_path", "left_semi")
+    landed = current.groupBy(*key).agg(
         F.count("*").alias("files"), F.count_if(~F.col("readable")).alias("unreadable_files")
     )
-    counted = stored.groupBy(*key).agg(F.count("*").alias("row_count"))
+    counted = stored_history(lake).groupBy(*key).agg(F.count("*").alias("row_count"))
     return landed.join(counted, key, "left").fillna(0, ["row_count"])
 
 
+def _convert_new_durations(table: Table, rows: DataFrame) -> None:
+    """Turn stored text columns into seconds if ``rows`` are the first to show that they hold durations."""
+    stored = table.read()
+    texts = {name for name, kind in stored.dtypes if kind == "string"}
+    if durations := [name for name, kind in rows.dtypes if kind == "double" and name in texts]:
+        table.rewrite(stored.withColumns({name: duration_to_seconds(name) for name in durations}))
+
+
+def load_sessions(
+    landing: Landing, lake: Lake, drivers: Iterable[str] | None = None, rounds_per_folder: int = ROUNDS_PER_FOLDER
+) -> None:
+    """Load the session files that are new, with all their columns. :func:`attach_conditions` comes after this."""
+    ledger = Ledger(lake, "sessions")
+    delivery = ledger.due(landing, sessions.session_files(landing))
+
+    def load(dataset: str) -> None:
+        table = RaceTable(lake.spark, f"{lake.folder}/{SESSION_TABLES[dataset][0]}", SESSION, rounds_per_folder)
+        in_seconds = [name for name, kind in table.read().dtypes if kind == "double"] if table.exists() else []
+        rows = sessions.session_rows(blocks, dataset, others[dataset], in_seconds)
+        if drivers is not None and dataset == "telemetry":
+            rows = rows.where(F.col("driver").isin(list(drivers)))
+        if table.exists():
+            _convert_new_durations(table, rows)
+        table.replace(rows, keys=delivery.files.where(F.col("dataset") == dataset))
+
+    if datasets := delivery.datasets if ledger.exists() else SESSION_TABLES:
+        blocks = sessions.session_blocks(delivery.landing)
+        others = sessions.undeclared_columns(blocks)
+        map_concurrently(lake.spark, load, datasets)
+        ledger.record(delivery.files)
+
+
+def attach_conditions(lake: Lake, rounds_per_folder: int = ROUNDS_PER_FOLDER) -> Table:
+    """Keep ``session_laps`` equal to the landed laps with their weather and circuit, and return that table.
+
+    Only races with newly loaded laps, weather or results are computed again.
+    """
+    table = RaceTable(lake.spark, f"{lake.folder}/session_laps", RACE, rounds_per_folder)
+    loads, built = loads_so_far(lake), table.notes.get("loads")
+    races = races_loaded_since(lake, built, ["laps", "weather", "results"]) if built else None
+    if narrow := only_races(races) if built else lambda rows: rows:
+        laps, weather = (Table(lake.spark, f"{lake.folder}/{SESSION_TABLES[name][0]}") for name in ("laps", "weather"))
+        rows = with_weather(narrow(laps.read()), narrow(weather.read()))
+        rows = with_circuit(rows, narrow(lake.read_or_empty("race_results")))
+        if built:
+            _convert_new_durations(table, rows)
+        table.replace(rows, races, loads=loads)
+    return table
+
+
+def stored_sessions(lake: Lake) -> DataFrame:
+    """The session, ``dataset`` and main duration, in ``seconds``, of every stored row of the car-data feed."""
+    parts = (
+        Table(lake.spark, f"{lake.folder}/{name}").read().select(*SESSION, F.lit(dataset), duration)
+        for dataset, (name, duration) in SESSION_TABLES.items()
+    )
+    return reduce(DataFrame.union, parts).toDF(*SESSION, "dataset", "seconds")
+
+
 def ingest_sessions(
     spark: SparkSession,
     input_folder: str,
@@ -100,49 +207,70 @@ def ingest_sessions(
 ) -> DataFrame:
     """Load session laps, telemetry and weather; return row counts and summed durations per session.
 
-    A landed session replaces that session's stored rows. ``drivers`` keeps only those codes' telemetry.
+    A landed session replaces that session's stored rows. ``drivers`` keeps only those codes' telemetry of the
+    files that are loaded now. Laps get their weather, and their circuit if the lake has the race's results.
     """
-    landing = open_landing(spark, input_folder)
-    blocks = materialize(sessions.session_blocks(landing), "dataset")
+    lake = Lake(spark, lake_folder)
+    load_sessions(open_landing(spark, input_folder), lake, drivers, rounds_per_folder)
+    attach_conditions(lake, rounds_per_folder)
+    counts = F.count("*").alias("row_count"), F.count("seconds").alias("timed_rows")
+    return stored_sessions(lake).groupBy(*SESSION, "dataset").agg(*counts, F.sum("seconds").alias("total_seconds"))
+
+
+def _convert(landing: Landing, output: Lake, landings: dict[str, int]) -> None:
+    """Write the tables that are the keys of ``landings``, each noted with that fingerprint of its files."""
+    blocks = landing.separable(exports.export_blocks(landing, list(landings)), "table_name")
+    if (headerless := exports.lacks_header(blocks)) is not None:
+        _path_list(output, "headerless_files").replace(blocks.where(headerless).select("file_path").distinct())
+        blocks = blocks.where(~headerless)
+    tables = exports.infer_columns(blocks)
 
-    def load(dataset: str) -> DataFrame:
-        name, duration = SESSION_TABLES[dataset]
-        rows = sessions.session_rows(blocks, dataset)
-        if drivers is not None and dataset == "telemetry":
-            rows = rows.where(F.col("driver").isin(list(drivers)))
-        table = RaceTable(spark, f"{lake_folder}/{name}", sessions.SESSION, rounds_per_folder)
-        table.replace(rows, keys=sessions.landed_sessions(landing, dataset))
-        return table.read().select(*sessions.SESSION, F.lit(dataset).alias("dataset"), F.col(duration).alias("seconds"))
+    def convert(name: str) -> None:
+        Table(output.spark, f"{output.folder}/{name}").overwrite(
+            exports.typed_rows(blocks, name, tables[name]),
+            landings=landings[name],
+            column_names=",".join(entry.name for entry in tables[name]),
+            duration_columns=",".join(entry.name for entry in tables[name] if entry.is_duration),
+        )
 
-    stored = reduce(DataFrame.union, map_concurrently(spark, load, SESSION_TABLES))
-    return stored.groupBy(*sessions.SESSION, "dataset").agg(
-        F.count("*").alias("row_count"), F.count("seconds").alias("timed_rows"), F.sum("seconds").alias("total_seconds")
-    )
+    map_concurrently(output.spark, convert, tables)
 
 
 def convert_exports(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Convert the CSV exports to one Parquet table each, and describe the tables that have rows.
 
-    Types are inferred from every value, and printed durations become seconds. A rerun replaces the tables.
+    Types are inferred from every value, and printed durations become seconds. A rerun replaces the tables whose
+    files have changed. Files that flood a table with names for want of a header are listed and left out.
     """
-    blocks = materialize(exports.export_blocks(open_landing(spark, input_folder)), "table_name")
-    tables = exports.infer_columns(blocks)
-
-    def convert(name: str) -> DataFrame:
-        columns = tables[name]
-        stored = Table(spark, f"{output_folder}/{name}").overwrite(exports.typed_rows(blocks, name, columns))
+    landing = open_landing(spark, input_folder)
+    current = materialize(exports.with_table_name(landing.current_listing(exports.files_of())))
+    landings = dict(current.groupBy("table_name").agg(_fingerprint()).collect())
+    tables = {name: Table(spark, f"{output_folder}/{name}") for name in landings}
+    if stale := {name: landed for name, landed in landings.items() if tables[name].notes.get("landings") != landed}:
+        _convert(landing.only(current), Lake(spark, output_folder), stale)
+
+    def describe(name: str) -> DataFrame:
+        stored, notes = tables[name].read(), tables[name].notes
         return stored.agg(
             F.lit(name).alias("table_name"),
             F.count("*").alias("row_count"),
-            F.lit(",".join(entry.name for entry in columns)).alias("column_names"),
-            F.lit(",".join(entry.name for entry in columns if entry.is_duration)).alias("duration_columns"),
+            *(F.lit(notes[listed]).alias(listed) for listed in ("column_names", "duration_columns")),
             total(F.count_if(column(stored_name).isNull()) for stored_name in stored.columns).alias("null_cells"),
         )
 
-    described = map_concurrently(spark, convert, tables)
+    described = (describe(name) for name, table in tables.items() if table.exists())
     return reduce(DataFrame.union, described, small_frame(spark, [], _CONVERSION_SCHEMA)).where(F.col("row_count") > 0)
 
 
+def state_from_exports(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Convert the CSV exports to a lake, and build and return the race state of that lake.
+
+    The tables go to ``lake`` under the output folder, and the state to ``features``.
+    """
+    convert_exports(spark, input_folder, f"{output_folder}/lake")
+    return StateStore(spark, f"{output_folder}/features").rebuild(f"{output_folder}/lake")
+
+
 def merge_landed_laps(
     spark: SparkSession, input_folder: str, lake_folder: str, starting_lake: str | None = None
 ) -> DataFrame:
@@ -157,8 +285,9 @@ def merge_landed_laps(
         table.overwrite(Lake(spark, starting_lake or lake_folder).read_or_empty("laps_all"))
     known = table.read().select(*RACE, F.lit("replaced").alias("origin")).distinct()
     landed = materialize(history.race_rows(documents, "laps"))
-    table.replace(landed, keys=landed)
-    return landed.select(*RACE).distinct().join(known, list(RACE), "left").fillna({"origin": "added"})
+    races = materialize(landed.select(*RACE).distinct().join(known, list(RACE), "left").fillna({"origin": "added"}))
+    table.replace(landed, keys=races)
+    return races
 
 
 def copy_training_store(spark: SparkSession, database_url: str, lake_folder: str) -> dict[str, int]:

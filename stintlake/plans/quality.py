@@ -12,10 +12,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintlake.operators import anomalies, bias, conform, profiling, records, suites
+from stintlake.operators import anomalies, bias, conform, drift, monitoring, profiling, records, suites
 from stintlake.session import map_concurrently, run_concurrently
 from stintlake.sources import files
 from stintlake.sources.lake import Lake
+from stintlake.sources.landing import open_landing
 from stintlake.sources.tables import Table
 from stintlake.sources.workspace import small_frame
 
@@ -121,7 +122,14 @@ def report_bias(
     table = next(filter(lake.has, candidates), None)
     if table is None:
         raise FileNotFoundError(f"{lake_folder} has neither laps nor results")
-    slices = bias.with_findings(bias.slice_statistics(lake.read_as_stored(table), rules))
+    return report_slices(lake.read_as_stored(table), table, output_folder, rules)
+
+
+def report_slices(
+    rows: DataFrame, table: str, output_folder: str, rules: bias.SliceRules = bias.SliceRules()
+) -> DataFrame:
+    """Write the bias report on some ``rows`` under the name ``table``, and return its slices."""
+    spark, slices = rows.sparkSession, bias.with_findings(bias.slice_statistics(rows, rules))
     entries = sorted(_entries(slices), key=lambda entry: (entry["dimension"], entry["slice"]))
     findings = [
         {"dimension": entry["dimension"], "slice": entry["slice"], "finding": finding}
@@ -134,6 +142,22 @@ def report_bias(
     return small_frame(spark, entries, slices.schema)
 
 
+def report_schema_drift(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Write and return the columns that appear in or vanish from each CSV feed, and count them per feed."""
+    found = drift.column_changes(drift.feed_headers(open_landing(spark, input_folder)))
+    changes = Table(spark, f"{output_folder}/column_changes").overwrite(found)
+    per_feed = dict(sorted(changes.groupBy("feed").count().collect()))
+    files.write_json(spark, f"{output_folder}/schema_drift_report.json", {"changes_per_feed": per_feed})
+    return changes
+
+
+def report_model_errors(spark: SparkSession, lake_folder: str, output_folder: str) -> Report:
+    """Write each serving model's error per race and week with its alert level. The status is 1 if one is critical."""
+    rated = monitoring.error_alerts(Lake(spark, lake_folder).read("prediction_log"))
+    stored = Table(spark, f"{output_folder}/model_errors").overwrite(rated)
+    return Report(stored, 0 if stored.where("retrain").isEmpty() else 1)
+
+
 def validate_records(rows: DataFrame, schema: records.RecordSchema, output_folder: str) -> DataFrame:
     """Write the valid records, quarantine the rest, report on both, and return every record's verdict."""
     spark = rows.sparkSession

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from stintlake.functions.racing import FIRST_TELEMETRY_SEASON, RACE, race_id
 from stintlake.operators import transitions
 from stintlake.operators.race_state import state_vectors
+from stintlake.plans.ledger import LOAD, loads_so_far, races_loaded_since
 from stintlake.sources.lake import Lake
 from stintlake.sources.tables import RaceTable, Table
 from stintlake.sources.workspace import collect_if_small, materialize, small_frame
 
 TRANSITION_SEASONS = range(FIRST_TELEMETRY_SEASON, 2025)
 MAX_RACES_IN_MEMORY = 20_000
+# The datasets of the two feeds that race state is built from.
+STATE_INPUTS = ("laps", "pit_stops", "weather")
 
 
 def lake_state(
@@ -40,7 +43,7 @@ def only_races(races: DataFrame) -> Callable[[DataFrame], DataFrame] | None:
     The set is computed once, and stored if it is large. Besides the join with it, each season's span of
     rounds becomes a filter that lets the scans skip folders and row groups.
     """
-    races = races.select(*RACE).distinct()
+    races = races.select(*RACE).dropna().distinct()
     few = collect_if_small(races, MAX_RACES_IN_MEMORY)
     races = materialize(races) if few is None else small_frame(races.sparkSession, map(Row.asDict, few), races.schema)
     spans = races.groupBy("season").agg(F.min("round"), F.max("round")).collect()
@@ -51,14 +54,39 @@ def only_races(races: DataFrame) -> Callable[[DataFrame], DataFrame] | None:
 
 
 class StateStore(RaceTable):
-    """Race state vectors under ``root``, readable by race or season and refreshed race by race."""
+    """Race state vectors under ``root``, readable by race or season and refreshed race by race.
+
+    Each row's ``load_no`` is the number of the write that computed it.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark, f"{root}/race_state")
 
-    def rebuild(self, lake_folder: str) -> DataFrame:
+    def numbered(self, state: DataFrame) -> DataFrame:
+        """State vectors as the next write will store them."""
+        return state.withColumn(LOAD, F.lit(self.version + 1).cast("long"))
+
+    def rebuild(self, lake_folder: str, **notes: object) -> DataFrame:
         """Compute every race of the lake anew and return the stored rows."""
-        return self.overwrite(lake_state(Lake(self.spark, lake_folder)))
+        return self.overwrite(self.numbered(lake_state(Lake(self.spark, lake_folder))), **notes)
+
+    def catch_up(self, lake_folder: str) -> None:
+        """Compute again just those races of an ingested lake whose inputs have changed since the last call.
+
+        These are the races with newly loaded laps, stops or weather, and those of drivers who got another code.
+        """
+        lake, drivers = Lake(self.spark, lake_folder), Table(self.spark, f"{lake_folder}/drivers")
+        loads, built = loads_so_far(lake) | {"drivers": drivers.version}, self.notes.get("loads")
+        if built is None:
+            self.rebuild(lake_folder, loads=loads)
+        elif built != loads:
+            races = races_loaded_since(lake, built, STATE_INPUTS)
+            if loads["drivers"] > built["drivers"]:
+                recoded = drivers.read().where(F.col("code_version") > built["drivers"])
+                driven = lake.read("laps_all").join(recoded, "driver_id", "left_semi").select(*RACE)
+                races = materialize(races.union(driven).distinct())
+            if narrow := only_races(races):
+                self.replace(self.numbered(lake_state(lake, narrow)), races, loads=loads)
 
     def refresh(
         self,
@@ -81,7 +109,7 @@ class StateStore(RaceTable):
             # An anti join would be pushed below the distinct, and so probe every lap rather than every race.
             wanted = wanted.join(settled, list(RACE), "left").where(F.col("settled").isNull())
         narrow = only_races(wanted)
-        return self.replace(lake_state(lake, narrow)) if narrow else None
+        return self.replace(self.numbered(lake_state(lake, narrow))) if narrow else None
 
     def read_driver(self, season: int, round_number: int, driver_id: str) -> DataFrame:
         """One driver's laps in one race. The gaps are as stored, so they reflect the whole field."""

@@ -1,17 +1,21 @@
-"""The weekly run from landed files to lake tables, race state and reports."""
+"""The runs from landed files to lake tables and race state: weekly with checks and reports, and after each race."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stintlake.functions.racing import RACE
 from stintlake.operators.anomalies import MISSING_DRIVER
-from stintlake.plans.ingestion import convert_exports, ingest_history, ingest_sessions
+from stintlake.operators.bias import with_lap_context
+from stintlake.plans import ingestion
+from stintlake.plans.ledger import LOAD, UNIT, Ledger
 from stintlake.plans.progress import Progress, new_run_id
-from stintlake.plans.quality import Report, report_anomalies, report_bias
+from stintlake.plans.quality import Report, report_anomalies, report_slices
 from stintlake.plans.state_store import StateStore
 from stintlake.session import map_concurrently
-from stintlake.sources.landing import open_landing
+from stintlake.sources.lake import Lake
+from stintlake.sources.landing import Landing, open_landing
 from stintlake.sources.workspace import small_frame
 
 
@@ -20,32 +24,46 @@ def _sum_of(rows: DataFrame, name: str) -> int:
 
 
 def refresh_lake(spark: SparkSession, input_folder: str, output_folder: str, run_id: str | None = None) -> Report:
-    """Ingest everything that has landed, check it, then build race state and the bias report.
+    """Ingest what has newly landed, check the lake, then update race state and the bias report.
 
     Tables go to ``lake``, ``exports`` and ``features`` under the output folder and reports to ``reports``.
     Timed laps without a driver stop the run after the anomaly report, with status 2; no other finding does.
     Every stage can safely be repeated, and giving an interrupted run's ``run_id`` skips those it finished.
     """
-    if open_landing(spark, input_folder).is_empty():
+    landing = open_landing(spark, input_folder)
+    if landing.is_empty():
         raise FileNotFoundError(f"No raw files have landed in {input_folder}")
-    lake, reports = f"{output_folder}/lake", f"{output_folder}/reports"
+    lake, reports = Lake(spark, f"{output_folder}/lake"), f"{output_folder}/reports"
     progress = Progress(spark, f"{output_folder}/runs/{run_id or new_run_id()}")
 
+    def load_sessions() -> int:
+        ingestion.load_sessions(landing, lake)
+        return ingestion.stored_sessions(lake).count()
+
+    def convert() -> int:
+        return _sum_of(ingestion.convert_exports(spark, input_folder, f"{output_folder}/exports"), "row_count")
+
     def count_laps_without_driver() -> int:
-        findings = report_anomalies(spark, lake, reports).rows
+        ingestion.attach_conditions(lake)
+        findings = report_anomalies(spark, lake.folder, reports).rows
         blocking = (F.col("dataset") == "laps_all") & (F.col("check_name") == MISSING_DRIVER)
         return _sum_of(findings.where(blocking), "finding_count")
 
+    def build_features() -> int:
+        store = StateStore(spark, f"{output_folder}/features")
+        store.catch_up(lake.folder)
+        return store.read().count()
+
     def analyse_bias() -> int:
-        slices = report_bias(spark, lake, reports, ["laps_all"])
-        return _sum_of(slices.where(F.col("dimension") == "era"), "row_count")
+        laps = with_lap_context(*map(lake.read, ("laps_all", "race_results", "session_laps")))
+        return _sum_of(report_slices(laps, "laps_all", reports).where(F.col("dimension") == "era"), "row_count")
 
     stages = {
-        "ingest_history": lambda: _sum_of(ingest_history(spark, input_folder, lake), "row_count"),
-        "ingest_sessions": lambda: _sum_of(ingest_sessions(spark, input_folder, lake), "row_count"),
-        "convert": lambda: _sum_of(convert_exports(spark, input_folder, f"{output_folder}/exports"), "row_count"),
+        "ingest_history": lambda: _sum_of(ingestion.ingest_history(spark, input_folder, lake.folder), "row_count"),
+        "ingest_sessions": load_sessions,
+        "convert": convert,
         "detect_anomalies": count_laps_without_driver,
-        "build_features": lambda: StateStore(spark, f"{output_folder}/features").rebuild(lake).count(),
+        "build_features": build_features,
         "bias_analysis": analyse_bias,
     }
 
@@ -59,3 +77,35 @@ def refresh_lake(spark: SparkSession, input_folder: str, output_folder: str, run
     statuses = dict.fromkeys(counts, "ok") | {"detect_anomalies": "failed" if blocked else "ok"}
     rows = ({"stage": name, "status": statuses.get(name, "skipped"), "row_count": counts.get(name)} for name in stages)
     return Report(small_frame(spark, rows, "stage string, status string, row_count bigint"), 2 if blocked else 0)
+
+
+def load_new_files(landing: Landing, lake: Lake, store: StateStore) -> None:
+    """Load what has newly landed and compute the races that it touches. With nothing new, nothing is written."""
+    loads = ingestion.load_history, ingestion.load_sessions
+    map_concurrently(lake.spark, lambda load: load(landing, lake), loads)
+    ingestion.attach_conditions(lake)
+    store.catch_up(lake.folder)
+
+
+def loaded_units(lake: Lake, store: StateStore) -> DataFrame:
+    """Per race and dataset that has files: its ``feed`` and last load, and counts of files, rows and state vectors."""
+
+    def units(feed: str, stored: DataFrame, prefix: str) -> DataFrame:
+        loaded = Ledger(lake, feed).read().groupBy(*UNIT).agg(F.count("*").alias("files"), F.max(LOAD).alias(LOAD))
+        counted = loaded.join(stored.groupBy(*UNIT).agg(F.count("*").alias("row_count")), list(UNIT), "left")
+        return counted.withColumns({"dataset": F.concat(F.lit(prefix), "dataset"), "feed": F.lit(feed)})
+
+    both = units("history", ingestion.stored_history(lake), "")
+    both = both.union(units("sessions", ingestion.stored_sessions(lake), "session_"))
+    vectors = store.read().groupBy(*RACE).agg(F.count("*").alias("state_rows"))
+    return both.join(vectors, list(RACE), "left").fillna(0, ["row_count", "state_rows"])
+
+
+def refresh_after_race(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
+    """Load only newly landed race files, rebuild only the races they touch, and list what the lake holds.
+
+    It keeps the same ``lake`` and ``features`` as the weekly run, but makes no checks or reports.
+    """
+    lake, store = Lake(spark, f"{output_folder}/lake"), StateStore(spark, f"{output_folder}/features")
+    load_new_files(open_landing(spark, input_folder), lake, store)
+    return loaded_units(lake, store)

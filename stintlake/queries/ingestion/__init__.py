@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintlake.functions.racing import RACE
+from stintlake.functions.columns import lookup
+from stintlake.functions.racing import RACE, SESSION_LAP, weather_name
 from stintlake.operators.joins import join_lookup
-from stintlake.plans import ingestion, weekly
+from stintlake.operators.race_state import STATE_COLUMNS, TEMPERATURES
+from stintlake.plans import ingestion, quality, weekly
+from stintlake.plans.ledger import LOAD, loads_so_far
+from stintlake.plans.state_store import StateStore
+from stintlake.session import map_concurrently
 from stintlake.sources import exports, history
 from stintlake.sources.lake import Lake
-from stintlake.sources.landing import open_landing
+from stintlake.sources.landing import LandingLog, open_landing
 from stintlake.sources.workspace import new_output_folder
 
+# The replay of the landing log starts with what had landed before this day.
+FIRST_RUN_DAY = "2024-08-19"
+
 
 def _race_rows(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
     documents = ingestion.parse_race_files(spark, data_dir, new_output_folder(spark, dataset), [dataset])
@@ -24,6 +32,38 @@ def weekly_lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly.refresh_lake(spark, data_dir, new_output_folder(spark, "weekly")).rows
 
 
+def incremental_lake_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each race's datasets after three post-race runs: on part of the landing log, on all of it, and on nothing new."""
+    folder, log = new_output_folder(spark, "incremental"), Lake(spark, data_dir).read("raw_files")
+    lake, store = Lake(spark, f"{folder}/lake"), StateStore(spark, f"{folder}/features")
+    run_of_load: dict[str, int] = {}
+    for run, seen in enumerate([log.where(F.col("landed_at") < FIRST_RUN_DAY), log, log], start=1):
+        weekly.load_new_files(LandingLog(seen), lake, store)
+        for feed, load in loads_so_far(lake).items():
+            run_of_load.setdefault(f"{feed} {load}", run)
+    run = lookup(F.concat_ws(" ", "feed", LOAD), run_of_load).cast("bigint").alias("loaded_in_run")
+    return weekly.loaded_units(lake, store).select(*RACE, "dataset", "files", "row_count", run, "state_rows")
+
+
+def export_race_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every driver's race state, built from the CSV exports alone by way of their converted tables."""
+    return ingestion.state_from_exports(spark, data_dir, new_output_folder(spark, "exports")).select(*STATE_COLUMNS)
+
+
+def ingested_lap_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed session lap as stored, with its circuit and the weather as of its time."""
+    landing, lake = open_landing(spark, data_dir), Lake(spark, new_output_folder(spark, "conditions"))
+    map_concurrently(spark, lambda load: load(landing, lake), [ingestion.load_history, ingestion.load_sessions])
+    weather = weather_name("rainfall").alias("weather")
+    laps = ingestion.attach_conditions(lake).read()
+    return laps.select(*SESSION_LAP, "lap_time", "clock_s", "reading_s", *TEMPERATURES, weather, "circuit_id")
+
+
+def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that appear in or vanish from each CSV feed, from one landed file to the next."""
+    return quality.report_schema_drift(spark, data_dir, new_output_folder(spark, "drift"))
+
+
 def history_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the history feed, and count files and stored rows per season and dataset."""
     return ingestion.ingest_history(spark, data_dir, new_output_folder(spark, "history"))

@@ -5,11 +5,7 @@ WITH split AS (
 ), numbered AS (
     SELECT file_path, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM split
 ), parsed AS (
-    SELECT file_path, line_no,
-           list_transform(
-               regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1),
-               lambda field: CASE WHEN regexp_full_match(field, '"(?:[^"]|"")*"')
-                                  THEN replace(field[2:-2], '""', '"') ELSE field END) AS fields
+    SELECT file_path, line_no, ${_line_fields} AS fields
     FROM numbered WHERE trim(line) <> ''
 )
 SELECT file_path, fields,

@@ -1,13 +1,6 @@
 -- One row per data line of an export and column of its table, with whether that is a duration column.
-WITH named AS (
-    SELECT *, regexp_extract(file_path, '^export/[^/]+/(.*)\.csv$', 1) AS stem FROM ${_csv_lines}
-), lines AS (
-    SELECT *, CASE WHEN regexp_full_match(stem, 'laps_[0-9]{4}') THEN 'laps_all'
-                   WHEN regexp_full_match(stem, 'telemetry/telemetry_[0-9]{4}') THEN 'telemetry_all'
-                   WHEN regexp_full_match(stem, 'telemetry/laps_[0-9]{4}') THEN 'telemetry_laps_all'
-                   WHEN stem IN ('circuits', 'drivers', 'pit_stops', 'race_results', 'lap_times',
-                                 'session_laps', 'lap_telemetry') THEN stem END AS table_name
-    FROM named
+WITH lines AS (
+    SELECT *, ${_export_table} AS table_name FROM ${_csv_lines}
 ), table_columns AS (
     SELECT DISTINCT table_name, unnest(header) AS column_name FROM lines
 ), cells AS (

@@ -1,16 +1,8 @@
 WITH lines AS (
-    SELECT try_cast(split_part(file_path, '/', 2) AS BIGINT) AS season,
-           try_cast(split_part(file_path, '/', 3) AS BIGINT) AS round,
-           split_part(file_path, '/', 4) AS session_type,
-           regexp_extract(split_part(file_path, '/', 5), '^(laps|weather|telemetry)') AS dataset,
-           fields[list_position(header, CASE WHEN dataset = 'laps' THEN 'LapTime' ELSE 'Time' END)] AS raw_value
-    FROM ${_csv_lines}
-    WHERE is_data
-      AND regexp_full_match(file_path, 'sessions/[0-9]+/[0-9]+/(FP1|FP2|FP3|Q|S|R)/(laps|weather|telemetry_[^/]*)\.csv')
+    SELECT *, fields[list_position(header, CASE WHEN dataset = 'laps' THEN 'LapTime' ELSE 'Time' END)] AS raw_value
+    FROM ${_session_lines}
 ), timed AS (
-    SELECT *, coalesce(${_day_form_seconds},
-                       try_cast(regexp_extract(raw_value, '^[+-]?[0-9]+(\.[0-9]+)?$') AS DOUBLE)) AS seconds
-    FROM lines WHERE season >= 2018
+    SELECT *, ${_duration_seconds} AS seconds FROM lines
 )
 SELECT season, round, session_type, dataset,
        count(*) AS row_count, count(seconds) AS timed_rows, sum(seconds) AS total_seconds

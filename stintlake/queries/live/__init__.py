@@ -8,7 +8,7 @@ from stintlake.operators import records
 from stintlake.operators.race_state import STATE_COLUMNS
 from stintlake.plans.state_store import StateStore
 from stintlake.sources.workspace import new_output_folder
-from stintlake.streaming import advice, health, race_state, telemetry
+from stintlake.streaming import advice, health, latency, race_state, telemetry
 
 
 def live_telemetry_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def stream_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lag, throughput and error rate of the live feed, minute by minute."""
     folder = new_output_folder(spark, "health")
     health.start_health_monitor(spark, data_dir, folder, rules=()).awaitTermination()
-    return health.health_table(spark, folder).read()
+    return health.health_table(spark, folder).read().select(*health.HEALTH_COLUMNS)
 
 
 def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,3 +52,10 @@ def stream_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_output_folder(spark, "alerts")
     health.start_health_monitor(spark, data_dir, folder).awaitTermination()
     return health.alert_table(spark, folder).read()
+
+
+def latency_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of minutes in which the models' answers were too slow, and whether it lasted long enough to alert."""
+    folder = new_output_folder(spark, "latency")
+    latency.start_latency_monitor(spark, data_dir, folder).awaitTermination()
+    return latency.latency_alert_table(spark, folder).read()

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stintlake.operators import monitoring
+from stintlake.plans.quality import report_model_errors
 from stintlake.sources.lake import Lake
+from stintlake.sources.workspace import new_output_folder
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +39,11 @@ def model_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.weekly_drift(_log(spark, data_dir))
 
 
+def model_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each serving model's error after every race and week, against its warning and critical limits."""
+    return report_model_errors(spark, data_dir, new_output_folder(spark, "errors")).rows
+
+
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's weekly median and tail latency, and its answers that missed the 500 ms target."""
     return monitoring.weekly_latency(_log(spark, data_dir))

@@ -11,9 +11,9 @@ from stintlake.functions.columns import lookup
 from stintlake.functions.racing import TIMED_LAP
 from stintlake.operators import catalog, conform, race_state
 from stintlake.operators.race_state import STATE_COLUMNS
+from stintlake.plans.ledger import LOAD
 from stintlake.plans.state_store import StateStore, lake_state
 from stintlake.sources.lake import Lake
-from stintlake.sources.tables import LOAD
 from stintlake.sources.workspace import new_output_folder
 
 
@@ -62,10 +62,10 @@ def feature_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         store.refresh(data_dir, seasons, force_seasons=[2024]),
     ]
     if not store.exists():
-        store.create(lake_state(Lake(spark, data_dir)).schema)
+        store.create(store.numbered(lake_state(Lake(spark, data_dir))).schema)
     run_of_load = {load or 0: run for run, load in enumerate(loads, 1)}
     return (
-        store.read(with_load=True)
+        store.read()
         .groupBy("race_id")
         .agg(
             F.count("*").alias("row_count"),

@@ -7,7 +7,7 @@ its data lines). Any number of layouts is then aligned by name in a single scan.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from stintlake.functions.text import empty_to_null
 
 # A field and the comma that ends it: either quoted, with doubled quotes inside, or bare.
 _FIELD = r'(?:"((?:[^"]++|"")*+)"|([^,]*+)),'
+_BEFORE_HEADER = r"\A\uFEFF?(?: *\r?\n)*+"
 
 
 def split_fields(line: ColumnOrName) -> Column:
@@ -33,9 +34,15 @@ def is_blank(line: ColumnOrName) -> Column:
     return F.trim(column(line)) == ""
 
 
+def header_of(content: ColumnOrName) -> Column:
+    """The fields of a whole file's first line that is not blank; null if it has none."""
+    line = F.regexp_extract(column(content), rf"{_BEFORE_HEADER}([^\n]*?)(?:\r?\n|\z)", 1)
+    return F.when(~is_blank(line), split_fields(line))
+
+
 def blocks_of_files(texts: DataFrame) -> DataFrame:
     """One block per row of ``file_path`` and whole-file ``content``. Files without text give none."""
-    from_header = F.regexp_replace("content", r"\A\uFEFF?(?: *\r?\n)*+", "")
+    from_header = F.regexp_replace("content", _BEFORE_HEADER, "")
     parts = texts.where(F.col("content").rlike(r"[^\uFEFF \r\n]")).select(
         "file_path", F.split(F.replace(from_header, F.lit("\r\n"), F.lit("\n")), "\n").alias("lines")
     )
@@ -75,10 +82,26 @@ def select_columns(blocks: DataFrame, sources: Mapping[str, str]) -> DataFrame:
     return lines.select(*carried, *fields)
 
 
-def cells(blocks: DataFrame, *carried: str) -> DataFrame:
-    """One row per non-empty field that has a header, as ``column_name`` and ``value``."""
+def cell_shapes(blocks: DataFrame, *carried: str) -> DataFrame:
+    """Every form that each column's non-empty fields take, as ``column_name`` and a ``value`` whose digits are all 0.
+
+    That is all that their types depend on. Lines of the same form are reduced to one before any is split.
+    """
     first_use = F.transform("header", lambda name, place: F.when(place_of(name) == place, name))
-    lines = data_lines(blocks.select(*carried, "lines", first_use.alias("names")))
-    spread = lines.select(*carried, "names", F.posexplode_outer("fields").alias("place", "value"))
+    lines = blocks.select(*carried, "header", F.explode("lines").alias("line")).where(~is_blank("line"))
+    shapes = lines.withColumn("line", F.translate("line", "123456789", "0" * 9)).distinct()
+    spread = shapes.select(*carried, first_use.alias("names"), "line")
+    spread = spread.select(*carried, "names", F.posexplode_outer(split_fields("line")).alias("place", "value"))
     named = spread.select(*carried, F.get("names", F.col("place")).alias("column_name"), "value")
     return named.where(F.col("column_name").isNotNull() & (F.col("value") != ""))
+
+
+def storage_names(names: Iterable[str]) -> list[str]:
+    """Names that Spark can store side by side: none empty, and no two alike but for letter case."""
+    taken: dict[str, str] = {}
+    for name in names:
+        name = name or "unnamed"
+        while name.lower() in taken:
+            name += "_"
+        taken[name.lower()] = name
+    return list(taken.values())

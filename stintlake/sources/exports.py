@@ -14,7 +14,6 @@ from stintlake.functions.text import SCIENTIFIC, matches, read_flag, read_whole_
 from stintlake.functions.times import day_form_to_seconds, has_day_form
 from stintlake.sources import csv_text
 from stintlake.sources.landing import FilePattern, Landing
-from stintlake.sources.workspace import collect_if_small
 
 # Each table and the files of a batch that feed it.
 EXPORT_FILES = {
@@ -30,7 +29,7 @@ EXPORT_FILES = {
     "lap_telemetry": "lap_telemetry",
 }
 
-# More distinct column names than this means that files without a header line have landed.
+# More distinct column names than this in one table means that files without a header line have landed.
 MAX_COLUMNS = 10_000
 
 
@@ -67,64 +66,70 @@ class ExportColumn:
         return read_flag(text) if self.kinds == Kind.FLAG else text
 
 
-def _files_of(tables: Iterable[str]) -> FilePattern:
+def files_of(tables: Iterable[str] = tuple(EXPORT_FILES)) -> FilePattern:
+    """The files that feed some tables."""
     return FilePattern("export", rf"[^/]+/(?:{'|'.join(EXPORT_FILES[table] for table in tables)})\.csv")
 
 
+def with_table_name(rows: DataFrame, tables: Sequence[str] = tuple(EXPORT_FILES)) -> DataFrame:
+    """Add the ``table_name`` that each row's file belongs to."""
+    return rows.withColumn("table_name", F.coalesce(*(F.when(files_of([table]).matches(), table) for table in tables)))
+
+
 def export_blocks(landing: Landing, tables: Sequence[str] = tuple(EXPORT_FILES)) -> DataFrame:
-    """The text of the current export files, with the ``table_name`` that each belongs to."""
-    table_name = F.coalesce(*(F.when(_files_of([table]).matches(), table) for table in tables))
-    return landing.csv_blocks(_files_of(tables)).withColumn("table_name", table_name)
+    """The text of the current export files, with their ``table_name``."""
+    return with_table_name(landing.csv_blocks(files_of(tables)), tables)
+
+
+def _kind(value: Column) -> Column:
+    return (
+        F.when(matches(value, "[+-]?[0-9]{1,18}"), Kind.INTEGER.value)
+        .when(matches(value, SCIENTIFIC), Kind.NUMBER.value)
+        .when(has_day_form(value), Kind.DURATION.value)
+        .when(matches(value, "(?i)true|false"), Kind.FLAG.value)
+        .otherwise(Kind.TEXT.value)
+    )
+
+
+def lacks_header(blocks: DataFrame) -> Column | None:
+    """A test for the blocks of files that start with data, or None if no table is flooded with column names.
+
+    In a flooded table, those are the files whose first line holds a number, a duration or a flag.
+    """
+    names = blocks.select("table_name", F.explode("header")).distinct().groupBy("table_name").count()
+    flooded = [row.table_name for row in names.where(F.col("count") > MAX_COLUMNS).collect()]
+    holds_data = F.exists("header", lambda name: _kind(name) != Kind.TEXT.value)
+    return F.col("table_name").isin(flooded) & holds_data if flooded else None
 
 
 def _collect_columns(columns: DataFrame) -> dict[str, list[ExportColumn]]:
     """Bring the schema, and nothing that grows with the rows, back from the cluster."""
-    found = collect_if_small(columns, MAX_COLUMNS)
-    if found is None:
-        raise ValueError(f"The exports have over {MAX_COLUMNS} column names; do all files start with a header?")
     tables = defaultdict(list)
-    for row in sorted(found):
+    for row in sorted(columns.collect()):
         tables[row.table_name].append(ExportColumn(row.column_name, Kind(row.kinds)))
     return dict(tables)
 
 
 def infer_columns(blocks: DataFrame) -> dict[str, list[ExportColumn]]:
     """Each table's columns in name order: all that occur in any header, typed from all of their values."""
-    kind = (
-        F.when(matches("value", "[+-]?[0-9]{1,18}"), Kind.INTEGER.value)
-        .when(matches("value", SCIENTIFIC), Kind.NUMBER.value)
-        .when(has_day_form("value"), Kind.DURATION.value)
-        .when(matches("value", "(?i)true|false"), Kind.FLAG.value)
-        .otherwise(Kind.TEXT.value)
-    )
-    valued = csv_text.cells(blocks, "table_name").select("table_name", "column_name", kind.alias("kind"))
+    shapes = csv_text.cell_shapes(blocks, "table_name")
+    valued = shapes.select("table_name", "column_name", _kind(F.col("value")).alias("kind"))
     named = blocks.select("table_name", F.explode("header").alias("column_name"), F.lit(0).alias("kind"))
     columns = valued.union(named).groupBy("table_name", "column_name").agg(F.bit_or("kind").alias("kinds"))
     return _collect_columns(columns)
 
 
-def storage_names(names: Iterable[str]) -> list[str]:
-    """Names that Spark can store side by side: none empty, and no two alike but for letter case."""
-    taken: dict[str, str] = {}
-    for name in names:
-        name = name or "unnamed"
-        while name.lower() in taken:
-            name += "_"
-        taken[name.lower()] = name
-    return list(taken.values())
-
-
 def typed_rows(blocks: DataFrame, table: str, columns: Sequence[ExportColumn]) -> DataFrame:
-    """All lines of one table with its columns aligned and typed, under their :func:`storage_names`."""
+    """All lines of one table with its columns aligned and typed, under names that can be stored."""
     own = blocks.where(F.col("table_name") == table).select("header", "lines")
     text = csv_text.select_columns(own, {f"text_{place}": entry.name for place, entry in enumerate(columns)})
     typed = text.select(*(entry.typed(text[place]) for place, entry in enumerate(columns)))
-    return typed.toDF(*storage_names(entry.name for entry in columns))
+    return typed.toDF(*csv_text.storage_names(entry.name for entry in columns))
 
 
 def duration_values(blocks: DataFrame) -> DataFrame:
     """One row per data line and duration column of its table, with the text and its seconds."""
-    printed = csv_text.cells(blocks, "table_name").where(has_day_form("value"))
+    printed = csv_text.cell_shapes(blocks, "table_name").where(has_day_form("value"))
     found = printed.select("table_name", "column_name", F.lit(Kind.DURATION.value).alias("kinds")).distinct()
     names = F.array().cast("array<string>")
     for table, columns in _collect_columns(found).items():

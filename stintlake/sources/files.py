@@ -6,6 +6,7 @@ import json
 import re
 import uuid
 from bisect import bisect_left
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -35,13 +36,44 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def entries(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, if it exists, without the hidden ones that readers pass over."""
+    file_system, location = _locate(spark, folder)
+    if file_system.isDirectory(location):
+        names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+        yield from (name for name in names if not name.startswith(("_", ".")))
+
+
+def has_entries(spark: SparkSession, folder: str) -> bool:
+    """Whether a reader would find anything in a folder."""
+    return any(entries(spark, folder))
+
+
+def below(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The relative paths of all files at any depth below a folder."""
+    for name in entries(spark, folder):
+        if is_folder(spark, f"{folder}/{name}"):
+            yield from (f"{name}/{rest}" for rest in below(spark, f"{folder}/{name}"))
+        else:
+            yield name
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file, or merge a folder into another. A source that has gone already is no error."""
+    file_system, origin = _locate(spark, source)
+    destination = _locate(spark, target)[1]
+    if file_system.isDirectory(destination):
+        for name in entries(spark, source):
+            move(spark, f"{source}/{name}", f"{target}/{name}")
+    elif file_system.exists(origin):
+        file_system.mkdirs(destination.getParent())
+        if (file_system.exists(destination) or not file_system.rename(origin, destination)) and exists(spark, source):
+            raise OSError(f"{source} could not be moved to {target}")
+
+
 def numbered_entries(spark: SparkSession, folder: str, prefix: str) -> list[int]:
     """The numbers N, ascending, for which ``folder`` holds an entry named ``<prefix>N``."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    pattern = re.compile(f"{re.escape(prefix)}([0-9]+)")
-    found = (pattern.fullmatch(entry.getPath().getName()) for entry in file_system.listStatus(location))
+    found = (re.fullmatch(f"{re.escape(prefix)}([0-9]+)", name) for name in entries(spark, folder))
     return sorted(int(match[1]) for match in found if match)
 
 

@@ -26,12 +26,14 @@ def is_valid_json(content: Column) -> Column:
     """Whether ``content`` is exactly one JSON value.
 
     ``from_json`` tolerates trailing text and salvages parts of a broken document. So the content is
-    embedded ahead of a closing field, which the parser reaches only by skipping a complete value.
+    embedded ahead of a closing field, which the parser reaches only by skipping a complete value. Further
+    fields after that value would pass there, so it must also be the only element of an array.
     """
     embedded = F.concat(F.lit('{"document":'), content, F.lit(',"complete":true}'))
     options = {**_STRICT_JSON, "columnNameOfCorruptRecord": "broken"}
     verdict = F.from_json(embedded, "complete boolean, broken string", options)
-    return verdict.eqNullSafe(F.struct(F.lit(True).alias("complete"), null("string").alias("broken")))
+    is_alone = F.json_array_length(F.concat(F.lit("["), content, F.lit("]"))).eqNullSafe(1)
+    return verdict.eqNullSafe(F.struct(F.lit(True).alias("complete"), null("string").alias("broken"))) & is_alone
 
 
 def _is_list() -> Column:
@@ -127,22 +129,31 @@ RACE_DATASETS = {
 }
 
 
+def _race_pattern(datasets: Iterable[str]) -> FilePattern:
+    return FilePattern("history", rf"({'|'.join(datasets)})/([0-9]+)/([0-9]+)\.json")
+
+
+def _with_race(rows: DataFrame, pattern: FilePattern) -> DataFrame:
+    named = {"dataset": pattern.part(1), "season": pattern.number(2), "round": pattern.number(3)}
+    return rows.withColumns(named).dropna(subset=list(RACE))
+
+
+def race_files(landing: Landing) -> DataFrame:
+    """The listing of the current ``history/DATASET/SEASON/ROUND.json`` files, with dataset and race."""
+    pattern = _race_pattern(RACE_DATASETS)
+    return _with_race(landing.current_listing(pattern), pattern)
+
+
 def race_documents(landing: Landing, datasets: Iterable[str] = tuple(RACE_DATASETS)) -> DataFrame:
-    """The current ``history/DATASET/SEASON/ROUND.json`` files, parsed, with a ``readable`` flag."""
+    """The :func:`race_files` of some datasets, parsed, with a ``readable`` flag."""
     datasets = list(datasets)
-    pattern = FilePattern("history", rf"({'|'.join(datasets)})/([0-9]+)/([0-9]+)\.json")
+    pattern = _race_pattern(datasets)
     race = ", ".join(RACE_DATASETS[name].fields for name in datasets)
     schema = f"array<struct<{race}, MRData: struct<RaceTable: struct<Races: array<struct<{race}>>>>>>"
-    checked = landing.current_files(pattern).withColumn("readable", is_valid_json(F.col("content")))
-    return checked.select(
-        "file_path",
-        pattern.part(1).alias("dataset"),
-        pattern.number(2).alias("season"),
-        pattern.number(3).alias("round"),
-        "readable",
-        _is_list().alias("is_list"),
-        F.when(F.col("readable"), F.from_json("content", schema, _STRICT_JSON)).alias("items"),
-    ).dropna(subset=list(RACE))
+    current = _with_race(landing.current_files(pattern), pattern)
+    checked = current.withColumn("readable", is_valid_json(F.col("content")))
+    items = F.when(F.col("readable"), F.from_json("content", schema, _STRICT_JSON))
+    return checked.withColumns({"is_list": _is_list(), "items": items}).drop("content")
 
 
 def race_rows(documents: DataFrame, dataset: str) -> DataFrame:
@@ -151,7 +162,7 @@ def race_rows(documents: DataFrame, dataset: str) -> DataFrame:
     return RACE_DATASETS[dataset].flatten(pages).distinct()
 
 
-_DIMENSION_FILES = FilePattern("history", r"(seasons|circuits)\.json|(drivers)/[^/]*\.json")
+DIMENSION_FILES = FilePattern("history", r"(seasons|circuits)\.json|(drivers)/[^/]*\.json")
 _DIMENSION_RECORDS = """array<struct<
     season: string, circuitId: string, driverId: string, url: string, circuitName: string,
     Location: struct<lat: string, long: string, locality: string, country: string>, permanentNumber: string,
@@ -176,11 +187,11 @@ def dimension_documents(landing: Landing) -> DataFrame:
 
     Older landings count too, because a record stays when newer lists no longer hold it.
     """
-    parsed = landing.all_landings(_DIMENSION_FILES).select(
+    parsed = landing.all_landings(DIMENSION_FILES).select(
         "file_id",
         "file_path",
         "landed_at",
-        F.concat(_DIMENSION_FILES.part(1), _DIMENSION_FILES.part(2)).alias("dimension"),
+        F.concat(DIMENSION_FILES.part(1), DIMENSION_FILES.part(2)).alias("dimension"),
         is_valid_json(F.col("content")).alias("readable"),
         F.when(_is_list(), F.from_json("content", _DIMENSION_RECORDS, _STRICT_JSON)).alias("bare"),
         F.when(~_is_list(), F.from_json("content", _DIMENSION_ENVELOPE, _STRICT_JSON)["MRData"]).alias("data"),

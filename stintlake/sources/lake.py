@@ -4,24 +4,60 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from stintlake.functions.columns import column
+from stintlake.functions.text import SCIENTIFIC, read_flag, read_number, read_whole_number
 from stintlake.sources import files
-from stintlake.sources.schemas import TABLE_SCHEMAS
+from stintlake.sources.schemas import COLUMN_ALIASES, COLUMN_DEFAULTS, KEY_COLUMNS, TABLE_ALIASES, TABLE_SCHEMAS
 from stintlake.sources.tables import Table
 from stintlake.sources.workspace import small_frame
 
 STREAM_BATCH_BYTES = 8 << 30
 
 
+def _converted(stored: StructField, declared: StructField) -> Column:
+    """A stored column in its declared type. Values that are not of that type become null."""
+    value, have, want = column(stored.name), stored.dataType.simpleString(), declared.dataType.simpleString()
+    if have == want:
+        return value
+    if (have, want) == ("double", "bigint"):
+        return F.when(value % 1 == 0, value.try_cast(want))
+    if want == "boolean":
+        return read_flag(value.cast("string"))
+    if have == "string" and want in ("bigint", "double"):
+        return read_whole_number(value) if want == "bigint" else read_number(value, SCIENTIFIC)
+    return value.try_cast(declared.dataType)
+
+
+def conformed(rows: DataFrame, table: str) -> DataFrame:
+    """A table's declared columns, in their types, followed by any others that ``rows`` has.
+
+    A column is found by its name, by an alias, or by its name in another style, as ``driverId`` for ``driver_id``.
+    One that is absent is null or has its default, unless it is part of the key; then this raises.
+    """
+    unused, declared = {each.name: each for each in rows.schema}, []
+    for wanted in StructType.fromDDL(TABLE_SCHEMAS[table]):
+        restyled = (name for name in unused if name.replace("_", "").lower() == wanted.name.replace("_", ""))
+        names = (wanted.name, *COLUMN_ALIASES.get((table, wanted.name), ()), *restyled)
+        found = next((unused.pop(name) for name in names if name in unused), None)
+        if found is None and wanted.name in KEY_COLUMNS.get(table, ()):
+            raise ValueError(f"Table {table} has no column for {wanted.name}, only {rows.columns}")
+        value = _converted(found, wanted) if found else F.lit(None).cast(wanted.dataType)
+        if default := COLUMN_DEFAULTS.get((table, wanted.name)):
+            value = F.coalesce(value, F.lit(default))
+        declared.append(value.alias(wanted.name))
+    return rows.select(*declared, *map(column, unused))
+
+
 @dataclass(frozen=True)
 class Lake:
     """A folder of tables.
 
     Table ``name`` is what one of this library's jobs wrote to ``name`` or, failing that, plain Parquet at
-    ``name.parquet``, a file or a folder. So the output of ingestion is itself a lake.
+    ``name.parquet``, a file or a folder. So the output of ingestion, or of converting exports, is itself a lake.
     """
 
     spark: SparkSession
@@ -29,15 +65,11 @@ class Lake:
 
     def has(self, name: str) -> bool:
         """Whether the table is there."""
-        return files.exists(self.spark, self._parquet(name)) or self._written(name).exists()
+        return files.exists(self.spark, self._parquet(name)) or self._written(name) is not None
 
     def read(self, name: str) -> DataFrame:
-        """The table with its declared schema. Declared columns that it lacks are null."""
-        if not self._written(name).exists():
-            return self.spark.read.schema(TABLE_SCHEMAS[name]).parquet(self._parquet(name))
-        rows = self._written(name).read()
-        absent = [field for field in StructType.fromDDL(TABLE_SCHEMAS[name]) if field.name not in rows.columns]
-        return rows.select("*", *(F.lit(None).cast(field.dataType).alias(field.name) for field in absent))
+        """The table with its declared columns and types, whatever it calls them; see :func:`conformed`."""
+        return conformed(self.read_as_stored(name), name)
 
     def read_or_empty(self, name: str) -> DataFrame:
         """Like :meth:`read`, but a missing table reads as one without rows."""
@@ -45,24 +77,37 @@ class Lake:
 
     def read_as_stored(self, name: str) -> DataFrame:
         """The table with the columns it really has, for checks of its shape."""
-        written = self._written(name)
-        return written.read() if written.exists() else self.spark.read.parquet(self._parquet(name))
+        if written := self._written(name):
+            return written.read()
+        path = self._parquet(name)
+        if files.is_folder(self.spark, path) and not files.has_entries(self.spark, path):
+            return small_frame(self.spark, [], TABLE_SCHEMAS[name])
+        return self.spark.read.parquet(path)
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """A plain Parquet table as a stream of its files, in batches of bounded size."""
-        reader = self.spark.readStream.schema(TABLE_SCHEMAS[name])
+        """A table as a stream of its files, in batches of bounded size.
+
+        When a job replaces some rows of a table, the whole subfolder that holds them is delivered again.
+        """
+        reader = self.spark.readStream
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", STREAM_BATCH_BYTES)
+        if written := self._written(name):
+            schema = written.read().schema
+            delivered = reader.schema(schema).option("ignoreMissingFiles", True).parquet(written.path)
+            return conformed(delivered.select(*map(column, schema.names)), name)
         path = self._parquet(name)
         if not files.exists(self.spark, path):
             raise FileNotFoundError(f"There is no feed at {path}")
         # A file source takes a folder or a pattern, so a single file is named by a pattern.
-        return reader.parquet(path if files.is_folder(self.spark, path) else f"{self.folder}/{{{name}}}.parquet")
+        pattern = path if files.is_folder(self.spark, path) else f"{self.folder}/{{{name}}}.parquet"
+        return reader.schema(TABLE_SCHEMAS[name]).parquet(pattern)
 
     def _parquet(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def _written(self, name: str) -> Table:
-        return Table(self.spark, f"{self.folder}/{name}")
+    def _written(self, name: str) -> Table | None:
+        tables = (Table(self.spark, f"{self.folder}/{each}") for each in (*TABLE_ALIASES.get(name, ()), name))
+        return next(filter(Table.exists, tables), None)

@@ -7,16 +7,22 @@ for the rest of the path.
 
 from __future__ import annotations
 
+import re
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from stintlake.functions.text import matches, whole_text
 from stintlake.sources import csv_text, files
 from stintlake.sources.lake import Lake
-from stintlake.sources.workspace import materialize
+from stintlake.sources.workspace import materialize, small_frame
+
+LANDING = ("file_id", "file_path", "landed_at")
+
+_SCHEME = "^[^/]+:/+"
 
 
 @dataclass(frozen=True)
@@ -40,89 +46,145 @@ class FilePattern:
         return self.part(group).try_cast("bigint")
 
 
+@dataclass(frozen=True, kw_only=True)
 class Landing(ABC):
-    """Landed files, wherever they are kept."""
+    """Landed files, wherever they are kept. They are picked from a listing, before any content is read."""
+
+    chosen: DataFrame | None = None
+    since: datetime | None = None
 
     @abstractmethod
     def is_empty(self) -> bool:
         """Whether nothing has landed."""
 
+    @abstractmethod
+    def listing(self, pattern: FilePattern) -> DataFrame:
+        """``file_id``, ``file_path`` and ``landed_at`` of every known landing."""
+
     @abstractmethod
     def all_landings(self, pattern: FilePattern) -> DataFrame:
-        """``file_id``, ``file_path``, ``landed_at`` and ``content`` of every known landing."""
+        """The same with each one's ``content``."""
 
     @abstractmethod
-    def current_files(self, pattern: FilePattern) -> DataFrame:
-        """``file_path`` and ``content`` of each path's latest landing."""
+    def csv_headers(self, pattern: FilePattern) -> DataFrame:
+        """The same with the fields of each one's first line that is not blank, as ``header``."""
 
     @abstractmethod
     def csv_blocks(self, pattern: FilePattern) -> DataFrame:
         """The current files as the blocks of :mod:`stintlake.sources.csv_text`."""
 
+    def current_listing(self, pattern: FilePattern) -> DataFrame:
+        """Each path's latest landing: that with the latest time, then the highest id."""
+        latest = self.listing(pattern).groupBy("file_path").agg(F.max(F.struct("landed_at", "file_id")).alias("latest"))
+        return latest.select("latest.file_id", "file_path", "latest.landed_at")
+
+    def current_files(self, pattern: FilePattern) -> DataFrame:
+        """The same with ``content``. The listing is stored first, so that the planner joins by its true size."""
+        narrowed = self if self.chosen is not None else self.only(materialize(self.current_listing(pattern)))
+        return narrowed.all_landings(pattern)
+
+    def only(self, current: DataFrame, since: datetime | None = None) -> Landing:
+        """A view with just some ``current`` landings. Scans skip what landed before ``since``, the oldest of them."""
+        return replace(self, chosen=current.select("file_id"), since=since)
+
+    def separable(self, blocks: DataFrame, kind: str) -> DataFrame:
+        """Blocks of which each ``kind``, a column that follows from the path, can be read without the others."""
+        return blocks
+
+    def _narrowed(self, rows: DataFrame, pattern: FilePattern) -> DataFrame:
+        rows = rows.where(pattern.matches())
+        if self.since is not None:
+            is_recent = F.col("landed_at") >= F.lit(self.since.isoformat()).cast("timestamp_ntz")
+            rows = rows.where(is_recent | F.col("landed_at").isNull())
+        return rows if self.chosen is None else rows.join(self.chosen, "file_id", "left_semi")
+
 
 @dataclass(frozen=True)
 class LandingLog(Landing):
-    """A table with one row per landing. A path's current file has the latest time, then the highest id."""
+    """A table with one row per landing."""
 
     log: DataFrame
 
     def is_empty(self) -> bool:
         return self.log.isEmpty()
 
+    def listing(self, pattern: FilePattern) -> DataFrame:
+        return self.all_landings(pattern).select(*LANDING)
+
     def all_landings(self, pattern: FilePattern) -> DataFrame:
-        return self.log.where(pattern.matches())
+        return self._narrowed(self.log, pattern).select(*LANDING, "content")
 
-    def current_files(self, pattern: FilePattern) -> DataFrame:
-        # Spark applies this rank limit in each input task too, so a path that keeps landing stays cheap.
-        newest_first = Window.partitionBy("file_path").orderBy(F.desc("landed_at"), F.desc("file_id"))
-        ranked = self.all_landings(pattern).withColumn("age", F.row_number().over(newest_first))
-        return ranked.where(F.col("age") == 1).select("file_path", "content")
+    def csv_headers(self, pattern: FilePattern) -> DataFrame:
+        return self.all_landings(pattern).select(*LANDING, csv_text.header_of("content").alias("header"))
 
     def csv_blocks(self, pattern: FilePattern) -> DataFrame:
         return csv_text.blocks_of_files(self.current_files(pattern))
 
+    def separable(self, blocks: DataFrame, kind: str) -> DataFrame:
+        """The log mixes all kinds, so sorting them out once is cheaper than reading all of it for each."""
+        return materialize(blocks, kind)
+
 
 @dataclass(frozen=True)
 class LandingFolder(Landing):
-    """A folder tree, which only holds current files. Spark does not list files of zero bytes."""
+    """A folder tree, which only holds current files. A file lands anew when its time or size changes."""
 
     spark: SparkSession
     root: str
 
     def is_empty(self) -> bool:
-        return self._text(whole_files=False).isEmpty()
+        return not any(files.below(self.spark, self.root))
+
+    def listing(self, pattern: FilePattern) -> DataFrame:
+        return self._with_empty_files(self._identified(self._reader().load(self.root, "binaryFile")), pattern)
 
     def all_landings(self, pattern: FilePattern) -> DataFrame:
-        texts = self._text(whole_files=True).where(pattern.matches())
-        return texts.select(
-            F.xxhash64("file_path").alias("file_id"), "file_path", "landed_at", F.col("value").alias("content")
-        )
+        texts = self._identified(self._reader().text(self.root, wholetext=True), F.col("value").alias("content"))
+        return self._with_empty_files(texts, pattern)
 
     def current_files(self, pattern: FilePattern) -> DataFrame:
-        return self.all_landings(pattern).select("file_path", "content")
+        return self.all_landings(pattern)
+
+    def csv_headers(self, pattern: FilePattern) -> DataFrame:
+        opening = self._lines(pattern, skip_header=False).where(F.col("offset") == 0)
+        first = opening.withColumn("order", F.monotonically_increasing_id()).groupBy(*LANDING)
+        return first.agg(csv_text.split_fields(F.min_by("value", "order")).alias("header"))
 
     def csv_blocks(self, pattern: FilePattern) -> DataFrame:
-        """One block per line, so that a file of any size is split over many tasks.
-
-        As in Spark's own reader, a line that repeats the header is not data.
-        """
-        lines = self._text(whole_files=False).where(pattern.matches() & ~csv_text.is_blank("value"))
-        opening = lines.where(F.col("offset") == 0).withColumn("order", F.monotonically_increasing_id())
-        headers = opening.groupBy("file_path").agg(F.min_by("value", "order").alias("header_line"))
-        headers = materialize(headers.withColumn("header", csv_text.split_fields("header_line")))
-        data = F.array_remove(F.array("value"), F.col("header_line"))
-        return lines.join(headers, "file_path").select("file_path", "header", data.alias("lines"))
-
-    def _text(self, whole_files: bool) -> DataFrame:
-        texts = self.spark.read.text(self.root, wholetext=whole_files, recursiveFileLookup=True)
-        path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-        below_root = len(files.qualified(self.spark, self.root).rstrip("/")) + 2
-        return texts.select(
-            F.substr(path, F.lit(below_root)).alias("file_path"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-            F.col("_metadata.file_block_start").alias("offset"),
-            "value",
-        )
+        """One block per line, so that a file of any size is split over many tasks, and an empty one per file."""
+        headers = materialize(self.csv_headers(pattern).select("file_path", "header"))
+        lines = self._lines(pattern, skip_header=True).select("file_path", F.array("value").alias("lines"))
+        return lines.join(headers, "file_path").unionByName(headers.withColumn("lines", F.array()))
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.option("recursiveFileLookup", True)
+
+    def _lines(self, pattern: FilePattern, skip_header: bool) -> DataFrame:
+        """The lines that are not blank, unsplit. The CSV reader is the one that can skip just a file's first."""
+        lines = self._reader().csv(self.root, "value string", sep="\x1e\x1f\x1e", quote="", header=skip_header)
+        offset = F.col("_metadata.file_block_start").alias("offset")
+        return self._narrowed(self._identified(lines, offset, F.col("value")), pattern)
+
+    def _identified(self, rows: DataFrame, *columns: Column) -> DataFrame:
+        path = self._relative(F.col("_metadata.file_path"))
+        micros = F.unix_micros("_metadata.file_modification_time")
+        landed_at = F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast("timestamp_ntz"))
+        file_id = F.xxhash64(path, "_metadata.file_size")
+        return rows.select(file_id.alias("file_id"), path.alias("file_path"), landed_at.alias("landed_at"), *columns)
+
+    def _with_empty_files(self, rows: DataFrame, pattern: FilePattern) -> DataFrame:
+        """Spark lists files of zero bytes but gives no row for them. They are added here, without a time."""
+        scan = self._reader().load(self.root, "binaryFile")
+        listed = small_frame(self.spark, ({"uri": uri} for uri in scan.inputFiles()), "uri string")
+        paths = listed.select(self._relative(F.col("uri")).alias("file_path"))
+        empty = paths.join(self._identified(scan), "file_path", "left_anti")
+        empty = empty.withColumn("file_id", F.xxhash64("file_path"))
+        return self._narrowed(rows.unionByName(empty, allowMissingColumns=True), pattern)
+
+    def _relative(self, uri: Column) -> Column:
+        """The path below the root of a file's address, however that writes its scheme."""
+        path = F.regexp_replace(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), _SCHEME, "")
+        return F.substr(path, F.lit(len(re.sub(_SCHEME, "", files.qualified(self.spark, self.root)).rstrip("/")) + 2))
 
 
 def open_landing(spark: SparkSession, folder: str) -> Landing:

@@ -37,8 +37,32 @@ TABLE_SCHEMAS = {
         prediction_id bigint, predicted_at timestamp_ntz, model_name string, model_version string,
         phase string, race_id bigint, driver_id bigint, lap_number bigint, tire_compound string,
         predicted double, actual double, latency_ms bigint""",
+    "brake_settings": """
+        race_id bigint, driver_id bigint, lap_number bigint, tire_age_front bigint, tire_age_rear bigint,
+        fuel_load double, tire_temp_front double, tire_temp_rear double, track_braking_zones bigint,
+        driver_brake_pref double, downforce_level string, brake_bias_front double""",
     # The live feed, one row per delivery of a message.
     "live_telemetry": """
         message_id bigint, published_at timestamp_ntz, race_id string, driver_id string, lap bigint,
         sampled_at timestamp_ntz, speed double, throttle double, brake boolean, gear bigint, rpm bigint""",
 }
+
+# What the bulk exports call a table or a column, where that is more than another style of the same name.
+TABLE_ALIASES = {"session_laps": ("telemetry_laps_all",)}
+COLUMN_ALIASES = {
+    ("laps_all", "lap_time"): ("time",),
+    ("pit_stops", "clock_time"): ("time",),
+    ("race_results", "car_number"): ("number",),
+    ("telemetry_all", "lap_seconds"): ("Time",),
+    ("telemetry_all", "sample_source"): ("Source",),
+}
+
+# A lap that names no session is a race lap.
+COLUMN_DEFAULTS = {("session_laps", "session_type"): "R"}
+
+# Without any one of these columns no row of the table could be used, which is an error rather than an empty result.
+KEY_COLUMNS = {
+    "laps_all": ("season", "round", "driver_id", "lap"),
+    "lap_features": ("race_id", "driver_id", "lap_number"),
+    "races": ("race_id",),
+}

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Collection, Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintlake.functions.racing import FIRST_TELEMETRY_SEASON, RACE
+from stintlake.functions.racing import FIRST_TELEMETRY_SEASON, SESSION
 from stintlake.functions.text import SCIENTIFIC, read_flag, read_number, read_whole_number
-from stintlake.functions.times import duration_to_seconds
+from stintlake.functions.times import duration_to_seconds, has_day_form
 from stintlake.sources import csv_text
 from stintlake.sources.landing import FilePattern, Landing
 
-SESSION = (*RACE, "session_type")
-
-_SESSION_FILES = FilePattern("sessions", r"([0-9]+)/([0-9]+)/(FP[123]|[QSR])/(laps|weather|telemetry_[^/]*)\.csv")
+SESSION_FILES = FilePattern("sessions", r"([0-9]+)/([0-9]+)/(FP[123]|[QSR])/(laps|weather|telemetry_[^/]*)\.csv")
 
 
 def _measurement(name: str) -> Column:
@@ -38,6 +39,9 @@ SESSION_COLUMNS = {
         "tyre_life": ("TyreLife", read_whole_number),
         "fresh_tyre": ("FreshTyre", read_flag),
         "is_accurate": ("IsAccurate", read_flag),
+        "own_track_temp": ("TrackTemp", F.col),
+        "own_air_temp": ("AirTemp", F.col),
+        "own_rainfall": ("Rainfall", F.col),
     },
     "telemetry": {
         "driver": ("Driver", F.col),
@@ -67,33 +71,64 @@ SESSION_COLUMNS = {
     },
 }
 
+# Columns that later steps add, whose names no other column of the files may take.
+_RESERVED = ("rounds_from", "circuit_id", "clock_s", "reading_s", "track_temp", "air_temp", "rainfall")
 
-def _stamped(rows: DataFrame) -> DataFrame:
+
+def with_session(rows: DataFrame) -> DataFrame:
     """Add the session and dataset that a row's path names, and drop seasons before the feed began."""
     stamps = {
-        "season": _SESSION_FILES.number(1),
-        "round": _SESSION_FILES.number(2),
-        "session_type": _SESSION_FILES.part(3),
-        "dataset": F.substring_index(_SESSION_FILES.part(4), "_", 1),
+        "season": SESSION_FILES.number(1),
+        "round": SESSION_FILES.number(2),
+        "session_type": SESSION_FILES.part(3),
+        "dataset": F.substring_index(SESSION_FILES.part(4), "_", 1),
     }
     accepted = (F.col("season") >= FIRST_TELEMETRY_SEASON) & F.col("round").isNotNull()
-    return rows.withColumns(stamps).where(accepted).drop("file_path")
+    return rows.withColumns(stamps).where(accepted)
 
 
-def session_blocks(landing: Landing) -> DataFrame:
-    """The text of the current ``sessions/SEASON/ROUND/TYPE/NAME.csv`` files, with session and dataset."""
-    return _stamped(landing.csv_blocks(_SESSION_FILES))
+def session_files(landing: Landing) -> DataFrame:
+    """The listing of the current ``sessions/SEASON/ROUND/TYPE/NAME.csv`` files, with session and dataset."""
+    return with_session(landing.current_listing(SESSION_FILES))
 
 
-def landed_sessions(landing: Landing, dataset: str) -> DataFrame:
-    """The session of every landed file of ``dataset``, including files without any rows."""
-    paths = landing.all_landings(_SESSION_FILES).select("file_path")
-    return _stamped(paths).where(F.col("dataset") == dataset).select(*SESSION)
-
-
-def session_rows(blocks: DataFrame, dataset: str) -> DataFrame:
-    """The typed rows of one dataset, with durations in seconds. Repeated rows stay."""
-    columns = SESSION_COLUMNS[dataset]
+def session_blocks(landing: Landing) -> DataFrame:
+    """The text of the :func:`session_files`."""
+    return landing.separable(with_session(landing.csv_blocks(SESSION_FILES)).drop("file_path"), "dataset")
+
+
+def undeclared_columns(blocks: DataFrame) -> dict[str, dict[str, bool]]:
+    """Per dataset, the files' other columns, each with whether any of its values is a printed duration.
+
+    A first line without a single declared name is not taken for a header.
+    """
+    pairs = ((name, [header for header, _ in columns.values()]) for name, columns in SESSION_COLUMNS.items())
+    declared = F.create_map(*(F.lit(part) for pair in pairs for part in pair))[F.col("dataset")]
+    others = F.array_remove(F.array_except("header", declared), "")
+    wider = blocks.where(F.arrays_overlap("header", declared) & (F.size(others) > 0))
+    names = sorted(wider.select("dataset", F.explode(others)).distinct().collect())
+    printed = csv_text.cell_shapes(wider, "dataset").where(has_day_form("value")).select("dataset", "column_name")
+    durations = set(printed.distinct().collect()) if names else set()
+    found = defaultdict(dict)
+    for dataset, header in names:
+        found[dataset][header] = (dataset, header) in durations
+    return found
+
+
+def session_rows(
+    blocks: DataFrame, dataset: str, others: Mapping[str, bool], known_durations: Collection[str] = ()
+) -> DataFrame:
+    """The typed rows of one dataset, with durations in seconds. Repeated rows stay.
+
+    Its :func:`undeclared_columns` follow under their own names: as seconds if they hold durations here or are among
+    the ``known_durations``, and otherwise as text.
+    """
+    columns = dict(SESSION_COLUMNS[dataset])
+    taken = list(dict.fromkeys([*SESSION, *columns, *_RESERVED]))
+    for name, (header, is_duration) in zip(csv_text.storage_names([*taken, *others])[len(taken) :], others.items()):
+        columns[name] = header, duration_to_seconds if is_duration or name in known_durations else F.col
     own = blocks.where(F.col("dataset") == dataset).drop("dataset")
-    text = csv_text.select_columns(own, {name: header for name, (header, _) in columns.items()})
-    return text.select(*SESSION, *(read(name).alias(name) for name, (_, read) in columns.items()))
+    headers, readers = zip(*columns.values())
+    text = csv_text.select_columns(own, {f"text_{place}": header for place, header in enumerate(headers)})
+    typed = (read(f"text_{place}") for place, read in enumerate(readers))
+    return text.select(*SESSION, *typed).toDF(*SESSION, *columns)

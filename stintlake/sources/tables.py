@@ -1,17 +1,18 @@
-"""Output tables that a rerun can change safely.
+"""Output folders that a rerun can change safely, and that any reader can open.
 
-Overwriting Parquet in place deletes the old files before the new ones are complete. Here every write
-goes to a new numbered folder, a *load*, and counts only once a small manifest names it. A job that stops
-midway therefore leaves the table as it was, and replacing some rows does not rewrite the others.
-A table has one writer at a time; a write fails if another has finished since it began.
+A table is a plain folder of Parquet or JSON files. Overwriting one in place would delete the old files before the new
+ones are complete. So a write goes to ``_writes`` beside the table first, and a small marker commits it. Only then are
+its files moved in, and those it replaces moved out; nothing is ever deleted. A job that stops before the marker leaves
+the table as it was, and after it the next use of the table finishes the move. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -20,168 +21,194 @@ from stintlake.functions.racing import RACE
 from stintlake.sources import files
 from stintlake.sources.workspace import small_frame
 
-LOAD = "load_no"
 ROUNDS_PER_FOLDER = 1000
-MAX_LOADS = 32
-
-_RACE_FOLDERS = ("season", "rounds_from")
+# What Spark calls the folder of a null value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
-class _Manifest:
-    """One state of a table. The loads in ``replacing`` hide the rows of their keys in all earlier loads."""
+class _Commit:
+    """The marker of one write: the table's layout, where the write's files are, and which ones it replaces."""
 
     key: list[str]
     file_format: str
-    rounds_per_folder: int | None = None
+    folders: dict[str, str]
     schema: dict = field(default_factory=dict)
-    loads: list[int] = field(default_factory=list)
-    replacing: list[int] = field(default_factory=list)
-    last_batch: int = -1
+    notes: dict = field(default_factory=dict)
     version: int = 0
+    stage: str = ""
+    replaced: list[str] = field(default_factory=list)
+
+
+def by_day(moment: str) -> dict[str, str]:
+    """The ``folders`` of a table with one per day, named like 20240310."""
+    return {"day": f"year({moment}) * 10000 + month({moment}) * 100 + day({moment})"}
 
 
 class Table:
-    """A table of Parquet or JSON files. ``key`` names the unit that :meth:`replace` swaps."""
+    """A folder of files in which ``key`` names the unit that :meth:`replace` swaps.
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), file_format: str = "parquet") -> None:
+    ``folders`` gives each level of subfolders as a whole-number SQL expression of the key. A write may leave
+    ``notes`` in its marker, such as how far its input had got, so that data and progress are committed together.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        file_format: str = "parquet",
+        folders: Mapping[str, str] | None = None,
+    ) -> None:
         self.spark = spark
-        self.path = path
-        self._blank = _Manifest(list(key), file_format)
+        self.path = path.rstrip("/")
+        parent, slash, name = self.path.rpartition("/")
+        self._writes = f"{parent}{slash}_writes/{name}"
+        self._blank = _Commit(list(key), file_format, dict(folders or {}))
+
+    @property
+    def version(self) -> int:
+        """How many writes have been committed."""
+        return self._latest().version
+
+    @property
+    def notes(self) -> dict:
+        """What the writes since the last overwrite have noted."""
+        return self._latest().notes
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return self._latest().version > 0
+        """Whether any write has been committed."""
+        return self.version > 0
+
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a write has noted this ``batch`` of a stream, or a later one."""
+        return self.notes.get("batch", -1) >= batch_id
+
+    def read(self) -> DataFrame:
+        """The current rows. Read them again after a write."""
+        return self._rows(self._latest(), self.path)
+
+    def read_near(self, keys: DataFrame) -> DataFrame:
+        """The rows of just the subfolders in which these keys would be."""
+        commit = self._latest()
+        return self._rows(commit, self.path, self._folders_of(commit, keys))
 
     def create(self, schema: StructType) -> None:
         """Make the table readable, without rows, unless it exists already."""
         if not self.exists():
-            self._publish(replace(self._blank, schema=schema.jsonValue()))
+            self._commit(self._next(self._blank, schema))
 
-    def read(self, with_load: bool = False) -> DataFrame:
-        """The current rows; ``with_load`` adds the number of the load that holds each of them."""
-        return self._rows(self._latest(), with_load=with_load)
-
-    def overwrite(self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None) -> DataFrame:
+    def overwrite(
+        self, rows: DataFrame, check: Callable[[DataFrame], None] | None = None, **notes: object
+    ) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
         ``check`` sees the written rows before any reader does, and can reject them by raising.
         """
-        manifest = self._with_load(replace(self._blank, version=self._latest().version), rows)
-        stored = self._rows(manifest)
+        commit = self._next(replace(self._blank, version=self.version), rows.schema, **notes)
+        self._stage(commit, rows)
         if check:
-            check(stored)
-        self._publish(manifest)
-        return stored
+            check(self._rows(commit, self._part(commit, "new")))
+        self._commit(commit, replacing=[""])
+        return self.read()
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of one stream batch. A batch that is replayed after a restart adds nothing."""
-        manifest = self._latest()
-        if batch_id > manifest.last_batch:
-            self._publish(replace(self._with_load(manifest, rows), last_batch=batch_id))
+        if not self.has_batch(batch_id):
+            commit = self._next(self._latest(), rows.schema, batch=batch_id)
+            self._stage(commit, rows)
+            self._commit(commit)
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> int:
-        """Swap the stored rows of some keys for ``rows`` and return the number of the new load.
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None, **notes: object) -> int:
+        """Swap the stored rows of some keys for ``rows``, rewriting only their subfolders. Returns the new version.
 
         The keys are those of ``rows``. Give a superset as ``keys`` to also empty keys that have no rows now.
         """
-        before = self._latest()
-        if not before.key:
+        commit, touched = self._next(self._latest(), rows.schema, **notes), []
+        if not commit.key:
             raise ValueError(f"{self.path} has no key to replace rows by")
-        after = self._with_load(before, rows)
-        if before.loads:
-            after = self._with_keys(after, self._scan(after, "rows", after.loads[-1:]) if keys is None else keys)
-        self._publish(after)
-        return after.loads[-1]
-
-    def compact(self) -> None:
-        """Rewrite the current rows as one load, so that reads no longer have to skip replaced rows."""
-        self._merge(self._latest(), first=0)
-
-    def merge_small_loads(self, max_loads: int = MAX_LOADS) -> None:
-        """Keep a table that is written very often quick to read, by merging its newest loads.
-
-        An older load joins the merge only if it stands for no more writes than those after it. So a row is
-        rewritten a logarithmic number of times, and the first load never.
-        """
-        manifest = self._latest()
-        loads = manifest.loads
-        if len(loads) > max(max_loads, 2):
-            first = len(loads) - 2
-            while first > 1 and loads[first - 1] - loads[first - 2] <= loads[-1] - loads[first - 1]:
-                first -= 1
-            self._merge(manifest, first)
+        self._stage(commit, rows)
+        if files.has_entries(self.spark, self.path):
+            keys = (self._rows(commit, self._part(commit, "new")) if keys is None else keys).select(*commit.key)
+            touched = self._folders_of(commit, keys)
+        if touched:
+            stored, swapped = self._rows(commit, self.path, touched), keys.select(F.struct("*").alias("_key"))
+            self._stage(commit, stored.join(swapped.distinct(), F.struct(*commit.key) == F.col("_key"), "left_anti"))
+        self._commit(commit, replacing=touched)
+        return commit.version
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Like :meth:`overwrite`, but keep the stored layout and notes. With its own rows, this compacts a table."""
+        commit = self._latest()
+        Table(self.spark, self.path, commit.key, commit.file_format, commit.folders).overwrite(rows, **commit.notes)
 
     def unused_folders(self) -> list[str]:
-        """Folders of overwritten, merged or failed loads. The library leaves their removal to the operator."""
-        current = self._latest().loads
-        return [
-            self._folder(part, load)
-            for part in ("rows", "keys")
-            for load in files.numbered_entries(self.spark, f"{self.path}/{part}", f"{LOAD}=")
-            if load < max(current, default=0) and load not in current
-        ]
-
-    def _folder(self, part: str, load: int) -> str:
-        return f"{self.path}/{part}/{LOAD}={load}"
-
-    def _latest(self) -> _Manifest:
-        stored = files.read_latest_json(self.spark, f"{self.path}/manifests")
-        return _Manifest(**stored) if stored else self._blank
-
-    def _publish(self, manifest: _Manifest) -> None:
-        manifest = replace(manifest, version=manifest.version + 1)
-        files.publish_json(self.spark, f"{self.path}/manifests/{manifest.version}.json", asdict(manifest))
-
-    def _scan(self, manifest: _Manifest, part: str, loads: list[int]) -> DataFrame:
-        """The ``rows`` or the replaced ``keys`` of some loads, as written."""
-        if not manifest.schema:
+        """Where replaced files and failed writes are. The library leaves their removal to the operator."""
+        latest = self._latest()
+        stages = (name for name in files.entries(self.spark, self._writes) if name not in ("commits", latest.stage))
+        found = [*(f"{self._writes}/{name}" for name in stages), self._part(latest, "replaced")]
+        return [folder for folder in found if files.exists(self.spark, folder)]
+
+    def _part(self, commit: _Commit, name: str) -> str:
+        return f"{self._writes}/{commit.stage}/{name}"
+
+    def _latest(self) -> _Commit:
+        stored = files.read_latest_json(self.spark, f"{self._writes}/commits")
+        commit = _Commit(**stored) if stored else self._blank
+        if stored and not files.exists(self.spark, self._part(commit, "moved")):
+            self._move_files(commit)
+        return commit
+
+    def _next(self, before: _Commit, schema: StructType, **notes: object) -> _Commit:
+        """The marker for a write after ``before``. Columns may be added or left out, but keep their types."""
+        fields = {each.name.lower(): each for each in (StructType.fromJson(before.schema) if before.schema else ())}
+        for each in schema:
+            if fields.setdefault(each.name.lower(), each).dataType.simpleString() != each.dataType.simpleString():
+                raise ValueError(f"New rows don't fit {self.path}: {each.name} has another type")
+        if not before.version and files.has_entries(self.spark, self.path):
+            raise FileExistsError(f"{self.path} holds files that were not written as a table")
+        changes = {"schema": StructType(list(fields.values())).jsonValue(), "notes": before.notes | notes}
+        return replace(before, version=before.version + 1, stage=uuid.uuid4().hex, **changes)
+
+    def _stage(self, commit: _Commit, rows: DataFrame) -> None:
+        """Write rows in the table's layout. Rebalancing merges small subfolders into one task and splits large ones."""
+        if commit.folders:
+            placed = rows.withColumns({name: F.expr(value).cast("long") for name, value in commit.folders.items()})
+            rows = placed.hint("rebalance", *commit.folders).sortWithinPartitions(*commit.folders, *commit.key)
+        rows.write.save(self._part(commit, "new"), commit.file_format, "append", list(commit.folders))
+
+    def _commit(self, commit: _Commit, replacing: Iterable[str] = ()) -> None:
+        old = [folder + name for folder in replacing for name in files.below(self.spark, f"{self.path}/{folder}")]
+        commit = replace(commit, replaced=old)
+        files.publish_json(self.spark, f"{self._writes}/commits/{commit.version}.json", asdict(commit))
+        self._move_files(commit)
+
+    def _move_files(self, commit: _Commit) -> None:
+        """Data files have unique names, so this can be repeated from any point."""
+        for name in commit.replaced:
+            files.move(self.spark, f"{self.path}/{name}", self._part(commit, f"replaced/{name}"))
+        files.move(self.spark, self._part(commit, "new"), self.path)
+        files.write_json(self.spark, self._part(commit, "moved"), True)
+
+    def _folders_of(self, commit: _Commit, keys: DataFrame) -> list[str]:
+        """The existing subfolders of some keys, each ending in a slash; the empty one stands for a flat table."""
+        places = keys.selectExpr(*commit.folders.values()).distinct().collect() if commit.folders else [()]
+        named = (
+            "".join(f"{name}={NULL_FOLDER if value is None else value}/" for name, value in zip(commit.folders, place))
+            for place in places
+        )
+        return [folder for folder in named if files.exists(self.spark, f"{self.path}/{folder}")]
+
+    def _rows(self, commit: _Commit, root: str, folders: Sequence[str] = ("",)) -> DataFrame:
+        if not commit.schema:
             raise FileNotFoundError(f"No table has been written to {self.path}")
-        fields = StructType.fromJson(manifest.schema).fields
-        if part == "keys":
-            fields = [each for each in fields if each.name in manifest.key]
-        elif manifest.rounds_per_folder:
-            fields.append(StructField("rounds_from", LongType()))
-        schema = StructType([*fields, StructField(LOAD, LongType())])
-        if not loads:
+        schema = StructType.fromJson(commit.schema)
+        if not folders or not files.exists(self.spark, root):
             return small_frame(self.spark, [], schema)
-        folders = [self._folder(part, load) for load in loads]
-        return self.spark.read.load(folders, manifest.file_format, schema, basePath=f"{self.path}/{part}")
-
-    def _rows(self, manifest: _Manifest, condition: Column | str = "true", with_load: bool = False) -> DataFrame:
-        rows = self._scan(manifest, "rows", manifest.loads).where(condition)
-        if manifest.replacing:
-            newer = self._scan(manifest, "keys", manifest.replacing)
-            same_key = [rows[name].eqNullSafe(newer[name]) for name in manifest.key]
-            rows = rows.join(newer, [*same_key, rows[LOAD] < newer[LOAD]], "left_anti")
-        return rows.select(*map(column, StructType.fromJson(manifest.schema).names), *([LOAD] if with_load else []))
-
-    def _with_load(self, manifest: _Manifest, rows: DataFrame) -> _Manifest:
-        """Write ``rows`` as a new load, passing over the folders of failed writes."""
-        if manifest.loads:
-            _require_same_columns(self.path, StructType.fromJson(manifest.schema), rows.schema)
-        load = max(self._latest().loads, default=0) + 1
-        while files.exists(self.spark, self._folder("rows", load)):
-            load += 1
-        _writer(rows, manifest.rounds_per_folder).save(self._folder("rows", load), manifest.file_format)
-        return replace(manifest, schema=rows.schema.jsonValue(), loads=[*manifest.loads, load])
-
-    def _with_keys(self, manifest: _Manifest, keys: DataFrame) -> _Manifest:
-        """Make the newest load replace ``keys``."""
-        load = manifest.loads[-1]
-        keys.select(*manifest.key).distinct().write.save(self._folder("keys", load), manifest.file_format)
-        return replace(manifest, replacing=[*manifest.replacing, load])
-
-    def _merge(self, manifest: _Manifest, first: int) -> None:
-        """Rewrite the loads from place ``first`` on as one."""
-        kept, merged = (
-            replace(manifest, loads=loads, replacing=[load for load in manifest.replacing if load in loads])
-            for loads in (manifest.loads[:first], manifest.loads[first:])
-        )
-        after = self._with_load(kept, self._rows(merged))
-        if kept.loads and merged.replacing:
-            after = self._with_keys(after, self._scan(merged, "keys", merged.replacing))
-        self._publish(after)
+        levels = (StructField(name, LongType()) for name in commit.folders if name not in schema.names)
+        paths = [f"{root}/{folder}" for folder in folders]
+        rows = self.spark.read.load(paths, commit.file_format, StructType([*schema, *levels]), basePath=root)
+        return rows.select(*map(column, schema.names))
 
 
 class RaceTable(Table):
@@ -194,31 +221,14 @@ class RaceTable(Table):
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str] = RACE, rounds_per_folder: int = ROUNDS_PER_FOLDER
     ) -> None:
-        super().__init__(spark, path, key)
-        self._blank = replace(self._blank, rounds_per_folder=rounds_per_folder)
+        folders = {"season": "season", "rounds_from": f"round - pmod(round, {rounds_per_folder})"}
+        super().__init__(spark, path, key, folders=folders)
 
     def read_seasons(self, seasons: Iterable[int]) -> DataFrame:
         """The rows of some seasons, reading only their folders."""
-        return self._rows(self._latest(), F.col("season").isin(list(seasons)))
+        return self.read().where(F.col("season").isin(list(seasons)))
 
     def read_race(self, season: int, round_number: int) -> DataFrame:
         """The rows of one race, reading only its folder."""
-        manifest = self._latest()
-        folder = round_number - round_number % manifest.rounds_per_folder
-        in_folder = (F.col("season") == season) & (F.col("rounds_from") == folder)
-        return self._rows(manifest, in_folder & (F.col("round") == round_number))
-
-
-def _writer(rows: DataFrame, rounds_per_folder: int | None) -> DataFrameWriter:
-    """Lay rows out in folders. Rebalancing merges small folders into one task and splits large ones."""
-    if rounds_per_folder is None:
-        return rows.write
-    placed = rows.withColumn("rounds_from", F.col("round") - F.pmod("round", F.lit(rounds_per_folder)))
-    clustered = placed.hint("rebalance", *_RACE_FOLDERS).sortWithinPartitions(*_RACE_FOLDERS, "round")
-    return clustered.write.partitionBy(*_RACE_FOLDERS)
-
-
-def _require_same_columns(path: str, stored: StructType, new: StructType) -> None:
-    differing = {each.simpleString() for each in stored} ^ {each.simpleString() for each in new}
-    if differing:
-        raise ValueError(f"New rows don't fit {path}: {sorted(differing)} differ")
+        race = small_frame(self.spark, [{"season": season, "round": round_number}], "season bigint, round bigint")
+        return self.read_near(race).where(F.col("round") == round_number)

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Each keeps its checkpoint beside its output and resumes from it without losing or repeating rows. By
-default no row is dropped for being late, so the tables don't depend on arrival order or batch sizes.
+Each keeps its checkpoint beside its output and resumes from it without losing or repeating rows. No
+row is dropped for being late, so the tables don't depend on arrival order or batch sizes.
 """

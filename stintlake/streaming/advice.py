@@ -12,6 +12,7 @@ from stintlake.sources.tables import Table
 from stintlake.streaming.runner import StreamOptions, keep_current
 
 CAR = ("race_id", "driver_id")
+RACES_PER_FOLDER = 100_000
 
 
 def current_advice(prediction_log: DataFrame) -> DataFrame:
@@ -32,7 +33,8 @@ def current_advice(prediction_log: DataFrame) -> DataFrame:
 
 def advice_table(spark: SparkSession, output_folder: str) -> Table:
     """The table with one row per race and driver."""
-    return Table(spark, f"{output_folder}/pit_advice", CAR)
+    folders = {"races_from": f"race_id - pmod(race_id, {RACES_PER_FOLDER})"}
+    return Table(spark, f"{output_folder}/pit_advice", CAR, folders=folders)
 
 
 def start_pit_advice(

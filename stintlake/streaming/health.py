@@ -3,28 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stintlake.functions.columns import record
-from stintlake.functions.times import seconds_between
-from stintlake.sources.tables import Table
-from stintlake.streaming.runner import StreamOptions, keep_current
-from stintlake.streaming.telemetry import checked_messages
-
-
-@dataclass(frozen=True)
-class AlertRule:
-    """Alert when ``measure`` is strictly above ``limit`` for at least ``minutes`` consecutive minutes."""
-
-    name: str
-    measure: str
-    limit: float
-    minutes: int
+from stintlake.functions.columns import indicator
+from stintlake.functions.times import minute_start, seconds_between
+from stintlake.operators.alerting import AlertRule, breach_runs
+from stintlake.sources.tables import Table, by_day
+from stintlake.streaming.runner import StreamOptions, fold_in
+from stintlake.streaming.telemetry import follow_messages, no_messages
 
+HEALTH_COLUMNS = ("minute_start", "messages", "per_second", "failed", "error_rate", "mean_lag_s", "max_lag_s")
 
 ALERT_RULES = (
     AlertRule("lag_warning", "mean_lag_s", limit=60, minutes=5),
@@ -34,63 +25,46 @@ ALERT_RULES = (
 )
 
 
+def _per_minute(parts: DataFrame) -> DataFrame:
+    """Add up counts and lags by minute. The result can be added up again in the same way."""
+    messages, failed, timed, lag = map(F.sum, ("messages", "failed", "timed", "total_lag_s"))
+    return parts.groupBy("minute_start").agg(
+        messages.alias("messages"),
+        (messages / 60).alias("per_second"),
+        failed.alias("failed"),
+        (failed / messages).alias("error_rate"),
+        F.try_divide(lag.cast("double"), timed).alias("mean_lag_s"),
+        F.max("max_lag_s").alias("max_lag_s"),
+        timed.alias("timed"),
+        lag.cast("decimal(38,6)").alias("total_lag_s"),
+    )
+
+
 def minute_health(messages: DataFrame) -> DataFrame:
-    """Health per clock minute of arrival at the broker, as a batch or as a stream.
+    """The :data:`HEALTH_COLUMNS` per clock minute of arrival at the broker, and the totals behind the mean lag.
 
     Lag is the time from the car's clock to the broker's, so a clock that runs ahead makes it negative.
     """
     lag = seconds_between("sampled_at", "published_at")
-    count, failed = F.count("*"), F.count_if(~F.col("is_valid"))
-    minutes = messages.groupBy(F.window("published_at", "1 minute")).agg(
-        count.alias("messages"),
-        (count / 60).alias("per_second"),
-        failed.alias("failed"),
-        (failed / count).alias("error_rate"),
-        F.try_divide(F.sum(lag).cast("double"), F.count(lag)).alias("mean_lag_s"),
-        F.max(lag).cast("double").alias("max_lag_s"),
-    )
-    return minutes.select(F.col("window.start").alias("minute_start"), *minutes.columns[1:])
-
-
-def _join_adjacent(runs: DataFrame, *within: str) -> DataFrame:
-    """Merge runs of one rule where one starts as the other ends, looking only within the given columns."""
-    rule = ["rule_name", "needed", *within]
-    earlier = Window.partitionBy(*rule).orderBy("first_minute").rowsBetween(Window.unboundedPreceding, -1)
-    covered = F.make_dt_interval(mins=F.coalesce(F.sum("minutes").over(earlier), F.lit(0)).cast("int"))
-    # Taking away the minutes covered so far gives the same moment for all runs without a gap between them.
-    return (
-        runs.withColumn("island", F.col("first_minute") - covered)
-        .groupBy(*rule, "island")
-        .agg(
-            F.min("first_minute").alias("first_minute"),
-            F.sum("minutes").alias("minutes"),
-            F.max("peak").alias("peak"),
-        )
-    )
+    each = {
+        "minute_start": minute_start("published_at"),
+        "messages": F.lit(1),
+        "failed": indicator(~F.col("is_valid")),
+        "max_lag_s": lag.cast("double"),
+        "timed": indicator(lag.isNotNull()),
+        "total_lag_s": lag,
+    }
+    return _per_minute(messages.withColumns(each))
 
 
 def alerts(minutes: DataFrame, rules: Sequence[AlertRule] = ALERT_RULES) -> DataFrame:
-    """One row per rule and long enough run of consecutive minutes above its limit.
-
-    Runs are found day by day and only then joined across midnight, so no task sorts all minutes of a rule.
-    """
-    readings = (
-        record(rule_name=rule.name, needed=rule.minutes, limit=float(rule.limit), peak=F.col(rule.measure))
-        for rule in rules
-    )
-    breaches = minutes.select(
-        F.col("minute_start").alias("first_minute"),
-        F.col("minute_start").cast("date").alias("day"),
-        F.lit(1).alias("minutes"),
-        F.inline(F.array(*readings)),
-    ).where(F.col("peak") > F.col("limit"))
-    runs = _join_adjacent(_join_adjacent(breaches, "day"))
-    return runs.where(F.col("minutes") >= F.col("needed")).select("rule_name", "first_minute", "minutes", "peak")
+    """One row per rule and long enough run of consecutive minutes above its limit."""
+    return breach_runs(minutes, rules, "messages").where("fired").select("rule_name", "first_minute", "minutes", "peak")
 
 
 def health_table(spark: SparkSession, output_folder: str) -> Table:
     """The table with one row per minute."""
-    return Table(spark, f"{output_folder}/stream_health", ["minute_start"])
+    return Table(spark, f"{output_folder}/stream_health", ["minute_start"], folders=by_day("minute_start"))
 
 
 def alert_table(spark: SparkSession, output_folder: str) -> Table:
@@ -109,11 +83,14 @@ def start_health_monitor(
 
     A late message can lengthen, split or cancel a run, so alerts are derived anew from the stored minutes.
     """
-    minutes = minute_health(checked_messages(spark, feed_folder, options))
-    stored_minutes, stored_alerts = health_table(spark, output_folder), alert_table(spark, output_folder)
-    if not rules:
-        return keep_current(minutes, stored_minutes, options)
-    stored_alerts.create(alerts(minutes, rules).schema)
-    return keep_current(
-        minutes, stored_minutes, options, then=lambda: stored_alerts.overwrite(alerts(stored_minutes.read(), rules))
-    )
+    minutes, stored_alerts = health_table(spark, output_folder), alert_table(spark, output_folder)
+
+    def write_batch(messages: DataFrame, batch_id: int) -> None:
+        fold_in(minutes, minute_health(messages), ["minute_start"], _per_minute, batch_id)
+        if rules:
+            stored_alerts.overwrite(alerts(minutes.read(), rules))
+
+    minutes.create(minute_health(no_messages(spark)).schema)
+    if rules:
+        stored_alerts.create(alerts(minutes.read(), rules).schema)
+    return follow_messages(spark, feed_folder, f"{minutes.path}_progress", write_batch, options)

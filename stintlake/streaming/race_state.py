@@ -31,11 +31,9 @@ def start_race_state(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         received.append(batch, batch_id)
         if touched := only_races(batch):
-            store.replace(lake_state(lake, touched, laps=received.read()))
-        received.merge_small_loads()
-        store.merge_small_loads()
+            store.replace(store.numbered(lake_state(lake, touched, laps=received.read())))
 
     received.create(timings.schema)
     if not store.exists():
-        store.create(lake_state(lake).schema)
-    return start(timings, write_batch, f"{received.path}/checkpoint", options)
+        store.create(store.numbered(lake_state(lake)).schema)
+    return start(timings, write_batch, f"{received.path}_checkpoint", options)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
@@ -28,8 +28,7 @@ class StreamOptions:
     """How a stream runs.
 
     With an ``interval`` such as ``"10 seconds"`` it keeps running; without, it works off what has arrived
-    and stops. A ``horizon`` such as ``"7 days"`` bounds the message ids that are remembered, at the price of
-    dropping messages published that long before the newest one.
+    and stops.
 
     State is spread over the session's shuffle partitions unless ``state_partitions`` is given. The checkpoint
     fixes that number when the stream first starts.
@@ -37,7 +36,6 @@ class StreamOptions:
 
     interval: str | None = None
     files_per_batch: int | None = None
-    horizon: str | None = None
     state_partitions: int | None = None
 
 
@@ -63,18 +61,19 @@ def start(
         return writer.trigger(**trigger).foreachBatch(write_batch).start()
 
 
-def keep_current(
-    aggregate: DataFrame, table: Table, options: StreamOptions, then: Callable[[], object] = lambda: None
-) -> StreamingQuery:
-    """Keep ``table`` equal to a streaming aggregate on its key, writing only the rows that a batch changed.
+def keep_current(aggregate: DataFrame, table: Table, options: StreamOptions) -> StreamingQuery:
+    """Keep ``table`` equal to a streaming aggregate on its key, replacing only the rows that a batch changed."""
+    table.create(aggregate.schema)
+    return start(aggregate, lambda changed, _: table.replace(changed), f"{table.path}_checkpoint", options, "update")
 
-    ``then`` runs after each write, to update whatever derives from the table.
-    """
 
-    def write_batch(changed: DataFrame, _: int) -> None:
-        table.replace(changed)
-        table.merge_small_loads()
-        then()
+def fold_in(
+    table: Table, partial: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame], batch_id: int
+) -> None:
+    """Add one batch's ``partial`` aggregates to those stored, exactly once, so that the table is all the state.
 
-    table.create(aggregate.schema)
-    return start(aggregate, write_batch, f"{table.path}/checkpoint", options, "update")
+    ``combine`` gets the new rows together with the stored rows of the same keys.
+    """
+    if not table.has_batch(batch_id):
+        stored = table.read_near(partial).join(partial, list(key), "left_semi")
+        table.replace(combine(partial.unionByName(stored)), batch=batch_id)

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,41 +12,57 @@ from stintlake.functions.racing import split_race_id
 from stintlake.operators import records
 from stintlake.sources import files
 from stintlake.sources.lake import Lake
-from stintlake.sources.tables import Table
-from stintlake.streaming.runner import StreamOptions, keep_current, start
+from stintlake.sources.schemas import TABLE_SCHEMAS
+from stintlake.sources.tables import RaceTable, Table, by_day
+from stintlake.sources.workspace import small_frame
+from stintlake.streaming.runner import StreamOptions, fold_in, start
 
 LIVE_LAP = ("race_id", "driver_id", "lap")
+# Season and round follow from the race id, and place a lap in its folder.
+_STORED_LAP = (*LIVE_LAP, "season", "round")
 
 
-def _without_nearby_copies(deliveries: DataFrame) -> DataFrame:
-    """Drop copies within each Arrow batch, so that a storm of redeliveries doesn't all go to one task.
+def no_messages(spark: SparkSession) -> DataFrame:
+    """An empty batch of checked messages, from which the schemas of the streams' tables follow."""
+    return records.with_errors(small_frame(spark, [], TABLE_SCHEMAS["live_telemetry"]), records.message_schema())
 
-    Unlike an aggregate, a stream's deduplication does not combine rows before its shuffle.
-    """
-
-    def first_deliveries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["message_id"]
-            yield batch.take(pc.index_in(ids.unique(), ids))
 
-    return deliveries.mapInArrow(first_deliveries, deliveries.schema)
+def follow_messages(
+    spark: SparkSession,
+    feed_folder: str,
+    folder: str,
+    write_batch: Callable[[DataFrame, int], object],
+    options: StreamOptions,
+) -> StreamingQuery:
+    """Hand each batch's new messages, with their ``errors``, to ``write_batch``, which must be safe to repeat.
 
+    The stream holds no state. Copies within a batch collapse before the shuffle, and the rest are looked up in a
+    table of the ids seen, which is kept in ``folder`` with the checkpoint. Copies are exact, so only the days
+    that the batch was published on are read, however late it is.
+    """
+    seen = Table(spark, f"{folder}/seen_messages", folders=by_day("published_at"))
 
-def checked_messages(spark: SparkSession, feed_folder: str, options: StreamOptions) -> DataFrame:
-    """The feed as a stream with each message once, however often it was delivered, and its ``errors``."""
-    deliveries = _without_nearby_copies(Lake(spark, feed_folder).read_stream("live_telemetry", options.files_per_batch))
-    if options.horizon:
-        timed = deliveries.withColumn("event_time", F.col("published_at").cast("timestamp"))
-        marked = timed.withWatermark("event_time", options.horizon)
-        messages = marked.dropDuplicates(["message_id", "event_time"]).drop("event_time")
-    else:
+    def take_batch(deliveries: DataFrame, batch_id: int) -> None:
+        if seen.has_batch(batch_id):
+            return
         messages = deliveries.dropDuplicates(["message_id"])
-    return records.with_errors(messages, records.message_schema())
+        if seen.exists():
+            messages = messages.join(seen.read_near(deliveries), "message_id", "left_anti")
+        checked = records.with_errors(messages, records.message_schema()).persist()
+        try:
+            write_batch(checked, batch_id)
+            seen.append(checked.select("message_id", "published_at"), batch_id)
+        finally:
+            checked.unpersist()
+
+    feed = Lake(spark, feed_folder).read_stream("live_telemetry", options.files_per_batch)
+    return start(feed, take_batch, f"{folder}/checkpoint", options)
 
 
 def message_tables(spark: SparkSession, output_folder: str) -> tuple[Table, Table]:
     """The tables of valid and of quarantined messages."""
-    return Table(spark, f"{output_folder}/valid_messages"), Table(spark, f"{output_folder}/quarantined_messages")
+    names = "valid_messages", "quarantined_messages"
+    return tuple(Table(spark, f"{output_folder}/{name}", folders=by_day("published_at")) for name in names)
 
 
 def message_totals(spark: SparkSession, output_folder: str) -> dict[str, int]:
@@ -58,10 +72,10 @@ def message_totals(spark: SparkSession, output_folder: str) -> dict[str, int]:
 
 
 def _add_to_totals(batch: DataFrame, batch_id: int, output_folder: str) -> None:
-    """Count a batch. One that is replayed is still read, as its state must be saved, but not added again."""
-    counts = dict(batch.groupBy("is_valid").count().collect())
+    """Count a batch, unless it is a replay."""
     totals = message_totals(batch.sparkSession, output_folder)
     if batch_id >= totals["batches"]:
+        counts = dict(batch.groupBy("is_valid").count().collect())
         valid, invalid = totals["valid"] + counts.get(True, 0), totals["invalid"] + counts.get(False, 0)
         revised = {"valid": valid, "invalid": invalid, "batches": batch_id + 1}
         files.publish_next_json(batch.sparkSession, f"{output_folder}/message_totals", revised)
@@ -71,26 +85,20 @@ def start_message_ingest(
     spark: SparkSession, feed_folder: str, output_folder: str, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Append valid messages to one table and invalid ones, with their errors, to another, and count both."""
-    schema, messages = records.message_schema(), checked_messages(spark, feed_folder, options)
-    tables = message_tables(spark, output_folder)
+    schema, tables = records.message_schema(), message_tables(spark, output_folder)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for table, rows in zip(tables, records.separate(batch, schema)):
-                table.append(rows, batch_id)
-                table.merge_small_loads()
-            _add_to_totals(batch, batch_id, output_folder)
-        finally:
-            batch.unpersist()
+        for table, rows in zip(tables, records.separate(batch, schema)):
+            table.append(rows, batch_id)
+        _add_to_totals(batch, batch_id, output_folder)
 
-    for table, rows in zip(tables, records.separate(messages, schema)):
+    for table, rows in zip(tables, records.separate(no_messages(spark), schema)):
         table.create(rows.schema)
-    return start(messages, write_batch, f"{output_folder}/message_checkpoint", options)
+    return follow_messages(spark, feed_folder, f"{output_folder}/message_progress", write_batch, options)
 
 
 def lap_features(messages: DataFrame) -> DataFrame:
-    """Throttle, brake and speed statistics per lap of the valid messages, as a batch or as a stream."""
+    """Throttle, brake and speed statistics per lap of the valid messages."""
     brake = F.col("brake").cast("double")
     laps = (
         messages.where("is_valid")
@@ -112,14 +120,40 @@ def lap_features(messages: DataFrame) -> DataFrame:
     return laps.select(*LIVE_LAP, *race, *laps.columns[len(LIVE_LAP) :])
 
 
+def _combined_features(parts: DataFrame) -> DataFrame:
+    """The :func:`lap_features` of two sets of messages together, from at most one row per lap of each."""
+    samples = F.sum("samples")
+
+    def mean(name: str) -> Column:
+        return (F.sum(F.col("samples") * F.col(f"mean_{name}")) / samples).alias(f"mean_{name}")
+
+    def deviation(name: str) -> Column:
+        within = F.sum((F.col("samples") - 1) * F.zeroifnull(f"std_{name}") ** 2)
+        between = (F.max(f"mean_{name}") - F.min(f"mean_{name}")) ** 2 * F.min("samples") * F.max("samples") / samples
+        return F.sqrt(F.try_divide(within + between, samples - 1)).alias(f"std_{name}")
+
+    return parts.groupBy(*_STORED_LAP).agg(
+        samples.alias("samples"),
+        F.min("first_sample_at").alias("first_sample_at"),
+        F.max("last_sample_at").alias("last_sample_at"),
+        *(mean("throttle"), deviation("throttle"), mean("speed"), F.max("max_speed").alias("max_speed")),
+        *(mean("brake"), deviation("brake"), F.sum("brake_count").alias("brake_count")),
+    )
+
+
 def lap_feature_table(spark: SparkSession, output_folder: str) -> Table:
     """The table with one row per live lap."""
-    return Table(spark, f"{output_folder}/live_laps", LIVE_LAP)
+    return RaceTable(spark, f"{output_folder}/live_laps", _STORED_LAP)
 
 
 def start_lap_features(
     spark: SparkSession, feed_folder: str, output_folder: str, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Keep :func:`lap_feature_table` current. A late message revises its lap."""
-    features = lap_features(checked_messages(spark, feed_folder, options))
-    return keep_current(features, lap_feature_table(spark, output_folder), options)
+    table = lap_feature_table(spark, output_folder)
+
+    def write_batch(messages: DataFrame, batch_id: int) -> None:
+        fold_in(table, lap_features(messages), LIVE_LAP, _combined_features, batch_id)
+
+    table.create(lap_features(no_messages(spark)).schema)
+    return follow_messages(spark, feed_folder, f"{table.path}_progress", write_batch, options)

@@ -225,6 +225,17 @@ class AwkwardLake:
             )
         return rows
 
+    def brake_settings(self) -> list[dict]:
+        rows = []
+        for race_id, lap in product(range(20), range(1, 16)):
+            ages = {"tire_age_front": lap, "tire_age_rear": self.mostly(lap, None)}
+            heat = {"tire_temp_front": self.mostly(95.0, nan), "tire_temp_rear": self.mostly(90.0, inf)}
+            track = {"track_braking_zones": race_id % 4, "downforce_level": self.pick("Low", " high ", "", None)}
+            share = self.mostly(52 + 0.2 * lap + race_id % 4, 0.0, 99.9, nan, None)
+            car = {"fuel_load": 100.0 - lap, "driver_brake_pref": 55.0, "brake_bias_front": share}
+            rows.append({"race_id": race_id, "driver_id": 1, "lap_number": lap} | ages | heat | track | car)
+        return self.with_repeats(rows)
+
     def live_telemetry(self) -> list[dict]:
         rows, ids = [], count()
         # The afternoon runs over midnight, and into an hour that some time zones skip.

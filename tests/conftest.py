@@ -59,6 +59,8 @@ def many_partitions(settings) -> None:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A lake of about twenty realistic races."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

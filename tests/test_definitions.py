@@ -4,6 +4,7 @@ import re
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stintlake.queries import all_queries, quality, sql_definitions
 from tests.comparison import assert_same_rows, run_sql
@@ -11,17 +12,38 @@ from tests.comparison import assert_same_rows, run_sql
 QUERIES = all_queries()
 DEFINITIONS = sql_definitions()
 LAKES = ("awkward_dir", "sample_dir")
-UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython")
+UNSCALABLE_STEPS = re.compile("CartesianProduct|NestedLoopJoin|EvalPython|InArrow|InPandas")
+
+
+def assert_scalable(rows):
+    assert not UNSCALABLE_STEPS.search(rows._jdf.queryExecution().sparkPlan().toString())
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Hold the plans that write tables to the same rule as those that are returned."""
+
+    def checked(write):
+        def check_then_write(writer, *arguments, **options):
+            assert_scalable(writer._df)
+            write(writer, *arguments, **options)
+
+        return check_then_write
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("save", "parquet", "json"):
+            patch.setattr(DataFrameWriter, name, checked(getattr(DataFrameWriter, name)))
+        yield
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark):
+def comparisons(request, spark, checked_writes):
     """The selected comparisons, started a few at a time, since one small query cannot keep the cores busy."""
 
     def compare(name: str, data_dir: str) -> None:
         result = QUERIES[name](spark, data_dir)
         assert_same_rows(result, run_sql(data_dir, DEFINITIONS[name]))
-        assert not UNSCALABLE_STEPS.search(result._jdf.queryExecution().executedPlan().toString())
+        assert_scalable(result)
 
     selected = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
     pool = ThreadPoolExecutor(4)

@@ -7,14 +7,16 @@ import json
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from stintlake.plans import ingestion, weekly
+from stintlake.plans import ingestion, quality, weekly
 from stintlake.plans.state_store import StateStore
-from stintlake.sources import exports
+from stintlake.queries import all_queries
+from stintlake.sources import exports, history
 from stintlake.sources.lake import Lake
 from stintlake.sources.landing import open_landing
 from stintlake.sources.tables import RaceTable, Table
-from tests.building import landings, records, table, values, write_files, write_table
+from tests.building import frame, landings, records, table, values, write_files, write_table
 from tests.comparison import assert_same_rows
 
 
@@ -36,17 +38,22 @@ DELIVERY = {
 }
 
 
-def logged(folder, files):
-    return write_table(folder, "raw_files", landings(files))
+def logged(folder, files, after=()):
+    """A landing log of ``files``, which landed after some others that it does not hold."""
+    return write_table(folder, "raw_files", landings([*after, *files])[len(after) :])
+
+
+def data_files(folder):
+    return {str(path.relative_to(folder)) for path in folder.rglob("part-*") if "_writes" not in path.parts}
 
 
 def test_the_weekly_run_builds_state_from_a_folder_and_resumes_after_a_stop(spark, tmp_path, monkeypatch):
     landing, output = write_files(tmp_path / "landing", DELIVERY), str(tmp_path / "out")
     with monkeypatch.context() as patch:
-        patch.setattr(weekly, "report_bias", Mock(side_effect=RuntimeError("stopped")))
+        patch.setattr(weekly, "report_slices", Mock(side_effect=RuntimeError("stopped")))
         with pytest.raises(RuntimeError, match="stopped"):
             weekly.refresh_lake(spark, landing, output, "week-1")
-    monkeypatch.setattr(weekly, "ingest_history", Mock(side_effect=AssertionError("a finished stage ran again")))
+    monkeypatch.setattr(ingestion, "ingest_history", Mock(side_effect=AssertionError("a finished stage ran again")))
     report = weekly.refresh_lake(spark, landing, output, "week-1")
 
     assert report.status == 0
@@ -82,7 +89,7 @@ def test_a_later_delivery_replaces_only_its_own_races(spark, tmp_path):
     first = [(f"history/laps/2024/{number}.json", lap_document("ada", "bo")) for number in (1, 2, 3, 4)]
     later = [first[0], ("history/laps/2024/2.json", lap_document("cy")), ("history/laps/2024/3.json", "<html>")]
     ingestion.ingest_history(spark, logged(tmp_path / "first", first), lake)
-    summary = ingestion.ingest_history(spark, logged(tmp_path / "later", later), lake)
+    summary = ingestion.ingest_history(spark, logged(tmp_path / "later", later, first), lake)
     assert values(summary, "dataset", "files", "unreadable_files", "row_count") == [("laps", 3, 1, 5)]
     stored = values(Lake(spark, lake).read("laps_all"), "round", "driver_id")
     assert stored == [(1, "ada"), (1, "bo"), (2, "cy"), (4, "ada"), (4, "bo")]
@@ -104,20 +111,24 @@ def test_a_landed_session_replaces_that_session_only(spark, tmp_path):
     first = [*DELIVERY.items(), *((f"sessions/2024/1/{kind}/laps.csv", "Driver\nOLD\n") for kind in "QS")]
     later = [*DELIVERY.items(), ("sessions/2024/1/S/laps.csv", "")]
     ingestion.ingest_sessions(spark, logged(tmp_path / "first", first), lake.folder, rounds_per_folder=1)
-    ingestion.ingest_sessions(spark, logged(tmp_path / "later", later), lake.folder, drivers=["ADA"])
+    ingestion.ingest_sessions(spark, logged(tmp_path / "later", later, first), lake.folder, drivers=["ADA"])
     laps = values(lake.read("session_laps"), "session_type", "lap_number", "driver", "lap_time")
     assert laps == [("Q", None, "OLD", None), ("R", 1, "ADA", 90.0), ("R", 2, None, None)]
     assert values(lake.read("telemetry_all"), "driver", "lap_seconds", "brake") == [("ADA", 0.5, True)]
-    assert list(tmp_path.glob("lake/session_laps/rows/*/season=2024/rounds_from=1"))
+    assert list(tmp_path.glob("lake/session_laps/season=2024/rounds_from=1"))
 
 
 def test_converted_columns_get_the_narrowest_type_and_a_rerun_replaces_them(spark, tmp_path):
     content = "n,x,flag,Time,time,code,\n1,1,True,0 days 00:01:39.019000,a,1,\n-2,2.5,false,NaT,b,x,\n"
-    landing = logged(tmp_path / "landing", [("export/1/lap_telemetry.csv", content)])
+    files = [("export/1/lap_telemetry.csv", text) for text in ("old\n1\n", content)]
+    ingestion.convert_exports(spark, logged(tmp_path / "first", files[:1]), str(tmp_path / "out"))
     for _ in range(2):
-        (described,) = ingestion.convert_exports(spark, landing, str(tmp_path / "out")).collect()
+        (described,) = ingestion.convert_exports(spark, logged(tmp_path / "both", files), f"{tmp_path}/out").collect()
     assert tuple(described) == ("lap_telemetry", 2, ",Time,code,flag,n,time,x", "Time", 3)
-    assert dict(Table(spark, f"{tmp_path}/out/lap_telemetry").read().dtypes) == {
+    assert Table(spark, f"{tmp_path}/out/lap_telemetry").version == 2
+    converted = spark.read.parquet(f"{tmp_path}/out/lap_telemetry")
+    assert converted.count() == 2
+    assert dict(converted.dtypes) == {
         "unnamed": "string",
         "Time": "double",
         "code": "string",
@@ -130,11 +141,11 @@ def test_converted_columns_get_the_narrowest_type_and_a_rerun_replaces_them(spar
 
 def test_a_folder_gives_the_same_rows_as_the_log_even_when_files_are_split(spark, tmp_path, settings):
     settings({"spark.sql.files.maxPartitionBytes": "256", "spark.sql.files.openCostInBytes": "1"})
-    long_file = "\n﻿lap,season\n"[1:] + "".join(f"{lap},2021\n" for lap in range(300))
-    files = {**DELIVERY, "export/3/laps_2021.csv": long_file}
+    long_file = "\n﻿lap,season\n"[1:] + "".join(f"{lap},2021\n" for lap in range(300)) + "lap,season\n"
+    files = {**DELIVERY, "export/3/laps_2021.csv": long_file, "export/4/laps_2021.csv": "\n \nlap\nlap\n#1\n"}
     from_folder = exports.yearly_laps(open_landing(spark, write_files(tmp_path / "folder", files)))
     assert_same_rows(from_folder, exports.yearly_laps(open_landing(spark, logged(tmp_path / "log", files.items()))))
-    assert from_folder.count() == 305
+    assert from_folder.count() == 308
     assert values(from_folder.dropna(subset="race_name"), "batch", "race_name") == [("a+b c", 'A "B", C')]
 
 
@@ -164,3 +175,102 @@ def test_a_copied_training_store_is_read_like_any_lake(spark, awkward_dir, tmp_p
     monkeypatch.setattr(ingestion, "read_store_table", lambda session, url, name: source.read(name))
     assert ingestion.copy_training_store(spark, "jdbc:example://store", str(tmp_path))["races"] == 15
     assert_same_rows(Lake(spark, str(tmp_path)).read("lap_features"), source.read("lap_features"))
+
+
+@pytest.mark.parametrize("content", ['{"Laps":[]},"x":1', '"2024","round":"1"', "1,2", '1],"x":[2', "{} {}", "", " "])
+def test_anything_but_exactly_one_json_value_is_unreadable(content):
+    verdicts = frame("content string", [(content,), (' {"Laps":[]} ',)]).select(history.is_valid_json(F.col("content")))
+    assert [row[0] for row in verdicts.collect()] == [False, True]
+
+
+def test_a_file_of_zero_bytes_in_a_folder_is_unreadable(spark, tmp_path):
+    landing = write_files(tmp_path / "a folder", {"history/laps/2024/1.json": "", "history/laps/2024/2.json": "[]"})
+    assert values(all_queries()["unreadable_race_files"](spark, landing), "round") == [1]
+
+
+def test_each_post_race_run_rewrites_only_what_is_new_and_ends_like_one_full_load(spark, tmp_path, monkeypatch):
+    def run(files, output="out"):
+        return weekly.refresh_after_race(spark, write_files(tmp_path / "landing", files), str(tmp_path / output))
+
+    def rewritten_by(files):
+        before = data_files(tmp_path / "out")
+        run(files)
+        return {path.rsplit("/", 1)[0] for path in data_files(tmp_path / "out") - before}
+
+    run({**DELIVERY, "sessions/2023/5/R/laps.csv": "Driver,LapNumber,Gap\nBOB,1,7\n"})
+    assert not rewritten_by({})
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(StateStore, "replace", Mock(side_effect=RuntimeError("stopped")))
+        run({"history/laps/2023/5.json": lap_document("bo")})
+    assert rewritten_by({}) == {"features/race_state/season=2023/rounds_from=0"}
+    run({"history/drivers/2023.json": json.dumps([{"driverId": "bo", "code": "BOB"}])})
+    later = {"sessions/2024/1/Q/laps.csv": "Driver,Gap\nADA,0 days 00:00:02\n", "history/laps/2024/1.json": "[]"}
+    run({**later, "sessions/2023/5/R/weather.csv": "Time,Rainfall\n0,True\n"})
+
+    run({}, "full")
+    for name in ("lake/laps_all", "lake/session_laps", "features/race_state"):
+        stepwise, at_once = (Table(spark, f"{tmp_path}/{output}/{name}").read() for output in ("out", "full"))
+        assert_same_rows(stepwise.drop("load_no"), at_once.drop("load_no"))
+    assert values(at_once, "race_id", "weather") == [("2023_5", "wet")]
+
+
+def test_ingested_laps_keep_their_columns_and_get_the_weather_of_their_time_and_their_circuit(spark, tmp_path):
+    usual = "".join(f"CAR,{lap},90\n" for lap in range(1, 30))
+    files = {
+        **DELIVERY,
+        "history/results/2024/1.json": json.dumps({"Circuit": {"circuitId": "ring"}, "Results": [{"grid": "1"}]}),
+        "sessions/2024/1/R/weather.csv": "Time,TrackTemp,Rainfall\n100,31,False\n9,20,True\n100,30,True\nNaT,0,False\n",
+        "sessions/2024/1/R/laps.csv": "Driver,LapNumber,LapTime,Time,TrackTemp,Rainfall,LapStartTime,TrackStatus\n"
+        "ADA,1,90,,,,0 days 01:00:00,4\nADA,2,95\nADA,2,91\nBOB,1,900,5,hot,False\nBOB,,90,,25\n" + usual,
+    }
+    landing, output = logged(tmp_path / "landing", files.items()), str(tmp_path / "out")
+    weekly.refresh_lake(spark, landing, output)
+    laps = Lake(spark, f"{output}/lake").read("session_laps").where("driver != 'CAR'")
+    assert values(laps, "clock_s", "reading_s", "track_temp", "rainfall", "LapStartTime", "TrackStatus") == [
+        (None, 9.0, 25.0, "true", None, None),
+        (5.0, 9.0, None, "False", None, None),
+        (90.0, 9.0, 20.0, "true", 3600.0, "4"),
+        *[(181.0, 100.0, 31.0, "false", None, None)] * 2,
+    ]
+    state = StateStore(spark, f"{output}/features").read()
+    assert values(state, "driver_id", "weather", "track_temp") == [("ada", "wet", 20.0), ("bo", "dry", None)]
+    outliers = all_queries()["lap_time_outliers"](spark, f"{output}/lake")
+    assert values(outliers, "circuit_id", "driver") == [("ring", "BOB")]
+    slices = json.loads((tmp_path / "out/reports/bias_report.json").read_text())["slices"]
+    assert {entry["slice"] for entry in slices if entry["row_count"]} >= {"wet", "permanent", "2014+ (hybrid)"}
+
+
+def test_race_state_is_built_from_converted_exports(spark, tmp_path):
+    files = {
+        "export/1/laps_2024.csv": "driverId,time,season,round,lap\nada,1:30.5,2024,1.0,1\nbo,92,2024,1,1\nbo,9,,1,1\n",
+        "export/2/laps_2024.csv": "lap,round,season,driverId,time\n1,1,2024,bo,1:31.000\n",
+        "export/1/drivers.csv": "driverId,code\nada,ZZZ\nada,ADA\nada,\nbo,BOB\n",
+        "export/1/pit_stops.csv": "season,round,driverId,lap\n2024,1,bo,1.0\n",
+        "export/1/telemetry/laps_2024.csv": "season,round,Driver,LapNumber,Compound,Sector1Time,Rainfall\n"
+        + "2024,1,ADA,1.0,WET,0 days 00:00:30.250000,True\n" * 2
+        + "2024,1,BOB,1,SOFT,NaT,False\n2024,1,BOB,1,HARD,NaT,False\n",
+    }
+    state = ingestion.state_from_exports(spark, write_files(tmp_path / "landing", files), str(tmp_path / "out"))
+    assert values(state, "driver_id", "gap_to_leader", "tire_compound", "sector1_time", "weather", "pit_stop_flag") == [
+        ("ada", 0.0, "WET", 30.25, "wet", 0),
+        ("bo", 0.5, None, None, "dry", 1),
+    ]
+
+
+def test_headerless_files_that_flood_a_table_with_names_are_listed_and_the_rest_converted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(exports, "MAX_COLUMNS", 3)
+    files = {"export/1/lap_times.csv": "lap,time\n1,90\n", "export/2/lap_times.csv": "2,91\n3,92\n"}
+    landing = logged(tmp_path / "landing", {**files, "export/1/circuits.csv": "2024\nring\n"}.items())
+    described = ingestion.convert_exports(spark, landing, str(tmp_path / "out"))
+    assert values(described, "column_names", "row_count") == [("2024", 1), ("lap,time", 1)]
+    assert values(spark.read.json(f"{tmp_path}/out/headerless_files"), "file_path") == ["export/2/lap_times.csv"]
+
+
+def test_schema_drift_compares_each_landing_with_the_last_of_its_feed_that_had_columns(spark, tmp_path):
+    contents = ["a,b\n1,2\n", None, '\r\n"b",a,\r\n', "a,B"]
+    files = [(f"export/{batch}/drivers.csv", content) for batch, content in enumerate(contents)]
+    landing = logged(tmp_path / "landing", [*files, ("sessions/2024/1/R/laps.csv", "c")])
+    changes = quality.report_schema_drift(spark, landing, str(tmp_path / "out"))
+    assert values(changes, "previous_file_id", "column_name", "change") == [(2, "B", "added"), (2, "b", "removed")]
+    report = json.loads((tmp_path / "out/schema_drift_report.json").read_text())
+    assert report == {"changes_per_feed": {"export/drivers": 2}}

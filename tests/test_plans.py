@@ -38,7 +38,6 @@ def plan_of(capsys, settings):
         ("undercut_windows", 2),
         ("column_expectations", 1),
         ("approx_telemetry_profile", 1),
-        ("csv_union_by_year", 1),
         ("pit_recommendations", 0),
         ("slice_labels", 0),
     ],
@@ -59,9 +58,18 @@ def test_telemetry_is_scanned_once_narrowly_and_filtered_at_the_source(spark, aw
     assert not re.search("rpm|distance|drs", scan)
 
 
-@pytest.mark.parametrize("name", ["best_strategies", "csv_union_by_year"])
-def test_rank_limits_apply_before_the_shuffle(spark, awkward_dir, plan_of, name):
-    assert re.search("WindowGroupLimit .* Partial", plan_of(all_queries()[name](spark, awkward_dir)))
+def test_rank_limits_apply_before_the_shuffle(spark, awkward_dir, plan_of):
+    assert re.search("WindowGroupLimit .* Partial", plan_of(all_queries()["best_strategies"](spark, awkward_dir)))
+
+
+def test_current_files_are_picked_without_shuffling_their_content(spark, awkward_dir, capsys):
+    all_queries()["csv_union_by_year"](spark, awkward_dir).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+
+
+def test_race_state_is_never_dealt_out_by_driver_alone(spark, awkward_dir, plan_of):
+    plan = plan_of(lake_state(Lake(spark, awkward_dir)))
+    assert not re.search(r"Join \[(driver_id|code)#[0-9]+\]", plan)
 
 
 def with_hot_key(rows, condition):

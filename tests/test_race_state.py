@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from stintlake.operators import conform, race_state, transitions
+from stintlake.plans.ledger import LOAD
 from stintlake.plans.state_store import StateStore, build_transitions
-from stintlake.sources.tables import LOAD, Table
+from stintlake.sources.tables import Table
 from tests.building import frame, records, table, values, write_table
 
 LAP_COLUMNS = "driver_id lap position lap_time"
@@ -101,7 +102,7 @@ def test_a_refresh_writes_only_absent_or_forced_races(spark, tmp_path, monkeypat
 
     monkeypatch.setattr("stintlake.plans.state_store.MAX_RACES_IN_MEMORY", 0)
     forced = store.refresh(lake, force_races=["2024_2"])
-    loads = store.read(with_load=True).groupBy("race_id", LOAD).count()
+    loads = store.read().groupBy("race_id", LOAD).count()
     assert values(loads, "race_id", LOAD) == [("2023_1", first), ("2024_1", second), ("2024_2", forced)]
     assert values(loads, "count") == [5, 5, 5]
     # This lake has no stop, session or driver table.

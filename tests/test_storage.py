@@ -1,8 +1,10 @@
 """Stored tables, the lake reader and shared scratch space."""
 
+from itertools import count
 from pathlib import Path
 from unittest.mock import Mock
 
+import duckdb
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from stintlake.sources import files, workspace
 from stintlake.sources.database import read_store_table
 from stintlake.sources.lake import Lake
 from stintlake.sources.tables import RaceTable, Table
-from tests.building import frame, table, values
+from tests.building import frame, table, values, write_files
 
 
 def laps(*rows):
@@ -29,13 +31,21 @@ def stored(spark, tmp_path):
     return races
 
 
-def test_replacing_swaps_whole_races_and_rewrites_no_other_file(stored):
-    before = data_files(stored.path)
+def test_replacing_swaps_whole_races_and_rewrites_no_other_folder(spark, stored):
+    others = {path: time for path, time in data_files(stored.path).items() if "2024/rounds_from=0" not in str(path)}
     stored.replace(laps((2024, 1, "new"), (2025, -3, "added")))
     stored.replace(laps((2024, 1, "newer")))
     assert values(stored.read(), "note") == ["a", "added", "c", "d", "newer"]
     assert values(stored.read_race(2025, -3), "note") == ["added"]
-    assert before.items() <= data_files(stored.path).items()
+    assert len(others) == 2 and others.items() <= data_files(stored.path).items()
+
+
+def test_any_reader_sees_just_the_current_rows(spark, stored):
+    stored.overwrite(laps((2024, 1, "a"), (2024, 2, "b")))
+    stored.replace(laps((2024, 2, "c")))
+    assert values(spark.read.parquet(stored.path), "note") == ["a", "c"]
+    assert duckdb.sql(f"SELECT note FROM '{stored.path}/**/*.parquet' ORDER BY note").fetchall() == [("a",), ("c",)]
+    assert "Join" not in stored.read()._jdf.queryExecution().executedPlan().toString()
 
 
 def test_explicit_keys_can_empty_a_race(stored):
@@ -44,7 +54,7 @@ def test_explicit_keys_can_empty_a_race(stored):
 
 
 def test_null_keys_are_replaced_like_any_other(spark, tmp_path):
-    notes = Table(spark, str(tmp_path), ["season"], "json")
+    notes = Table(spark, f"{tmp_path}/notes", ["season"], "json", {"decade": "season div 10"})
     for note in ("first", "second"):
         notes.replace(laps((None, 1, note)))
     assert values(notes.read(), "note") == ["second"]
@@ -69,37 +79,44 @@ def test_a_failed_write_leaves_the_table_as_it_was(stored):
     assert values(stored.read(), "note") == ["a", "c", "d", "retried"]
 
 
+@pytest.mark.parametrize("moves_done", range(5))
+def test_a_write_that_stops_while_moving_its_files_is_finished_by_the_next_use(stored, monkeypatch, moves_done):
+    real_move, calls = files.move, count()
+
+    def stopping_move(*arguments):
+        if next(calls) == moves_done:
+            raise OSError("stopped")
+        real_move(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(files, "move", stopping_move)
+        stored.replace(laps((2023, 1, "x"), (2024, 1, "y")))
+    assert values(stored.read(), "note") == ["c", "d", "x", "y"]
+
+
 def test_a_replayed_batch_is_appended_once_even_after_compaction(spark, tmp_path):
-    log = Table(spark, str(tmp_path))
+    log = Table(spark, f"{tmp_path}/log")
     log.create(laps().schema)
     assert log.read().isEmpty()
     for batch_id in (0, 0, 1):
         log.append(laps((2024, batch_id, "x")), batch_id)
-    log.compact()
+    log.rewrite(log.read())
     log.append(laps((2024, 1, "x")), 1)
     assert values(log.read(), "round") == [0, 1]
 
 
-def test_compaction_keeps_rows_and_layout_and_removes_nothing(spark, stored):
+def test_compaction_keeps_rows_and_layout_and_removes_nothing(spark, stored, tmp_path):
+    first = {path.name for path in data_files(stored.path)}
     stored.replace(laps((2024, 1, "new")))
-    Table(spark, stored.path).compact()
+    Table(spark, stored.path).rewrite(stored.read())
     assert values(stored.read_race(2024, 1), "note") == ["new"]
-    assert all("load_no=3" in path for path in stored.read().inputFiles())
-    assert [Path(folder).is_dir() for folder in stored.unused_folders()] == [True] * 3
+    assert Path(stored.read_race(2024, 15).inputFiles()[0]).parent.name == "rounds_from=10"
+    assert first <= {path.name for folder in stored.unused_folders() for path in data_files(folder)}
 
 
-def test_a_table_that_is_written_often_keeps_few_loads_and_its_first_untouched(spark, tmp_path):
-    notes = Table(spark, str(tmp_path), ["round"])
-    expected = dict.fromkeys(range(8), "first")
-    notes.overwrite(laps(*((2024, *entry) for entry in expected.items())))
-    notes.replace(laps(), keys=laps((2024, 7, expected.pop(7))))
-    for write in range(9):
-        expected[write * write % 7] = str(write)
-        notes.replace(laps((2024, write * write % 7, str(write))))
-        notes.merge_small_loads(max_loads=4)
-    assert dict(values(notes.read(), "round", "note")) == expected
-    loads = {Path(path).parent.name for path in notes.read().inputFiles()}
-    assert "load_no=1" in loads and len(loads) <= 4
+def test_a_later_write_may_add_or_leave_out_columns(stored):
+    stored.replace(laps((2023, 1, "x")).withColumnRenamed("note", "extra"))
+    assert values(stored.read().where("round != 2"), "note", "extra")[:2] == [(None, "x"), ("b", None)]
 
 
 def test_a_write_fails_if_another_finished_meanwhile(stored):
@@ -115,6 +132,8 @@ def test_misuse_of_a_table_is_refused(spark, stored, tmp_path):
         Table(spark, str(tmp_path / "keyless")).replace(laps())
     with pytest.raises(FileNotFoundError):
         Table(spark, str(tmp_path / "absent")).read()
+    with pytest.raises(FileExistsError, match="not written as a table"):
+        Table(spark, write_files(tmp_path / "own", {"letter.txt": "keep me"})).overwrite(laps())
 
 
 def test_a_written_table_reads_back_with_its_declared_columns(spark, tmp_path):
@@ -125,6 +144,16 @@ def test_a_written_table_reads_back_with_its_declared_columns(spark, tmp_path):
     assert not lake.has("drivers") and lake.read_or_empty("drivers").isEmpty()
 
 
+def test_a_table_is_read_under_its_declared_names_and_types_but_not_without_its_key(spark, tmp_path):
+    schema = "season string, round double, driverId string, lap double, time double"
+    exported = frame(schema, [("2024.0", 3.0, "a", 1.5, 9.5)])
+    exported.write.parquet(f"{tmp_path}/laps_all.parquet")
+    assert tuple(Lake(spark, str(tmp_path)).read("laps_all").first()) == (2024, 3, "a", None, None, "9.5")
+    Table(spark, f"{tmp_path}/laps_all").overwrite(exported.drop("round"))
+    with pytest.raises(ValueError, match="no column for round"):
+        Lake(spark, str(tmp_path)).read("laps_all")
+
+
 def test_a_series_of_documents_only_grows(spark, tmp_path):
     assert files.read_latest_json(spark, str(tmp_path)) is None
     for number in range(1, 19):

@@ -1,7 +1,6 @@
 """Streams give the batch answer whatever the arrival order, and across a crash and a restart."""
 
 from datetime import timedelta
-from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from stintlake.operators import records
 from stintlake.operators.race_state import STATE_COLUMNS
+from stintlake.plans.ledger import LOAD
 from stintlake.plans.state_store import StateStore
 from stintlake.queries import sql_definitions
 from stintlake.sources.lake import Lake
-from stintlake.sources.tables import LOAD
-from stintlake.streaming import advice, health, race_state, runner, telemetry
+from stintlake.sources.tables import RaceTable
+from stintlake.streaming import advice, health, latency, race_state, runner, telemetry
 from stintlake.streaming.runner import StreamOptions
 from tests import building
 from tests.building import NOON, values, write_table
@@ -43,7 +43,7 @@ def replay(spark, awkward_dir, tmp_path, monkeypatch):
         for part in (0, 1):
             write_table(feed, name, rows[part::3], part)
         with monkeypatch.context() as patch:
-            for module in (runner, telemetry, race_state):
+            for module in (runner, telemetry, latency, race_state):
                 patch.setattr(module, "start", crashing_start)
             with pytest.raises(StreamingQueryException, match="stopped"):
                 start_stream(spark, str(feed), output, FILE_BY_FILE).awaitTermination()
@@ -75,7 +75,8 @@ def test_late_messages_revise_their_lap(spark, replay, expected):
 
 def test_late_messages_revise_minutes_and_alerts(spark, replay, expected):
     output = replay(health.start_health_monitor, "live_telemetry")
-    assert_same_rows(health.health_table(spark, output).read(), expected("stream_health"))
+    minutes = health.health_table(spark, output).read().select(*health.HEALTH_COLUMNS)
+    assert_same_rows(minutes, expected("stream_health"))
     assert_same_rows(health.alert_table(spark, output).read(), expected("stream_alerts"))
 
 
@@ -95,18 +96,55 @@ def test_a_batch_rewrites_only_the_races_it_touches(spark, tmp_path):
         laps = building.records("round", [(number,) for number in rounds], driver_id="ada", lap=part + 1)
         feed = write_table(tmp_path / "feed", "laps_all", laps, part)
         race_state.start_race_state(spark, feed, str(tmp_path)).awaitTermination()
-    stored = StateStore(spark, str(tmp_path)).read(with_load=True)
-    assert values(stored, "round", LOAD) == [(1, 2), (1, 2), (2, 1), (3, 2), (3, 2)]
+    stored = StateStore(spark, str(tmp_path)).read()
+    # The first write made the empty table.
+    assert values(stored, "round", LOAD) == [(1, 3), (1, 3), (2, 2), (3, 3), (3, 3)]
 
 
-def test_a_horizon_bounds_the_remembered_ids_and_drops_older_messages(spark, tmp_path):
-    start = partial(telemetry.start_message_ingest, spark, options=StreamOptions(horizon="1 hour"))
-    for part, deliveries in enumerate([[(1, 0), (2, 180)], [(2, 180), (3, 170), (4, 10)]]):
-        rows = [{"message_id": key, "published_at": NOON + timedelta(minutes=minute)} for key, minute in deliveries]
-        stream = start(write_table(tmp_path / "feed", "live_telemetry", rows, part), str(tmp_path))
+def test_race_state_can_follow_a_lake_that_jobs_write(spark, tmp_path):
+    laps = RaceTable(spark, f"{tmp_path}/lake/laps_all")
+    for number in (1, 2):
+        laps.replace(building.table("laps_all", "round driver_id lap", [(number, "ada", 1)]))
+        race_state.start_race_state(spark, f"{tmp_path}/lake", f"{tmp_path}/out").awaitTermination()
+    assert values(StateStore(spark, f"{tmp_path}/out").read(), "race_id") == ["2024_1", "2024_2"]
+
+
+def test_copies_are_dropped_and_late_messages_kept_without_any_stream_state(spark, tmp_path):
+    for part, deliveries in enumerate([[(1, 0)] * 5000 + [(2, 90)], [(2, 90), (1, 0), (3, 0), (4, -400)]]):
+        rows = [{"message_id": key, "published_at": NOON + timedelta(days=day)} for key, day in deliveries]
+        feed = write_table(tmp_path / "feed", "live_telemetry", rows, part)
+        stream = telemetry.start_message_ingest(spark, feed, str(tmp_path))
         stream.awaitTermination()
-    assert values(telemetry.message_tables(spark, str(tmp_path))[1].read(), "message_id") == [1, 2, 3]
-    assert stream.lastProgress["stateOperators"][0]["numRowsTotal"] == 2
+    assert values(telemetry.message_tables(spark, str(tmp_path))[1].read(), "message_id") == [1, 2, 3, 4]
+    assert telemetry.message_totals(spark, str(tmp_path)) == {"valid": 0, "invalid": 4, "batches": 2}
+    assert not stream.lastProgress["stateOperators"]
+
+
+def test_stream_state_is_spread_over_the_partitions_of_the_session(spark, awkward_dir, tmp_path, settings):
+    settings({"spark.sql.shuffle.partitions": "3"})
+    stream = advice.start_pit_advice(spark, awkward_dir, str(tmp_path))
+    stream.awaitTermination()
+    assert stream.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
+
+
+def test_late_requests_can_end_and_start_latency_alerts(spark, tmp_path):
+    deliveries = [[(0, 900), (1, 900), (2, 900)], [(1, 200)] * 99 + [(3, 5001)]]
+    for part, requests in enumerate(deliveries):
+        timed = [(NOON + timedelta(minutes=minute), taken) for minute, taken in requests]
+        rows = building.records("predicted_at latency_ms", timed, phase="live")
+        feed = write_table(tmp_path / "feed", "prediction_log", rows, part)
+        latency.start_latency_monitor(spark, feed, str(tmp_path)).awaitTermination()
+    alerts = latency.latency_alert_table(spark, str(tmp_path)).read().where("rule_name IN ('max_log', 'p99_rollback')")
+    assert values(alerts, "rule_name", "minutes", "peak_ms", "fired") == [
+        ("max_log", 1, 5001, True),
+        ("p99_rollback", 1, 900, False),
+        ("p99_rollback", 2, 5001, True),
+    ]
+
+
+def test_latency_alerts_count_each_request_once_across_a_restart(spark, replay, expected):
+    output = replay(latency.start_latency_monitor, "prediction_log")
+    assert_same_rows(latency.latency_alert_table(spark, output).read(), expected("latency_alerts"))
 
 
 def test_tables_are_readable_before_anything_arrives_and_settings_do_not_leak(spark, tmp_path):
@@ -114,11 +152,3 @@ def test_tables_are_readable_before_anything_arrives_and_settings_do_not_leak(sp
     health.start_health_monitor(spark, str(tmp_path), str(tmp_path)).awaitTermination()
     assert health.alert_table(spark, str(tmp_path)).read().isEmpty()
     assert all(spark.conf.get(name, None) is None for name in runner.STATE_SETTINGS)
-
-
-def test_a_storm_of_redeliveries_is_thinned_before_the_shuffle(spark, tmp_path):
-    feed = write_table(tmp_path, "live_telemetry", [{"message_id": 1, "published_at": NOON}] * 5000)
-    stream = telemetry.start_message_ingest(spark, feed, str(tmp_path))
-    stream.awaitTermination()
-    assert telemetry.message_totals(spark, str(tmp_path)) == {"valid": 0, "invalid": 1, "batches": 1}
-    assert stream.lastProgress["stateOperators"][0]["customMetrics"]["numDroppedDuplicateRows"] == 0
