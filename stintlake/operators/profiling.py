@@ -4,98 +4,107 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import accumulate, chain
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType, StructField
 
-from stintlake.functions.columns import column, null, record, total
-from stintlake.functions.numbers import finite, parts_per
+from stintlake.functions.columns import column, indicator, record, total
+from stintlake.functions.numbers import clamp, finite, parts_per, varies
 from stintlake.operators.conform import without_nan
 from stintlake.operators.ordering import quantiles_of_counts
+from stintlake.session import map_concurrently
 from stintlake.sources.workspace import materialize, small_frame
 
 TOP_VALUES = 5
+# The sketch that brackets a median is off by at most this share of the values.
+BRACKET_RANK_ERROR = 0.0005
 TELEMETRY_CHANNELS = ("speed", "throttle", "rpm", "distance")
 
 # The lowest overall score of each grade; anything lower is invalid.
 QUALITY_LEVELS = {"high": 90, "medium": 70, "low": 50}
 
+_SUMMARY_SCHEMA = """column_id int, table_name string, column_name string, is_text boolean, row_count bigint,
+    known bigint, min_value double, max_value double, mean_value double, std_value double"""
+
 
 def _is_numeric(field: StructField) -> bool:
     return isinstance(field.dataType, NumericType | BooleanType)
 
 
-def _value_counts(rows: DataFrame, first_id: int) -> list[DataFrame]:
-    """How often each column, numbered from ``first_id``, holds each ``number`` or ``text``, or null.
+def _value_counts(rows: DataFrame, values: Mapping[int, Column]) -> DataFrame:
+    """How often each of some columns, by ``column_id``, holds each non-null ``value``."""
+    cells = rows.select(F.posexplode(F.array(*values.values())).alias("place", "value")).dropna()
+    counts = cells.groupBy("place", "value").count()
+    return counts.select(F.lit(list(values))[F.col("place")].alias("column_id"), "value", "count")
 
-    Numbers are counted apart from texts, so that their grouping key has a fixed width. The two scans
-    read different columns.
-    """
 
-    def count(values: dict[int, Column]) -> DataFrame:
-        cells = rows.select(F.posexplode(F.array(*values.values())).alias("place", "value"))
-        return cells.groupBy("place", "value").count().withColumn("column_id", F.lit(list(values))[F.col("place")])
+def _summaries(rows: DataFrame, numbers: Mapping[int, Column], texts: Mapping[int, Column]) -> dict[int, dict]:
+    """All that one pass tells about each column, for numbers including a ``bracket`` that holds the median."""
+
+    def of_number(value: Column) -> Column:
+        around_middle = [0.5 - 3 * BRACKET_RANK_ERROR, 0.5 + 3 * BRACKET_RANK_ERROR]
+        return record(
+            known=F.count(value),
+            min_value=F.min(value),
+            max_value=F.max(value),
+            mean_value=F.avg(value),
+            std_value=F.stddev_samp(value) * indicator(varies(value)),
+            bracket=F.percentile_approx(value, around_middle, round(1 / BRACKET_RANK_ERROR)),
+        )
+
+    measures = [*map(of_number, numbers.values()), *(record(known=F.count(value)) for value in texts.values())]
+    row_count, *found = rows.agg(F.count("*"), *measures).first()
+    return {key: {**own.asDict(), "row_count": row_count} for key, own in zip([*numbers, *texts], found)}
 
+
+def _measure(rows: DataFrame, first_id: int) -> tuple[list[dict], list[DataFrame], list[DataFrame]]:
+    """A table's summary per column, numbered from ``first_id``, and the value counts of its numbers and its texts.
+
+    Numbers outside their bracket count as its nearer end. That leaves the median as it is and few values to shuffle.
+    """
     fields = dict(enumerate(rows.schema, first_id))
     numbers = {key: finite(column(field.name).cast("double")) for key, field in fields.items() if _is_numeric(field)}
     texts = {key: column(field.name).cast("string") for key, field in fields.items() if key not in numbers}
-    shapes = [(numbers, (F.col("value"), null("string"))), (texts, (null("double"), F.col("value")))]
-    return [
-        count(values).select("column_id", number.alias("number"), text.alias("text"), "count")
-        for values, (number, text) in shapes
-        if values
+    found = _summaries(rows, numbers, texts)
+    narrowed = {key: clamp(value, *found[key]["bracket"]) for key, value in numbers.items() if found[key]["known"]}
+    entries = [
+        {**found[key], "column_id": key, "column_name": field.name, "is_text": key in texts}
+        for key, field in fields.items()
     ]
-
-
-def _number_statistics(counts: DataFrame) -> DataFrame:
-    numbers = counts.where(F.col("number").isNotNull()).select("column_id", "number", "count")
-    medians = quantiles_of_counts(numbers, "number", [0.5], ["column_id"])
-    # One row per column. Measuring from the median keeps the sums of squares well conditioned.
-    centred = numbers.join(F.broadcast(medians.select("column_id", F.col("quantiles")[0].alias("median"))), "column_id")
-    offset, weight = F.col("number") - F.col("median"), F.col("count")
-    size, first, second = F.sum(weight), F.sum(weight * offset), F.sum(weight * offset * offset)
-    return centred.groupBy("column_id").agg(
-        F.min("number").alias("min_value"),
-        F.max("number").alias("max_value"),
-        (F.sum(weight * F.col("number")) / size).alias("mean_value"),
-        F.sqrt(F.try_divide(second - first * first / size, size - 1)).alias("std_value"),
-        F.max("median").alias("median_value"),
-    )
+    return entries, *([_value_counts(rows, values)] if values else [] for values in (narrowed, texts))
 
 
 def _top_texts(counts: DataFrame) -> DataFrame:
     # The rank limit is applied in every task before the shuffle by column.
-    rank = F.row_number().over(Window.partitionBy("column_id").orderBy(F.desc("count"), "text"))
-    top = counts.where(F.col("text").isNotNull()).withColumn("rank", rank).where(F.col("rank") <= TOP_VALUES)
-    return top.groupBy("column_id").agg(F.sort_array(F.collect_list(F.struct("rank", "text", "count"))).alias("top"))
+    rank = F.row_number().over(Window.partitionBy("column_id").orderBy(F.desc("count"), "value"))
+    top = counts.withColumn("rank", rank).where(F.col("rank") <= TOP_VALUES)
+    return top.groupBy("column_id").agg(F.sort_array(F.collect_list(F.struct("rank", "value", "count"))).alias("top"))
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row of exact statistics per column of each table. NaN and infinite values count as null.
 
-    Numeric and boolean columns get extremes, mean, deviation and median; the others their distinct count
-    and most frequent values. Each table is read once, into value counts from which all the rest follows.
+    Numeric and boolean columns get extremes, mean, deviation and median; the others their distinct count and most
+    frequent values. Each table is read twice, and only its texts and the numbers near a median are shuffled.
     """
-    columns, parts = [], []
-    for name, rows in tables.items():
-        parts += _value_counts(rows, len(columns))
-        columns += [
-            {"column_id": key, "table_name": name, "column_name": field.name, "is_text": not _is_numeric(field)}
-            for key, field in enumerate(rows.schema, len(columns))
-        ]
-    counts = materialize(reduce(DataFrame.union, parts))
-    is_null = F.col("number").isNull() & F.col("text").isNull()
-    sizes = counts.groupBy("column_id").agg(
-        F.sum("count").alias("row_count"),
-        F.sum(F.when(is_null, F.col("count"))).alias("null_count"),
-        F.count("text").alias("unique_count"),
-    )
-    profile = small_frame(
-        counts.sparkSession, columns, "column_id int, table_name string, column_name string, is_text boolean"
-    )
+    spark = next(iter(tables.values())).sparkSession
+    first_ids = accumulate((len(rows.columns) for rows in tables.values()), initial=0)
+    entries, numbers, texts = zip(*map_concurrently(spark, lambda own: _measure(*own), zip(tables.values(), first_ids)))
+
+    def stacked(parts: Sequence[list[DataFrame]], kind: str) -> DataFrame:
+        none = small_frame(spark, [], f"column_id int, value {kind}, count bigint")
+        return reduce(DataFrame.union, chain(*parts), none)
+
+    numbers, texts = map_concurrently(spark, materialize, [stacked(numbers, "double"), stacked(texts, "string")])
+    median = F.col("quantiles")[0].alias("median_value")
+    medians = quantiles_of_counts(numbers, "value", [0.5], ["column_id"]).select("column_id", median)
+    unique = texts.groupBy("column_id").agg(F.count("*").alias("unique_count"))
+    named = ({**entry, "table_name": name} for name, own in zip(tables, entries) for entry in own)
+    profile = small_frame(spark, named, _SUMMARY_SCHEMA).withColumn("null_count", F.col("row_count") - F.col("known"))
     # Each of these has one row per column.
-    for statistics in (sizes, _number_statistics(counts), _top_texts(counts)):
+    for statistics in (medians, unique, _top_texts(texts)):
         profile = profile.join(F.broadcast(statistics), "column_id", "left")
 
     def percent(part: Column, whole: Column) -> Column:
@@ -105,7 +114,7 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         return F.when(F.col("is_text"), value)
 
     cells, null_cells = (F.sum(name).over(Window.partitionBy("table_name")) for name in ("row_count", "null_count"))
-    return profile.fillna(0, ["row_count", "null_count", "unique_count"]).select(
+    return profile.fillna(0, ["unique_count"]).select(
         "table_name",
         "column_name",
         "row_count",
@@ -114,7 +123,7 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
         percent(F.col("null_count"), F.col("row_count")).alias("null_pct"),
         *("min_value", "max_value", "mean_value", "std_value", "median_value"),
         if_text(F.col("unique_count")).alias("unique_count"),
-        if_text(F.coalesce("top.text", F.array())).alias("top_values"),
+        if_text(F.coalesce("top.value", F.array())).alias("top_values"),
         if_text(F.coalesce("top.count", F.array())).alias("top_counts"),
     )
 

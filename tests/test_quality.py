@@ -6,12 +6,12 @@ from math import nan
 
 import pytest
 
-from stintlake.operators import anomalies, bias, profiling, records
+from stintlake.operators import anomalies, bias, monitoring, profiling, records
 from stintlake.operators.expectations import InRange, NotNull, OneOf, Positive, check_rules
 from stintlake.plans import quality
 from stintlake.queries import all_queries
 from tests import building
-from tests.building import frame, table, values, write_table
+from tests.building import NOON, frame, table, values, write_table
 from tests.comparison import run_sql
 
 
@@ -64,6 +64,27 @@ def test_a_profile_replaces_only_its_own_entry_and_keeps_precision_far_from_zero
     assert report(tmp_path, "statistics/kept.json")["statistics"]["x"]["row_count"] == 1
 
 
+def test_a_profile_of_distinct_numbers_is_exact_but_shuffles_few_of_them(spark, monkeypatch):
+    counted = []
+    monkeypatch.setattr(profiling, "materialize", lambda rows: counted.append(rows.count()) or rows)
+    rows = spark.range(200_000, numPartitions=7).selectExpr("pow(id * 7919 % 200000, 2) AS x")
+    profile = profiling.profile_tables({"sensor": rows}).first()
+    assert profile.median_value == (99_999**2 + 100_000**2) / 2
+    assert sum(counted) < 1000
+
+
+def test_model_errors_reach_a_level_only_strictly_beyond_its_limit():
+    answers = [("tire_degradation", race, error) for race, error in enumerate((60.0, -100.0, 101.0))]
+    answers += [("fuel_consumption", 0, 0.0), ("fuel_consumption", 0, 1.0), ("brake_bias", 0, 1.0), ("other", 0, 9.0)]
+    constants = {"actual": 0.0, "phase": "live", "predicted_at": NOON}
+    rated = monitoring.error_alerts(table("prediction_log", "model_name race_id predicted", answers, **constants))
+    assert values(rated.where("scope = 'race'"), "level", by="model_name period") == [
+        *("warning", "warning"),
+        *("ok", "warning", "critical"),
+    ]
+    assert values(rated.where("scope = 'week' AND metric = 'mae'"), "period", "metric_value") == [("2024-03-04", 87.0)]
+
+
 @pytest.mark.parametrize(("durations", "status", "findings"), [(["25"], 0, 0), (["0.5", "2:00", "25"], 1, 2)])
 def test_the_anomaly_status_follows_the_findings_and_missing_tables_are_skipped(
     spark, tmp_path, durations, status, findings
@@ -104,7 +125,7 @@ def test_records_land_in_exactly_one_output_with_a_report(spark, tmp_path):
     races = table("races", "race_id year circuit_id", rows, race_name=" ", race_date="2024-03-10")
     verdicts = quality.validate_records(races.withColumnRenamed("url", "extra"), records.race_schema(), str(tmp_path))
     assert values(verdicts, "is_valid", by="race_id") == [True] + [False] * 12
-    assert "extra" not in spark.read.parquet(f"{tmp_path}/valid/rows").columns
+    assert "extra" not in spark.read.parquet(f"{tmp_path}/valid").columns
     summary = report(tmp_path, "report.json")
     assert (summary["total"], summary["invalid"], summary["valid_share"]) == (13, 12, 1 / 13)
     assert summary["sample_errors"] == [{"race_id": number, "errors": "year,circuit_id"} for number in range(2, 12)]
