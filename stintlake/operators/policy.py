@@ -1,27 +1,30 @@
 """What stopping is worth against staying out, by value iteration over the recorded transitions.
 
-Spark reduces the transitions to *moves*: one row per tyre state, action and next tyre state. Their number
-depends on the tyre vocabulary rather than on the number of laps, so it is usually a few hundred and the
-iteration runs in memory. That is checked, and beyond the limit the same iteration runs as Spark joins.
+Transitions are first reduced to *moves*: one row per tyre state, action and next tyre state. The states are dealt
+into blocks of bounded size. In each round a task iterates one block until it settles, holding the worth of the states
+outside it fixed. Nearly all moves stay on the same tyres and so in their block, which keeps the rounds few.
 """
 
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, Row
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stintlake.sources.workspace import collect_if_small, materialize, small_frame
+from stintlake.sources.workspace import materialize, small_frame
 
 AGE_BAND_LAPS = 5
 DISCOUNT = 0.9
 TOLERANCE = 1e-9
-MAX_MOVES_IN_MEMORY = 200_000
+MOVES_PER_BLOCK = 200_000
+# So many neighbouring age bands of a compound share a block.
+BANDS_TOGETHER = 32
 
 _STATE = ["compound", "age_band"]
 _NEXT_STATE = ["next_compound", "next_age_band"]
 _CHOICE = [*_STATE, "pit"]
-_VALUES_SCHEMA = "compound string, age_band bigint, pit bigint, transitions bigint, q_value double"
+_VALUES_SCHEMA = "compound string, age_band bigint, pit bigint, transitions bigint, q_value double, settled boolean"
 
 
 def _moves(records: DataFrame, band_laps: int) -> DataFrame:
@@ -38,41 +41,26 @@ def _moves(records: DataFrame, band_laps: int) -> DataFrame:
     )
 
 
-def _iterate_in_memory(moves: list[Row], discount: float, tolerance: float) -> list[dict]:
-    states: dict[tuple, int] = {}
-    choices: dict[tuple, int] = {}
-    choice = np.array([choices.setdefault(move[:3], len(choices)) for move in moves], dtype=int)
-    leads_to = np.array([states.setdefault(move[3:5], len(states)) for move in moves], dtype=int)
-    made_in = np.array([states.setdefault(key[:2], len(states)) for key in choices], dtype=int)
-    times = np.array([move.times for move in moves], dtype=float)
-    rewards = np.array([move.rewards for move in moves], dtype=float)
-    made = np.bincount(choice, times)
-    values, change = np.zeros(len(choices)), np.inf
-    while change > tolerance:
-        worth = np.full(len(states), np.nan)
-        np.fmax.at(worth, made_in, values)
-        revised = np.bincount(choice, rewards + discount * times * np.nan_to_num(worth)[leads_to]) / made
-        values, change = revised, np.abs(revised - values).max(initial=0)
-    return [
-        {**dict(zip(_CHOICE, key)), "transitions": int(count), "q_value": float(value)}
-        for key, count, value in zip(choices, made, values)
-    ]
+def _round(moves: DataFrame, values: DataFrame, discount: float, tolerance: float) -> DataFrame:
+    """New values, ``settled`` in the blocks where not even the first step moved one by more than the tolerance."""
 
+    def iterate(block: pd.DataFrame) -> pd.DataFrame:
+        grouped = block.groupby(_CHOICE, as_index=False, dropna=False)
+        choices, choice = grouped.agg(transitions=("times", "sum"), q_value=("q_value", "max")), grouped.ngroup()
+        made_in, states = pd.MultiIndex.from_frame(choices[_STATE]).factorize()
+        leads_to = states.get_indexer(pd.MultiIndex.from_frame(block[_NEXT_STATE]))
+        current, change, steps = choices.q_value.to_numpy(), np.inf, 0
+        while change > tolerance:
+            worth = np.full(len(states), -np.inf)
+            np.maximum.at(worth, made_in, current)
+            ahead = np.where(leads_to >= 0, worth[leads_to], block.worth)
+            revised = np.bincount(choice, block.rewards + discount * block.times * ahead) / choices.transitions.values
+            current, change, steps = revised, np.abs(revised - current).max(), steps + 1
+        return choices.assign(q_value=current, settled=steps == 1)
 
-def _iterate_on_cluster(moves: DataFrame, discount: float, tolerance: float) -> DataFrame:
-    moves = materialize(moves)
-    values = moves.select(*_CHOICE, F.lit(0.0).alias("q_value")).distinct()
-    expected = F.col("rewards") + discount * F.col("times") * F.coalesce("worth", F.lit(0.0))
-    while True:
-        worth = values.groupBy(*_STATE).agg(F.max("q_value")).toDF(*_NEXT_STATE, "worth")
-        revised = (
-            moves.join(worth, _NEXT_STATE, "left")
-            .groupBy(*_CHOICE)
-            .agg(F.sum("times").alias("transitions"), (F.sum(expected) / F.sum("times")).alias("q_value"))
-        )
-        values = materialize(revised.join(values.select(*_CHOICE, F.col("q_value").alias("before")), _CHOICE))
-        if values.where(F.abs(F.col("q_value") - F.col("before")) > tolerance).isEmpty():
-            return values.drop("before")
+    worths = values.groupBy(*_STATE).agg(F.max("q_value")).toDF(*_NEXT_STATE, "worth")
+    known = moves.join(values.select(*_CHOICE, "q_value"), _CHOICE, "left").join(worths, _NEXT_STATE, "left")
+    return known.fillna(0.0, ["q_value", "worth"]).groupBy("block").applyInPandas(iterate, _VALUES_SCHEMA)
 
 
 def action_values(
@@ -80,13 +68,16 @@ def action_values(
     band_laps: int = AGE_BAND_LAPS,
     discount: float = DISCOUNT,
     tolerance: float = TOLERANCE,
-    max_moves_in_memory: int = MAX_MOVES_IN_MEMORY,
+    moves_per_block: int = MOVES_PER_BLOCK,
 ) -> DataFrame:
     """``q_value``, the discounted places gained, per compound, band of tyre age and action that occur."""
     if not 0 <= discount < 1:
         raise ValueError("The values only converge for a discount from 0 up to, but not including, 1")
-    moves = _moves(records, band_laps)
-    few = collect_if_small(moves, max_moves_in_memory)
-    if few is None:
-        return _iterate_on_cluster(moves, discount, tolerance)
-    return small_frame(records.sparkSession, _iterate_in_memory(few, discount, tolerance), _VALUES_SCHEMA)
+    moves = materialize(_moves(records, band_laps))
+    tyres = F.xxhash64("compound", F.floor(F.col("age_band") / BANDS_TOGETHER))
+    moves = moves.withColumn("block", F.pmod(tyres, F.lit(moves.count() // moves_per_block + 1)))
+    values = small_frame(records.sparkSession, [], _VALUES_SCHEMA)
+    while True:
+        values = materialize(_round(moves, values, discount, tolerance))
+        if values.where(~F.col("settled")).isEmpty():
+            return values.drop("settled")

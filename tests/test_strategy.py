@@ -103,10 +103,10 @@ def test_action_values_solve_their_equations(spark, awkward_dir):
     assert found == brute_force_values(transitions, 0.9)
 
 
-def test_too_many_moves_for_memory_are_valued_on_the_cluster():
+def test_action_values_are_the_same_when_the_states_lie_in_several_blocks():
     random = Random(2)
     rows = [
-        tuple(map(random.choice, ("ab", range(10), (0, 1), "abc", range(10), range(-3, 2))))
+        tuple(map(random.choice, ("ab", range(10), (0, 1), "abcccc", range(10), range(-3, 2))))
         for _ in range(60)
     ]
     transitions = frame(
@@ -114,7 +114,7 @@ def test_too_many_moves_for_memory_are_valued_on_the_cluster():
            next_tire_compound string, next_tire_age_laps bigint, reward bigint""",
         rows,
     )
-    found = policy.action_values(transitions, discount=0.02, tolerance=1e-7, max_moves_in_memory=3).collect()
-    assert {row[:3]: row[3:] for row in found} == brute_force_values(transitions.collect(), 0.02)
+    found = policy.action_values(transitions, discount=0.9, moves_per_block=3).collect()
+    assert {row[:3]: row[3:] for row in found} == brute_force_values(transitions.collect(), 0.9)
     with pytest.raises(ValueError, match="converge"):
         policy.action_values(transitions, discount=1)
