@@ -16,7 +16,6 @@ from stintlake.sources.workspace import collect_if_small, materialize, small_fra
 
 UNKNOWN_CODE = -1
 MAX_LABELS_IN_MEMORY = 20_000
-MAX_INDICATORS = 1000
 
 
 def fit_label_codes(rows: DataFrame, names: Sequence[str], max_in_memory: int = MAX_LABELS_IN_MEMORY) -> DataFrame:
@@ -52,14 +51,6 @@ def with_label_code(rows: DataFrame, codes: DataFrame, name: str, encoded_name:
     return rows.join(own, name, "left").select(*rows.columns, encoded)
 
 
-def observed_values(rows: DataFrame, name: str, always: Sequence[str] = ()) -> list[str]:
-    """The sorted distinct values of a short vocabulary, plus those in ``always``. A long one is an error."""
-    found = collect_if_small(rows.select(column(name)).dropna().distinct(), MAX_INDICATORS)
-    if found is None:
-        raise ValueError(f"{name} has over {MAX_INDICATORS} values; give it label codes instead of indicators")
-    return sorted({row[0] for row in found}.union(always))
-
-
 def with_indicators(rows: DataFrame, name: str, values: Sequence[str]) -> DataFrame:
     """Add a 0-or-1 column ``<name>_<value>`` for each value."""
     return rows.select("*", *(indicator(column(name) == value).alias(f"{name}_{value}") for value in values))

@@ -26,7 +26,7 @@ from stintlake.functions.racing import (
 from stintlake.functions.text import empty_to_null, strip
 from stintlake.functions.times import seconds_to_ms
 from stintlake.operators.bias import SliceRules
-from stintlake.operators.encoding import observed_values, with_indicators
+from stintlake.operators.encoding import fit_label_codes, with_indicators, with_label_code
 from stintlake.operators.ordering import exact_quantiles
 from stintlake.operators.telemetry import control_steps, lap_summaries
 from stintlake.sources.workspace import materialize
@@ -99,10 +99,15 @@ def usable_laps(session_laps: DataFrame, samples: DataFrame) -> DataFrame:
     return paired.withColumns(compound_indicators("compound", COMPOUNDS))
 
 
-def with_observed_compounds(session_laps: DataFrame) -> DataFrame:
-    """Add an indicator for every compound that occurs, however rare, and for the usual five in any case."""
+def with_observed_compounds(session_laps: DataFrame, vocabulary: Sequence[str] = COMPOUNDS) -> DataFrame:
+    """Add an indicator for each compound of the ``vocabulary``, and a sparse one-hot code over all that occur.
+
+    That is ``hot_index``, the place of the lap's compound among them in sorted order, or -1 without one. However
+    many spellings a dirty feed holds, they cost this one column.
+    """
     tidy = session_laps.withColumn("compound", F.lower(full_compound_name(empty_to_null(strip("compound")))))
-    return with_indicators(tidy, "compound", observed_values(tidy, "compound", [name.lower() for name in COMPOUNDS]))
+    coded = with_label_code(tidy, fit_label_codes(tidy, ["compound"]), "compound", "hot_index")
+    return with_indicators(coded, "compound", [name.lower() for name in vocabulary])
 
 
 def with_degradation_trend(laps: DataFrame) -> DataFrame:
@@ -124,25 +129,38 @@ def with_fuel_estimates(laps: DataFrame) -> DataFrame:
 
 
 def with_progress(laps: DataFrame) -> DataFrame:
-    """Add the driver's elapsed time and kept laps so far, and ``is_pit_lap``, the first lap of a new stint."""
+    """Add the driver's elapsed time so far, and ``is_pit_lap``, the first lap of a new stint."""
     so_far = _driver_laps().rowsBetween(Window.unboundedPreceding, 0)
     return laps.withColumns(
         {
             "cum_time_ms": F.sum(seconds_to_ms("lap_time")).over(so_far),
-            "kept_laps": F.count("*").over(so_far),
             "is_pit_lap": indicator(F.col("stint") > F.lag("stint").over(_driver_laps())),
         }
     )
 
 
-def with_positions(laps: DataFrame, by_laps_completed: bool = False) -> DataFrame:
-    """Add the running ``position`` by elapsed time.
+def with_positions(laps: DataFrame) -> DataFrame:
+    """Add the running ``position`` by elapsed time. A driver with removed laps has less of it, and so seems ahead."""
+    on_road = field_on_lap().orderBy("cum_time_ms", "driver")
+    return laps.withColumn("position", F.row_number().over(on_road).cast("bigint"))
+
 
-    A driver with removed laps has less elapsed time and so seems ahead. ``by_laps_completed`` compares
-    times only between drivers with equally many kept laps, and ranks those with more first.
+def track_order(session_laps: DataFrame) -> DataFrame:
+    """``cum_time_ms`` and ``position`` on the road for every race lap, before any is removed for its other data.
+
+    A lap that is missing, or whose time is not plausible, is taken to have lasted as long as the field's median.
     """
-    order = [*([F.desc("kept_laps")] if by_laps_completed else []), "cum_time_ms", "driver"]
-    return laps.withColumn("position", F.row_number().over(field_on_lap().orderBy(*order)).cast("bigint"))
+    shortest, longest = USABLE_LAP_SECONDS
+    lap_ms = F.when((F.col("lap_time") > shortest) & (F.col("lap_time") < longest), seconds_to_ms("lap_time"))
+    race_laps = _identified(session_laps).where(F.col("session_type") == RACE_SESSION)
+    laps = race_laps.groupBy(*RACE_LAP).agg(F.min(lap_ms).alias("lap_ms")).repartition(*RACE)
+    laps = laps.withColumn("usual_ms", F.floor(F.median("lap_ms").over(field_on_lap())))
+    once_per_lap = F.when(F.col("driver") == F.min("driver").over(field_on_lap()), F.col("usual_ms"))
+    field_so_far = F.sum("once_per_lap").over(_race().orderBy("lap_number"))
+    lost_so_far = F.sum(F.col("lap_ms") - F.col("usual_ms")).over(_driver_laps())
+    elapsed = F.zeroifnull(field_so_far) + F.zeroifnull(lost_so_far)
+    timed = laps.withColumn("once_per_lap", once_per_lap).withColumn("cum_time_ms", elapsed)
+    return with_positions(timed).select(*RACE_LAP, "cum_time_ms", "position")
 
 
 def with_rival_deltas(laps: DataFrame, rival_order: str = "driver") -> DataFrame:
@@ -182,21 +200,14 @@ def with_outlook(laps: DataFrame) -> DataFrame:
     return laps.withColumns(outlook).withColumn("overtake_success", indicator(F.col("position_change") >= 1))
 
 
-def with_race_features(laps: DataFrame, track_order: bool = False) -> DataFrame:
+def with_race_features(laps: DataFrame, order: DataFrame | None = None) -> DataFrame:
     """All steps within a race, in the order that sorts least. Spark drops those whose columns go unused.
 
-    ``track_order`` ranks by laps before time and takes the car one position ahead as the rival.
+    Given a :func:`track_order`, positions come from that, and the rival is the nearest car ahead with a usable lap.
     """
-    return (
-        laps.repartition(*RACE)
-        .transform(with_progress)
-        .transform(with_degradation_trend)
-        .transform(with_fuel_estimates)
-        .transform(with_positions, by_laps_completed=track_order)
-        .transform(with_safety_car)
-        .transform(with_rival_deltas, "position" if track_order else "driver")
-        .transform(with_outlook)
-    )
+    laps = with_fuel_estimates(with_degradation_trend(with_progress(laps.repartition(*RACE))))
+    placed = with_positions(laps) if order is None else laps.drop("cum_time_ms").join(order, list(RACE_LAP))
+    return with_outlook(with_rival_deltas(with_safety_car(placed), "driver" if order is None else "position"))
 
 
 def style_cuts(

@@ -22,8 +22,8 @@ def _laps_and_samples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return lake.read("session_laps"), lake.read("telemetry_all")
 
 
-def _race_features(spark: SparkSession, data_dir: str, track_order: bool = False) -> DataFrame:
-    return lap_training.with_race_features(clean_laps(spark, data_dir), track_order)
+def _race_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lap_training.with_race_features(clean_laps(spark, data_dir))
 
 
 def telemetry_lap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def laps_with_telemetry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def one_hot_compound(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every session lap with one indicator column per compound found in the data."""
+    """Every session lap with indicators for the usual compounds, and a sparse one-hot code over all that occur."""
     laps = Lake(spark, data_dir).read("session_laps").select(*SESSION_LAP, "compound")
     return lap_training.with_observed_compounds(laps)
 
@@ -70,8 +70,10 @@ def positions_and_overtakes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def track_order_battles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Like ``positions_and_overtakes``, but ranked by laps first and compared with the car one place ahead."""
-    return _race_features(spark, data_dir, track_order=True).select(*RACE_LAP, *_POSITION_COLUMNS, *_RIVAL_COLUMNS)
+    """Like ``positions_and_overtakes``, but ranked on all race laps and compared with the nearest car ahead."""
+    order = lap_training.track_order(Lake(spark, data_dir).read("session_laps"))
+    laps = lap_training.with_race_features(clean_laps(spark, data_dir), order)
+    return laps.select(*RACE_LAP, *_POSITION_COLUMNS, *_RIVAL_COLUMNS)
 
 
 def safety_car_laps(spark: SparkSession, data_dir: str) -> DataFrame:

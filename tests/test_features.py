@@ -41,7 +41,7 @@ def test_control_steps_are_counted_across_stretches_without_a_reading():
     assert values(steps, "brake_steps", "n_gear_steps") == [(2, 2)]
 
 
-def test_lap_targets_count_kept_laps_and_track_order_ranks_by_them_first():
+def test_lap_targets_count_kept_laps():
     rows = [("ADA", 1, 90.0, 1), ("ADA", 2, 97.0, 1), ("ADA", 3, 91.0, 2), ("BOB", 1, 91.0, 1), ("BOB", 3, 92.5, 1)]
     laps = table("session_laps", "driver lap_number lap_time stint", rows, tyre_life=1, compound="soft")
     readings = table("telemetry_all", "driver lap_number", [row[:2] for row in rows], throttle=70.0)
@@ -54,8 +54,17 @@ def test_lap_targets_count_kept_laps_and_track_order_ranks_by_them_first():
         (2, 0.0, 2, 1.0),
         (1, 1.5, 0, 1.5),
     ]
-    by_laps = lap_training.with_race_features(usable, track_order=True)
-    assert values(by_laps, "position", by="driver lap_number") == [1, 1, 1, 2, 2]
+
+
+def test_on_the_road_a_leader_stays_first_without_telemetry_and_a_missing_lap_gains_no_place():
+    times = {"ADA": (90.0, 90.0, 90.0), "BOB": (91.0, 91.0, 91.0), "CYD": (95.0, None, 95.0)}
+    rows = [(driver, lap, time) for driver, own in times.items() for lap, time in enumerate(own, start=1) if time]
+    laps = table("session_laps", "driver lap_number lap_time", rows * 2, tyre_life=1, compound="soft")
+    measured = [row[:2] for row in rows if row[:2] != ("ADA", 2)]
+    usable = lap_training.usable_laps(laps, table("telemetry_all", "driver lap_number", measured, throttle=70.0))
+    placed = lap_training.with_race_features(usable, lap_training.track_order(laps))
+    assert values(placed, "position", by="driver lap_number") == [1, 1, 2, 2, 2, 3, 3]
+    assert values(placed.where("driver = 'CYD'"), "cum_time_ms") == [95_000, 280_500]
 
 
 def test_conflicting_copies_of_a_lap_fail_the_lap_table(spark, tmp_path):
@@ -95,21 +104,26 @@ def test_long_and_short_dictionaries_give_the_same_codes(many_partitions):
     assert values(encoding.with_label_code(unseen, codes, "a", "code"), "code", by="a") == [-1, -1, 0, 2]
 
 
-def test_indicators_cover_observed_and_required_values(spark):
+def test_indicators_follow_the_given_vocabulary():
     tyres = frame("tyre string", [("SOFT",), ("C.5",), (None,)])
-    flagged = encoding.with_indicators(tyres, "tyre", encoding.observed_values(tyres, "tyre", always=["WET"]))
+    flagged = encoding.with_indicators(tyres, "tyre", ["C.5", "SOFT", "WET"])
     assert flagged.columns == ["tyre", "tyre_C.5", "tyre_SOFT", "tyre_WET"]
     assert [row[1:] for row in flagged.orderBy("tyre").collect()] == [(0, 0, 0), (1, 0, 0), (0, 1, 0)]
-    with pytest.raises(ValueError, match="label codes"):
-        encoding.observed_values(spark.range(2000), "id")
 
 
 def test_every_known_compound_sets_exactly_its_own_indicator(spark, awkward_dir):
     laps = lap_features.one_hot_compound(spark, awkward_dir).collect()
-    assert {"option", "intermediate", None} <= {lap.compound for lap in laps}
+    observed = sorted({lap.compound for lap in laps} - {None})
+    assert {"option", "intermediate"} <= set(observed)
     for lap in laps:
-        flagged = [name for name, value in lap.asDict().items() if name.startswith("compound_") and value]
-        assert flagged == ([f"compound_{lap.compound}"] if lap.compound else [])
+        flags = {name: value for name, value in lap.asDict().items() if name.startswith("compound_")}
+        assert flags == {name: int(name == f"compound_{lap.compound}") for name in flags}
+        assert lap.hot_index == (observed.index(lap.compound) if lap.compound else -1)
+
+
+def test_any_number_of_compounds_can_be_encoded(spark):
+    coded = lap_training.with_observed_compounds(spark.range(3000).selectExpr("string(id) AS compound"))
+    assert coded.select("hot_index").distinct().count() == 3000
 
 
 def test_a_constant_or_absent_column_scales_safely(spark):
