@@ -11,13 +11,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from stintlake.models.common import Boosting
+from stintlake.models.early_stopping import PATIENCE
 from stintlake.models.tasks import ALL_TASKS
 from stintlake.plans import advising, backtesting, feature_tables, ingestion, quality, state_store, training, weekly
 from stintlake.plans.quality import Report
 from stintlake.queries import all_queries
 from stintlake.session import build_session
+from stintlake.sources.lake import Lake
 from stintlake.sources.tables import Table
-from stintlake.streaming import advice, health, race_state, telemetry
+from stintlake.sources.workspace import materialize
+from stintlake.streaming import advice, health, latency, race_state, telemetry
 from stintlake.streaming.runner import StreamOptions
 
 PREVIEW_ROWS = 40
@@ -26,6 +29,7 @@ STREAMS = {
     "messages": telemetry.start_message_ingest,
     "lap-features": telemetry.start_lap_features,
     "health": health.start_health_monitor,
+    "latency": latency.start_latency_monitor,
     "pit-advice": advice.start_pit_advice,
     "race-state": race_state.start_race_state,
 }
@@ -47,13 +51,15 @@ OPTIONS = {
     "rounds_per_folder": {"type": int, "help": "how many consecutive rounds share a folder"},
     "shards": {"type": int, "help": "number of shards"},
     "min_races": {"type": int, "help": "races needed to start training"},
-    "trees": {"type": int, "help": "trees of each boosted regressor"},
+    "from_lake": {"action": "store_true", "help": "learn from the lake's race state even if it has a training store"},
+    "trees": {"type": int, "help": "trees of each boosted regressor or forest"},
+    "max_depth": {"type": int, "help": "levels of each tree"},
+    "patience": {"type": int, "help": "stop after so many trees without a lower validation error"},
     "learning_rate": {"type": float, "help": "learning rate of each boosted regressor"},
     "task_name": {"choices": list(ALL_TASKS), "required": True},
     "stream": {"choices": list(STREAMS), "required": True},
     "interval": {"help": "keep running, with a batch this often, such as '10 seconds'"},
-    "horizon": {"help": "forget message ids, and drop later deliveries, after this long, such as '7 days'"},
-    "state_partitions": {"type": int, "help": "partitions of a new stream's state; by default one per core"},
+    "state_partitions": {"type": int, "help": "partitions of a new stream's state; by default the session's"},
     "name": {"choices": list(all_queries()), "required": True, "metavar": "QUERY", "help": "one of those below"},
 }
 
@@ -69,10 +75,32 @@ def train(
     output_folder: str,
     run_id: str | None = None,
     min_races: int = quality.MIN_TRAINING_RACES,
+    from_lake: bool | None = None,
     **boosting: float,
 ) -> DataFrame:
     """Check the data, build features, and train, evaluate and publish both strategy models."""
-    return training.run_training(spark, lake_folder, output_folder, run_id, min_races, Boosting(**boosting))
+    settings = Boosting(**boosting)
+    return training.run_training(spark, lake_folder, output_folder, run_id, min_races, settings, from_lake=from_lake)
+
+
+def train_weighted(spark: SparkSession, lake_folder: str, output_folder: str, **boosting: float) -> training.Trained:
+    """Train the strategy score model with old eras and wet-tyre laps weighted up, and compare it with a plain fit."""
+    holdout = training.Holdout.of(materialize(feature_tables.lake_strategy_laps(Lake(spark, lake_folder))))
+    return training.train_with_bias_weights(holdout, output_folder, Boosting(**boosting))
+
+
+def grow_task(
+    spark: SparkSession,
+    lake_folder: str,
+    output_folder: str,
+    task_name: str,
+    patience: int = PATIENCE,
+    **boosting: float,
+) -> DataFrame:
+    """Grow boosted trees for a task until its validation error stalls, and keep the best size."""
+    task = ALL_TASKS[task_name]
+    examples = training.task_examples(Lake(spark, lake_folder), task)
+    return training.train_until_stalled(task, examples, output_folder, Boosting(**boosting), patience).where("is_best")
 
 
 def follow(spark: SparkSession, feed_folder: str, output_folder: str, stream: str, **options: str | int) -> None:
@@ -86,9 +114,9 @@ def query(spark: SparkSession, lake_folder: str, output_folder: str, name: str)
 
 
 def compact(spark: SparkSession, table_folder: str) -> dict:
-    """Rewrite a stored table as one load, and list the folders that it no longer needs."""
+    """Rewrite a stored table in fewer files, and list the folders that it no longer needs."""
     table = Table(spark, table_folder)
-    table.compact()
+    table.rewrite(table.read())
     return {"unused_folders": table.unused_folders()}
 
 
@@ -110,31 +138,39 @@ def _query_list() -> str:
     return "\n".join(f"{name}\n    {_summary(function)}" for name, function in all_queries().items())
 
 
+_TREE_OPTIONS = ("trees", "max_depth", "learning_rate")
+
 COMMANDS = {
     "weekly": Command(weekly.refresh_lake, ["run_id"]),
+    "post-race": Command(weekly.refresh_after_race),
     "ingest-history": Command(ingestion.ingest_history),
     "ingest-sessions": Command(ingestion.ingest_sessions, ["drivers", "rounds_per_folder"]),
     "convert": Command(ingestion.convert_exports),
+    "export-state": Command(ingestion.state_from_exports),
     "merge-laps": Command(ingestion.merge_landed_laps),
     "copy-store": Command(ingestion.copy_training_store, places=["database", "output"]),
     "validate": Command(quality.run_validation),
     "anomalies": Command(quality.report_anomalies),
     "bias": Command(quality.report_bias),
+    "schema-drift": Command(quality.report_schema_drift),
+    "model-errors": Command(quality.report_model_errors),
     "readiness": Command(quality.check_readiness, ["min_races"]),
     "refresh-state": Command(refresh_state, ["seasons", "force_seasons", "force_races"]),
     "transitions": Command(state_store.build_transitions, ["seasons"]),
     "lap-summaries": Command(feature_tables.build_lap_summaries),
     "driver-profiles": Command(feature_tables.build_driver_profiles),
     "preprocess": Command(feature_tables.preprocess),
-    "strategy-features": Command(feature_tables.build_strategy_features),
+    "strategy-features": Command(feature_tables.build_strategy_features, ["from_lake"]),
     "shards": Command(feature_tables.export_shards, ["shards"]),
     "cost-strategies": Command(backtesting.cost_strategies),
     "backtest": Command(backtesting.backtest_strategies, ["seasons"]),
     "backtest-rule": Command(backtesting.backtest_one_stop_rule, ["seasons"]),
-    "train": Command(train, ["run_id", "min_races", "trees", "learning_rate"]),
-    "train-task": Command(training.train_lake_task, ["task_name"]),
+    "train": Command(train, ["run_id", "min_races", "from_lake", *_TREE_OPTIONS]),
+    "train-weighted": Command(train_weighted, _TREE_OPTIONS),
+    "train-task": Command(training.train_lake_task, ["task_name", *_TREE_OPTIONS]),
+    "grow-task": Command(grow_task, ["task_name", "patience", *_TREE_OPTIONS]),
     "advise": Command(advising.advise),
-    "stream": Command(follow, ["stream", "interval", "horizon", "state_partitions"]),
+    "stream": Command(follow, ["stream", "interval", "state_partitions"]),
     "query": Command(query, ["name"], notes=_query_list()),
     "compact": Command(compact, places=["table"]),
 }

@@ -1,4 +1,4 @@
-"""What the models share: settings of boosted trees, feature vectors, model cards and evaluation."""
+"""What the models share: settings of tree ensembles, feature vectors, model cards and evaluation."""
 
 from __future__ import annotations
 
@@ -6,8 +6,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum
 
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +29,10 @@ class Target(Enum):
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of a boosted-tree regressor. Every level of every tree is one pass over the training rows."""
+    """Settings of a boosted-tree regressor. Every level of every tree is one pass over the training rows.
+
+    Where validation rows are given, growth stops at the first tree that lowers their loss by less than ``min_gain``.
+    """
 
     trees: int = 500
     max_depth: int = 6
@@ -37,6 +41,7 @@ class Boosting:
     feature_share: float = 0.8
     bins: int = 128
     min_leaf_rows: int = 5
+    min_gain: float = 0.002
     seed: int = SEED
 
     def regressor(self) -> GBTRegressor:
@@ -49,11 +54,35 @@ class Boosting:
             featureSubsetStrategy=str(float(self.feature_share)),
             maxBins=self.bins,
             minInstancesPerNode=self.min_leaf_rows,
+            validationTol=self.min_gain,
             seed=self.seed,
             checkpointInterval=25,
         )
 
 
+@dataclass(frozen=True)
+class Forest:
+    """Settings of a random forest. Its trees grow in the same passes over the data; their mean suits weak inputs."""
+
+    trees: int = 200
+    max_depth: int = 8
+    feature_share: float = 0.6
+    min_leaf_rows: int = 10
+    seed: int = SEED
+
+    def regressor(self) -> RandomForestRegressor:
+        """An estimator of numbers with these settings."""
+        return RandomForestRegressor(**self._parameters())
+
+    def classifier(self) -> RandomForestClassifier:
+        """An estimator of classes with these settings."""
+        return RandomForestClassifier(**self._parameters())
+
+    def _parameters(self) -> dict:
+        shape = {"numTrees": self.trees, "maxDepth": self.max_depth, "minInstancesPerNode": self.min_leaf_rows}
+        return {**shape, "featureSubsetStrategy": str(float(self.feature_share)), "seed": self.seed}
+
+
 def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add the vector column ``features``. Null and NaN inputs count as 0."""
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows.fillna(0, list(features)))
@@ -65,17 +94,18 @@ def require_rows(rows: DataFrame, model_name: str) -> None:
         raise ValueError(f"There is nothing to train {model_name} on")
 
 
-def training_vectors(rows: DataFrame, features: Sequence[str], label: str, model_name: str) -> DataFrame:
-    """``features`` and ``label`` of the labelled rows, stored in an order that only their values decide.
+def training_vectors(rows: DataFrame, features: Sequence[str], label: str, model_name: str, *carried: str) -> DataFrame:
+    """``features``, ``label`` and ``carried`` of the labelled rows, stored in an order that only their values decide.
 
     Tree learners sample rows by their place and read them several times. So this makes a fit repeatable,
     independent of rows that were filtered out, and safe to continue after an executor is lost.
     """
     columns = [*features, "label"]
-    labelled = rows.where(F.col(label).isNotNull()).select(*features, F.col(label).cast("double").alias("label"))
-    stored = materialize(labelled.hint("rebalance", *columns).sortWithinPartitions(F.xxhash64(*columns), *columns))
+    labelled = rows.where(F.col(label).isNotNull()).withColumn("label", F.col(label).cast("double"))
+    dealt = labelled.select(*columns, *carried).hint("rebalance", *columns)
+    stored = materialize(dealt.sortWithinPartitions(F.xxhash64(*columns), *columns, *carried))
     require_rows(stored, model_name)
-    return with_feature_vector(stored, features).select("features", "label")
+    return with_feature_vector(stored, features).select("features", "label", *carried)
 
 
 def write_card(spark: SparkSession, folder: str, card: dict) -> None:

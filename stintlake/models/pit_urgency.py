@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlake.functions.columns import indicator
-from stintlake.models.common import Target, read_card, require_rows, write_card
+from stintlake.models.common import Target, read_card, write_card
 from stintlake.operators.encoding import Scaler
 from stintlake.operators.splits import SEED
 from stintlake.operators.strategy_features import (
@@ -27,7 +27,9 @@ from stintlake.operators.strategy_features import (
 )
 
 SCALED_FEATURES = (*SEQUENCE_FEATURES, *STATIC_FEATURES)
-INPUT_COUNT = SEQUENCE_LAPS * len(SEQUENCE_FEATURES) + len(STATIC_FEATURES)
+# How old is too old depends on the compound, which a linear model can only learn from products of the two.
+CROSSED_FEATURES = tuple(("tire_age_laps", name) for name in SEQUENCE_FEATURES if name.startswith("compound_"))
+INPUT_COUNT = SEQUENCE_LAPS * len(SEQUENCE_FEATURES) + len(STATIC_FEATURES) + len(CROSSED_FEATURES)
 RECOMMEND_ABOVE = 0.7
 
 
@@ -45,7 +47,7 @@ class Network:
         """An estimator with these settings."""
         stopping = {"maxIter": self.iterations, "tol": self.tolerance}
         if not self.hidden_layers:
-            return LogisticRegression(regParam=self.shrinkage, family="binomial", **stopping)
+            return LogisticRegression(regParam=self.shrinkage, family="binomial", weightCol="weight", **stopping)
         return MultilayerPerceptronClassifier(layers=[INPUT_COUNT, *self.hidden_layers, 2], seed=self.seed, **stopping)
 
 
@@ -55,11 +57,16 @@ def fit_scaler(training_laps: DataFrame, circuit_codes: DataFrame) -> Scaler:
 
 
 def _sequences(laps: DataFrame, circuit_codes: DataFrame, scaler: Scaler) -> DataFrame:
-    """The laps that have a full history, with that history and the static inputs as one scaled vector."""
+    """The laps that have a full history, with that history and the static inputs as one scaled vector.
+
+    The :data:`CROSSED_FEATURES` of the history's last lap follow.
+    """
     coded = with_circuit_code(laps, circuit_codes)
     scores = scaler.scores(coded)
     sequences = with_history(coded.withColumns(scores), [f"z_{name}" for name in SEQUENCE_FEATURES])
-    inputs = F.concat(F.flatten("history"), F.array(*(f"z_{name}" for name in STATIC_FEATURES)))
+    last_lap = {name: F.col("history")[SEQUENCE_LAPS - 1][place] for place, name in enumerate(SEQUENCE_FEATURES)}
+    products = (last_lap[one] * last_lap[other] for one, other in CROSSED_FEATURES)
+    inputs = F.concat(F.flatten("history"), F.array(*(f"z_{name}" for name in STATIC_FEATURES), *products))
     return sequences.withColumn("features", array_to_vector(inputs)).drop("history", *scores)
 
 
@@ -80,11 +87,21 @@ class PitUrgencyModel:
 
     @classmethod
     def fit(cls, laps: DataFrame, circuit_codes: DataFrame, settings: Network = Network()) -> PitUrgencyModel:
-        """Fit the scaling and the classifier. Raises if no driver has enough laps for a sequence."""
-        require_rows(laps.groupBy("race_id", "driver_id").count().where(F.col("count") > SEQUENCE_LAPS), cls.name)
+        """Fit the scaling and the classifier. Raises if no driver has enough laps for a sequence.
+
+        Stops are rare, so they are weighted to count as much in all as the other laps. Otherwise hardly any lap
+        would ever score high enough for a recommendation.
+        """
+        stopped = F.col(cls.label) == 1
+        stops, others = with_history(laps).agg(F.count_if(stopped), F.count_if(~stopped)).first()
+        if not stops + others:
+            raise ValueError(f"There is nothing to train {cls.name} on")
         scaler = fit_scaler(laps, circuit_codes)
-        sequences = _sequences(laps, circuit_codes, scaler)
-        labelled = sequences.select("features", indicator(F.col(cls.label) == 1).alias("label"))
+        weight = F.when(stopped, max(round(others / max(stops, 1)), 1)).otherwise(1).alias("weight")
+        labelled = _sequences(laps, circuit_codes, scaler).select("features", indicator(stopped).alias("label"), weight)
+        if settings.hidden_layers:
+            # The perceptron takes no weights, so its rows are repeated instead.
+            labelled = labelled.withColumn("weight", F.explode(F.array_repeat(F.lit(1), F.col("weight"))))
         return cls(settings.classifier().fit(labelled), scaler, circuit_codes, settings)
 
     def score(self, laps: DataFrame) -> DataFrame:

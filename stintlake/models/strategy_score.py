@@ -20,13 +20,13 @@ MAX_TRIALS = 20
 TRIALS_AT_ONCE = 5
 
 
-def _labelled_vectors(laps: DataFrame, circuit_codes: DataFrame) -> DataFrame:
+def _labelled_vectors(laps: DataFrame, circuit_codes: DataFrame, *carried: str) -> DataFrame:
     inputs = score_inputs(laps, circuit_codes)
-    return training_vectors(inputs, SCORE_FEATURES, StrategyScoreModel.label, StrategyScoreModel.name)
+    return training_vectors(inputs, SCORE_FEATURES, StrategyScoreModel.label, StrategyScoreModel.name, *carried)
 
 
-def _fit_all(vectors: DataFrame, settings: Sequence[Boosting]) -> list[GBTRegressionModel]:
-    estimators = [each.regressor() for each in settings]
+def _fit_all(vectors: DataFrame, settings: Sequence[Boosting], **columns: str) -> list[GBTRegressionModel]:
+    estimators = [each.regressor().setParams(**columns) for each in settings]
     return map_concurrently(vectors.sparkSession, lambda estimator: estimator.fit(vectors), estimators, TRIALS_AT_ONCE)
 
 
@@ -60,10 +60,16 @@ class StrategyScoreModel:
         circuit_codes: DataFrame,
         settings: Boosting = Boosting(),
         weights: Sequence[float] = (0.5, 0.5),
+        lap_weight: str | None = None,
     ) -> StrategyScoreModel:
-        """Fit one member per weight on the labelled ``laps``. Members differ only in their seed."""
+        """Fit one member per weight on the labelled ``laps``. Members differ only in their seed.
+
+        ``lap_weight`` names a column that says how many times each lap counts.
+        """
         seeded = [replace(settings, seed=settings.seed + place * settings.trees) for place in range(len(weights))]
-        return cls(_fit_all(_labelled_vectors(laps, circuit_codes), seeded), list(weights), circuit_codes, settings)
+        columns = {"weightCol": lap_weight} if lap_weight else {}
+        members = _fit_all(_labelled_vectors(laps, circuit_codes, *columns.values()), seeded, **columns)
+        return cls(members, list(weights), circuit_codes, settings)
 
     def score(self, laps: DataFrame) -> DataFrame:
         """Add ``strategy_score_pred`` to every lap, next to the features and the label where it is known."""
@@ -84,13 +90,13 @@ class StrategyScoreModel:
         schema = "model_no bigint, feature string, importance double, importance_rank bigint"
         return small_frame(self.circuit_codes.sparkSession, rows, schema)
 
-    def save(self, folder: str) -> None:
-        """Write the model to a new folder."""
+    def save(self, folder: str, **remarks: object) -> None:
+        """Write the model to a new folder, with any ``remarks`` on its card."""
         spark = self.circuit_codes.sparkSession
         writers = {f"member-{number}": member.save for number, member in enumerate(self.members, 1)}
         writers["circuit_codes"] = self.circuit_codes.write.parquet
         map_concurrently(spark, lambda part: writers[part](f"{folder}/{part}"), writers)
-        card = {"name": self.name, "features": SCORE_FEATURES, "weights": self.weights}
+        card = {"name": self.name, "features": SCORE_FEATURES, "weights": self.weights, **remarks}
         write_card(spark, folder, {**card, "settings": asdict(self.settings)})
 
     @classmethod
@@ -123,23 +129,25 @@ def run_trials(
 ) -> list[Trial]:
     """Fit one regressor per combination of ``grid``, whose keys are fields of :class:`Boosting`.
 
+    Each grows until its validation loss stops falling, so that a low learning rate gets the trees it needs.
     Trials come back best first: by mean absolute validation error, then by the smaller grid values.
     """
     choices = [dict(zip(grid, values)) for values in product(*grid.values())] if grid else []
     if not 0 < len(choices) <= MAX_TRIALS:
         raise ValueError(f"A search takes 1 to {MAX_TRIALS} trials, not {len(choices)}")
-    vectors = _labelled_vectors(training_laps, circuit_codes)
+    held_out = validation_laps.withColumn("held_out", F.lit(True))
+    laps = training_laps.withColumn("held_out", F.lit(False)).unionByName(held_out)
+    vectors = _labelled_vectors(laps, circuit_codes, "held_out")
+    train_rows, val_rows = vectors.agg(F.count_if(~F.col("held_out")), F.count_if("held_out")).first()
+    if not train_rows or not val_rows:
+        raise ValueError("A search needs labelled laps both to train on and to compare the trials on")
     tried = [replace(settings, **choice) for choice in choices]
-    members = _fit_all(vectors, tried)
-    label = F.col(StrategyScoreModel.label)
-    held_out = score_inputs(validation_laps, circuit_codes).where(label.isNotNull())
-    scored, names = _with_predictions(with_feature_vector(held_out, SCORE_FEATURES), members)
-    val_rows, *losses = scored.agg(F.count("*"), *(F.avg(F.abs(F.col(name) - label)) for name in names)).first()
-    if not val_rows:
-        raise ValueError("There are no labelled validation laps to compare the trials on")
-    train_rows = vectors.count()
+    members = _fit_all(vectors, tried, validationIndicatorCol="held_out")
+    scored, names = _with_predictions(vectors.where("held_out"), members)
+    losses = scored.agg(*(F.avg(F.abs(F.col(name) - F.col("label"))) for name in names)).first()
+    grown = [replace(used, trees=member.getNumTrees) for used, member in zip(tried, members)]
     trials = [
         Trial(choice, StrategyScoreModel([member], [1.0], circuit_codes, used), train_rows, val_rows, loss)
-        for choice, used, member, loss in zip(choices, tried, members, losses)
+        for choice, used, member, loss in zip(choices, grown, members, losses)
     ]
     return sorted(trials, key=lambda trial: (trial.val_loss, *trial.choice.values()))

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stintlake.functions.numbers import whole_division
-from stintlake.functions.racing import full_compound_name
+from stintlake.functions.racing import on_wet_tyres
 from stintlake.functions.times import read_iso_date
 from stintlake.operators.joins import join_lookup
 from stintlake.operators.ordering import with_row_numbers
@@ -120,13 +121,30 @@ def with_shards(races: DataFrame, shards: int) -> DataFrame:
     return with_row_numbers(races, "race_order", ["year", "round", "race_id"]).withColumn("shard", shard)
 
 
-def rebalance(
-    laps: DataFrame, first_year: int = 1996, modern_from: int = 2014, old_weight: int = 3, wet_copies: int = 5
-) -> DataFrame:
+@dataclass(frozen=True)
+class Rebalancing:
+    """Against the bias towards recent, dry laps: seasons to drop, a weight for old eras and copies of wet-tyre laps."""
+
+    first_year: int = 1996
+    modern_from: int = 2014
+    old_weight: int = 3
+    wet_copies: int = 5
+
+    def keeps(self) -> Column:
+        """Whether a lap is recent enough to be used."""
+        return F.col("year") >= self.first_year
+
+    def weight(self) -> Column:
+        """The weight of each copy of a lap."""
+        return F.when(F.col("year") < self.modern_from, self.old_weight).otherwise(1).cast("bigint")
+
+    def copies(self) -> Column:
+        """How often a lap is used."""
+        return F.when(on_wet_tyres("tire_compound"), self.wet_copies).otherwise(1).cast("bigint")
+
+
+def rebalance(laps: DataFrame, rules: Rebalancing = Rebalancing()) -> DataFrame:
     """Drop the earliest seasons, add a ``sample_weight`` that favours old eras and repeat wet-tyre laps."""
-    on_wet_tyres = full_compound_name("tire_compound").isin("INTERMEDIATE", "WET")
-    copies = F.when(on_wet_tyres, wet_copies).otherwise(1).cast("bigint")
-    weight = F.when(F.col("year") < modern_from, old_weight).otherwise(1).cast("bigint")
-    return laps.where(F.col("year") >= first_year).select(
-        "*", F.explode(F.sequence(F.lit(1), copies)).alias("copy_no"), weight.alias("sample_weight")
+    return laps.where(rules.keeps()).select(
+        "*", F.explode(F.sequence(F.lit(1), rules.copies())).alias("copy_no"), rules.weight().alias("sample_weight")
     )

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from stintlake.functions.columns import lookup
 from stintlake.functions.numbers import is_finite
 from stintlake.functions.racing import (
     DRY_COMPOUNDS,
@@ -17,6 +18,7 @@ from stintlake.functions.racing import (
     fuel_share,
     short_compound_name,
 )
+from stintlake.functions.text import strip
 from stintlake.functions.times import seconds_to_ms
 from stintlake.operators.encoding import fit_label_codes, with_label_code
 
@@ -66,6 +68,10 @@ SEQUENCE_LAPS = 10
 
 UNDERCUT_HORIZON_LAPS = 2
 
+# The front brake share, in percent, that a car can be set to, and the levels of downforce in order.
+BRAKE_SHARE_RANGE = (50, 65)
+DOWNFORCE_LEVELS = {"low": -1, "medium": 0, "high": 1}
+
 
 def _driver_laps() -> WindowSpec:
     return Window.partitionBy("race_id", "driver_id").orderBy("lap_number")
@@ -78,7 +84,7 @@ def laps_with_races(lap_features: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def store_laps_from_state(state: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Race state vectors in the layout of :func:`laps_with_races`, to train from the lake alone."""
+    """Race state vectors with the columns of :func:`laps_with_races`, but the lake's text ids, to train from."""
     return state.join(catalog.select(*RACE, "circuit_id", "race_name"), list(RACE), "left").select(
         *STORE_LAP,
         F.col("last_lap_time_ms").alias("lap_time_ms"),
@@ -179,3 +185,13 @@ def brake_bias_examples(lap_features: DataFrame, prediction_log: DataFrame) -> D
         .withColumns(compound_indicators(F.upper("tire_compound"), DRY_COMPOUNDS))
         .withColumn("fuel_load_kg", FULL_TANK_KG * fuel_share("lap_number", "track_laps"))
     )
+
+
+def brake_setting_examples(brake_settings: DataFrame, inputs: Sequence[str]) -> DataFrame:
+    """One row per lap with a possible brake share and finite ``inputs``; a filled-in zero would mislead a linear fit.
+
+    Adds ``downforce`` as a number. An unknown level counts as medium.
+    """
+    downforce = lookup(F.lower(strip("downforce_level")), DOWNFORCE_LEVELS, default=0)
+    usable = F.col("brake_bias_front").between(*BRAKE_SHARE_RANGE) & F.forall(F.array(*inputs), is_finite)
+    return brake_settings.withColumn("downforce", downforce).where(usable).dropDuplicates(list(STORE_LAP))

@@ -10,11 +10,13 @@ from stintlake.functions.racing import RACE_LAP
 from stintlake.models.tasks import LAP_TABLE, RESULT_TABLE, TASKS
 from stintlake.operators import strategy_features
 from stintlake.operators.behaviour import driver_profiles
+from stintlake.operators.catalog import races_with_laps
 from stintlake.operators.conform import require_unique
 from stintlake.operators.lap_training import training_laps
 from stintlake.operators.result_training import training_results
 from stintlake.operators.splits import with_shards
 from stintlake.operators.telemetry import lap_summaries
+from stintlake.plans.state_store import lake_state
 from stintlake.session import map_concurrently
 from stintlake.sources import files
 from stintlake.sources.lake import Lake
@@ -97,13 +99,21 @@ def lake_strategy_laps(lake: Lake) -> DataFrame:
     )
 
 
-def build_strategy_features(spark: SparkSession, lake_folder: str, output_folder: str) -> dict:
+def state_laps(lake: Lake) -> DataFrame:
+    """The lake's race state with its races' details, in place of the training store's laps and races."""
+    races = races_with_laps(lake.read("laps_all"), lake.read_or_empty("race_results"))
+    return strategy_features.store_laps_from_state(lake_state(lake), races)
+
+
+def build_strategy_features(spark: SparkSession, lake_folder: str, output_folder: str, from_lake: bool = False) -> dict:
     """Write laps, wear curves and undercuts under a new version folder, and return its manifest.
 
-    The manifest gives each table's ``path`` and ``rows``. It is written last, so a version that has one is whole.
+    The laps are the training store's or, with ``from_lake``, the lake's own race state. The manifest gives each
+    table's ``path`` and ``rows``. It is written last, so a version that has one is whole.
     """
-    folder = files.new_version_folder(spark, output_folder)
-    laps = write_parquet(lake_strategy_laps(Lake(spark, lake_folder)), f"{folder}/laps")
+    lake, folder = Lake(spark, lake_folder), files.new_version_folder(spark, output_folder)
+    laps = strategy_features.strategy_laps(state_laps(lake)) if from_lake else lake_strategy_laps(lake)
+    laps = write_parquet(laps, f"{folder}/laps")
     derived = {"degradation_curves": strategy_features.wear_curves, "undercut_windows": strategy_features.undercuts}
 
     def store(name: str) -> dict:

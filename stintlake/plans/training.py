@@ -6,34 +6,43 @@ Every model is scored as reloaded from its folder, so the measures describe what
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stintlake.functions.racing import RACE, RACE_LAP, STORE_LAP
-from stintlake.models.common import Boosting, measures_by_split
+from stintlake.functions.racing import RACE, RACE_LAP, STORE_LAP, era, on_wet_tyres
+from stintlake.models.common import Boosting, measures_by_split, training_vectors
+from stintlake.models.early_stopping import PATIENCE, grow_until_stalled
 from stintlake.models.pit_urgency import Network, PitUrgencyModel, fit_scaler
 from stintlake.models.strategy_score import StrategyScoreModel, run_trials
-from stintlake.models.tasks import ALL_TASKS, LAP_TABLE, RESULT_TABLE, Task, TaskModel
+from stintlake.models.tasks import ALL_TASKS, BRAKE_SETTING, LAP_TABLE, RESULT_TABLE, Task, TaskModel
 from stintlake.operators import splits
+from stintlake.operators.conform import timed_laps
 from stintlake.operators.lap_training import training_laps
 from stintlake.operators.result_training import training_results
-from stintlake.operators.splits import TEST, TRAIN, is_split
-from stintlake.operators.strategy_features import brake_bias_examples, fit_circuit_codes, with_circuit_code
+from stintlake.operators.splits import TEST, TRAIN, VALIDATION, Rebalancing, is_split
+from stintlake.operators.strategy_features import (
+    brake_bias_examples,
+    brake_setting_examples,
+    fit_circuit_codes,
+    with_circuit_code,
+)
 from stintlake.plans.feature_tables import build_strategy_features
 from stintlake.plans.progress import Progress, new_run_id
 from stintlake.plans.quality import MIN_TRAINING_RACES, check_readiness
 from stintlake.session import map_concurrently
 from stintlake.sources import files
 from stintlake.sources.lake import Lake
-from stintlake.sources.workspace import materialize, small_frame
+from stintlake.sources.workspace import materialize, small_frame, write_parquet
 
 SEARCH_GRID = {"max_depth": (2, 4, 6), "learning_rate": (0.05, 0.2)}
 
 _RUN_SCHEMA = """model_name string, eval_year bigint, train_rows bigint, eval_rows bigint, val_mae double,
     val_rmse double, val_r2 double, val_roc_auc double, promoted boolean"""
+_CURVE_SCHEMA = """trees bigint, train_rows bigint, val_rows bigint, train_mae double, val_mae double, is_best boolean,
+    test_mae double"""
 
 
 @dataclass(frozen=True)
@@ -82,12 +91,41 @@ def train_strategy_model(holdout: Holdout, models_folder: str, settings: Boostin
     folder = files.new_version_folder(spark, f"{models_folder}/{kind.name}")
     model.save(folder)
     labelled = kind.load(spark, folder).score(holdout.laps).where(F.col(kind.label).isNotNull())
-    scored = materialize(labelled.select(*STORE_LAP, "split", *kind.outputs))
+    scored = write_parquet(labelled.select(*STORE_LAP, "split", *kind.outputs), f"{folder}/scores")
     measures = measures_by_split(scored, kind.target, kind.prediction, kind.label)
     files.write_json(spark, f"{folder}/evaluation.json", {"eval_year": holdout.year, "measures": measures})
     return Trained(folder, scored, measures)
 
 
+def train_with_bias_weights(
+    holdout: Holdout, models_folder: str, settings: Boosting = Boosting(), rules: Rebalancing = Rebalancing()
+) -> Trained:
+    """Train the strategy score model with old eras and wet-tyre laps weighted up, and compare it with a plain fit.
+
+    The weighted model is saved as a new version. Both fits' errors are measured by split, era and kind of tyre.
+    """
+    spark, kind = holdout.laps.sparkSession, StrategyScoreModel
+    fit_weight = F.when(is_split(TRAIN), rules.weight() * rules.copies())
+    laps = holdout.laps.where(rules.keeps()).withColumn("fit_weight", fit_weight)
+
+    def fit(lap_weight: str | None) -> StrategyScoreModel:
+        return kind.fit(laps.where(is_split(TRAIN)), holdout.circuit_codes, settings, lap_weight=lap_weight)
+
+    weighted, plain = map_concurrently(spark, fit, ["fit_weight", None])
+    folder = files.new_version_folder(spark, f"{models_folder}/{kind.name}")
+    weighted.save(folder, weighting=asdict(rules))
+    scored = kind.load(spark, folder).score(laps).withColumnRenamed(kind.prediction, "weighted_pred")
+    scored = plain.score(scored.drop("circuit_id_enc")).withColumnRenamed(kind.prediction, "plain_pred")
+    slices = {"era": era("year"), "tyres": F.when(on_wet_tyres("tire_compound"), "wet").otherwise("dry")}
+    columns = [*STORE_LAP, "split", "fit_weight", kind.label, "weighted_pred", "plain_pred"]
+    scored = materialize(scored.dropna(subset=kind.label).withColumns(slices).select(*columns, *slices))
+    errors = (F.avg(F.abs(F.col(f"{name}_pred") - F.col(kind.label))) for name in ("weighted", "plain"))
+    measured = scored.withColumn("slice", F.explode(F.array("split", *slices))).groupBy("slice").agg(*errors)
+    measures = {name: {"weighted_mae": mae, "plain_mae": plain_mae} for name, mae, plain_mae in measured.collect()}
+    files.write_json(spark, f"{folder}/evaluation.json", {"eval_year": holdout.year, "measures": measures})
+    return Trained(folder, scored.select(*columns), measures)
+
+
 def select_model(
     holdout: Holdout,
     models_folder: str,
@@ -128,6 +166,32 @@ def train_task(task: Task, rows: DataFrame, models_folder: str, estimator: Estim
     return Trained(folder, scored, measures)
 
 
+def train_until_stalled(
+    task: Task, rows: DataFrame, models_folder: str, settings: Boosting = Boosting(), patience: int = PATIENCE
+) -> DataFrame:
+    """Grow boosted trees for a task until its validation error stalls, and save the model of the best size.
+
+    Returns the learning curve, with the reloaded model's test error at that size. Without training or validation
+    rows it is empty, and nothing is saved.
+    """
+    spark, examples = rows.sparkSession, materialize(rows.dropna(subset=task.label))
+    sizes = dict(examples.groupBy("split").count().collect())
+    if TRAIN not in sizes or VALIDATION not in sizes:
+        return small_frame(spark, [], _CURVE_SCHEMA)
+    parts = (examples.where(is_split(name)) for name in (TRAIN, VALIDATION))
+    training, validation = (training_vectors(part, task.features, task.label, task.name) for part in parts)
+    curve = grow_until_stalled(training, validation, settings, patience)
+    trained = train_task(task, examples, models_folder, replace(settings, trees=curve.best).regressor())
+    counts = {"train_rows": sizes[TRAIN], "val_rows": sizes[VALIDATION]}
+    points = [
+        {"trees": trees, **counts, "train_mae": train_mae, "val_mae": val_mae, "is_best": trees == curve.best}
+        for trees, (train_mae, val_mae) in enumerate(zip(curve.train_mae, curve.val_mae), start=1)
+    ]
+    points[curve.best - 1]["test_mae"] = trained.measures.get(TEST, {}).get("mae")
+    files.write_json(spark, f"{trained.folder}/learning_curve.json", points)
+    return small_frame(spark, points, _CURVE_SCHEMA)
+
+
 def task_examples(lake: Lake, task: Task) -> DataFrame:
     """A task's identifying columns, features, label and ``split``, computed from the lake."""
     if task.table == LAP_TABLE:
@@ -138,16 +202,22 @@ def task_examples(lake: Lake, task: Task) -> DataFrame:
         key, split = (*RACE, "driver_id", "constructor_id", "circuit_id"), splits.season_split("season")
         rows = training_results(lake.read("race_results"))
     else:
-        # The log has no seasons. Whole races are drawn, so that no track leaks between the splits.
+        # These tables have no seasons. Whole races are drawn, so that no track leaks between the splits.
         key, split = STORE_LAP, splits.hashed_split(["race_id"])
-        rows = brake_bias_examples(lake.read("lap_features"), lake.read("prediction_log"))
+        if task.table == BRAKE_SETTING.table:
+            rows = brake_setting_examples(lake.read(task.table), task.features)
+        else:
+            rows = brake_bias_examples(lake.read("lap_features"), lake.read("prediction_log"))
     return rows.select(*dict.fromkeys([*key, *task.features, task.label]), split.alias("split"))
 
 
-def train_lake_task(spark: SparkSession, lake_folder: str, models_folder: str, task_name: str) -> Trained:
-    """Train one of the learning tasks, or ``brake_bias``, straight from the lake."""
+def train_lake_task(
+    spark: SparkSession, lake_folder: str, models_folder: str, task_name: str, **settings: float
+) -> Trained:
+    """Train one of the learning tasks straight from the lake, with any ``settings`` that its learner has."""
     task = ALL_TASKS[task_name]
-    return train_task(task, task_examples(Lake(spark, lake_folder), task), models_folder)
+    estimator = task.estimator(**settings)
+    return train_task(task, task_examples(Lake(spark, lake_folder), task), models_folder, estimator)
 
 
 def latest_model(spark: SparkSession, output_folder: str, model_name: str) -> dict | None:
@@ -169,24 +239,31 @@ def run_training(
     min_races: int = MIN_TRAINING_RACES,
     boosting: Boosting = Boosting(),
     network: Network = Network(),
+    from_lake: bool | None = None,
 ) -> DataFrame:
     """Check the data, build features, train and evaluate both strategy models, and publish them.
 
     Nothing is written if the data check fails. Calling again with the same ``run_id`` reuses the stages
     that finished. No measure blocks publishing; they are returned, one row per model.
+
+    Training is ``from_lake`` if the folder has no training store, as after the weekly run. It then learns from the
+    lake's race state, and needs only some laps.
     """
-    run_id = run_id or new_run_id()
+    lake, run_id = Lake(spark, lake_folder), run_id or new_run_id()
+    from_lake = not lake.has("lap_features") if from_lake is None else from_lake
     run_folder = f"{output_folder}/runs/{run_id}"
     progress = Progress(spark, f"{run_folder}/finished")
 
     def pass_gate() -> bool:
-        if check_readiness(spark, lake_folder, run_folder, min_races).status:
+        if from_lake and timed_laps(lake.read_or_empty("laps_all")).isEmpty():
+            raise ValueError(f"There are no laps to train on in {lake_folder}")
+        if not from_lake and check_readiness(spark, lake_folder, run_folder, min_races).status:
             raise ValueError(f"Training needs at least {min_races} races and some laps in {lake_folder}")
         return True
 
     progress.once("gate", pass_gate)
-    features_folder = f"{output_folder}/features"
-    features = progress.once("features", lambda: build_strategy_features(spark, lake_folder, features_folder))
+    versions = f"{output_folder}/features"
+    features = progress.once("features", lambda: build_strategy_features(spark, lake_folder, versions, from_lake))
     holdout = Holdout.of(spark.read.parquet(features["tables"]["laps"]["path"]))
     models = {StrategyScoreModel.name: boosting, PitUrgencyModel.name: network}
 

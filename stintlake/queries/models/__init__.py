@@ -3,18 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stintlake.functions.racing import RACE, RACE_LAP, STORE_LAP
 from stintlake.models.common import Boosting
-from stintlake.models.pit_urgency import Network
+from stintlake.models.pit_urgency import Network, PitUrgencyModel
 from stintlake.models.strategy_score import StrategyScoreModel
+from stintlake.models.tasks import TASKS
+from stintlake.operators.pit_calls import call_timing
+from stintlake.operators.splits import TEST, is_split
 from stintlake.plans import advising, training
 from stintlake.plans.feature_tables import lake_strategy_laps
 from stintlake.sources.lake import Lake
 from stintlake.sources.workspace import materialize, new_output_folder, small_frame
 
-# A short run: few trees at a high rate. The defaults of Boosting describe a full one.
+# Short runs: fewer trees at a higher rate. The defaults of Boosting describe a full one.
 QUICK_BOOSTING = Boosting(trees=6, learning_rate=0.3)
+MEDIUM_BOOSTING = Boosting(trees=25, learning_rate=0.2)
 
 _TRIAL_SCHEMA = """max_depth bigint, learning_rate double, train_rows bigint, val_rows bigint,
     val_loss double, is_best boolean"""
@@ -28,15 +33,34 @@ def _train(spark: SparkSession, data_dir: str, settings: Boosting | Network) ->
     return training.train_strategy_model(_holdout(spark, data_dir), new_output_folder(spark, "models"), settings)
 
 
-def _task_scores(spark: SparkSession, data_dir: str, task_name: str, *key: str) -> DataFrame:
-    trained = training.train_lake_task(spark, data_dir, new_output_folder(spark, "models"), task_name)
+def _task_scores(spark: SparkSession, data_dir: str, task_name: str, *key: str, **settings: float) -> DataFrame:
+    trained = training.train_lake_task(spark, data_dir, new_output_folder(spark, "models"), task_name, **settings)
     return trained.scored.select(*key, "split", "label", "prediction")
 
 
 def training_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """A whole training run, with each strategy model's measures on the latest season."""
     output = new_output_folder(spark, "training")
-    return training.run_training(spark, data_dir, output, "trial", min_races=1, boosting=QUICK_BOOSTING)
+    return training.run_training(spark, data_dir, output, min_races=1, boosting=QUICK_BOOSTING, from_lake=False)
+
+
+def lake_training_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both strategy models' label and prediction for every lap, after a whole training run on the lake's race state."""
+    output = new_output_folder(spark, "training")
+    training.run_training(spark, data_dir, output, boosting=QUICK_BOOSTING, from_lake=True)
+
+    def scores(kind: type[StrategyScoreModel | PitUrgencyModel]) -> DataFrame:
+        scored = spark.read.parquet(f"{training.latest_model(spark, output, kind.name)['folder']}/scores")
+        outcome = F.col(kind.label).cast("double").alias("label"), F.col(kind.prediction).alias("prediction")
+        return scored.select(F.lit(kind.name).alias("model_name"), *STORE_LAP, "split", *outcome)
+
+    return scores(StrategyScoreModel).union(scores(PitUrgencyModel))
+
+
+def bias_weighted_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lap's strategy score as predicted with old eras and wet-tyre laps weighted up, and without."""
+    folder = new_output_folder(spark, "models")
+    return training.train_with_bias_weights(_holdout(spark, data_dir), folder, MEDIUM_BOOSTING).scored
 
 
 def strategy_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +79,11 @@ def pit_urgency_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return _train(spark, data_dir, Network()).scored
 
 
+def pit_timing_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per driver and race of the held-out year, the real stops that a fresh pit model calls within two laps."""
+    return call_timing(pit_urgency_model(spark, data_dir).where(is_split(TEST)))
+
+
 def model_pit_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advice for every lap from a freshly trained pit model, or from the fixed rule before it has ten laps."""
     return advising.advise_laps(lake_strategy_laps(Lake(spark, data_dir)), pit_urgency_model(spark, data_dir))
@@ -63,13 +92,20 @@ def model_pit_advice(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The validation loss of each tried depth and learning rate, with the best marked."""
     folder = new_output_folder(spark, "models")
-    trials = training.select_model(_holdout(spark, data_dir), folder, settings=QUICK_BOOSTING)
+    trials = training.select_model(_holdout(spark, data_dir), folder)
     return small_frame(spark, trials, _TRIAL_SCHEMA)
 
 
 def tire_degradation_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lap-to-lap time change, learned from tyre age, compound, fuel and driving."""
-    return _task_scores(spark, data_dir, "tire_degradation", *RACE_LAP)
+    return _task_scores(spark, data_dir, "tire_degradation", *RACE_LAP, trees=40)
+
+
+def early_stopping_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tyre wear model's errors tree by tree, until fifty more trees have not improved on the best."""
+    task = TASKS["tire_degradation"]
+    examples = training.task_examples(Lake(spark, data_dir), task)
+    return training.train_until_stalled(task, examples, new_output_folder(spark, "models"))
 
 
 def fuel_consumption_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +141,8 @@ def race_outcome_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def brake_bias_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The front brake share of each lap with a logged outcome, as a linear function of tyres, fuel and track."""
     return _task_scores(spark, data_dir, "brake_bias", *STORE_LAP)
+
+
+def brake_setting_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The front brake share that drivers really ran, as a linear function of tyres, fuel, track and their habit."""
+    return _task_scores(spark, data_dir, "brake_setting", *STORE_LAP)

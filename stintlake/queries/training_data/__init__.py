@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stintlake.functions.racing import STORE_LAP
 from stintlake.operators import splits, strategy_features
 from stintlake.operators.bias import SliceRules
-from stintlake.operators.catalog import races_with_laps
 from stintlake.plans import feature_tables
-from stintlake.plans.state_store import lake_state
 from stintlake.plans.training import Holdout, standardize
 from stintlake.sources.lake import Lake
 from stintlake.sources.workspace import new_output_folder
@@ -32,10 +30,8 @@ def lap_race_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_lap_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lake's race state in the layout of ``lap_race_extract``, to train without the training store."""
-    lake = Lake(spark, data_dir)
-    races = races_with_laps(lake.read("laps_all"), lake.read_or_empty("race_results"))
-    return strategy_features.store_laps_from_state(lake_state(lake), races)
+    """The lake's race state with the columns of ``lap_race_extract``, but text ids: what the lake is trained on."""
+    return feature_tables.state_laps(Lake(spark, data_dir))
 
 
 def strategy_training_tables(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
 """The command line."""
 
 import inspect
+import json
 
 import pytest
 
 from stintlake import cli
-from stintlake.sources.tables import Table
 from tests.building import values
 
 
@@ -29,5 +29,12 @@ def test_a_report_sets_the_exit_status(awkward_dir, tmp_path, capsys):
 def test_a_query_is_written_as_a_table_that_can_be_compacted(spark, awkward_dir, tmp_path, capsys):
     assert cli.main(["query", awkward_dir, str(tmp_path), "--name", "column_expectations"]) == 0
     assert cli.main(["compact", f"{tmp_path}/column_expectations"]) == 0
-    assert "load_no=1" in capsys.readouterr().out
-    assert values(Table(spark, f"{tmp_path}/column_expectations").read(), "rule_no") == list(range(1, 9))
+    assert "/replaced" in capsys.readouterr().out
+    assert values(spark.read.parquet(f"{tmp_path}/column_expectations"), "rule_no") == list(range(1, 9))
+
+
+def test_a_task_is_trained_with_the_given_settings(awkward_dir, tmp_path):
+    options = ["--task-name", "tire_degradation", "--trees", "2", "--max-depth", "3"]
+    assert cli.main(["train-task", awkward_dir, str(tmp_path), *options]) == 0
+    settings = json.loads((tmp_path / "tire_degradation/v1/model.json").read_text())["settings"]
+    assert (settings["maxIter"], settings["maxDepth"], settings["stepSize"]) == (2, 3, 0.05)

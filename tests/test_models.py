@@ -11,16 +11,18 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from stintlake.models.common import Boosting
+from stintlake.models.early_stopping import best_within_patience
 from stintlake.models.pit_urgency import Network, PitUrgencyModel
 from stintlake.models.strategy_score import StrategyScoreModel
 from stintlake.models.tasks import TASKS, TaskModel
-from stintlake.plans import advising, training
+from stintlake.operators.pit_calls import call_timing
+from stintlake.plans import advising, training, weekly
 from stintlake.plans.feature_tables import lake_strategy_laps
 from stintlake.queries import all_queries, models, sql_definitions
 from stintlake.session import map_concurrently
 from stintlake.sources.lake import Lake
 from stintlake.sources.workspace import materialize
-from tests.building import records, write_table
+from tests.building import frame, records, values, write_files, write_table
 from tests.comparison import assert_same_rows, run_sql
 
 STUMPS = Boosting(trees=2, max_depth=2)
@@ -91,6 +93,7 @@ def test_the_strategy_models_hold_up_in_the_latest_season_and_the_run_reports_th
     area = area_under_curve(stops.pit_label, stops.pit_urgency)
     assert area >= 0.65
     assert (stops.recommend_pit == (stops.pit_urgency > 0.7)).all()
+    assert stops.recommend_pit[stops.pit_label == 1].mean() >= 0.4 and 0 < stops.recommend_pit.mean() < 0.25
     run = results["training_run"].set_index("model_name")
     assert run.eval_rows.to_dict() == {"strategy_model": len(scores), "pit_urgency_model": len(stops)}
     assert run.val_r2["strategy_model"] >= 0.5
@@ -103,6 +106,53 @@ def test_advice_comes_from_the_model_exactly_where_it_has_a_score(results):
     scored = advice[advice.model_source == "ml_model"]
     assert len(advice) > len(scored) == len(results["pit_urgency_model"]) == advice.pit_urgency.count()
     assert ((scored.recommended_action == "PIT_SOON") == (scored.pit_urgency > 0.5)).all()
+    assert set(scored.recommended_action) == {"PIT_SOON", "CONTINUE"}
+
+
+def test_unbroken_advice_is_one_call_and_one_call_can_serve_several_stops():
+    laps = [(1, 1, lap, int(lap in (11, 12, 13, 20)), int(lap in (12, 13, 14))) for lap in (11, 12, 13, 14, 20)]
+    schema = "race_id bigint, driver_id bigint, lap_number bigint, recommend_pit bigint, pit_label bigint"
+    timing = call_timing(frame(schema, [*laps, (1, 2, 11, 0, 0)]))
+    assert values(timing, *timing.columns[1:]) == [
+        (1, [11, 12, 13, 20], [12, 13, 14], 2, 3, 1, 2, 2 / 3, 0.5, False),
+        (2, [], [], 0, 0, 0, 0, 2 / 3, 0.5, False),
+    ]
+
+
+def test_most_calls_and_stops_of_the_held_out_year_lie_within_two_laps_of_each_other(results):
+    overall = results["pit_timing_accuracy"].iloc[0]
+    assert min(overall.timing_accuracy, overall.call_precision) >= 0.5
+
+
+def test_bias_weights_lower_the_error_on_the_laps_they_favour(results):
+    rows = results["bias_weighted_training"]
+    favoured, held_out = rows.query("fit_weight > 1"), rows.query("split == 'test'")
+    assert set(favoured.fit_weight) <= {3, 5, 15} and held_out.fit_weight.isna().all()
+    fits = "weighted_pred", "plain_pred"
+    weighted, plain = ((favoured.fit_weight * (favoured[fit] - favoured.strategy_score) ** 2).sum() for fit in fits)
+    assert weighted < plain
+    assert all(r_squared(held_out.strategy_score, held_out[fit]) >= 0.5 for fit in fits)
+
+
+def test_both_strategy_models_can_be_trained_from_the_lake(results):
+    by_model = dict(list(results["lake_training_run"].groupby("model_name")))
+    scores, stops = by_model["strategy_model"], by_model["pit_urgency_model"].query("split == 'test'")
+    held_out, mean = scores.query("split == 'test'"), scores.query("split == 'train'").label.mean()
+    assert (held_out.prediction - held_out.label).abs().median() < (mean - held_out.label).abs().median()
+    assert area_under_curve(stops.label, stops.prediction) >= 0.65
+
+
+@pytest.mark.parametrize(("errors", "best"), [([3, 2, 2, 2, 1], 2), ([3, 2, 2, 1, 1], 4), ([1], 1)])
+def test_the_best_size_is_the_first_lowest_before_patience_runs_out(errors, best):
+    assert best_within_patience(errors, patience=2) == best
+
+
+def test_the_learning_curve_ends_fifty_trees_after_its_best(results):
+    curve = results["early_stopping_curve"].set_index("trees").sort_index()
+    best = curve.val_mae.idxmin()
+    assert list(curve.index) == list(range(1, min(best + 50, 500) + 1))
+    assert list(curve.index[curve.is_best]) == list(curve.test_mae.dropna().index) == [best]
+    assert curve.train_mae.iloc[-1] < curve.train_mae.iloc[0]
 
 
 def test_the_makings_of_the_label_hold_most_of_the_importance(results):
@@ -182,9 +232,29 @@ def test_brake_bias_is_learned_where_it_really_depends_on_fuel_and_tyres(spark,
 def test_a_failed_gate_writes_nothing(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="at least 500 races"):
         training.run_training(spark, awkward_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="no laps"):
+        training.run_training(spark, str(tmp_path), str(tmp_path))
     assert not list(tmp_path.iterdir())
 
 
+def test_training_can_follow_the_weekly_run(spark, tmp_path):
+    # The documents are made up for the test.
+    laps = [{"number": str(lap), "Timings": [{"driverId": "ada", "position": "1", "time": "90"}]} for lap in range(15)]
+    files = {f"history/laps/{season}/1.json": json.dumps({"Laps": laps}) for season in (2023, 2024)}
+    weekly.refresh_lake(spark, write_files(tmp_path / "landing", files), f"{tmp_path}/out")
+    run = training.run_training(spark, f"{tmp_path}/out/lake", f"{tmp_path}/trained", boosting=STUMPS)
+    assert values(run, "model_name", "eval_year", "eval_rows", "promoted") == [
+        ("pit_urgency_model", 2024, 5, True),
+        ("strategy_model", 2024, 14, True),
+    ]
+
+
+def test_measured_brake_settings_are_learned_despite_impossible_readings(spark, results, awkward_dir):
+    assert error_against_mean(results["brake_setting_model"], "test") < 0.8
+    planted = models.brake_setting_model(spark, awkward_dir).collect()
+    assert planted and all(abs(row.prediction - row.label) < 0.1 for row in planted)
+
+
 def test_a_restarted_run_reuses_finished_stages_and_publishes_last(spark, awkward_dir, tmp_path, monkeypatch):
     def run():
         return training.run_training(spark, awkward_dir, str(tmp_path), "nightly", 1, STUMPS, Network(iterations=2))
