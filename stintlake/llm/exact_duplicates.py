@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlake.llm.frames import join_spread, staged
+from stintlake.session import changed_settings
 from stintlake.sources import files
 from stintlake.sources.workspace import collect_if_small, small_frame
 from stintlake.streaming.runner import StreamOptions, start
@@ -18,6 +19,9 @@ from stintlake.streaming.runner import StreamOptions, start
 # Up to so many files are named in the scan that fetches texts; beyond that it reads the whole folder.
 MAX_NAMED_FILES = 10_000
 
+# RocksDB would otherwise reserve megabytes of disk for every partition of the state, however little it holds.
+_NO_RESERVED_SPACE = {"spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false"}
+
 _DOCUMENTS = "doc_id bigint, text string"
 _LOCATOR = "struct<file: string, row: bigint>"
 _HOLDER = f"struct<doc_id: bigint, locator: {_LOCATOR}>"
@@ -76,7 +80,9 @@ class DuplicateRegister:
         arrivals = logged.parquet(f"{self.folder}/arrivals").withColumn("batch_time", F.current_timestamp())
         original = F.min(F.struct("batch_time", "locator"))["locator"].alias("original")
         state = arrivals.groupBy("digest").agg(*_group_totals(), original)
-        start(state, self._record, f"{self.folder}/checkpoints/state", StreamOptions(), "update").awaitTermination()
+        with changed_settings(self.spark, _NO_RESERVED_SPACE):
+            grouping = start(state, self._record, f"{self.folder}/checkpoints/state", StreamOptions(), "update")
+        grouping.awaitTermination()
 
     def decisions(self) -> DataFrame:
         """For every row so far: ``doc_id``, ``keep_id``, ``group_size``, ``kept``, its ``digest`` and ``locator``.

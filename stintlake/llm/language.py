@@ -90,9 +90,10 @@ def _excerpts(docs: DataFrame, training: Training) -> list[tuple[str, bytes]]:
     draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(training.seed)), 1)
     room = F.greatest(F.octet_length("text") - training.excerpt_bytes + 1, F.lit(1))
     excerpt = F.substring(text_bytes(), (draw % room + 1).cast("int"), training.excerpt_bytes)
-    # Scaling a uniform draw by the size of its language gives every language the same share of the lowest draws.
-    drawn = labelled.select((draw.cast("double") * size).alias("priority"), "lang", excerpt.alias("excerpt"))
-    sample = drawn.where(F.col("priority").isNotNull()).orderBy(*drawn.columns).limit(training.max_documents)
+    # Scaled by the size of its language, a uniform draw is below n for about n documents of every language.
+    drawn = labelled.select((draw / 2.0**63 * size).alias("priority"), "lang", excerpt.alias("excerpt"))
+    within_quota = drawn.where(F.col("priority") < training.max_documents / len(sizes))
+    sample = within_quota.orderBy(*drawn.columns).limit(training.max_documents)
     table = sample.toArrow()
     return list(zip(table["lang"].to_pylist(), table["excerpt"].to_pylist()))
 

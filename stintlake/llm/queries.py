@@ -22,7 +22,7 @@ from stintlake.llm.odd_sketch import Similarity
 from stintlake.llm.repeats import remove_repeats
 from stintlake.llm.scoring import score_documents
 from stintlake.llm.token_files import read_token_files, write_token_files
-from stintlake.llm.tokenizing import Encoder, with_frequent_words
+from stintlake.llm.tokenizing import Encoder
 from stintlake.sources.workspace import new_output_folder
 
 # A tokenizer that drops white space, and the id that ends each document.
@@ -124,9 +124,9 @@ def export_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
 
     The tokenizer's folder defaults to the environment variable ``TOKENIZER_DIR``.
     """
-    encoder = Encoder.from_file(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     folder = new_output_folder(docs.sparkSession, "tokens")
-    write_token_files(docs, folder, with_frequent_words(encoder, docs), END_ID)
+    write_token_files(docs, folder, Encoder.from_file(path, by_words=True), END_ID)
     return read_token_files(docs.sparkSession, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 

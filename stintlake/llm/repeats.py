@@ -9,6 +9,8 @@ windows are first sent to shards in such a way that equal ones always meet:
    *route*. The anchors of one passage mostly get the same, so it travels as one *piece*, and all its copies with it.
 3. Of identical pieces only the earliest goes on, so even a passage in a third of all documents is indexed once.
 4. Each shard of routes is indexed by :mod:`stintlake.llm.burrows_wheeler`, which finds the repeats.
+5. A phrase that is common in ever different surroundings makes a route too large for a shard. That route is split
+   over many, and only the windows that come first in theirs are then compared across them.
 
 Hashes only decide where bytes go. Whether a window repeats is decided on the bytes, so the result is exact.
 """
@@ -147,7 +149,9 @@ def _all_but(pieces: DataFrame, earliest: DataFrame) -> DataFrame:
     return pieces.select(*_RUN).join(earliest.select(*_PLACE), _PLACE, "anti")
 
 
-def _repeats_in_shards(pieces: DataFrame, shards: int, length: int) -> DataFrame:
+def _search_shards(pieces: DataFrame, length: int) -> DataFrame:
+    """The runs that repeat within their ``shard``, and the other runs of ``is_split`` routes with their ``content``."""
+
     def search(shard: pa.Table) -> pa.Table:
         # In corpus order, an earlier position in the shard is an earlier occurrence.
         shard = shard.sort_by([(name, "ascending") for name in _PLACE])
@@ -155,23 +159,31 @@ def _repeats_in_shards(pieces: DataFrame, shards: int, length: int) -> DataFrame
         eligible = np.zeros(len(data), bool)
         eligible[joined_ranges(offsets[:-1], np.diff(offsets) - length + 1)] = True
         repeats = later_occurrences(data, eligible, length)
-        firsts = np.flatnonzero(starts_run(repeats - np.arange(len(repeats))))
-        owners = np.searchsorted(offsets, repeats[firsts], side="right") - 1
-        start = shard["start"].to_numpy()[owners] + repeats[firsts] - offsets[owners]
-        stop = start + np.diff(firsts, append=len(repeats))
-        found = shard.select(_DOCUMENT).take(owners).append_column("start", pa.array(start, pa.int32()))
-        return found.append_column("stop", pa.array(stop, pa.int32()))
+        undecided = eligible & np.repeat(shard["is_split"].to_numpy(), np.diff(offsets))
+        undecided[repeats] = False
+
+        def as_runs(positions: np.ndarray, with_content: bool) -> pa.Table:
+            firsts = np.flatnonzero(starts_run(positions - np.arange(len(positions))))
+            lows, counts = positions[firsts], np.diff(firsts, append=len(positions))
+            owners = np.searchsorted(offsets, lows, side="right") - 1
+            start = (shard["start"].to_numpy()[owners] + lows - offsets[owners]).astype(np.int32)
+            contents = (data[low:high].tobytes() for low, high in zip(lows, lows + counts + length - 1))
+            content = pa.array(contents, pa.binary()) if with_content else pa.nulls(len(lows), pa.binary())
+            places = {name: shard[name].take(owners) for name in _DOCUMENT}
+            return pa.table({**places, "start": start, "stop": start + counts.astype(np.int32), "content": content})
+
+        return pa.concat_tables([as_runs(repeats, False), as_runs(np.flatnonzero(undecided), True)])
 
-    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(shards)))
-    return sharded.groupBy("shard").applyInArrow(search, _RUN_SCHEMA)
+    shards = pieces.select("shard", *_PLACE, "is_split", "content").groupBy("shard")
+    return shards.applyInArrow(search, f"{_RUN_SCHEMA}, content binary")
 
 
-def _repeats_by_window(pieces: DataFrame, length: int) -> DataFrame:
-    """Repeats on routes too large for a shard: a short phrase that is common in ever different surroundings.
+def _repeats_across_shards(runs: DataFrame, length: int) -> DataFrame:
+    """The windows of split routes that were the first in their own shard, but not in all.
 
-    Their pieces are cut down to single windows, which spread evenly, and can then only repeat by being identical.
+    Single windows spread evenly, and can only repeat by being identical.
     """
-    windows = pieces.withColumn("at", F.explode(F.sequence("start", F.col("stop") - 1)))
+    windows = runs.withColumn("at", F.explode(F.sequence("start", F.col("stop") - 1)))
     content = F.substring("content", F.col("at") - F.col("start") + 1, length)
     windows = windows.withColumns({"content": content, "start": F.col("at"), "stop": F.col("at") + 1})
     windows = windows.withColumn("route", F.xxhash64("content"))
@@ -193,9 +205,12 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 100, max_route_bytes: int =
     shards = (loads.agg(F.sum("bytes")).first()[0] or 0) // SHARD_BYTES + 1
     crowded = loads.where(F.col("bytes") > max_route_bytes)
     marked = join_spread(distinct, crowded, "route", "doc_id", "left", counts=crowded)
-    in_shards = _repeats_in_shards(marked.where(F.col("bytes").isNull()).select(*distinct.columns), shards, min_bytes)
-    by_window = _repeats_by_window(marked.where(F.col("bytes").isNotNull()), min_bytes)
-    repeats = _all_but(pieces, distinct).unionByName(in_shards).unionByName(by_window)
+    part = F.pmod(F.xxhash64(*_PLACE), F.ceil(F.col("bytes") / SHARD_BYTES))
+    shard = F.pmod(F.xxhash64("route", part), F.lit(shards))
+    found = staged(_search_shards(marked.withColumns({"shard": shard, "is_split": part.isNotNull()}), min_bytes))
+    within = found.where(F.col("content").isNull()).select(*_RUN)
+    across = _repeats_across_shards(found.where(F.col("content").isNotNull()), min_bytes)
+    repeats = _all_but(pieces, distinct).unionByName(within).unionByName(across)
     return repeats.select(*_PLACE, (F.col("stop") + min_bytes - 1).alias("end"))
 
 

@@ -27,15 +27,17 @@ from stintlake.llm.huffman import Codebook, code_lengths
 from stintlake.llm.tokenizing import Encoder
 from stintlake.sources import files
 
+# The text that one task tokenizes, and so one part holds.
+PART_BYTES = 64 << 20
 BLOCK_IDS = 1 << 18
 CHECKPOINT_STRIDE = 256
-# Each slice pays for one hash table of the encoder's known words.
-TOKENIZED_SLICE_BYTES = 6 << 20
+# Each slice pays for one hash table of the words that the encoder remembers.
+TOKENIZED_SLICE_BYTES = 8 << 20
 
 _PLAIN_BLOCKS = "first_id bigint, doc_ids array<bigint>, lengths array<bigint>, id_type string, ids binary"
 
 
-def _plain_blocks(docs: DataFrame, encoder: Encoder, end_id: int, block_ids: int) -> DataFrame:
+def _plain_blocks(docs: DataFrame, encoder: Encoder, end_id: int, block_ids: int, part_bytes: int) -> DataFrame:
     """Sort and tokenize the documents into blocks that are not yet compressed."""
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +61,8 @@ def _plain_blocks(docs: DataFrame, encoder: Encoder, end_id: int, block_ids: int
 
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     order = "doc_id", F.xxhash64("text")
-    ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order)
+    parts = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part_bytes + 1
+    ordered = texts.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     return ordered.mapInArrow(tokenize, _PLAIN_BLOCKS).withColumn("part", F.spark_partition_id())
 
 
@@ -80,7 +83,13 @@ def _id_counts(blocks: DataFrame) -> np.ndarray:
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, encoder: Encoder, end_id: int, max_code_bits: int = 18, block_ids: int = BLOCK_IDS
+    docs: DataFrame,
+    folder: str,
+    encoder: Encoder,
+    end_id: int,
+    max_code_bits: int = 18,
+    block_ids: int = BLOCK_IDS,
+    part_bytes: int = PART_BYTES,
 ) -> None:
     """Write every document's ids, each followed by ``end_id``, in ascending order of ``doc_id`` to a new ``folder``.
 
@@ -88,7 +97,7 @@ def write_token_files(
     that share an id are ordered by a hash of their text. A document longer than ``block_ids`` makes a longer block.
     """
     spark = docs.sparkSession
-    plain = staged(_plain_blocks(docs, encoder, end_id, block_ids))
+    plain = staged(_plain_blocks(docs, encoder, end_id, block_ids, part_bytes))
     codebook = Codebook(code_lengths(_id_counts(plain), max_code_bits), CHECKPOINT_STRIDE)
 
     def compress(ids: pa.Array, id_types: pa.Array) -> Columns:

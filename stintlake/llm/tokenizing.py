@@ -3,63 +3,53 @@
 from __future__ import annotations
 
 import os
-from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from stintlake.llm.arrays import bounded_slices, split_words
-from stintlake.llm.frames import annotate, staged
-from stintlake.llm.vocabulary import MAX_SHARED_WORD_BYTES, most_frequent, partial_counts
 
-MAX_SHARED_WORDS = 1 << 20
+MAX_REMEMBERED_WORDS = 1 << 20
 # The library keeps about a hundred bytes of bookkeeping per byte, so it gets this much text at a time.
 ENCODED_AT_ONCE_BYTES = 1 << 16
+# It also has a cost per text, so new words are encoded in groups, with a rare word after each to tell them apart.
+WORDS_PER_GROUP = 64
+SEPARATOR = "~"
 
 _IDS = pa.list_(pa.int32())
 
 
-@dataclass(frozen=True)
 class Encoder:
     """A tokenizer that travels to the tasks as its ``definition``, so only the driver needs its file.
 
-    It may know the ids of some ``words`` already; see :func:`with_frequent_words`.
+    With ``by_words``, each task encodes a word once and remembers the ids of up to ``max_words``. That is several
+    times faster. It gives the same ids only with a tokenizer that splits at white space and drops it, so do not use
+    it with one that keeps spaces in its tokens.
     """
 
-    definition: str
-    words: pa.RecordBatch | None = None
+    def __init__(self, definition: str, by_words: bool = False, max_words: int = MAX_REMEMBERED_WORDS) -> None:
+        self.definition, self.by_words, self.max_words = definition, by_words, max_words
+        self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
     @classmethod
-    def from_file(cls, path: str) -> Encoder:
+    def from_file(cls, path: str, by_words: bool = False, max_words: int = MAX_REMEMBERED_WORDS) -> Encoder:
         with open(path, encoding="utf-8") as file:
-            return cls(file.read())
+            return cls(file.read(), by_words, max_words)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, with no special tokens added, and each text's offsets among them."""
-        if self.words is None:
-            encoded = self.encode_each(texts)
+        if not self.by_words:
+            encoded = self._each(texts)
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         words, offsets = split_words(texts)
-        places = pc.index_in(words, value_set=self.words["term"]).fill_null(-1).to_numpy().copy()
-        unknown = words.filter(places < 0).dictionary_encode()
-        places[places < 0] = len(self.words) + unknown.indices.to_numpy()
-        encoded = pa.concat_arrays([self.words["ids"], self.encode_each(unknown.dictionary)]).take(places)
+        places = self._remember(words)
+        encoded = self._ids.take(places)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[offsets]
 
-    def encode_each(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's ids, straight from the tokenizer."""
-        encoded = [pa.array([], _IDS)]
-        for part in bounded_slices(pc.binary_length(texts).to_numpy(), ENCODED_AT_ONCE_BYTES):
-            strings = [text.decode(errors="replace") for text in texts[part].to_pylist()]
-            found = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-            encoded.append(pa.array([encoding.ids for encoding in found], _IDS))
-        return pa.concat_arrays(encoded)
-
     @cached_property
     def _tokenizer(self) -> Tokenizer:
         # Spark already gives every core a task.
@@ -69,16 +59,37 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-
-def with_frequent_words(encoder: Encoder, docs: DataFrame, max_words: int = MAX_SHARED_WORDS) -> Encoder:
-    """An encoder that works word by word, and looks up the commonest words of ``docs`` instead of encoding them.
-
-    That is several times faster. It gives the same ids only with a tokenizer that splits at white space and drops
-    it, so do not use it with one that keeps spaces in its tokens.
-    """
-    counts = partial_counts(docs, split_words, "binary").where(F.length("term") <= MAX_SHARED_WORD_BYTES)
-    repeated = counts.groupBy("term").agg(F.sum("count").alias("count")).where(F.col("count") > 1)
-    frequent = most_frequent(staged(repeated), max_words).select("term")
-    known = annotate(frequent, lambda terms: {"ids": encoder.encode_each(terms)}, "ids array<int>", "term").toArrow()
-    columns = {"term": known["term"].combine_chunks(), "ids": known["ids"].combine_chunks().cast(_IDS)}
-    return Encoder(encoder.definition, pa.record_batch(columns))
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """Encode the words that are new, and return the place of every word among those remembered."""
+        if len(self._words) > self.max_words:
+            # Common words are met early, so the older half is the one to keep.
+            self._words, self._ids = self._words[: self.max_words // 2], self._ids[: self.max_words // 2]
+        places = pc.index_in(words, value_set=self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0).dictionary_encode()
+        places[places < 0] = len(self._words) + new.indices.to_numpy()
+        self._words = pa.concat_arrays([self._words, new.dictionary])
+        self._ids = pa.concat_arrays([self._ids, self._each(new.dictionary)])
+        return places
+
+    def _each(self, texts: pa.Array) -> pa.ListArray:
+        encode = self._in_groups if self.by_words else self._one_by_one
+        parts = bounded_slices(pc.binary_length(texts).to_numpy(), ENCODED_AT_ONCE_BYTES)
+        encoded = (encode([text.decode(errors="replace") for text in texts[part].to_pylist()]) for part in parts)
+        return pa.concat_arrays([pa.array([], _IDS), *encoded])
+
+    def _ids_of(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _one_by_one(self, texts: list[str]) -> pa.ListArray:
+        return pa.array(self._ids_of(texts), _IDS)
+
+    def _in_groups(self, words: list[str]) -> pa.ListArray:
+        after = f" {SEPARATOR} "
+        joined = (after.join(words[at : at + WORDS_PER_GROUP]) + after for at in range(0, len(words), WORDS_PER_GROUP))
+        separator, *groups = self._ids_of([after, *joined])
+        ids = np.fromiter(chain.from_iterable(groups), np.int32)
+        ends = np.flatnonzero(np.isin(ids, separator))
+        if len(separator) != 1 or len(ends) != len(words):
+            return self._one_by_one(words)
+        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))

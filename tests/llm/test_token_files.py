@@ -6,7 +6,8 @@ from random import Random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
+from hypothesis import settings as examples
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from tokenizers import Tokenizer
 
 from stintlake.llm.huffman import Codebook, code_lengths
 from stintlake.llm.token_files import read_token_files, write_token_files
-from stintlake.llm.tokenizing import Encoder, with_frequent_words
+from stintlake.llm.tokenizing import Encoder
 from tests.llm.corpus import documents, in_order, odd_rows, prose, rows_of
 
 
@@ -22,7 +23,7 @@ def tokenizer_path(name="word_bpe_49k.json"):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@settings(deadline=None, max_examples=40)
+@examples(deadline=None, max_examples=40)
 @given(st.lists(st.integers(1, 10**6), min_size=2, max_size=6), st.integers(3, 4))
 def test_code_lengths_are_the_cheapest_within_the_limit(counts, max_bits):
     possible = (own for own in product(range(1, max_bits + 1), repeat=len(counts)) if sum(2**-n for n in own) <= 1)
@@ -31,7 +32,7 @@ def test_code_lengths_are_the_cheapest_within_the_limit(counts, max_bits):
     assert lengths[1:] @ counts == min(np.dot(own, counts) for own in possible)
 
 
-@settings(deadline=None, max_examples=40)
+@examples(deadline=None, max_examples=40)
 @given(st.lists(st.integers(0, 39), min_size=1, max_size=300), st.sampled_from([6, 13, 24]), st.data())
 def test_any_range_of_a_block_decodes_from_its_checkpoints(ids, max_bits, data):
     codebook = Codebook(code_lengths(2 ** np.arange(40), max_bits), stride=data.draw(st.integers(1, 20)))
@@ -47,15 +48,14 @@ def test_codes_are_canonical_and_too_many_ids_are_refused():
         code_lengths(np.ones(5, int), 2)
 
 
-@pytest.mark.parametrize(("name", "shared_words"), [("word_bpe_49k.json", 100), ("byte_bpe_50k.json", None)])
-def test_files_hold_the_tokenizers_ids_in_id_order(spark, tmp_path, many_partitions, name, shared_words):
+@pytest.mark.parametrize(("name", "by_words"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+def test_files_hold_the_tokenizers_ids_in_id_order(spark, tmp_path, settings, name, by_words):
     random = Random(1)
     rows = [(doc_id, prose(random, random.randint(1, 200))) for doc_id in random.sample(range(-50, 500), 120)]
-    rows += [*odd_rows(), rows[0], (None, "No id"), (600, "It's <|endoftext|>x é ́e ΣΑΣ \x1c3.14\x85\n")]
-    docs, encoder = documents(rows), Encoder.from_file(tokenizer_path(name))
-    if shared_words:
-        encoder = with_frequent_words(encoder, docs, shared_words)
-    write_token_files(docs, str(tmp_path), encoder, end_id=2, block_ids=1000)
+    rows += [*odd_rows(), rows[0], (None, "No id ~ a~ ~~"), (600, "It's <|endoftext|>x é ́e ΣΑΣ \x1c3.14\x85\n")]
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    encoder = Encoder.from_file(tokenizer_path(name), by_words, max_words=500)
+    write_token_files(documents(rows), str(tmp_path), encoder, end_id=2, block_ids=1000, part_bytes=150_000)
 
     tokenizer, rows = Tokenizer.from_file(tokenizer_path(name)), in_order(rows)
     ids = [[*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for _, text in rows]
@@ -67,7 +67,7 @@ def test_files_hold_the_tokenizers_ids_in_id_order(spark, tmp_path, many_partiti
 
 
 def test_no_rows_and_a_single_id_round_trip_and_damage_is_noticed(spark, tmp_path):
-    encoder = with_frequent_words(Encoder.from_file(tokenizer_path()), documents())
+    encoder = Encoder.from_file(tokenizer_path(), by_words=True)
     for name, rows in (("none", []), ("one", [(1, None)])):
         write_token_files(documents(rows), f"{tmp_path}/{name}", encoder, end_id=2)
         assert rows_of(read_token_files(spark, f"{tmp_path}/{name}"), "ids") == [(b"\2\0\0\0",)] * len(rows)
