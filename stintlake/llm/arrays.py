@@ -69,6 +69,16 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words.filter(is_word), offsets_of(is_word)[pieces.offsets.to_numpy()]
 
 
+def places_among(known: pa.Array, distinct: pa.Array) -> np.ndarray:
+    """The place of each of some ``distinct`` values among the many ``known`` ones, or -1.
+
+    The hash table is built on the few, so it stays small.
+    """
+    places = np.full(len(distinct) + 1, -1, np.int32)
+    places[pc.index_in(known, value_set=distinct).fill_null(-1).to_numpy()] = np.arange(len(known), dtype=np.int32)
+    return places[:-1]
+
+
 def sums_between(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The sum of each stretch of ``values``, zero for an empty one."""
     sums = np.add.reduceat(np.append(values, 0), offsets[:-1])

@@ -26,7 +26,11 @@ SLICE_BYTES = 2 << 20
 ROWS_PER_SALT = 100
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STAGE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch on its way to Python is held several times over, all of them outside the executor's heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 
 
 def text_bytes() -> Column:
@@ -51,7 +55,7 @@ def staged(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{files.new_temporary_folder(spark, shared_root(spark), 'stintlake-corpus')}/rows"
-    with changed_settings(spark, _RELEASE_SHUFFLES):
+    with changed_settings(spark, _STAGE_SETTINGS):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -31,8 +31,8 @@ from stintlake.sources import files
 PART_BYTES = 64 << 20
 BLOCK_IDS = 1 << 18
 CHECKPOINT_STRIDE = 256
-# Each slice pays for one hash table of the words that the encoder remembers.
-TOKENIZED_SLICE_BYTES = 8 << 20
+# Each slice pays for one pass over the words that the encoder remembers.
+TOKENIZED_SLICE_BYTES = 4 << 20
 
 _PLAIN_BLOCKS = "first_id bigint, doc_ids array<bigint>, lengths array<bigint>, id_type string, ids binary"
 

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from stintlake.llm.arrays import bounded_slices, split_words
+from stintlake.llm.arrays import bounded_slices, places_among, split_words
 
 MAX_REMEMBERED_WORDS = 1 << 20
 # The library keeps about a hundred bytes of bookkeeping per byte, so it gets this much text at a time.
@@ -46,8 +46,8 @@ class Encoder:
             encoded = self._each(texts)
             return encoded.values.to_numpy(), encoded.offsets.to_numpy()
         words, offsets = split_words(texts)
-        places = self._remember(words)
-        encoded = self._ids.take(places)
+        coded = words.dictionary_encode()
+        encoded = self._recall(coded.dictionary).take(coded.indices)
         return encoded.values.to_numpy(), encoded.offsets.to_numpy()[offsets]
 
     @cached_property
@@ -59,17 +59,17 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """Encode the words that are new, and return the place of every word among those remembered."""
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each of some distinct words. Those that are new are encoded and remembered."""
         if len(self._words) > self.max_words:
             # Common words are met early, so the older half is the one to keep.
             self._words, self._ids = self._words[: self.max_words // 2], self._ids[: self.max_words // 2]
-        places = pc.index_in(words, value_set=self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0).dictionary_encode()
-        places[places < 0] = len(self._words) + new.indices.to_numpy()
-        self._words = pa.concat_arrays([self._words, new.dictionary])
-        self._ids = pa.concat_arrays([self._ids, self._each(new.dictionary)])
-        return places
+        places = places_among(self._words, words)
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._each(new)])
+        return self._ids.take(places)
 
     def _each(self, texts: pa.Array) -> pa.ListArray:
         encode = self._in_groups if self.by_words else self._one_by_one
