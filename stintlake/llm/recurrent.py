@@ -46,14 +46,17 @@ class Network(NamedTuple):
 
     def probabilities(self, symbols: np.ndarray) -> np.ndarray:
         """The probability of each label at each position, as (position, label, text)."""
-        return self._read_out(np.array([state for state, *_ in self._steps(_both_ways(symbols))]))
+        votes = np.empty((len(symbols), *self.outputs.shape[:2], symbols.shape[1]), self.outputs.dtype)
+        for own, (state, *_) in zip(votes, self._steps(_both_ways(symbols))):
+            np.matmul(self.outputs, state.swapaxes(1, 2), out=own)
+        return self._read_out(votes)
 
     def gradients(self, symbols: np.ndarray, labels: np.ndarray) -> Network:
         """Backpropagate through time the mean cross-entropy of all positions against their text's label."""
         rows = _both_ways(symbols)
         states, gates, proposals, echoes = map(np.array, zip(*self._steps(rows)))
         before = np.concatenate([np.zeros_like(states[:1]), states[:-1]])
-        errors = self._read_out(states)
+        errors = self._read_out(self.outputs @ states.swapaxes(2, 3))
         errors[:, labels, np.arange(len(labels))] -= 1
         errors *= (symbols != PAD)[:, None] / np.count_nonzero(symbols != PAD)
         by_step = np.stack([errors, errors[::-1]], axis=1)
@@ -93,9 +96,10 @@ class Network(NamedTuple):
             state = state + gates[0] * (proposal - state)
             yield state, gates, proposal, echoed[2]
 
-    def _read_out(self, states: np.ndarray) -> np.ndarray:
-        votes = self.outputs @ states.swapaxes(2, 3)
-        scores = votes[:, 0] + votes[::-1, 1] + self.bias
+    def _read_out(self, votes: np.ndarray) -> np.ndarray:
+        """The softmax of what both directions say about each position."""
+        scores = votes[:, 0] + votes[::-1, 1]
+        scores += self.bias
         scores -= scores.max(axis=1, keepdims=True)
         np.exp(scores, out=scores)
         scores /= scores.sum(axis=1, keepdims=True)
