@@ -34,7 +34,10 @@ _TABLES = {
 
 def _content() -> Column:
     """The bytes that are compared: the text with A-Z in lower case, and empty for null."""
-    return F.translate(F.coalesce("text", F.lit("")), string.ascii_uppercase, string.ascii_lowercase).cast("binary")
+    text = F.coalesce("text", F.lit(""))
+    # Plain lower-casing is much faster, but also folds letters beyond ASCII.
+    if_ascii = F.when(F.length(text) == F.octet_length(text), F.lower(text))
+    return if_ascii.otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)).cast("binary")
 
 
 def _locator() -> Column:
