@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from stintlake.llm.frames import join_spread, staged
 
 LINKS = "node bigint, other bigint"
-NODES_PER_TASK = 500_000
+# A task contracts about so many links, and starts afresh if it comes to hold twice as many nodes.
+LINKS_PER_TASK = 250_000
 
 
 class Forest:
@@ -45,7 +46,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for node, other in zip(batch["node"].to_pylist(), batch["other"].to_pylist()):
             forest.join(node, other)
-        if len(forest.parents) >= NODES_PER_TASK:
+        if len(forest.parents) >= 2 * LINKS_PER_TASK:
             yield forest.links()
             forest = Forest()
     yield forest.links()
@@ -66,12 +67,14 @@ def _move_towards_roots(edges: DataFrame) -> DataFrame:
     return staged(moved.agg(F.bool_or(~to_parent | F.col("beyond").isNotNull()).alias("moved")))
 
 
-def smallest_reachable(links: DataFrame) -> DataFrame:
+def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """For links ``(node, other)``: each ``node`` with the smallest ``other`` that it reaches, unless that is itself.
 
-    Paths halve in every round, and every round is stored. No task holds a whole component or all links of a node.
+    Paths halve in every round, and every round is stored. No task needs a whole component or all links of a node.
+    The links are read twice, so they should be stored.
     """
-    edges = staged(links.select("node", "other").hint("rebalance").mapInArrow(_contract, LINKS))
+    dealt = links.select("node", "other").repartition(links.count() // links_per_task + 1)
+    edges = staged(dealt.mapInArrow(_contract, LINKS))
     while True:
         edges = _move_towards_roots(edges.select("node", "other"))
         if edges.where("moved").isEmpty():

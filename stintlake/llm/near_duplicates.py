@@ -140,7 +140,7 @@ def _grouped(docs: DataFrame, similarity: Similarity, block_bytes: int) -> DataF
     distinct = staged(distinct.select("digest", "count", "first.*"))
     copied = distinct.where(F.col("count") > 1).select("digest", "count", F.col("doc_id").alias("other"))
     copies = linkable.select("digest", F.col("doc_id").alias("node"))
-    copies = join_spread(copies, copied, "digest", "node", counts=copied).select("node", "other")
+    copies = staged(join_spread(copies, copied, "digest", "node", counts=copied).select("node", "other"))
 
     members = _bucket_members(distinct)
     wanted = distinct.join(members.select("doc_id").distinct(), "doc_id")

@@ -77,9 +77,10 @@ def test_odd_sketches_estimate_high_similarities_closely(jaccard):
     assert distances(full, part).max() <= similarity.max_distance
 
 
-def test_a_long_path_and_a_large_star_are_connected_by_joins_alone(monkeypatch):
-    monkeypatch.setattr(components, "_contract", lambda batches: batches)
+@pytest.mark.parametrize("contract", [components._contract, lambda batches: batches])
+def test_a_long_path_and_a_large_star_are_connected_across_tasks_or_by_joins_alone(monkeypatch, contract):
+    monkeypatch.setattr(components, "_contract", contract)
     path = Random(3).sample(range(40), 40)
     links = [*zip(path, path[1:]), *((1000, leaf) for leaf in range(100, 400)), (7, 7)]
-    found = dict(smallest_reachable(frame(components.LINKS, links)).collect())
+    found = dict(smallest_reachable(frame(components.LINKS, links), links_per_task=100).collect())
     assert found == {**dict.fromkeys(range(1, 40), 0), **dict.fromkeys([*range(101, 400), 1000], 100)}
