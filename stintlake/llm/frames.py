@@ -26,11 +26,13 @@ SLICE_BYTES = 2 << 20
 ROWS_PER_SALT = 100
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
-_STAGE_SETTINGS = {
+_WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch on its way to Python is held several times over, all of them outside the executor's heap.
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
+# Writers and readers hold a whole row group and page. By default a page takes a hundred rows, however long they are.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 16 << 20, "parquet.page.size.row.check.min": 1}
 
 
 def text_bytes() -> Column:
@@ -48,16 +50,20 @@ def unused_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet folder with small buffers, release the shuffle files behind it, and read it."""
+    with changed_settings(rows.sparkSession, _WRITE_SETTINGS):
+        rows.write.options(**_PARQUET_OPTIONS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def staged(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a compressed table on shared storage, and release the shuffle files behind it.
+    """Compute ``rows`` once into a scratch table on shared storage.
 
     The table survives the loss of any executor and lasts as long as the application.
     """
     spark = rows.sparkSession
-    path = f"{files.new_temporary_folder(spark, shared_root(spark), 'stintlake-corpus')}/rows"
-    with changed_settings(spark, _STAGE_SETTINGS):
-        rows.write.parquet(path, compression="zstd")
-    return spark.read.schema(rows.schema).parquet(path)
+    return write_table(rows, f"{files.new_temporary_folder(spark, shared_root(spark), 'stintlake-corpus')}/rows")
 
 
 def join_spread(

@@ -15,6 +15,7 @@ from stintlake.llm.boilerplate import remove_boilerplate
 from stintlake.llm.credentials import INFERRED, RULES, find_secrets, label_by_rules, learn_formats
 from stintlake.llm.decontamination import find_contamination
 from stintlake.llm.exact_duplicates import DuplicateRegister
+from stintlake.llm.frames import staged
 from stintlake.llm.language import identify_languages, train_language_model
 from stintlake.llm.mixing import mixing_order
 from stintlake.llm.near_duplicates import near_duplicate_groups
@@ -127,7 +128,7 @@ def export_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     folder = new_output_folder(docs.sparkSession, "tokens")
     write_token_files(docs, folder, Encoder.from_file(path, by_words=True), END_ID)
-    return read_token_files(docs.sparkSession, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return staged(read_token_files(docs.sparkSession, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def token_export(spark: SparkSession, data_dir: str) -> DataFrame:

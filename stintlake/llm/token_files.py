@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlake.llm.arrays import bounded_slices, offsets_of
-from stintlake.llm.frames import Columns, annotate, flat_map, staged, text_bytes
+from stintlake.llm.frames import Columns, annotate, flat_map, staged, text_bytes, write_table
 from stintlake.llm.huffman import Codebook, code_lengths
 from stintlake.llm.tokenizing import Encoder
 from stintlake.sources import files
@@ -105,8 +105,8 @@ def write_token_files(
         return {"payload": payloads, "checkpoints": checkpoints, "crc32": [zlib.crc32(own) for own in payloads]}
 
     blocks = annotate(plain, compress, "payload binary, checkpoints array<bigint>, crc32 bigint", "ids", "id_type")
-    blocks.drop("ids", "id_type").write.parquet(f"{folder}/blocks")
-    sizes = dict(plain.select("part", F.explode("lengths").alias("length")).groupBy("part").sum("length").collect())
+    blocks = write_table(blocks.drop("ids", "id_type"), f"{folder}/blocks")
+    sizes = dict(blocks.select("part", F.explode("lengths").alias("length")).groupBy("part").sum("length").collect())
     description = {
         "code_lengths": codebook.lengths.tobytes().hex(),
         "checkpoint_stride": codebook.stride,
