@@ -77,18 +77,16 @@ def _text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy(), slice_bytes)
 
 
-def annotate(
-    rows: DataFrame, measure: Callable[..., Columns], schema: str, *inputs: Column | str, slice_bytes: int = SLICE_BYTES
-) -> DataFrame:
+def annotate(rows: DataFrame, measure: Callable[..., Columns], schema: str, *inputs: Column | str) -> DataFrame:
     """Add the columns of ``schema``, which ``measure`` computes from Arrow arrays of the ``inputs``.
 
-    The first input is a text that is never null; ``measure`` gets about ``slice_bytes`` of it at a time.
+    The first input is a text that is never null; ``measure`` gets about :data:`SLICE_BYTES` of it at a time.
     """
     struct = StructType.fromDDL(schema)
     layout = to_arrow_schema(struct)
 
     def measure_batch(*columns: pa.Array) -> pa.Array:
-        parts = (measure(*(column[part] for column in columns)) for part in _text_slices(columns[0], slice_bytes))
+        parts = (measure(*(column[part] for column in columns)) for part in _text_slices(columns[0], SLICE_BYTES))
         return pa.concat_arrays([pa.RecordBatch.from_pydict(part, layout).to_struct_array() for part in parts])
 
     # Without the mark, Spark copies the call into any filter on its result and so runs it twice.

@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintlake.llm.arrays import split_words, sums_between
+from stintlake.llm.arrays import places_among, split_words, sums_between
 from stintlake.llm.frames import Columns, annotate, staged, text_bytes
 from stintlake.llm.partial_matching import Counts, log10_probabilities, shortened, text_grams
-from stintlake.llm.vocabulary import MAX_SHARED_WORD_BYTES, TERM_SLICE_BYTES, Splitter, most_frequent, partial_counts
+from stintlake.llm.vocabulary import MAX_SHARED_WORD_BYTES, Splitter, most_frequent, partial_counts
 
 MAX_SHARED_TERMS = 1 << 19
 
@@ -69,7 +69,8 @@ class _SharedTerms:
     def look_up(self, texts: pa.Array) -> pa.StructArray:
         """Per text: its number of terms, the sum of the values known here, and the ``rare`` terms that are not."""
         terms, offsets = self.split(texts)
-        places = pc.index_in(terms, value_set=self.terms).fill_null(-1).to_numpy()
+        coded = terms.dictionary_encode()
+        places = places_among(self.terms, coded.dictionary)[coded.indices.to_numpy()]
         missing = np.flatnonzero(places < 0)
         rare = pa.ListArray.from_arrays(np.searchsorted(missing, offsets).astype(np.int32), terms.take(missing))
         columns = np.diff(offsets), sums_between(self.values[places], offsets), rare
@@ -119,7 +120,7 @@ def score_documents(
 
     found = "struct<size: bigint, value: double, rare: array<{}>>".format
     schema = f"words {found('binary')}, grams {found('bigint')}"
-    looked_up = annotate(marked, look_up, schema, text_bytes(), slice_bytes=TERM_SLICE_BYTES).drop("text")
+    looked_up = annotate(marked, look_up, schema, text_bytes()).drop("text")
     # The row numbers are stored before anything joins on them.
     numbered = {"row": F.monotonically_increasing_id(), "n_shared": F.col("words.size") - F.size("words.rare")}
     looked_up = staged(looked_up.withColumns(numbered))

@@ -16,7 +16,7 @@ Splitter = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
 # No longer word is sent to every task, so a number of words is also a bound on their bytes.
 MAX_SHARED_WORD_BYTES = 48
-# Larger slices repeat more of their terms, and build fewer hash tables.
+# Larger slices repeat more of their terms, and so give fewer partial counts.
 TERM_SLICE_BYTES = 4 << 20
 
 
