@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stintlake.functions.columns import record
-from stintlake.functions.numbers import at_least, finite
+from stintlake.functions.numbers import at_least
 from stintlake.functions.racing import RACE
-from stintlake.operators.lap_training import field_on_lap, usable_laps, with_race_features
+from stintlake.operators.lap_training import field_on_lap, usable_laps_from_summaries, with_race_features
 from stintlake.operators.splits import TRAIN_END
+from stintlake.operators.telemetry import sample_summaries
+from stintlake.sources.workspace import materialize
 
 # Aggression is 70 % mean throttle, which runs from 0 to 100, and 30 % overtakes per lap.
 THROTTLE_WEIGHT = 0.007
@@ -45,10 +47,14 @@ def _with_wear_advantage(laps: DataFrame) -> DataFrame:
 
 
 def _observations(session_laps: DataFrame, samples: DataFrame, **by: Column) -> DataFrame:
-    """What was measured of each driver, optionally apart for some named parts of the races."""
-    key = ["driver", *by]
+    """What was measured of each driver, optionally apart for some named parts of the races.
+
+    The summaries are stored in between, so telemetry is read once.
+    """
+    key, summaries = ["driver", *by], materialize(sample_summaries(samples))
     gap = F.col("cum_time_ms") - F.lag("cum_time_ms").over(field_on_lap().orderBy("cum_time_ms", "driver"))
-    laps = _with_wear_advantage(with_race_features(usable_laps(session_laps, samples)).withColumn("gap_ms", gap))
+    laps = with_race_features(usable_laps_from_summaries(session_laps, summaries))
+    laps = _with_wear_advantage(laps.withColumn("gap_ms", gap))
     pressed = F.avg(F.when(F.col("gap_ms") < UNDER_PRESSURE_MS, F.col("lap_time")))
     in_clear_air = F.avg(F.when(F.col("gap_ms") > CLEAR_AIR_MS, F.col("lap_time")))
     racing = (
@@ -62,7 +68,8 @@ def _observations(session_laps: DataFrame, samples: DataFrame, **by: Column) ->
             F.avg("wear_advantage").alias("tire_management"),
         )
     )
-    throttle = samples.withColumns(by).groupBy(*key).agg(F.avg(finite("throttle")).alias("throttle"))
+    mean_throttle = F.try_divide(F.sum(F.col("mean_throttle") * F.col("throttle_samples")), F.sum("throttle_samples"))
+    throttle = summaries.withColumns(by).groupBy(*key).agg(mean_throttle.alias("throttle"))
     aggression = THROTTLE_WEIGHT * F.col("throttle") + OVERTAKE_WEIGHT * F.col("overtake_rate")
     return racing.join(throttle, key, "left").withColumn("aggression", aggression)
 

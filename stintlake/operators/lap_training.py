@@ -80,6 +80,11 @@ def with_telemetry(laps: DataFrame, summaries: DataFrame) -> DataFrame:
 
 def usable_laps(session_laps: DataFrame, samples: DataFrame) -> DataFrame:
     """Race laps with a plausible time, known tyres and telemetry, with their compound indicators."""
+    return usable_laps_from_summaries(session_laps, lap_summaries(samples))
+
+
+def usable_laps_from_summaries(session_laps: DataFrame, summaries: DataFrame) -> DataFrame:
+    """:func:`usable_laps` where the telemetry is already summarized."""
     shortest, longest = USABLE_LAP_SECONDS
     in_race = F.col("session_type") == RACE_SESSION
     plausible = (F.col("lap_time") > shortest) & (F.col("lap_time") < longest)
@@ -94,8 +99,8 @@ def usable_laps(session_laps: DataFrame, samples: DataFrame) -> DataFrame:
         full_compound_name("compound").alias("compound"),
         nan_to_null("track_temp").alias("track_temp"),
     )
-    summaries = lap_summaries(samples.where(in_race)).where(F.col("mean_throttle").isNotNull())
-    paired = with_telemetry(laps, summaries.select(*SESSION_LAP, *SUMMARY_COLUMNS)).drop("session_type")
+    measured = summaries.where(in_race & F.col("mean_throttle").isNotNull())
+    paired = with_telemetry(laps, measured.select(*SESSION_LAP, *SUMMARY_COLUMNS)).drop("session_type")
     return paired.withColumns(compound_indicators("compound", COMPOUNDS))
 
 

@@ -38,21 +38,23 @@ def _stretch(seconds: Column) -> Column:
 
 def lap_summaries(samples: DataFrame) -> DataFrame:
     """Throttle, brake, speed and wing statistics per lap. Every sample counts, even a repeated one."""
+    return sample_summaries(_of_known_laps(samples)).drop("throttle_samples")
+
+
+def sample_summaries(samples: DataFrame) -> DataFrame:
+    """Like :func:`lap_summaries`, also for samples whose lap is partly unknown, and with ``throttle_samples``."""
     throttle, speed, brake = finite("throttle"), finite("speed"), F.col("brake").cast("double")
-    return (
-        _of_known_laps(samples)
-        .groupBy(*SESSION_LAP)
-        .agg(
-            F.count("*").alias("samples"),
-            F.avg(throttle).alias("mean_throttle"),
-            F.stddev_samp(throttle).alias("std_throttle"),
-            F.avg(speed).alias("mean_speed"),
-            F.max(speed).alias("max_speed"),
-            F.avg(brake).alias("mean_brake"),
-            F.stddev_samp(brake).alias("std_brake"),
-            F.count_if("brake").alias("brake_count"),
-            F.avg("drs").alias("drs_usage"),
-        )
+    return samples.groupBy(*SESSION_LAP).agg(
+        F.count("*").alias("samples"),
+        F.count(throttle).alias("throttle_samples"),
+        F.avg(throttle).alias("mean_throttle"),
+        F.stddev_samp(throttle).alias("std_throttle"),
+        F.avg(speed).alias("mean_speed"),
+        F.max(speed).alias("max_speed"),
+        F.avg(brake).alias("mean_brake"),
+        F.stddev_samp(brake).alias("std_brake"),
+        F.count_if("brake").alias("brake_count"),
+        F.avg("drs").alias("drs_usage"),
     )
 
 

@@ -58,6 +58,10 @@ def test_telemetry_is_scanned_once_narrowly_and_filtered_at_the_source(spark, aw
     assert not re.search("rpm|distance|drs", scan)
 
 
+def test_driver_profiles_come_from_stored_summaries_without_another_scan_of_telemetry(spark, awkward_dir, plan_of):
+    assert "telemetry_all" not in plan_of(all_queries()["driver_behaviour"](spark, awkward_dir))
+
+
 def test_rank_limits_apply_before_the_shuffle(spark, awkward_dir, plan_of):
     assert re.search("WindowGroupLimit .* Partial", plan_of(all_queries()["best_strategies"](spark, awkward_dir)))
 
