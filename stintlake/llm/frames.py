@@ -42,7 +42,8 @@ def text_bytes() -> Column:
 
 def document_key() -> Column:
     """A join key for id and text together. It also matches where ids are null, and tells apart texts that share one."""
-    return F.struct("doc_id", F.xxhash64("text").alias("text_hash"))
+    # The hash is nullable, as it is once stored. Otherwise a join would cast the key, and so shuffle by it again.
+    return F.struct("doc_id", F.when(F.col("text").isNotNull(), F.xxhash64("text")).alias("text_hash"))
 
 
 def unused_name() -> str:
