@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stintlake.llm.frames import document_key, join_spread, staged, unused_name
+from stintlake.llm.frames import document_key, join_spread, staged, unused_name, with_findings
 
 # An estimate decides only if it is this many standard errors from the threshold.
 SAFE_ERRORS = 6
@@ -56,7 +56,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = 10, site: str = "source
     found = join_spread(lines, widespread.select("line_hash"), "line_hash", "document", counts=widespread)
     key, cut, split = unused_name(), unused_name(), unused_name()
     cuts = found.groupBy(F.col("document").alias(key)).agg(F.collect_set("position").alias(cut))
-    marked = docs.withColumn(key, document_key()).join(staged(cuts), key, "left").withColumn(split, _lines())
+    marked = with_findings(docs.withColumn(key, document_key()), cuts, key).withColumn(split, _lines())
     remaining = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), cut)
     cleaned = F.array_join(F.transform(remaining, lambda position: F.col(split)[position]), "\n")
     results = {

@@ -74,6 +74,14 @@ def join_spread(
     return join_salted(rows, lookup, [key], row_id, how, ROWS_PER_SALT, counts)
 
 
+def with_findings(docs: DataFrame, findings: DataFrame, key: str) -> DataFrame:
+    """Add to each document the row of ``findings`` that has its ``key``, if there is one.
+
+    Findings grow with the corpus, and their stored lists look far smaller than they are. So they are never broadcast.
+    """
+    return docs.join(staged(findings).hint("merge"), key, "left")
+
+
 def _text_slices(texts: pa.Array, slice_bytes: int) -> Iterator[slice]:
     return bounded_slices(pc.binary_length(texts).to_numpy(), slice_bytes)
 
