@@ -99,7 +99,7 @@ def _block_order(blocked: DataFrame, policy: MixingPolicy) -> DataFrame:
 
 
 def _key() -> Column:
-    return F.struct(document_key().alias("document"), "source")
+    return document_key().withField("source", F.col("source"))
 
 
 def _plan(docs: DataFrame, policy: MixingPolicy, tokens: Column | None) -> DataFrame:
@@ -130,7 +130,7 @@ def mixing_order(docs: DataFrame, policy: MixingPolicy = MixingPolicy(), tokens:
     one. A null source is a source of its own. Rows that repeat id, text and source are one document, and an id
     may be null. The order depends on the rows and the seed alone. No text is shuffled.
     """
-    return _plan(docs, policy, tokens).select("key.document.doc_id", "key.source", "*").drop("key")
+    return _plan(docs, policy, tokens).select("key.doc_id", "key.source", "*").drop("key")
 
 
 def mix_sources(docs: DataFrame, policy: MixingPolicy = MixingPolicy(), tokens: Column | None = None) -> DataFrame:

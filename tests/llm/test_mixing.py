@@ -8,7 +8,7 @@ import pytest
 
 from stintlake.llm.mixing import MixingPolicy, choose_exponent, mix_sources, mixing_order
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import documents, odd_rows, prose, rows_of
+from tests.llm.corpus import documents, odd_rows, prose, rows_of, write_documents
 
 POLICY = MixingPolicy(target_entropy=0.97, max_epochs=8, block_tokens=60)
 SIZES = {"large": 800, "middle": 150, None: 50}
@@ -66,6 +66,14 @@ def test_the_order_does_not_depend_on_the_layout_and_the_mixed_rows_follow_it(or
     assert Counter(rows_of(mixed, "doc_id")) == Counter(rows_of(order, "doc_id"))
 
 
+def test_mixing_shuffles_the_texts_once(spark, rows, tmp_path, settings, capsys):
+    mixed = mix_sources(spark.read.parquet(write_documents(tmp_path / "documents.parquet", rows)), POLICY)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    mixed.explain()
+    # The other exchange is that of the uses.
+    assert capsys.readouterr().out.count("Exchange ") == 2
+
+
 def test_a_single_source_of_odd_rows_is_used_once_and_no_rows_give_none():
     used = rows_of(mixing_order(documents([*odd_rows(), (None, "no id")])), "doc_id", "n_tokens")
     assert [tokens for _, tokens in used] == [3, 1, 1, 1, 2, 2, 2, 2, 60_001]
