@@ -26,7 +26,17 @@ from pyspark.sql import functions as F
 
 from stintlake.llm.arrays import GOLDEN, eight_bytes_at, flat_bytes, joined_ranges, merged_spans, scrambled, starts_run
 from stintlake.llm.burrows_wheeler import later_occurrences
-from stintlake.llm.frames import SPANS, Columns, annotate, flat_map, join_spread, staged, text_bytes, unused_name
+from stintlake.llm.frames import (
+    SPANS,
+    Columns,
+    annotate,
+    flat_map,
+    join_spread,
+    staged,
+    text_bytes,
+    unused_name,
+    with_findings,
+)
 
 SHARD_BYTES = 1 << 18
 MAX_ROUTE_BYTES = 3 << 19
@@ -236,9 +246,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, max_route_bytes: int =
 
     key, found = unused_name(), unused_name()
     spans = repeated_spans(docs, min_bytes, max_route_bytes).groupBy(F.struct(*_DOCUMENT).alias(key))
-    spans = staged(spans.agg(F.collect_set(F.struct("start", "end")).alias(found)))
+    spans = spans.agg(F.collect_set(F.struct("start", "end")).alias(found))
     own_key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _variant().alias("variant"))
-    marked = docs.withColumn(key, own_key).join(spans, key, "left").withColumn("n_bytes", F.length(text_bytes()))
+    marked = with_findings(docs.withColumn(key, own_key), spans, key).withColumn("n_bytes", F.length(text_bytes()))
     cleaned = annotate(marked, remove, f"removed_spans {SPANS}, kept_bytes binary", text_bytes(), found)
     text = F.when(F.col("text").isNotNull(), F.make_valid_utf8(F.col("kept_bytes").cast("string")))
     return cleaned.withColumns({"text": text, "n_bytes": F.col("n_bytes").cast("long")}).drop(key, found)
