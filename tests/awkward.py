@@ -332,10 +332,14 @@ class AwkwardLake:
     def raw_files(self) -> list[dict]:
         files = self.landed_files() + self.some(self.landed_files(), 0.4)
         ids = self.random.sample(range(len(files)), len(files))
-        return [
+        landed = [
             {"file_id": number, "file_path": path, "landed_at": datetime(2024, 5, self.pick(1, 2)), "content": content}
             for number, (path, content) in zip(ids, files)
         ]
+        # Columns are drawn at random, so one export makes sure that the lap table has its whole key.
+        keyed = "season,round,driverId,lap,time\n2024,1,ada,1,1:30.5\n2024,1.0,bo,1,91\n2024,1,ada,2,\n2024,,bo,2,90\n"
+        whole = {"file_id": len(files), "file_path": "export/4/laps_2024.csv", "content": keyed}
+        return [*landed, {**whole, "landed_at": datetime(2024, 5, 3)}]
 
 
 def write_awkward_lake(folder: Path, seed: int = 7) -> str:
