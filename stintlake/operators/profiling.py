@@ -20,6 +20,8 @@ from stintlake.sources.workspace import materialize, small_frame
 TOP_VALUES = 5
 # The sketch that brackets a median is off by at most this share of the values.
 BRACKET_RANK_ERROR = 0.0005
+# Sketching costs far more than reading, so a wide table is measured by several scans side by side, each of own columns.
+COLUMNS_PER_SCAN = 6
 TELEMETRY_CHANNELS = ("speed", "throttle", "rpm", "distance")
 
 # The lowest overall score of each grade; anything lower is invalid.
@@ -33,6 +35,11 @@ def _is_numeric(field: StructField) -> bool:
     return isinstance(field.dataType, NumericType | BooleanType)
 
 
+def _narrow_scans(rows: DataFrame) -> list[DataFrame]:
+    firsts = range(0, len(rows.columns), COLUMNS_PER_SCAN)
+    return [rows.select(*map(column, rows.columns[first : first + COLUMNS_PER_SCAN])) for first in firsts]
+
+
 def _value_counts(rows: DataFrame, values: Mapping[int, Column]) -> DataFrame:
     """How often each of some columns, by ``column_id``, holds each non-null ``value``."""
     cells = rows.select(F.posexplode(F.array(*values.values())).alias("place", "value")).dropna()
@@ -87,11 +94,12 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row of exact statistics per column of each table. NaN and infinite values count as null.
 
     Numeric and boolean columns get extremes, mean, deviation and median; the others their distinct count and most
-    frequent values. Each table is read twice, and only its texts and the numbers near a median are shuffled.
+    frequent values. Each column is read twice, and only texts and the numbers near a median are shuffled.
     """
     spark = next(iter(tables.values())).sparkSession
-    first_ids = accumulate((len(rows.columns) for rows in tables.values()), initial=0)
-    entries, numbers, texts = zip(*map_concurrently(spark, lambda own: _measure(*own), zip(tables.values(), first_ids)))
+    names, scans = zip(*((name, scan) for name, rows in tables.items() for scan in _narrow_scans(rows)))
+    first_ids = accumulate((len(scan.columns) for scan in scans), initial=0)
+    entries, numbers, texts = zip(*map_concurrently(spark, lambda own: _measure(*own), zip(scans, first_ids)))
 
     def stacked(parts: Sequence[list[DataFrame]], kind: str) -> DataFrame:
         none = small_frame(spark, [], f"column_id int, value {kind}, count bigint")
@@ -101,7 +109,7 @@ def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     median = F.col("quantiles")[0].alias("median_value")
     medians = quantiles_of_counts(numbers, "value", [0.5], ["column_id"]).select("column_id", median)
     unique = texts.groupBy("column_id").agg(F.count("*").alias("unique_count"))
-    named = ({**entry, "table_name": name} for name, own in zip(tables, entries) for entry in own)
+    named = ({**entry, "table_name": name} for name, own in zip(names, entries) for entry in own)
     profile = small_frame(spark, named, _SUMMARY_SCHEMA).withColumn("null_count", F.col("row_count") - F.col("known"))
     # Each of these has one row per column.
     for statistics in (medians, unique, _top_texts(texts)):
