@@ -98,13 +98,16 @@ class Similarity:
         return set(map(b" ".join, zip(*(words[skip:] for skip in range(width)))))
 
     def _minima(self, hashes: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
-        """Each set's minimum under each permutation, which is a multiplication by an odd number."""
+        """Each set's minimum under each permutation, which is a multiplication by an odd number.
+
+        The hashes are made odd as well. A zero would stay zero, and so be the minimum under every permutation.
+        """
         factors = (scrambled(np.arange(1, self.samples + 1, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32) | 1
         minima = np.zeros((len(hashes), self.samples), np.uint64)
         filled = np.flatnonzero(sizes)
         for part in bounded_slices(sizes[filled], SHINGLES_AT_ONCE):
             rows = filled[part]
-            values, starts = np.concatenate([hashes[row] for row in rows]), offsets_of(sizes[rows])[:-1]
+            values, starts = np.concatenate([hashes[row] for row in rows]) | 1, offsets_of(sizes[rows])[:-1]
             minima[rows] = np.array([np.minimum.reduceat(values * factor, starts) for factor in factors]).T
         return minima
 

@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
 from stintlake.llm import components
 from stintlake.llm.components import smallest_reachable
@@ -64,6 +65,15 @@ def test_no_rows_give_none():
     assert near_duplicate_groups(documents()).isEmpty()
 
 
+def test_a_shingle_that_hashes_to_zero_does_not_hide_a_near_copy():
+    similarity, word = Similarity(shingle_words=1), b"auvddlcl"
+    assert xxhash.xxh32_intdigest(word) == 0
+    text = b" ".join(b"w%d" % number for number in range(200))
+    found = similarity.sketch(pa.array([text, b" ".join([text, word])]))
+    assert np.equal(*found["bands"]).any()
+    assert similarity.estimate(distances(*found["sketch"])) > 0.97
+
+
 @pytest.mark.parametrize("jaccard", [0.8, 0.9, 0.98])
 def test_odd_sketches_estimate_high_similarities_closely(jaccard):
     similarity = Similarity(shingle_words=1)
