@@ -28,10 +28,13 @@ INFERRED = "format"
 TOKEN_CHARACTERS = "[A-Za-z0-9+/_-]"
 BITS_PER_TOKEN_CHARACTER = math.log2(66)
 
+# A rule's kind, the start and end of its whole match, and the value in it.
+RuleMatch = tuple[str, int, int, str]
+
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: the ``group`` of each leftmost match of ``pattern``, if it has ``min_length`` characters.
+    """A kind of secret: each leftmost match of ``pattern`` whose value, its ``group``, has ``min_length`` characters.
 
     The pattern must mean the same to Python and to RE2, which first picks out the texts worth searching.
     """
@@ -41,9 +44,9 @@ class Rule:
     group: int = 0
     min_length: int = 1
 
-    def spans(self, text: str) -> list[tuple[int, int]]:
-        found = (match.span(self.group) for match in re.finditer(self.pattern, text, re.ASCII))
-        return [(start, end) for start, end in found if end - start >= self.min_length]
+    def matches(self, text: str) -> list[RuleMatch]:
+        found = ((match.span(), match[self.group] or "") for match in re.finditer(self.pattern, text, re.ASCII))
+        return [(self.kind, *span, value) for span, value in found if len(value) >= self.min_length]
 
 
 RULES = (
@@ -76,19 +79,19 @@ class Formats:
         return kind, min(as_text, as_number, as_filler) - bits
 
 
-def _rule_matches(texts: pa.Array, rules: Sequence[Rule]) -> Iterator[tuple[str, list[tuple[str, int, int]]]]:
-    """Each text, decoded, with the kind, start and end of what the rules find in it."""
+def _rule_matches(texts: pa.Array, rules: Sequence[Rule]) -> Iterator[tuple[str, list[RuleMatch]]]:
+    """Each text, decoded, with what the rules find in it."""
     worth_searching = [pc.match_substring_regex(texts, rule.pattern).to_pylist() for rule in rules]
     for raw, *flags in zip(texts.to_pylist(), *worth_searching):
         text = raw.decode(errors="replace")
-        yield text, [(rule.kind, *span) for rule, flag in zip(rules, flags) if flag for span in rule.spans(text)]
+        yield text, [match for rule, flag in zip(rules, flags) if flag for match in rule.matches(text)]
 
 
 def label_by_rules(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """The ``kind`` and ``value`` of every secret that the rules find in ``docs``."""
 
     def label(texts: pa.Array) -> Iterator[Columns]:
-        found = [(kind, text[start:end]) for text, spans in _rule_matches(texts, rules) for kind, start, end in spans]
+        found = [(kind, value) for _, matches in _rule_matches(texts, rules) for kind, _, _, value in matches]
         yield {"kind": [kind for kind, _ in found], "value": [value for _, value in found]}
 
     return flat_map(docs.select(text_bytes()), label, "kind string, value string")
@@ -133,16 +136,17 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets`` to every row: spans in code points, end exclusive, ordered by start and then by rule.
 
-    Whatever a rule finds is reported. So is, with kind ``format``, every other token of ``min_length`` characters
-    that scores ``min_score`` bits. All carry their likeliest format and score, or nulls if no format fits. Each row
-    is searched whole and by itself, whatever its id; a null or empty text has no secrets.
+    A rule's match is reported whole, so an assignment starts at its telling word. So is, with kind ``format``, every
+    other token of ``min_length`` characters that scores ``min_score`` bits. All carry their value's likeliest format
+    and score, or nulls if no format fits. Each row is searched whole and by itself, whatever its id; a null or empty
+    text has no secrets.
     """
     candidates = re.compile(f"(?<!{TOKEN_CHARACTERS}){TOKEN_CHARACTERS}{{{min_length},}}")
 
-    def search(text: str, matches: list[tuple[str, int, int]]) -> list[tuple]:
-        found = [(kind, start, end, *formats.score(text[start:end])) for kind, start, end in matches]
+    def search(text: str, matches: list[RuleMatch]) -> list[tuple]:
+        found = [(kind, start, end, *formats.score(value)) for kind, start, end, value in matches]
         reported = bytearray(len(text))
-        for _, start, end in matches:
+        for _, start, end, _ in matches:
             reported[start:end] = b"\1" * (end - start)
         for token in candidates.finditer(text):
             kind, score = formats.score(token[0])

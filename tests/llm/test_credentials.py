@@ -47,8 +47,8 @@ def test_held_out_credentials_are_found_by_format_and_harmless_tokens_are_not():
 
 def test_rules_match_leftmost_in_code_points_and_failing_matches_use_up_their_text(spark, tmp_path):
     cases = {
-        "😀é Api_Key\" : 'abc/12.x' next": "assign:15:23",
-        "token=" + "0f" * 12: "assign:6:30,hex:6:30",
+        "😀é Api_Key\" : 'abc/12.x' next": "assign:3:23",
+        "token=" + "0f" * 12: "assign:0:30,hex:6:30",
         "secret=token: 1234567": "",
         "xAKIA" + "Z9" * 8 + " AKIA" + "Z" * 15: "access:1:21",
         "paſſword=1234567 toKen=1234567 " + "f" * 23: "",
@@ -63,6 +63,15 @@ def test_rules_match_leftmost_in_code_points_and_failing_matches_use_up_their_te
     ]
 
 
+def test_an_assignment_is_reported_whole_but_only_its_value_is_learned_and_scored():
+    key = made_up_key(Random(3))
+    docs = documents([(1, f"my Secret = '{key}'")])
+    labelled = label_by_rules(docs)
+    formats = learn_formats(labelled, docs)
+    assert rows_of(labelled, "kind", "value") == [("assign", key)]
+    assert find_secrets(docs, formats).first().secrets == [("assign", 3, 38, *formats.score(key))]
+
+
 def test_no_rows_give_none():
     docs = documents()
     assert find_secrets(docs, learn_formats(label_by_rules(docs), docs)).isEmpty()
