@@ -7,10 +7,11 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
-from stintlake.models.common import Boosting
+from stintlake.models import layout
+from stintlake.models.common import Boosting, training_vectors
 from stintlake.models.early_stopping import best_within_patience
 from stintlake.models.pit_urgency import Network, PitUrgencyModel
 from stintlake.models.strategy_score import StrategyScoreModel
@@ -155,6 +156,20 @@ def test_the_learning_curve_ends_fifty_trees_after_its_best(results):
     assert curve.train_mae.iloc[-1] < curve.train_mae.iloc[0]
 
 
+@pytest.mark.parametrize(("validation_label", "attempts"), [("id", [2, 4, 10]), ("60 + 0.7 * id", [2])])
+def test_the_saved_model_is_cut_from_the_last_attempt(spark, tmp_path, monkeypatch, validation_label, attempts):
+    task, grown, fit = replace(TASKS["tire_degradation"], features=("id",), label="y"), [], GBTRegressor.fit
+    rows = spark.range(400).selectExpr("id", "explode(array('train', 'validation', 'test')) AS split")
+    rows = rows.withColumn("y", F.expr(f"double(if(split = 'train', id, {validation_label}))"))
+    monkeypatch.setattr(GBTRegressor, "fit", lambda own, data: grown.append(own.getMaxIter()) or fit(own, data))
+    curve = training.train_until_stalled(task, rows, str(tmp_path), Boosting(trees=10, max_depth=2), patience=1)
+    best = curve.where("is_best").first()
+    saved = TaskModel.load(spark, f"{tmp_path}/{task.name}/v1")
+    assert grown == attempts
+    assert saved.pipeline.stages[0].getNumTrees == saved.card["settings"]["maxIter"] == best.trees
+    assert best.test_mae == pytest.approx(best.val_mae)
+
+
 def test_the_makings_of_the_label_hold_most_of_the_importance(results):
     members = dict(list(results["feature_importance"].groupby("model_no")))
     assert list(members[1].importance) != list(members[2].importance)
@@ -218,6 +233,19 @@ def test_a_sampling_learner_gives_the_same_model_whatever_the_layout_of_its_rows
     assert_same_rows(first.score(rows), second.score(rows))
 
 
+def test_a_large_training_set_keeps_every_row_and_has_similar_ones_side_by_side(spark, monkeypatch):
+    monkeypatch.setattr(layout, "LARGE_ROWS", 1000)
+    odd = "array(double('nan'), double('inf'), double('-inf'), NULL, 1)[int(id % 5)] AS odd"
+    rows = spark.range(20_000).selectExpr("id % 101 AS a", "7 AS constant", odd, "id % 2 = 0 AS flag", "id AS y")
+    first, second = (training_vectors(own, rows.columns[:-1], "y", "m") for own in (rows, rows.repartition(3)))
+    stored = first.collect()
+    assert sorted(row.label for row in stored) == list(range(20_000))
+    assert all(row.features[0] == row.label % 101 for row in stored)
+    assert np.abs(np.diff([row.features[0] for row in stored])).mean() < 15
+    by_file = (own.withColumn("file", F.input_file_name()).groupBy("file") for own in (first, second))
+    assert_same_rows(*(own.agg(F.xxhash64(F.collect_list("label")).alias("order")).drop("file") for own in by_file))
+
+
 def test_brake_bias_is_learned_where_it_really_depends_on_fuel_and_tyres(spark, tmp_path):
     keys = [(race, 1, lap) for race in range(30) for lap in range(1, 21)]
     laps = [(*key, key[2] % 7) for key in keys]
