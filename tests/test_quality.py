@@ -5,8 +5,9 @@ from bisect import bisect_left, bisect_right
 from math import nan
 
 import pytest
+from pyspark.sql import functions as F
 
-from stintlake.operators import anomalies, bias, monitoring, profiling, records
+from stintlake.operators import anomalies, bias, conform, monitoring, profiling, records
 from stintlake.operators.expectations import InRange, NotNull, OneOf, Positive, check_rules
 from stintlake.plans import quality
 from stintlake.queries import all_queries
@@ -139,6 +140,14 @@ def test_sanitizing_applies_its_rules_in_order_and_counts_duplicates(tmp_path):
     assert report(tmp_path, "report.json") == {"rows": 3, "duplicates_removed": 2}
 
 
+def test_sanitizing_a_larger_table_takes_more_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(conform, "CELLS_PER_TASK", 400)
+    for size in (2000, 8000):
+        rows = spark.range(size).selectExpr("id DIV 2 AS lap", "double(if(id % 2 = 0, '0.0', '-0.0')) AS x")
+        per_task = conform.sanitize(rows).groupBy(F.spark_partition_id()).count()
+        assert tuple(per_task.agg(F.sum("count"), F.max("count") <= 200).first()) == (size // 2, True)
+
+
 @pytest.mark.parametrize(("min_races", "status"), [(15, 0), (16, 1)])
 def test_the_readiness_manifest_is_written_only_on_a_pass(spark, awkward_dir, tmp_path, min_races, status):
     assert quality.check_readiness(spark, awkward_dir, str(tmp_path), min_races).status == status
