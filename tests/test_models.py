@@ -7,6 +7,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import functions as F
 
@@ -246,6 +247,20 @@ def test_a_large_training_set_keeps_every_row_and_has_similar_ones_side_by_side(
     assert_same_rows(*(own.agg(F.xxhash64(F.collect_list("label")).alias("order")).drop("file") for own in by_file))
 
 
+@pytest.mark.parametrize("name", ["pit_window", "overtake"])
+def test_a_forest_on_many_rows_is_grown_in_parts_and_answers_with_all_its_trees(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(layout, "LARGE_ROWS", 100)
+    task = replace(TASKS[name], features=("id",), label="y")
+    rows = spark.range(300).selectExpr("id", "int(id + hash(id) % 99 > 150) AS y", "'train' AS split")
+    trained = training.train_task(task, rows, str(tmp_path), task.estimator(trees=41, max_depth=2))
+    parts, lap = TaskModel.load(spark, trained.folder).pipeline.stages, Vectors.dense([140])
+    assert [len(part.trees) for part in parts] == [21, 20] and parts[0].getSeed() != parts[1].getSeed()
+    trees = [tree for part in parts for tree in part.trees]
+    answers = [tree.predictProbability(lap)[1] if name == "overtake" else tree.predict(lap) for tree in trees]
+    assert trained.scored.where("id = 140").first().prediction == pytest.approx(np.mean(answers))
+    assert values(trained.scored, "id") == list(range(300))
+
+
 def test_brake_bias_is_learned_where_it_really_depends_on_fuel_and_tyres(spark, tmp_path):
     keys = [(race, 1, lap) for race in range(30) for lap in range(1, 21)]
     laps = [(*key, key[2] % 7) for key in keys]
