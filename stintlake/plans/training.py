@@ -167,7 +167,7 @@ def _save_and_measure(task: Task, model: TaskModel, examples: DataFrame, models_
     spark = examples.sparkSession
     folder = files.new_version_folder(spark, f"{models_folder}/{task.name}")
     model.save(spark, folder)
-    scored = TaskModel.load(spark, folder).score(examples)
+    scored = materialize(TaskModel.load(spark, folder).score(examples))
     measures = measures_by_split(scored, task.target, "prediction", "label")
     files.write_json(spark, f"{folder}/evaluation.json", {"measures": measures})
     return Trained(folder, scored, measures)

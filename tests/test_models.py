@@ -261,6 +261,13 @@ def test_a_forest_on_many_rows_is_grown_in_parts_and_answers_with_all_its_trees(
     assert values(trained.scored, "id") == list(range(300))
 
 
+def test_rows_are_scored_once_for_both_the_measures_and_the_result(spark, tmp_path, capsys):
+    task = replace(TASKS["overtake"], features=("id",), label="y")
+    rows = spark.range(60).selectExpr("id", "int(id > 30) AS y", "'train' AS split")
+    training.train_task(task, rows, str(tmp_path), task.estimator(trees=2, max_depth=1)).scored.explain()
+    assert "UDF" not in capsys.readouterr().out
+
+
 def test_brake_bias_is_learned_where_it_really_depends_on_fuel_and_tyres(spark, tmp_path):
     keys = [(race, 1, lap) for race in range(30) for lap in range(1, 21)]
     laps = [(*key, key[2] % 7) for key in keys]
