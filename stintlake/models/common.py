@@ -108,7 +108,7 @@ def training_vectors(rows: DataFrame, features: Sequence[str], label: str, model
     stored = materialize(dealt.sortWithinPartitions(F.xxhash64(*columns), *columns, *carried))
     require_rows(stored, model_name)
     if (row_count := stored.count()) >= layout.LARGE_ROWS:
-        stored = materialize(layout.in_z_order(stored, features, row_count))
+        stored = materialize(layout.in_z_order(stored, features, row_count, ties=stored.columns))
     return with_feature_vector(stored, features).select("features", "label", *carried)
 
 

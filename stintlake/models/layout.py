@@ -25,7 +25,8 @@ BORDER_ROWS = 2000
 
 def _borders(rows: DataFrame, features: Sequence[str]) -> list[list[float]]:
     """For each feature, the borders of ranges that hold about equally many rows."""
-    drawn = rows.orderBy(F.xxhash64(*rows.columns)).limit(BORDER_ROWS).select(*features).collect()
+    lots = rows.select(*features, F.xxhash64(*features).alias("_lot"))
+    drawn = [row[:-1] for row in lots.orderBy("_lot").limit(BORDER_ROWS).collect()]
     shares = np.arange(1, 1 << CELL_BITS) / (1 << CELL_BITS)
     cuts = np.quantile(np.nan_to_num(np.array(drawn, float)), shares, axis=0, method="lower")
     return [[-np.inf, *np.unique(own).tolist(), np.inf] for own in cuts.T]
@@ -38,10 +39,11 @@ def _cell_bits(ranges: int, place: int, features: int) -> list[int]:
     return [sum((rank >> bit & 1) << shift for bit, shift in enumerate(shifts)) for rank in ranks]
 
 
-def in_z_order(rows: DataFrame, features: Sequence[str], row_count: int) -> DataFrame:
+def in_z_order(rows: DataFrame, features: Sequence[str], row_count: int, ties: Sequence[str] = ()) -> DataFrame:
     """All rows, dealt evenly over the cores and sorted so that neighbours have similar features. Null ones become 0.
 
-    Neighbours then take the same branches and add to the same counters, which the processor has at hand.
+    Neighbours then take the same branches and add to the same counters, which the processor has at hand. Rows of one
+    cell are sorted by ``ties``.
     """
     numeric = [name for name in features if isinstance(rows.schema[name].dataType, NumericType)][:CELL_FEATURES]
     if not numeric:
@@ -54,4 +56,4 @@ def in_z_order(rows: DataFrame, features: Sequence[str], row_count: int) -> Data
         F.lit(_cell_bits(len(own) - 1, place, len(numeric)))[F.col(name).cast("int")]
         for place, (name, own) in enumerate(zip(ranges, borders))
     )
-    return ranged.select(*rows.columns, cell.alias("_cell")).sortWithinPartitions("_cell", *rows.columns).drop("_cell")
+    return ranged.select(*rows.columns, cell.alias("_cell")).sortWithinPartitions("_cell", *ties).drop("_cell")

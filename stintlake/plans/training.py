@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlake.functions.racing import RACE, RACE_LAP, STORE_LAP, era, on_wet_tyres
+from stintlake.models import layout
 from stintlake.models.common import Boosting, measures_by_split, training_vectors
 from stintlake.models.early_stopping import PATIENCE, grow_until_stalled
 from stintlake.models.pit_urgency import Network, PitUrgencyModel, fit_scaler
@@ -167,6 +168,8 @@ def _save_and_measure(task: Task, model: TaskModel, examples: DataFrame, models_
     spark = examples.sparkSession
     folder = files.new_version_folder(spark, f"{models_folder}/{task.name}")
     model.save(spark, folder)
+    if (row_count := examples.count()) >= layout.LARGE_ROWS:
+        examples = layout.in_z_order(examples, task.features, row_count)
     scored = materialize(TaskModel.load(spark, folder).score(examples))
     measures = measures_by_split(scored, task.target, "prediction", "label")
     files.write_json(spark, f"{folder}/evaluation.json", {"measures": measures})

@@ -268,6 +268,15 @@ def test_rows_are_scored_once_for_both_the_measures_and_the_result(spark, tmp_pa
     assert "UDF" not in capsys.readouterr().out
 
 
+def test_many_rows_are_scored_with_similar_ones_side_by_side(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layout, "LARGE_ROWS", 1000)
+    task = replace(TASKS["safety_car"], features=("a",), label="y")
+    rows = spark.range(9000).selectExpr("pmod(hash(id), 101) AS a", "id AS y", "if(id < 99, 'train', 'test') AS split")
+    scored = training.train_task(task, rows, str(tmp_path), task.estimator(trees=2, max_depth=1)).scored.collect()
+    assert sorted(row.y for row in scored) == list(range(9000))
+    assert np.abs(np.diff([row.a for row in scored])).mean() < 15
+
+
 def test_brake_bias_is_learned_where_it_really_depends_on_fuel_and_tyres(spark, tmp_path):
     keys = [(race, 1, lap) for race in range(30) for lap in range(1, 21)]
     laps = [(*key, key[2] % 7) for key in keys]
