@@ -12,7 +12,7 @@ from pyspark.sql.types import BooleanType, NumericType, StructField
 
 from stintlake.functions.columns import column, indicator, record, total
 from stintlake.functions.numbers import clamp, finite, parts_per, varies
-from stintlake.operators.conform import without_nan
+from stintlake.operators.conform import with_copies_together, without_nan
 from stintlake.operators.ordering import quantiles_of_counts
 from stintlake.session import map_concurrently
 from stintlake.sources.workspace import materialize, small_frame
@@ -174,7 +174,8 @@ def grade_table(rows: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> D
     decimals. Scores stay whole hundredths until their one division, so a grade's border is exact.
     """
     copies = F.col("_copies")
-    distinct = without_nan(rows).groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
+    dealt = with_copies_together(without_nan(rows), rows.count())
+    distinct = dealt.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, copies).otherwise(0))
