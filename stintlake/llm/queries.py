@@ -26,7 +26,7 @@ from stintlake.llm.token_files import read_token_files, write_token_files
 from stintlake.llm.tokenizing import Encoder
 from stintlake.sources.workspace import new_output_folder
 
-# A tokenizer that drops white space, and the id that ends each document.
+# A tokenizer that drops white space, lower-cases and splits off punctuation, and the id that ends each document.
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 2
 
@@ -127,7 +127,7 @@ def export_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     folder = new_output_folder(docs.sparkSession, "tokens")
-    write_token_files(docs, folder, Encoder.from_file(path, by_words=True), END_ID)
+    write_token_files(docs, folder, Encoder.from_file(path, by_words=True, fold=True), END_ID)
     return staged(read_token_files(docs.sparkSession, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from functools import cached_property
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,24 @@ WORDS_PER_GROUP = 64
 SEPARATOR = "~"
 
 _IDS = pa.list_(pa.int32())
+_STOPS = "[.,;:!?]"
+# In UTF-8 bytes: letters of ASCII or Latin-1, and then any stops.
+_PLAIN_WORD = rf"^(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+{_STOPS}*$"
+
+
+def _word_by_word(texts: pa.Array, encode_distinct: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+    """The ids of each text, put together from those of its words."""
+    words, offsets = split_words(texts)
+    coded = words.dictionary_encode()
+    encoded = encode_distinct(coded.dictionary).take(coded.indices)
+    return pa.ListArray.from_arrays(encoded.offsets.take(offsets), encoded.values)
+
+
+def _folded(words: pa.Array) -> pa.Array:
+    """Plain words with A-Z in lower case and a space before their stops. Other words stay as they are."""
+    lower = pc.ascii_lower(words.view(pa.string())).view(pa.binary())
+    parted = pc.replace_substring_regex(lower, f"{_STOPS}+$", r" \0")
+    return pc.if_else(pc.match_substring_regex(words, _PLAIN_WORD), parted, words)
 
 
 class Encoder:
@@ -29,26 +48,29 @@ class Encoder:
     With ``by_words``, each task encodes a word once and remembers the ids of up to ``max_words``. That is several
     times faster. It gives the same ids only with a tokenizer that splits at white space and drops it, so do not use
     it with one that keeps spaces in its tokens.
+
+    If the tokenizer also lower-cases and splits letters from punctuation, add ``fold``. Then "Tyre", "tyre," and
+    "TYRE!" share one remembered word, and far fewer are new.
     """
 
-    def __init__(self, definition: str, by_words: bool = False, max_words: int = MAX_REMEMBERED_WORDS) -> None:
-        self.definition, self.by_words, self.max_words = definition, by_words, max_words
+    def __init__(
+        self, definition: str, by_words: bool = False, max_words: int = MAX_REMEMBERED_WORDS, fold: bool = False
+    ) -> None:
+        self.definition, self.by_words, self.max_words, self.fold = definition, by_words, max_words, fold
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], _IDS)
 
     @classmethod
-    def from_file(cls, path: str, by_words: bool = False, max_words: int = MAX_REMEMBERED_WORDS) -> Encoder:
+    def from_file(
+        cls, path: str, by_words: bool = False, max_words: int = MAX_REMEMBERED_WORDS, fold: bool = False
+    ) -> Encoder:
         with open(path, encoding="utf-8") as file:
-            return cls(file.read(), by_words, max_words)
+            return cls(file.read(), by_words, max_words, fold)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, with no special tokens added, and each text's offsets among them."""
-        if not self.by_words:
-            encoded = self._each(texts)
-            return encoded.values.to_numpy(), encoded.offsets.to_numpy()
-        words, offsets = split_words(texts)
-        coded = words.dictionary_encode()
-        encoded = self._recall(coded.dictionary).take(coded.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[offsets]
+        recall = self._recall_folded if self.fold else self._recall
+        encoded = _word_by_word(texts, recall) if self.by_words else self._each(texts)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -59,6 +81,16 @@ class Encoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _closing_ids(self) -> np.ndarray:
+        """The ids that the vocabulary marks as the end of a word, if it marks any."""
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        tokens = self._tokenizer.get_vocab() if suffix else {}
+        return np.array([own for token, own in tokens.items() if token.endswith(suffix)], np.int32)
+
+    def _recall_folded(self, words: pa.Array) -> pa.ListArray:
+        return _word_by_word(_folded(words), self._recall)
+
     def _recall(self, words: pa.Array) -> pa.ListArray:
         """The ids of each of some distinct words. Those that are new are encoded and remembered."""
         if len(self._words) > self.max_words:
@@ -74,7 +106,8 @@ class Encoder:
     def _each(self, texts: pa.Array) -> pa.ListArray:
         encode = self._in_groups if self.by_words else self._one_by_one
         parts = bounded_slices(pc.binary_length(texts).to_numpy(), ENCODED_AT_ONCE_BYTES)
-        encoded = (encode([text.decode(errors="replace") for text in texts[part].to_pylist()]) for part in parts)
+        raw = texts.to_numpy(zero_copy_only=False)
+        encoded = (encode([text.decode(errors="replace") for text in raw[part]]) for part in parts)
         return pa.concat_arrays([pa.array([], _IDS), *encoded])
 
     def _ids_of(self, texts: list[str]) -> list[list[int]]:
@@ -84,6 +117,22 @@ class Encoder:
         return pa.array(self._ids_of(texts), _IDS)
 
     def _in_groups(self, words: list[str]) -> pa.ListArray:
+        if not self.fold or not len(self._closing_ids):
+            return self._with_separators(words)
+        bare = np.fromiter(map(str.isalpha, words), bool)
+        parts = self._by_closing_ids(list(compress(words, bare))), self._with_separators(list(compress(words, ~bare)))
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(~bare, kind="stable")))
+
+    def _by_closing_ids(self, words: list[str]) -> pa.ListArray:
+        """Words of letters alone have one closing id each, and so need no separator."""
+        joined = [" ".join(words[at : at + WORDS_PER_GROUP]) for at in range(0, len(words), WORDS_PER_GROUP)]
+        ids = np.fromiter(chain.from_iterable(self._ids_of(joined)), np.int32)
+        ends = np.flatnonzero(np.isin(ids, self._closing_ids))
+        if len(ends) != len(words):
+            return self._with_separators(words)
+        return pa.ListArray.from_arrays(np.append(0, ends + 1).astype(np.int32), ids)
+
+    def _with_separators(self, words: list[str]) -> pa.ListArray:
         after = f" {SEPARATOR} "
         joined = (after.join(words[at : at + WORDS_PER_GROUP]) + after for at in range(0, len(words), WORDS_PER_GROUP))
         separator, *groups = self._ids_of([after, *joined])

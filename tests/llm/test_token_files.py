@@ -5,6 +5,7 @@ from itertools import accumulate, product
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import settings as examples
@@ -66,6 +67,26 @@ def test_files_hold_the_tokenizers_ids_in_id_order(spark, tmp_path, settings, na
     assert stored < 1.1 * sum(map(len, ids))
 
 
+def test_case_and_punctuation_variants_of_a_word_are_encoded_once(monkeypatch):
+    encoder, seen = Encoder.from_file(tokenizer_path(), by_words=True, fold=True), []
+    in_groups = encoder._in_groups
+    monkeypatch.setattr(encoder, "_in_groups", lambda words: seen.extend(words) or in_groups(words))
+    encoder.encode(pa.array(["Tyre tyre, TYRE! Café, café!".encode()]))
+    assert sorted(seen) == ["!", ",", "café", "tyre"]
+
+
+def test_folding_changes_no_id():
+    # These texts are made up for the test, from the pieces on which case and splitting are hardest.
+    pieces = [*"aZJIsSéÉßÿ×÷İΣ.,;:!?'~-3   \n\0\x85\xa0\u030c\u0307", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    random, tokenizer = Random(2), Tokenizer.from_file(tokenizer_path())
+    texts = ["".join(random.choices(pieces, k=random.randint(0, 9))) for _ in range(20_000)]
+    encoder = Encoder.from_file(tokenizer_path(), by_words=True, fold=True)
+    for batch in ([""], texts):
+        ids, offsets = encoder.encode(pa.array([text.encode() for text in batch]))
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in batch]
+        assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == expected
+
+
 def test_no_rows_and_a_single_id_round_trip_and_damage_is_noticed(spark, tmp_path):
     encoder = Encoder.from_file(tokenizer_path(), by_words=True)
     for name, rows in (("none", []), ("one", [(1, None)])):
