@@ -175,7 +175,7 @@ def grade_table(rows: DataFrame, ranges: Mapping[str, tuple[float, float]]) -> D
     """
     copies = F.col("_copies")
     dealt = with_copies_together(without_nan(rows), rows.count())
-    distinct = dealt.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
+    distinct = dealt.groupBy(*map(column, dealt.columns)).agg(F.count("*").alias("_copies"))
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, copies).otherwise(0))

@@ -151,7 +151,8 @@ def test_sanitizing_applies_its_rules_in_order_and_counts_duplicates(tmp_path):
 def test_sanitizing_a_larger_table_takes_more_tasks_and_not_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(conform, "CELLS_PER_TASK", 400)
     for size in (2000, 8000):
-        rows = spark.range(size).selectExpr("id DIV 2 AS lap", "double(if(id % 2 = 0, '0.0', '-0.0')) AS x")
+        constant = "double(if(id % 2 = 0, '0.0', '-0.0')) AS x"
+        rows = spark.range(size).selectExpr("id DIV 2 AS lap", constant, "(id % 2 - 0.5D) * 0D AS signed_zero")
         per_task = conform.sanitize(rows).groupBy(F.spark_partition_id()).count()
         assert tuple(per_task.agg(F.sum("count"), F.max("count") <= 200).first()) == (size // 2, True)
 
