@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import median_low
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -15,6 +16,8 @@ from stintlake.functions.columns import total
 # With fewer rows, a fit mostly waits for its many short jobs, and no layout repays its cost.
 LARGE_ROWS = 100_000
 ROWS_PER_TASK = 500_000
+# What a boosted fit caches of a row with some fifteen features, with room for executors that get more than their share.
+CACHED_BYTES_PER_ROW = 400
 
 # A row's cell is one 64-bit number, with this many bits from each of this many features.
 CELL_BITS = 4
@@ -23,6 +26,21 @@ CELL_FEATURES = 15
 BORDER_ROWS = 2000
 
 
+def _cache_bytes(spark: SparkSession) -> int:
+    """What the executors can cache together. They are of one size; a cluster also lists the submitting process."""
+    processes = spark.sparkContext._jsc.sc().statusTracker().getExecutorInfos()
+    sizes = [process.totalOnHeapStorageMemory() for process in processes]
+    return median_low(sizes or [0]) * max(len(sizes) - 1, 1)
+
+
+def fits_at_once(rows: DataFrame) -> int:
+    """How many boosted fits on ``rows`` may run side by side; at least one.
+
+    Each caches its own copy of the rows. What memory cannot hold would be read back from disk in every pass.
+    """
+    return max(_cache_bytes(rows.sparkSession) // (max(rows.count(), 1) * CACHED_BYTES_PER_ROW), 1)
+
+
 def _borders(rows: DataFrame, features: Sequence[str]) -> list[list[float]]:
     """For each feature, the borders of ranges that hold about equally many rows."""
     lots = rows.select(*features, F.xxhash64(*features).alias("_lot"))

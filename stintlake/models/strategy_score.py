@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stintlake.functions.columns import total
+from stintlake.models import layout
 from stintlake.models.common import Boosting, Target, read_card, training_vectors, with_feature_vector, write_card
 from stintlake.operators.strategy_features import SCORE_FEATURES, score_inputs
 from stintlake.session import map_concurrently
@@ -18,6 +19,7 @@ from stintlake.sources.workspace import small_frame
 
 MAX_TRIALS = 20
 TRIALS_AT_ONCE = 5
+MEMBER_WEIGHTS = (0.5, 0.5)
 
 
 def _labelled_vectors(laps: DataFrame, circuit_codes: DataFrame, *carried: str) -> DataFrame:
@@ -27,7 +29,8 @@ def _labelled_vectors(laps: DataFrame, circuit_codes: DataFrame, *carried: str)
 
 def _fit_all(vectors: DataFrame, settings: Sequence[Boosting], **columns: str) -> list[GBTRegressionModel]:
     estimators = [each.regressor().setParams(**columns) for each in settings]
-    return map_concurrently(vectors.sparkSession, lambda estimator: estimator.fit(vectors), estimators, TRIALS_AT_ONCE)
+    at_once = min(layout.fits_at_once(vectors), TRIALS_AT_ONCE)
+    return map_concurrently(vectors.sparkSession, lambda estimator: estimator.fit(vectors), estimators, at_once)
 
 
 def _with_predictions(vectors: DataFrame, members: Sequence[GBTRegressionModel]) -> tuple[DataFrame, list[str]]:
@@ -59,7 +62,7 @@ class StrategyScoreModel:
         laps: DataFrame,
         circuit_codes: DataFrame,
         settings: Boosting = Boosting(),
-        weights: Sequence[float] = (0.5, 0.5),
+        weights: Sequence[float] = MEMBER_WEIGHTS,
         lap_weight: str | None = None,
     ) -> StrategyScoreModel:
         """Fit one member per weight on the labelled ``laps``. Members differ only in their seed.

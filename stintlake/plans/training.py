@@ -17,7 +17,7 @@ from stintlake.models import layout
 from stintlake.models.common import Boosting, measures_by_split, training_vectors
 from stintlake.models.early_stopping import PATIENCE, grow_until_stalled
 from stintlake.models.pit_urgency import Network, PitUrgencyModel, fit_scaler
-from stintlake.models.strategy_score import StrategyScoreModel, run_trials
+from stintlake.models.strategy_score import MEMBER_WEIGHTS, StrategyScoreModel, run_trials
 from stintlake.models.tasks import ALL_TASKS, BRAKE_SETTING, LAP_TABLE, RESULT_TABLE, Task, TaskModel
 from stintlake.operators import splits
 from stintlake.operators.conform import timed_laps
@@ -108,11 +108,13 @@ def train_with_bias_weights(
     spark, kind = holdout.laps.sparkSession, StrategyScoreModel
     fit_weight = F.when(is_split(TRAIN), rules.weight() * rules.copies())
     laps = holdout.laps.where(rules.keeps()).withColumn("fit_weight", fit_weight)
+    fitted_laps = laps.where(is_split(TRAIN))
 
     def fit(lap_weight: str | None) -> StrategyScoreModel:
-        return kind.fit(laps.where(is_split(TRAIN)), holdout.circuit_codes, settings, lap_weight=lap_weight)
+        return kind.fit(fitted_laps, holdout.circuit_codes, settings, lap_weight=lap_weight)
 
-    weighted, plain = map_concurrently(spark, fit, ["fit_weight", None])
+    models_at_once = max(layout.fits_at_once(fitted_laps) // len(MEMBER_WEIGHTS), 1)
+    weighted, plain = map_concurrently(spark, fit, ["fit_weight", None], models_at_once)
     folder = files.new_version_folder(spark, f"{models_folder}/{kind.name}")
     weighted.save(folder, weighting=asdict(rules))
     scored = kind.load(spark, folder).score(laps).withColumnRenamed(kind.prediction, "weighted_pred")

@@ -1,6 +1,7 @@
 """Models: accuracy on held-out seasons, round trips through storage, and the training run."""
 
 import json
+import time
 from dataclasses import replace
 from pathlib import Path
 from unittest.mock import Mock
@@ -136,6 +137,43 @@ def test_bias_weights_lower_the_error_on_the_laps_they_favour(results):
     assert all(r_squared(held_out.strategy_score, held_out[fit]) >= 0.5 for fit in fits)
 
 
+@pytest.fixture
+def fits_running(monkeypatch):
+    """How many boosted fits were running as each one began."""
+    running, counts, fit = set(), [], GBTRegressor.fit
+
+    def counted(estimator, vectors):
+        running.add(estimator.uid)
+        counts.append(len(running))
+        time.sleep(0.5)
+        model = fit(estimator, vectors)
+        running.remove(estimator.uid)
+        return model
+
+    monkeypatch.setattr(GBTRegressor, "fit", counted)
+    return counts
+
+
+def test_fits_that_would_overflow_memory_take_turns_with_the_same_results(holdout, tmp_path, monkeypatch, fits_running):
+    together = training.train_with_bias_weights(holdout, str(tmp_path), STUMPS)
+    assert max(fits_running) > 1
+    monkeypatch.setattr(layout, "CACHED_BYTES_PER_ROW", 1 << 40, raising=False)
+    in_turn = training.train_with_bias_weights(holdout, str(tmp_path), STUMPS)
+    assert fits_running[4:] == [1, 1, 1, 1]
+    assert_same_rows(in_turn.scored, together.scored)
+
+
+def test_trials_that_would_overflow_memory_take_turns(holdout, tmp_path, monkeypatch, fits_running):
+    monkeypatch.setattr(layout, "CACHED_BYTES_PER_ROW", 1 << 40, raising=False)
+    training.select_model(holdout, str(tmp_path), {"max_depth": (1, 2, 3)}, STUMPS)
+    assert fits_running == [1, 1, 1]
+
+
+def test_fewer_fits_run_side_by_side_as_their_rows_grow(spark, monkeypatch):
+    monkeypatch.setattr(layout, "_cache_bytes", lambda _: 1000 * layout.CACHED_BYTES_PER_ROW)
+    assert [layout.fits_at_once(spark.range(rows)) for rows in (0, 250, 500, 501, 5000)] == [1000, 4, 2, 1, 1]
+
+
 def test_both_strategy_models_can_be_trained_from_the_lake(results):
     by_model = dict(list(results["lake_training_run"].groupby("model_name")))
     scores, stops = by_model["strategy_model"], by_model["pit_urgency_model"].query("split == 'test'")
